@@ -58,7 +58,10 @@ def row_differences(tables: LoadedTables) -> DataFrame:
     """The rows that the unlogged raw rows and the clean table do not hold equally often."""
     key = [*tables.load_key, *ORDER_FIELDS]
     source = _unlogged(tables).withColumn("amount", parse_number(F.col("amount")))
-    sides = [source.select(*key, F.lit(1).alias("source_rows")), tables.clean.select(*key, F.lit(1).alias("target_rows"))]
+    sides = [
+        source.select(*key, F.lit(1).alias("source_rows")),
+        tables.clean.select(*key, F.lit(1).alias("target_rows")),
+    ]
     source_rows, target_rows = F.col("source_rows"), F.col("target_rows")
     problem = F.when(target_rows == 0, "MISSING").when(source_rows == 0, "UNEXPECTED").otherwise("COUNT_DIFFERS")
     return side_by_side(sides, key).where(source_rows != target_rows).withColumn("problem", problem)

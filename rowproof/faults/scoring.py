@@ -108,9 +108,10 @@ def duplicate_outcomes(orders: DataFrame, key: DataFrame, policy: OrderPolicy =
     repeated = materialize(with_group_figures(holders, ["order_id"], "row_num", {"first": F.min(row_num)}, how="inner"))
     paired = with_group_figures(repeated, ["order_id"], "row_num", {"second": F.min(F.when(row_num > first, row_num))})
     planted = key.where(F.col("defect_type") == DUPLICATE).select("row_num").distinct()
+    outcome = F.when(row_num > first, "FLAGGED").when(row_num == first, "PARTNER_FLAGGED").otherwise("MISSED")
     return planted.join(paired, "row_num", "left").select(
         "row_num",
-        F.when(row_num > first, "FLAGGED").when(row_num == first, "PARTNER_FLAGGED").otherwise("MISSED").alias("outcome"),
+        outcome.alias("outcome"),
         F.when(row_num > first, row_num).otherwise(F.col("second")).alias("flagged_row_num"),
     )
 

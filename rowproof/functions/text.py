@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 LONGEST_SHAPE = 40
 # Space, tab, carriage return, line feed and no-break space.
-WHITE_SPACE = " \t\r\n "
+WHITE_SPACE = " \t\r\n\u00a0"
 
 
 def shape(text: Column) -> Column:

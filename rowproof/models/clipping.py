@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowproof.functions.parsing import parse_number
-from rowproof.operators.skew import join_null_safe
+from rowproof.operators.skew import look_up
 from rowproof.operators.tally import stack
 from rowproof.sources.scratch import materialize
 
@@ -59,11 +59,12 @@ def _histograms(amounts: DataFrame, unsettled: DataFrame) -> DataFrame:
     fine = F.floor(F.try_divide(amount - low, high - low) * MOST_BINS)
     in_core = F.abs(amount - F.col("mean_amount")) < CORE_DEVIATIONS * F.col("stddev_amount")
     bin_number = F.when(in_core, fine - fine % CORE_BIN_WIDTH).otherwise(fine).alias("bin")
-    kept = join_null_safe(amounts, unsettled, ["feed"]).where(amount.between(low, high))
+    kept = look_up(amounts, unsettled, ["feed"], "inner").where(amount.between(low, high))
+    all_equal = F.min(amount) == F.max(amount)
     return kept.groupBy("feed", "amounts", "rounds", bin_number).agg(
         F.count("*").alias("rows"),
-        F.avg(amount).alias("centre"),
-        F.var_pop(amount).alias("variance"),
+        F.when(all_equal, F.min(amount)).otherwise(F.avg(amount)).alias("centre"),
+        F.when(all_equal, 0.0).otherwise(F.var_pop(amount)).alias("variance"),
         F.min(amount).alias("least"),
         F.max(amount).alias("greatest"),
     )
@@ -75,7 +76,7 @@ def _clip(histograms: DataFrame) -> DataFrame:
         while True:
             least, greatest = bins["least"].min(), bins["greatest"].max()
             mean = np.clip(np.average(bins["centre"], weights=bins["rows"]), least, greatest)
-            squares = bins["variance"] + (bins["centre"].clip(least, greatest) - mean) ** 2
+            squares = bins["variance"] + (bins["centre"] - mean) ** 2
             deviation = np.sqrt(np.average(squares, weights=bins["rows"]))
             reach = DEVIATIONS * deviation * (1 + ROUNDING_ALLOWANCE)
             low, high = max(least, mean - reach), min(greatest, mean + reach)
@@ -85,7 +86,8 @@ def _clip(histograms: DataFrame) -> DataFrame:
             rounds += not settled
             if settled or not (inside | outside).all():
                 kept = bins["rows"].sum()
-                return pd.DataFrame([(feed, kept, amounts - kept, rounds, mean, deviation, amounts, low, high, settled)])
+                progress = (feed, kept, amounts - kept, rounds, mean, deviation, amounts, low, high, settled)
+                return pd.DataFrame([progress])
             bins = bins[inside]
 
     return histograms.groupBy("feed").applyInPandas(clip_feed, PROGRESS_SCHEMA)

@@ -76,7 +76,7 @@ def match_records(orders: DataFrame, policy: OrderPolicy = STANDARD, threshold:
     matched_on = names_where({field: F.isnotnull(field) for field in FIELDS}).alias("matched_on")
     links = materialize(links.select("row_num", "first", "match_probability", matched_on))
     strongest = links.groupBy("row_num").agg(F.max(F.struct("match_probability", "matched_on")).alias("link"))
-    members = clusters(links.select("row_num", "first")).withColumnRenamed("node", "row_num")
+    members = clusters(links.select("row_num", "first"))
     return members.join(strongest, "row_num").select(*members.columns, "link.*")
 
 

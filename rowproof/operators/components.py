@@ -9,7 +9,7 @@ settles nearly all components.
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowproof.operators.skew import look_up, with_group_figures
@@ -17,18 +17,31 @@ from rowproof.operators.tally import side_by_side
 from rowproof.sources.scratch import materialize
 
 
-def clusters(links: DataFrame) -> DataFrame:
-    """``node``, ``cluster_id`` (the lowest node) and ``cluster_size``, given two columns of linked nodes.
+def clusters(memberships: DataFrame) -> DataFrame:
+    """Each row's ``cluster_id`` (its cluster's lowest row) and ``cluster_size``; shared groups make a cluster.
 
-    A node that is linked to nothing but itself is left out.
+    ``memberships`` has two columns: a row's id, and the lowest id in a group that the row is in. A
+    group may be of any size, but a row is in only a few. The components are found among the groups,
+    so the rows of a large group take no part in the iterations.
     """
+    row_id, group = memberships.columns
+    anchored = materialize(memberships.withColumn("anchor", F.min(group).over(Window.partitionBy(row_id))).distinct())
+    rows = anchored.where(F.col(group) == F.col("anchor")).drop(group)
+    stars = components(anchored.select(group, "anchor")).toDF("anchor", "cluster_id")
+    anchors = rows.groupBy("anchor").count().join(stars, "anchor", "left")
+    anchors = anchors.withColumn("cluster_id", F.coalesce("cluster_id", "anchor"))
+    sized = with_group_figures(anchors, ["cluster_id"], "anchor", {"cluster_size": F.sum("count")})
+    sized = sized.select("anchor", "cluster_id", F.coalesce("cluster_size", "count").alias("cluster_size"))
+    return look_up(rows, sized, ["anchor"]).drop("anchor")
+
+
+def components(links: DataFrame) -> DataFrame:
+    """Given two columns of linked nodes, every node but a component's lowest (``high``) beside that one (``low``)."""
     edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    edges = materialize(_merge_nearby(edges.where(F.col("high") != F.col("low"))))
+    edges = materialize(_merge_nearby(edges.where(F.col("high") != F.col("low")).distinct()))
     while not _are_stars(edges):
         edges = materialize(_merge_nearby(_small_star(_large_star(edges))))
-    centres = edges.select(F.col("low").alias("high"), "low").distinct()
-    members = edges.unionByName(centres).toDF("node", "cluster_id")
-    return with_group_figures(members, ["cluster_id"], "node", {"cluster_size": F.count("*")}, how="inner")
+    return edges
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -158,7 +158,7 @@ def data_quality_pct() -> Column:
 
 def failures_among(rules: Sequence[Rule]) -> Column:
     """The sum of the rules' columns: the rules that a row fails, or the violations among counts."""
-    return sum((F.col(rule.flag).cast("long") for rule in rules), F.lit(0).cast("long"))
+    return F.expr(" + ".join(f"bigint(`{rule.flag}`)" for rule in rules) or "0L")
 
 
 def failed_rule_ids(rules: Sequence[Rule]) -> Column:
@@ -196,6 +196,8 @@ def _labels(rule: Rule) -> list[Column]:
 def _require_applicable(rules: Sequence[Rule], columns: Sequence[str]) -> None:
     if not rules:
         raise RuleError("The suite has no rules")
+    if reserved := [name for name in (*RULE_COLUMNS, "violations") if name in columns]:
+        raise RuleError(f"Rename the column {reserved[0]!r} first; validation adds one of that name")
     uses = Counter([*(rule.flag for rule in rules), *columns])
     for rule in rules:
         if rule.field not in columns:

@@ -1,15 +1,17 @@
 """Validate one batch and write its three outputs: the valid rows, the failure log and the summary."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowproof.faults.scoring import Score, missed, unexpected
-from rowproof.operators.validation import RECORD_COUNTS, Validation, data_quality_pct, require_conserved
-from rowproof.orders import LOG_SCHEMA, ORDER_FIELDS, STANDARD, SUMMARY_SCHEMA, OrderPolicy
-from rowproof.sources.csv import read_csv, write_csv
+from rowproof.operators.rules import Rule
+from rowproof.operators.validation import RECORD_COUNTS, Validation, data_quality_pct, require_conserved, validate
+from rowproof.orders import LOG_SCHEMA, ORDER_FIELDS, STANDARD, SUMMARY_SCHEMA
+from rowproof.sources.csv import read_csv, write_csv_folders
 
 VALID_OUTPUT = "orders_valid"
 LOG_OUTPUT = "failed_records"
@@ -29,7 +31,7 @@ class Outputs:
     @classmethod
     def read(cls, folder: str, batch: DataFrame) -> "Outputs":
         """The outputs that were written for a batch, whose columns the valid rows have."""
-        spark: SparkSession = batch.sparkSession
+        spark = batch.sparkSession
         return cls(
             read_csv(spark, output_path(folder, VALID_OUTPUT), batch.drop("row_num").schema),
             read_csv(spark, output_path(folder, LOG_OUTPUT), LOG_SCHEMA),
@@ -65,11 +67,10 @@ def output_tables(validation: Validation) -> dict[str, DataFrame]:
     }
 
 
-def validate_batch(batch: DataFrame, folder: str, policy: OrderPolicy = STANDARD) -> BatchResult:
+def validate_batch(batch: DataFrame, folder: str, rules: Sequence[Rule] = STANDARD.rules) -> BatchResult:
     """Replace the folder's three outputs, and abort unless the written files account for every row."""
-    validation = policy.validate(batch).stored()
-    for name, rows in output_tables(validation).items():
-        write_csv(rows, output_path(folder, name))
+    validation = validate(batch, rules).stored()
+    _write_outputs(folder, output_tables(validation))
     outputs = Outputs.read(folder, batch)
     counts = require_conserved(batch, outputs.valid, outputs.log)
     logger.info("Validated %(total_records)d records: %(valid_records)d valid, %(failed_records)d failed", counts)
@@ -83,7 +84,14 @@ def score_batch(result: BatchResult, key: DataFrame, folder: str) -> Score:
     """
     log, rules = result.outputs.log, result.validation.rules
     score = Score.of(log, key, rules)
-    write_csv(missed(log, key, rules), output_path(folder, "missed_defects"))
-    write_csv(unexpected(log, key, rules), output_path(folder, "false_alarms"))
-    write_csv(score.overall(), output_path(folder, "answer_key_verdict"))
+    findings = {
+        "missed_defects": missed(log, key, rules),
+        "false_alarms": unexpected(log, key, rules),
+        "answer_key_verdict": score.overall(),
+    }
+    _write_outputs(folder, findings)
     return score
+
+
+def _write_outputs(folder: str, outputs: dict[str, DataFrame]) -> None:
+    write_csv_folders({output_path(folder, name): rows for name, rows in outputs.items()})

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rowproof.audit.reconciliation import reconcile, require_all_passed
 from rowproof.errors import InputError
@@ -12,8 +11,8 @@ from rowproof.orders import ORDER_FIELDS, STANDARD, OrderPolicy
 from rowproof.plans.batch import BatchResult, validate_batch
 from rowproof.plans.loading import load_results, loaded_tables
 from rowproof.reports import dashboard
-from rowproof.sources.csv import nullify
-from rowproof.sources.database import Database
+from rowproof.sources.csv import with_missing_as_null
+from rowproof.sources.database import Database, replace_tables
 from rowproof.sources.landing import LandingStore
 from rowproof.sources.scratch import materialize
 
@@ -49,14 +48,17 @@ def run_day(
         raise InputError(f"The store already holds the snapshot of {newest}; backfill {day} instead")
     landing.land(batch, day)
     landed = landing.read_landed(landing.require_latest_date())
-    received = materialize(landed.select("row_num", *[nullify(F.col(field)).alias(field) for field in ORDER_FIELDS]))
+    received = materialize(with_missing_as_null(landed.drop("snapshot_date"), ORDER_FIELDS))
 
-    result = validate_batch(received, landing.results_folder(day), policy)
+    result = validate_batch(received, landing.results_folder(day), policy.rules)
     load_results(received, landing.results_folder(day), database, run_time or datetime.now())
 
-    database.replace(CHECKS_TABLE, reconcile(loaded_tables(database, policy)))
-    database.replace(SCORECARD_TABLE, dashboard.scorecard(result.validation))
-    database.replace(FAILED_RULES_TABLE, dashboard.failed_rules(result.validation))
+    reports = {
+        CHECKS_TABLE: reconcile(loaded_tables(database, policy)),
+        SCORECARD_TABLE: dashboard.scorecard(result.validation),
+        FAILED_RULES_TABLE: dashboard.failed_rules(result.validation),
+    }
+    replace_tables(database, reports)
     run = DailyRun(result, database.read(CHECKS_TABLE))
     if strict:
         require_all_passed(run.checks)

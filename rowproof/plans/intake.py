@@ -39,13 +39,14 @@ def empty_files(landing: LandingStore, day: date | None = None) -> DataFrame:
 def validate_latest(landing: LandingStore, folder: str, policy: OrderPolicy = STANDARD) -> BatchResult:
     """Validate the files of the newest snapshot as one batch, and write its outputs to the folder."""
     scan = scan_store(landing, folder, landing.require_latest_date())
-    return validate_batch(store(scan.numbered_records(), f"{folder}/records"), folder, policy)
+    return validate_batch(store(scan.numbered_records(), f"{folder}/records"), folder, policy.rules)
 
 
 def gather_snapshots(landing: LandingStore, folder: str) -> DataFrame:
     """Store all raw records, numbered, in the dated table ``folder/records``; a rerun replaces its dates."""
     records, path = scan_store(landing, folder).numbered_records(), f"{folder}/records"
-    records.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("snapshot_date").parquet(path)
+    writer = records.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("snapshot_date").parquet(path)
     return landing.spark.read.schema(records.schema).parquet(path).select(*records.columns)
 
 

@@ -11,7 +11,7 @@ from rowproof.operators.tally import stack
 from rowproof.operators.validation import RECORD_COUNTS, conserved_counts, data_quality_pct
 from rowproof.orders import BATCH_SCHEMA, CLEAN_SCHEMA, LOG_SCHEMA, STANDARD, SUMMARY_SCHEMA, OrderPolicy, as_clean
 from rowproof.plans.batch import Outputs
-from rowproof.sources.database import Database
+from rowproof.sources.database import Database, replace_tables
 
 RAW_TABLE = "orders_raw"
 CLEAN_TABLE = "orders_clean"
@@ -27,10 +27,15 @@ def load_results(batch: DataFrame, folder: str, database: Database, run_time: da
     The history row comes last and is counted from the stored tables, so it vouches for a whole load.
     """
     outputs = Outputs.read(folder, batch)
-    database.replace(RAW_TABLE, batch)
-    database.replace(CLEAN_TABLE, as_clean(outputs.valid))
-    database.replace(LOG_TABLE, outputs.log)
-    database.replace(SUMMARY_TABLE, outputs.summary)
+    replace_tables(
+        database,
+        {
+            RAW_TABLE: batch,
+            CLEAN_TABLE: as_clean(outputs.valid),
+            LOG_TABLE: outputs.log,
+            SUMMARY_TABLE: outputs.summary,
+        },
+    )
     stored = loaded_tables(database)
     record_run(database, conserved_counts(stored.raw, stored.clean, stored.log), run_time)
 

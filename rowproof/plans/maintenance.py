@@ -15,7 +15,10 @@ from rowproof.sources.versioned import VersionedTable
 
 LOAD_KEY = ("load_id",)
 LOADS_PER_SHARD = 1000
+
 INSERTED = "INSERTED"
+ALREADY_LOADED = "ALREADY_LOADED"
+NO_ID = "NO_ID"
 
 
 def append_unseen(valid_orders: DataFrame, database: Database, table: str, skipped_path: str) -> DataFrame:
@@ -26,7 +29,7 @@ def append_unseen(valid_orders: DataFrame, database: Database, table: str, skipp
     """
     clean = database.read(table, f"load_id BIGINT, {CLEAN_SCHEMA}")
     loaded = clean.dropna(subset="order_id").groupBy("order_id").agg(F.min("load_id").alias("first_load_id"))
-    outcome = F.when(F.isnull("order_id"), "NO_ID").when(F.isnull("first_load_id"), INSERTED).otherwise("ALREADY_LOADED")
+    outcome = F.when(F.isnull("order_id"), NO_ID).when(F.isnull("first_load_id"), INSERTED).otherwise(ALREADY_LOADED)
     judged = materialize(look_up(valid_orders, loaded, ["order_id"]).withColumn("outcome", outcome))
     store(judged.where(F.col("outcome") != INSERTED), skipped_path)
     next_load = clean.agg(F.zeroifnull(F.max("load_id")) + 1).first()[0]

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from rowproof.operators.tally import side_by_side
 from rowproof.orders import FIELDS_SCHEMA, LOG_SCHEMA, ORDER_FIELDS, STANDARD, SUMMARY_SCHEMA, OrderPolicy
 from rowproof.plans.batch import LOG_OUTPUT, SUMMARY_OUTPUT, VALID_OUTPUT, output_path, output_tables
+from rowproof.session import concurrently
 from rowproof.sources.csv import read_csv, write_csv
 from rowproof.sources.landing import RAW_PREFIX, LandingStore
 
@@ -25,12 +27,16 @@ def publish_snapshots(
     """
     chosen = snapshots.where(F.col("snapshot_date").isin(*days)).select("snapshot_date", "row_num", *ORDER_FIELDS)
     validation = policy.validate_snapshots(chosen).stored()
-    for name, rows in output_tables(validation).items():
-        dated = rows.withColumnRenamed("snapshot_date", "date").withColumn("output", F.lit(name))
-        write_csv(dated, landing.results_root, ["date", "output"])
+    dated_outputs = [
+        rows.withColumnRenamed("snapshot_date", "date").withColumn("output", F.lit(name))
+        for name, rows in output_tables(validation).items()
+    ]
+    publish = partial(write_csv, path=landing.results_root, partition_by=["date", "output"])
+    concurrently(landing.spark, *[partial(publish, rows) for rows in dated_outputs])
 
     sizes = {VALID_OUTPUT: "valid_records", LOG_OUTPUT: "failed_records", SUMMARY_OUTPUT: "total_records"}
-    written = {(day.snapshot_date, name) for day in validation.metrics().collect() for name in sizes if day[sizes[name]]}
+    daily_counts = validation.metrics().collect()
+    written = {(counts.snapshot_date, name) for counts in daily_counts for name, size in sizes.items() if counts[size]}
     skipped = [(day, name) for day in days for name in sizes if (day, name) not in written]
     if skipped:
         of_empty_batch = output_tables(policy.validate(chosen.drop("snapshot_date").limit(0)))

@@ -8,7 +8,7 @@ from rowproof.faults.injection import answer_key, plant_defects
 from rowproof.faults.scoring import Score
 from rowproof.functions.draws import DEFAULT_SEED
 from rowproof.orders import ORDER_FIELDS, STANDARD, OrderPolicy
-from rowproof.sources.csv import write_csv
+from rowproof.sources.csv import write_csv_folders
 from rowproof.sources.scratch import materialize, store
 
 
@@ -21,10 +21,14 @@ def seed_dataset(
     """
     sound = sound_orders(spark, size, seed, policy)
     damaged = materialize(plant_defects(sound, seed=seed).drop("donor_row_num"))
-    write_csv(sound, f"{folder}/sound_orders")
-    write_csv(damaged.drop("defect_type"), f"{folder}/damaged_orders")
-    write_csv(answer_key(damaged), f"{folder}/answer_key")
-    write_csv(defect_counts(damaged), f"{folder}/defect_counts")
+    write_csv_folders(
+        {
+            f"{folder}/sound_orders": sound,
+            f"{folder}/damaged_orders": damaged.drop("defect_type").orderBy("row_num"),
+            f"{folder}/answer_key": answer_key(damaged),
+            f"{folder}/defect_counts": defect_counts(damaged),
+        }
+    )
     return damaged
 
 

@@ -83,7 +83,8 @@ def duplicate_key_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DUPLICATE_KEY_SCORING_SQL = f"""
-SELECT row_num, CASE WHEN holder > 1 THEN 'FLAGGED' WHEN next IS NULL THEN 'MISSED' ELSE 'PARTNER_FLAGGED' END AS outcome,
+SELECT row_num,
+    CASE WHEN holder > 1 THEN 'FLAGGED' WHEN next IS NULL THEN 'MISSED' ELSE 'PARTNER_FLAGGED' END AS outcome,
     if(holder > 1, row_num, next) AS flagged_row_num
 FROM (SELECT DISTINCT row_num FROM planted_defects WHERE defect_type = 'DUPLICATE_ORDER_ID')
 LEFT JOIN (

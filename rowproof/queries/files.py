@@ -54,7 +54,8 @@ records AS (
         SELECT *, [if(fields[place] IN {sql.MISSING}, NULL, fields[place]) FOR place IN places] AS kept
         FROM structure JOIN lines USING (object_key) WHERE verdict = 'OK' AND file_row > 1)),
 numbered AS (
-    SELECT *, 1 + row_number() OVER (PARTITION BY snapshot_date ORDER BY object_key, file_row) AS row_num FROM records)"""
+    SELECT *, 1 + row_number() OVER (PARTITION BY snapshot_date ORDER BY object_key, file_row) AS row_num
+    FROM records)"""
 
 
 def _laid_out(spark: SparkSession, data_dir: str) -> LandingStore:

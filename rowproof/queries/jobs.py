@@ -274,11 +274,12 @@ WITH broken AS (
     GROUP BY load_id HAVING sum(sign) <> 0),
 raw AS {sql.judged("loaded_raw", "load_id")},
 new_clean AS (SELECT load_id, order_id, customer_id, order_date, number, status FROM raw WHERE len(failed) = 0),
+old_clean AS (FROM loaded_clean),
 new_log AS (SELECT load_id, row_num, unnest(failed) FROM raw),
 old_log AS (SELECT load_id, row_num, rule_id FROM loaded_failures)
 SELECT load_id,
-    (SELECT count(*) FROM (FROM new_clean EXCEPT ALL FROM loaded_clean) WHERE load_id = broken.load_id) AS clean_added,
-    (SELECT count(*) FROM (FROM loaded_clean EXCEPT ALL FROM new_clean) WHERE load_id = broken.load_id) AS clean_removed,
+    (SELECT count(*) FROM (FROM new_clean EXCEPT ALL FROM old_clean) WHERE load_id = broken.load_id) AS clean_added,
+    (SELECT count(*) FROM (FROM old_clean EXCEPT ALL FROM new_clean) WHERE load_id = broken.load_id) AS clean_removed,
     (SELECT count(*) FROM (FROM new_log EXCEPT ALL FROM old_log) WHERE load_id = broken.load_id) AS log_added,
     (SELECT count(*) FROM (FROM old_log EXCEPT ALL FROM new_log) WHERE load_id = broken.load_id) AS log_removed
 FROM broken"""

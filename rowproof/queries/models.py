@@ -70,11 +70,13 @@ suggested AS (
     GROUP BY field_name, present, length(text) HAVING 100 * count(*) >= 99 * present
     UNION ALL SELECT field_name, 'one_of', string_agg(text, ',' ORDER BY text), list(text) FROM common
     GROUP BY field_name, present HAVING count(*) <= 10 AND 100 * sum(size) >= 99 * present
-    UNION ALL SELECT 'amount', 'at_most', ceil(list(amount ORDER BY amount)[(99 * count(*) + 99) // 100])::HUGEINT::VARCHAR, []
+    UNION ALL SELECT 'amount', 'at_most',
+        ceil(list(amount ORDER BY amount)[(99 * count(*) + 99) // 100])::HUGEINT::VARCHAR, []
     FROM loaded_clean WHERE isfinite(amount) HAVING count(*) > 0)
 SELECT field_name, rule_kind, argument, count(row_num) FILTER (CASE rule_kind
     WHEN 'not_null' THEN text IS NULL WHEN 'length' THEN length(text)::VARCHAR <> argument
-    WHEN 'one_of' THEN NOT list_contains(listed, text) ELSE {sql.number_of("text")} > argument::DOUBLE END) AS failed_count
+    WHEN 'one_of' THEN NOT list_contains(listed, text)
+    ELSE {sql.number_of("text")} > argument::DOUBLE END) AS failed_count
 FROM suggested
 LEFT JOIN (FROM orders_source UNPIVOT INCLUDE NULLS (text FOR field_name IN ({sql.FIELDS}))) USING (field_name)
 GROUP BY ALL"""

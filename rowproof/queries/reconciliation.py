@@ -91,7 +91,8 @@ def amount_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 AMOUNT_TOTAL_RECONCILIATION_SQL = f"""
 SELECT load_id, raw::DECIMAL(38, 2) AS expected, coalesce(clean, 0)::DECIMAL(38, 2) AS valid_total,
     coalesce(logged, 0)::DECIMAL(38, 2) AS failed_total,
-    (coalesce(clean, 0) + coalesce(logged, 0))::DECIMAL(38, 2) AS actual, if(expected = actual, 'PASS', 'FAIL') AS result
+    (coalesce(clean, 0) + coalesce(logged, 0))::DECIMAL(38, 2) AS actual,
+    if(expected = actual, 'PASS', 'FAIL') AS result
 FROM (SELECT load_id, sum({sql.TEXT_MONEY}) AS raw FROM loaded_raw GROUP BY ALL)
 FULL JOIN (SELECT load_id, sum({sql.NUMBER_MONEY}) AS clean FROM loaded_clean GROUP BY ALL) USING (load_id)
 FULL JOIN (
@@ -193,7 +194,9 @@ def clean_table_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEAN_TABLE_OFFENDERS_SQL = """
 SELECT 'no_duplicate_ids_in_clean' AS check_name, * FROM loaded_clean
 QUALIFY count(*) OVER (PARTITION BY load_id, order_id) > 1
-""" + "\n".join(f"UNION ALL SELECT '{name}', * FROM loaded_clean WHERE {fault}" for name, fault in sql.CLEAN_FAULTS.items())
+""" + "\n".join(
+    f"UNION ALL SELECT '{name}', * FROM loaded_clean WHERE {fault}" for name, fault in sql.CLEAN_FAULTS.items()
+)
 
 
 def failure_log_traceability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,7 +229,8 @@ _BOTH_SIDES = f"""(
     FROM loaded_raw ANTI JOIN loaded_failures USING (load_id, row_num)
     UNION ALL SELECT *, false FROM loaded_clean)"""
 SOURCE_TARGET_ROW_DIFF_SQL = f"""
-SELECT load_id, {sql.FIELDS}, count(*) FILTER (in_source) AS source_rows, count(*) FILTER (NOT in_source) AS target_rows,
+SELECT load_id, {sql.FIELDS},
+    count(*) FILTER (in_source) AS source_rows, count(*) FILTER (NOT in_source) AS target_rows,
     CASE WHEN target_rows = 0 THEN 'MISSING' WHEN source_rows = 0 THEN 'UNEXPECTED' ELSE 'COUNT_DIFFERS' END AS problem
 FROM {_BOTH_SIDES} GROUP BY load_id, {sql.FIELDS} HAVING source_rows <> target_rows"""
 
@@ -270,7 +274,8 @@ def run_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RUN_HISTORY_AUDIT_SQL = f"""
 SELECT load_id, if(count(run_timestamp) = 0, 'NO_RUN', 'FIGURES_DIFFER') AS problem, count(run_timestamp) AS run_count,
-    count(*) FILTER (total_records <> raw_rows OR valid_records <> clean_rows OR failed_records <> logged) AS wrong_runs,
+    count(*) FILTER (total_records <> raw_rows OR valid_records <> clean_rows OR failed_records <> logged)
+        AS wrong_runs,
     raw_rows, clean_rows, logged AS failed_rows
 FROM (
     SELECT *, coalesce(source_count, 0) AS raw_rows, coalesce(valid_count, 0) AS clean_rows,
@@ -283,13 +288,15 @@ def referential_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame
     """Orphans, null keys and childless parents for each relation of an order schema."""
     names = {name for child, _, parent, _ in RELATIONS for name in (child, parent)}
     tables = {name: read_table(spark, data_dir, name) for name in names}
-    return audit_relations([Relation(tables[child], column, tables[parent], key) for child, column, parent, key in RELATIONS])
+    relations = [Relation(tables[child], column, tables[parent], key) for child, column, parent, key in RELATIONS]
+    return audit_relations(relations)
 
 
 REFERENTIAL_INTEGRITY_AUDIT_SQL = "\nUNION ALL".join(
     f"""
 SELECT '{column}' AS relation, count(*) AS child_rows, count(*) - count({column}) AS null_keys,
-    count({column}) FILTER ({key} IS NULL) AS orphan_rows, count(DISTINCT {column}) FILTER ({key} IS NULL) AS orphan_keys,
+    count({column}) FILTER ({key} IS NULL) AS orphan_rows,
+    count(DISTINCT {column}) FILTER ({key} IS NULL) AS orphan_keys,
     (SELECT count(*) FROM {parent} ANTI JOIN {child} ON {column} = {key}) AS childless_parents,
     if(orphan_rows = 0, 'PASS', 'FAIL') AS result
 FROM {child} LEFT JOIN (SELECT DISTINCT {key} FROM {parent}) ON {column} = {key}"""

@@ -32,7 +32,7 @@ def stream_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     job = intake.WatchRawFiles(landing, scratch_folder(spark, "stream"))
     for wave in waves_out_of_order(read_table(spark, data_dir, "order_uploads"), "object_key"):
         landing.put(current_uploads(wave))
-        job.start().awaitTermination()
+        job.run()
     return job.result()
 
 
@@ -93,8 +93,7 @@ GROUP BY feed, incident"""
 
 def stream_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pauses of a day or more in each feed, including those that still last."""
-    sendings = waves_out_of_order(source_orders(spark, data_dir).select("row_num", "feed", "sent_at"), "row_num")
-    return replay(monitors.FeedSilences(spark, scratch_folder(spark, "stream")), sendings)
+    return replay(monitors.FeedSilences(spark, scratch_folder(spark, "stream")), _shuffled_source(spark, data_dir))
 
 
 STREAM_FEED_SILENCES_SQL = """

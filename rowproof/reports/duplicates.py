@@ -52,9 +52,9 @@ def near_duplicates(valid_orders: DataFrame, days_apart: int = 3) -> DataFrame:
 
 def linked_records(orders: DataFrame, policy: OrderPolicy = STANDARD) -> DataFrame:
     """Clusters of records connected by a shared well-formed id or a shared customer, date and amount."""
-    by_id = _links_to_first(orders.where(policy.id_is_well_formed()), ["order_id"])
-    by_content = _links_to_first(with_typed_values(orders).dropna(subset=CONTENT), CONTENT)
-    return clusters(by_id.unionByName(by_content)).withColumnRenamed("node", "row_num")
+    by_id = _memberships(orders.where(policy.id_is_well_formed()), ["order_id"])
+    by_content = _memberships(with_typed_values(orders).dropna(subset=CONTENT), CONTENT)
+    return clusters(by_id.unionByName(by_content))
 
 
 def resent_uploads(uploads: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def resent_uploads(uploads: DataFrame) -> DataFrame:
     return copies.where(F.col("object_key") != F.col("original_key")).select("object_key", *figures)
 
 
-def _links_to_first(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Link each row to the first with its key, which connects a group of n rows by n links."""
+def _memberships(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row that shares its key with another, beside the first row that has the key."""
     linked = with_group_figures(rows, key, "row_num", {"first": F.min("row_num")}, how="inner")
     return linked.select("row_num", "first")

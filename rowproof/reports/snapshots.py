@@ -129,7 +129,7 @@ def repair_times(snapshots: DataFrame, policy: OrderPolicy = STANDARD) -> DataFr
     per_rule = row_per_rule(rules, failing=lambda rule: F.col(rule.flag), turned=lambda rule: turned[rule.rule_id])
     turns = compared.where(F.greatest(*turned.values())).select("order_id", "snapshot_date", per_rule).where("turned")
     repaired_on = F.lead("snapshot_date").over(Window.partitionBy("order_id", "rule_id").orderBy("snapshot_date"))
-    episodes = turns.select("rule_id", "failing", F.datediff(repaired_on, "snapshot_date").alias("days")).where("failing")
+    episodes = turns.withColumn("days", F.datediff(repaired_on, "snapshot_date")).where("failing")
     every_rule = snapshots.sparkSession.range(1, numPartitions=1).select(row_per_rule(rules))
     return (
         stack([episodes, every_rule])

@@ -1,16 +1,50 @@
-"""The Spark session that the command line runs in."""
+"""Starting a Spark session, and what jobs need of one: settings of their own and parallel writes."""
 
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression triples the time to build a rule suite.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets a join skip sorting its large side once every partition of the other has proved small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
 }
 
 
-def get_session(settings: dict[str, str] | None = None) -> SparkSession:
+def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and all sizing are left to spark-submit."""
-    return SparkSession.builder.appName("rowproof").config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
+    return SparkSession.builder.appName("rowproof").config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent Spark actions side by side, so that the last tasks of one do not idle the cluster.
+
+    All have ended when this returns or raises, and they belong to the caller's job group.
+    """
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in running:
+        action.result()
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those of the settings that the session leaves open."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)

@@ -1,12 +1,15 @@
 """Headed CSV through Spark's own reader and writer, set up so that every value survives."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowproof.errors import InputError
 from rowproof.operators.ordered import with_preceding
+from rowproof.session import concurrently
 from rowproof.sources.scratch import materialize
 
 # The header is line 1, so a file's first record is number 2.
@@ -21,17 +24,29 @@ MISSING_TOKENS = (
 # Spark's defaults would escape quotes with a backslash and trim spaces on writing.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # With a null marker that no value equals, an empty field is null while a quoted one stays empty text.
-UNUSED_NULL_MARKER = "￿null￿"
-
+UNUSED_NULL_MARKER = "\uffffnull\uffff"
+# Spark's default formats would cut timestamps to milliseconds.
+TIME_FORMATS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+RAGGED_RECORD = "_ragged_record"
 ROWS_PER_RUN = 2**20
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the folder with the rows or, given ``partition_by``, only the partitions that have rows."""
-    writer = rows.write.mode("overwrite").options(**DIALECT)
+    writer = rows.write.mode("overwrite").options(**DIALECT, **TIME_FORMATS)
     writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).csv(path)
 
 
+def write_csv_folders(outputs: Mapping[str, DataFrame]) -> None:
+    """Replace several folders, each with its own rows, at the same time."""
+    spark = next(iter(outputs.values())).sparkSession
+    concurrently(spark, *[partial(write_csv, rows, path) for path, rows in outputs.items()])
+
+
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str, **options: str) -> DataFrame:
     """The exact inverse of ``write_csv``. A wrong header or a value that misfits the schema is an error."""
     return _reader(spark).options(mode="FAILFAST", **options).schema(schema).csv(path)
@@ -52,14 +67,20 @@ def read_text_csv(
 ) -> DataFrame:
     """Read every column as text, so that bad values survive, and give each record a ``row_num``.
 
-    Files that have such a column keep their numbers; others are numbered in file order. Pass
+    Files that have such a column keep their numbers; others are numbered in file order. A short
+    record is padded with nulls, and one with a value beyond the last column stops the job. Pass
     ``quoted_line_breaks=False`` for files known to have none: Spark can then split a large file.
     """
-    records = _reader(spark).option("multiLine", quoted_line_breaks).csv(path)
+    records = _without_overflow(_reader(spark).option("multiLine", quoted_line_breaks), path)
     fields = [name for name in records.columns if name != "row_num"]
     numbered = records if "row_num" in records.columns else number_in_file_order(records)
-    values = [nullify(F.col(f"`{name}`"), missing).alias(name) for name in fields]
-    return numbered.select(F.col("row_num").cast("long"), *values)
+    typed = numbered.select(F.col("row_num").cast("long"), *[f"`{name}`" for name in fields])
+    return with_missing_as_null(typed, fields, missing)
+
+
+def with_missing_as_null(rows: DataFrame, fields: Sequence[str], missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
+    """The rows with nulls wherever one of the fields holds a token for a missing value."""
+    return rows.withColumns({field: nullify(F.col(f"`{field}`"), missing) for field in fields})
 
 
 def nullify(text: Column, missing: Sequence[str] = MISSING_TOKENS) -> Column:
@@ -88,5 +109,18 @@ def number_in_file_order(scan: DataFrame) -> DataFrame:
     return numbered.drop(*runs.columns, "_id")
 
 
+def _without_overflow(reader: DataFrameReader, path: str) -> DataFrame:
+    """Read with a check for values beyond the header, which Spark would drop without a word."""
+    header = reader.csv(path).columns
+    if not header:
+        raise InputError(f"{path} has no header")
+    schema = ", ".join(f"`{name}` STRING" for name in (*header, RAGGED_RECORD))
+    records = reader.schema(schema).option("columnNameOfCorruptRecord", RAGGED_RECORD).csv(path)
+    overflows = F.from_csv(RAGGED_RECORD, schema, {"escape": '"'})[RAGGED_RECORD].isNotNull()
+    refusal = F.raise_error(F.concat(F.lit("A record has more fields than its header: "), RAGGED_RECORD))
+    checked = F.when(overflows, refusal).otherwise(F.col(f"`{header[-1]}`"))
+    return records.withColumn(header[-1], checked).drop(RAGGED_RECORD)
+
+
 def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, nullValue=UNUSED_NULL_MARKER)

@@ -1,10 +1,14 @@
 """Named tables that a load replaces or appends to: Parquet folders, or a database of Spark's catalog."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rowproof.session import concurrently
+
 
 @dataclass(frozen=True)
 class FolderDatabase:
@@ -50,6 +54,11 @@ class CatalogDatabase:
 Database = FolderDatabase | CatalogDatabase
 
 
+def replace_tables(database: Database, tables: Mapping[str, DataFrame]) -> None:
+    """Replace several tables at the same time."""
+    concurrently(database.spark, *[partial(database.replace, table, rows) for table, rows in tables.items()])
+
+
 def open_database(spark: SparkSession, location: str) -> Database:
     """A folder if the location has a slash in it, else the catalog database of that name."""
     return FolderDatabase(spark, location) if "/" in location else CatalogDatabase(spark, location)

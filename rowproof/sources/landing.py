@@ -107,10 +107,10 @@ class LandingStore:
         dated = snapshots.select("row_num", *ORDER_FIELDS, F.col("snapshot_date").alias("date"))
         write_csv(dated, self.raw_root, ["date"])
 
-    def read_landed(self, day: date | None = None) -> DataFrame:
-        """What was landed for one date or for all, exactly as it was given, with ``snapshot_date``."""
-        folder = self.raw_folder(day) if day else self.raw_root
-        landed = read_csv(self.spark, folder, f"{BATCH_SCHEMA}, date DATE", basePath=self.raw_root)
+    def read_landed(self, *days: date) -> DataFrame:
+        """What was landed for the dates, by default for all, exactly as it was given and with ``snapshot_date``."""
+        paths = [self.raw_folder(day) for day in days] or self.raw_root
+        landed = read_csv(self.spark, paths, f"{BATCH_SCHEMA}, date DATE", basePath=self.raw_root)
         return landed.select(F.col("date").alias("snapshot_date"), "row_num", *ORDER_FIELDS)
 
     def _keyed(self, files: DataFrame) -> DataFrame:

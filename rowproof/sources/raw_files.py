@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rowproof.functions.text import names_where
 from rowproof.operators.ordered import with_preceding
 from rowproof.orders import ORDER_FIELDS
+from rowproof.session import unless_set
 from rowproof.sources.csv import FIRST_ROW_NUM, nullify
 from rowproof.sources.scratch import materialize
 
@@ -31,6 +32,12 @@ RECORD = rf"({FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)"
 CLOSED_FILE = rf"\A{FIELD}(?:(?:,|\r?\n){FIELD})*+\z"
 QUOTED_FIELD = rf'(?s)\A"({IN_QUOTES})"(.*)'
 
+# Senders' files are small. By default a task would read only 32 of them, and list only one.
+SMALL_FILE_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256KB",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+}
+
 
 @dataclass(frozen=True)
 class RawScan:
@@ -56,7 +63,8 @@ class RawScan:
 
     def stored(self) -> "RawScan":
         """The same scan with the files read only once."""
-        return RawScan(materialize(self.rows))
+        with unless_set(self.rows.sparkSession, SMALL_FILE_SETTINGS):
+            return RawScan(materialize(self.rows))
 
     def records(self) -> DataFrame:
         """The records of the readable files; ``file_row`` counts each file's records from 2."""
@@ -108,7 +116,7 @@ def _with_structure(files: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     return (
-        files.withColumn("text", F.regexp_replace("content_text", r"\A﻿", ""))
+        files.withColumn("text", F.regexp_replace("content_text", r"\A\ufeff", ""))
         .withColumn("table", F.transform(_split_records(F.col("text")), _split_fields))
         .withColumn("header", F.coalesce(F.get("table", 0), F.array()))
         .withColumn("records", F.slice("table", 2, F.array_size("table")))

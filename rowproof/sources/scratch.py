@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowproof.session import on_one_machine
 from rowproof.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -13,7 +14,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder under the cluster's checkpoint folder, kept until the application ends."""
     parent = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not parent:
-        if not spark.sparkContext.master.startswith("local"):
+        if not on_one_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         parent = f"file://{tempfile.gettempdir()}"
     return folders.make_temporary_folder(spark, parent, f"rowproof-{label}")

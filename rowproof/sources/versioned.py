@@ -44,7 +44,9 @@ class VersionedTable:
         """Make the rows the whole table."""
         self._commit(rows, list(self._current_folders()), version)
 
-    def rewrite(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame], version: int | None = None) -> None:
+    def rewrite(
+        self, touching: DataFrame, change: Callable[[DataFrame], DataFrame], version: int | None = None
+    ) -> None:
         """Replace the shards that rows of ``touching`` belong to by what ``change`` makes of them.
 
         ``version`` lets the caller name the version by what it has merged, which records that

@@ -12,6 +12,7 @@ from rowproof.orders import (
     FIELDS_SCHEMA,
     ORDER_FIELDS,
     ORDER_VALUES,
+    SNAPSHOT_SCHEMA,
     STANDARD,
     TYPED_VALUES_SCHEMA,
     OrderPolicy,
@@ -20,7 +21,7 @@ from rowproof.orders import (
 from rowproof.plans.intake import empty_files
 from rowproof.plans.merging import order_shard
 from rowproof.sources.landing import LandingStore
-from rowproof.sources.raw_files import RawScan
+from rowproof.sources.raw_files import SMALL_FILE_SETTINGS, RawScan
 from rowproof.sources.scratch import store
 from rowproof.sources.versioned import VersionedTable
 from rowproof.streaming.runtime import LARGE_STATE, StreamJob, cached
@@ -34,7 +35,7 @@ class ValidateOrders(StreamJob):
     """
 
     output_mode = "update"
-    state_settings = LARGE_STATE
+    settings = LARGE_STATE
 
     def transform(self, orders: DataFrame) -> DataFrame:
         firsts = orders.where(self.policy.id_is_well_formed()).groupBy("order_id").agg(F.min("row_num").alias("first"))
@@ -46,8 +47,8 @@ class ValidateOrders(StreamJob):
         repeats = self.policy.id_is_well_formed() & F.isnull("is_first")
         rules = [replace(rule, test=lambda _: repeats) if rule.compares_rows else rule for rule in self.policy.rules]
         validation = validate(orders, rules)
-        self.append("valid", validation.valid_rows().drop("is_first"), batch_id)
-        self.append("quarantine", validation.failed_rows().drop("is_first"), batch_id)
+        valid, failed = validation.valid_rows(), validation.failed_rows()
+        self.append(batch_id, valid=valid.drop("is_first"), quarantine=failed.drop("is_first"))
 
     def result(self) -> DataFrame:
         """Where each order went, and why."""
@@ -64,6 +65,9 @@ class WatchRawFiles(StreamJob):
     reaches a stream, so those are listed in ``empty_files`` instead.
     """
 
+    input_schemas = ()
+    settings = SMALL_FILE_SETTINGS
+
     def __init__(self, landing: LandingStore, folder: str, policy: OrderPolicy = STANDARD):
         super().__init__(landing.spark, folder, policy)
         self.landing = landing
@@ -75,10 +79,13 @@ class WatchRawFiles(StreamJob):
         scan = RawScan(batch)
         validation = validate(scan.records(), self.policy.rules, "file_row", ["object_key", "snapshot_date"])
         with cached(validation.flagged):
-            self.append("valid", validation.valid_rows(), batch_id)
-            self.append("failures", validation.failure_log(*ORDER_FIELDS), batch_id)
-            self.append("files", validation.counts().drop(*validation.flags), batch_id)
-        self.append("unreadable", scan.unreadable(), batch_id)
+            self.append(
+                batch_id,
+                valid=validation.valid_rows(),
+                failures=validation.failure_log(*ORDER_FIELDS),
+                files=validation.counts().drop(*validation.flags),
+                unreadable=scan.unreadable(),
+            )
         store(empty_files(self.landing), f"{self.folder}/empty_files")
 
     def result(self) -> DataFrame:
@@ -95,7 +102,7 @@ class DropResends(StreamJob):
     """
 
     output_mode = "update"
-    state_settings = LARGE_STATE
+    settings = LARGE_STATE
 
     def transform(self, orders: DataFrame) -> DataFrame:
         # In a stream this is the time of the micro-batch, which a retry reads from the saved progress.
@@ -104,7 +111,7 @@ class DropResends(StreamJob):
         return stamped.groupBy(*ORDER_FIELDS, "feed", "sent_at").agg(is_new).where("is_new").drop("is_new")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.append("deliveries", batch, batch_id)
+        self.append(batch_id, deliveries=batch)
 
     def result(self) -> DataFrame:
         return self.appended("deliveries", f"{FIELDS_SCHEMA}, feed STRING, sent_at TIMESTAMP_NTZ")
@@ -116,16 +123,17 @@ class UpsertOrders(StreamJob):
     The winner is chosen by the rows' own dates and numbers, so arrival order and replays cannot matter.
     """
 
-    SCHEMA = f"order_id STRING, snapshot_date DATE, row_num BIGINT, {TYPED_VALUES_SCHEMA}"
+    input_schemas = (SNAPSHOT_SCHEMA,)
+    schema = f"order_id STRING, snapshot_date DATE, row_num BIGINT, {TYPED_VALUES_SCHEMA}"
 
     @property
     def table(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/current", self.SCHEMA, order_shard())
+        return VersionedTable(self.spark, f"{self.folder}/current", self.schema, order_shard())
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         has_id = Rule("U01", "NULL_ORDER_ID", COMPLETENESS, "order_id", not_null())
         validation = validate(batch, [*self.policy.row_rules, has_id])
-        self.append("quarantine", validation.failed_rows(), batch_id)
+        self.append(batch_id, quarantine=validation.failed_rows())
         usable = with_typed_values(validation.valid_rows())
         newest_first = F.struct(-F.unix_date("snapshot_date"), "row_num")
         winner = F.min_by(F.struct("snapshot_date", "row_num", *ORDER_VALUES), newest_first).alias("winner")

@@ -15,6 +15,8 @@ from rowproof.orders import OrderPolicy
 from rowproof.sources.versioned import VersionedTable
 from rowproof.streaming.runtime import LARGE_STATE, StreamJob
 
+LOADED_ID_SCHEMA = "load_id BIGINT, order_id STRING"
+
 
 class Monitor(StreamJob):
     """A job whose result is the one table ``folder/table``, which every micro-batch brings up to date."""
@@ -69,8 +71,8 @@ class QualityIncidents(Monitor):
         return _failure_counts(attributed, self.policy, "feed", F.to_date("sent_at").alias("day"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        failed = F.col("failed_records")
-        bad_days = batch.where((failed >= self.least_failures) & (failed > F.col("total_records") * self.tolerated_share))
+        total, failed = F.col("total_records"), F.col("failed_records")
+        bad_days = batch.where((failed >= self.least_failures) & (failed > total * self.tolerated_share))
         # Along consecutive days, the day less its place among the feed's bad days stays the same.
         run = F.date_sub("day", F.row_number().over(Window.partitionBy("feed").orderBy("day")))
         incidents = (
@@ -79,7 +81,7 @@ class QualityIncidents(Monitor):
             .agg(
                 F.min("day").alias("first_day"),
                 F.max("day").alias("last_day"),
-                F.sum("total_records").alias("total_records"),
+                F.sum(total).alias("total_records"),
                 F.sum(failed).alias("failed_records"),
             )
         )
@@ -92,6 +94,7 @@ class FeedSilences(Monitor):
     Such a pause cannot lie within one calendar day, so a day's first and last record tell all.
     """
 
+    input_schemas = ("feed STRING, sent_at TIMESTAMP_NTZ",)
     schema = "feed STRING, silent_from TIMESTAMP_NTZ, resumed_at TIMESTAMP_NTZ, silent_hours DOUBLE"
     output_mode = "complete"
 
@@ -113,9 +116,10 @@ class SourceTargetBalance(Monitor):
     The three streams are counted together instead of joined, so any of them may run ahead.
     """
 
-    schema = "load_id BIGINT, order_id STRING, raw_rows BIGINT, clean_rows BIGINT, failed_rows BIGINT"
+    input_schemas = (LOADED_ID_SCHEMA, LOADED_ID_SCHEMA, f"{LOADED_ID_SCHEMA}, row_num BIGINT")
+    schema = f"{LOADED_ID_SCHEMA}, raw_rows BIGINT, clean_rows BIGINT, failed_rows BIGINT"
     output_mode = "update"
-    state_settings = LARGE_STATE
+    settings = LARGE_STATE
     key = ("load_id", "order_id")
 
     def transform(self, raw: DataFrame, clean: DataFrame, log: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowproof.streaming.runtime import StreamJob
 
@@ -19,10 +20,9 @@ def replay(job: StreamJob, *tables: Sequence[DataFrame]) -> DataFrame:
     """
     inboxes = [f"{job.folder}/inbox-{number}" for number in range(len(tables))]
     for wave in zip(*tables):
-        for rows, inbox in zip(wave, inboxes):
-            rows.write.mode("append").parquet(inbox)
-        streams = [job.spark.readStream.schema(rows.schema).parquet(inbox) for rows, inbox in zip(wave, inboxes)]
-        job.start(*streams).awaitTermination()
+        for rows, schema, inbox in zip(wave, job.input_schemas, inboxes):
+            rows.select(*StructType.fromDDL(schema).fieldNames()).write.mode("append").parquet(inbox)
+        job.run_on_inboxes(*inboxes)
     return job.result()
 
 

@@ -1,13 +1,15 @@
 """What all streaming jobs share: how they are started, and how a micro-batch is written only once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from rowproof.orders import STANDARD, OrderPolicy
+from rowproof.errors import InputError
+from rowproof.orders import FEED_SCHEMA, STANDARD, OrderPolicy
+from rowproof.session import concurrently, on_one_machine, unless_set
 from rowproof.sources import folders
 
 # State with an entry per order outgrows the heap, so it is kept on disk and checkpointed as a change log.
@@ -16,6 +18,7 @@ LARGE_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -26,8 +29,9 @@ class StreamJob(ABC):
     give the same stored result however often it is called for one batch.
     """
 
+    input_schemas: Sequence[str] = (FEED_SCHEMA,)
     output_mode = "append"
-    state_settings: dict[str, str] = {}
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str, policy: OrderPolicy = STANDARD):
         self.spark = spark
@@ -46,8 +50,8 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's stored result so far."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume the job. It runs at an interval such as ``"1 minute"``, or else until it has caught up."""
+    def run(self, *streams: DataFrame, every: str | None = None) -> None:
+        """Run from the saved progress until caught up or, given an interval such as ``"1 minute"``, until stopped."""
         writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
@@ -55,14 +59,24 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        # State is never coalesced, so Spark's default of 200 partitions fits few clusters.
-        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with _unless_set(self.spark, partitions | self.state_settings):
-            return writer.start()
-
-    def append(self, output: str, rows: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch's rows to an output. Each batch has its own folder, which a retry replaces."""
-        rows.write.mode("overwrite").parquet(f"{self.folder}/{output}/batch_id={batch_id}")
+        settings = dict(self.settings)
+        if on_one_machine(self.spark):
+            # State is never coalesced, and Spark's default of 200 partitions is meant for a cluster.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with unless_set(self.spark, settings):
+            writer.start().awaitTermination()
+
+    def run_on_inboxes(self, *inboxes: str, every: str | None = None) -> None:
+        """Run over the Parquet files that arrive in one folder for each of the ``input_schemas``."""
+        if len(inboxes) != len(self.input_schemas):
+            raise InputError(f"{type(self).__name__} reads {len(self.input_schemas)} folders, not {len(inboxes)}")
+        readers = [self.spark.readStream.schema(schema) for schema in self.input_schemas]
+        self.run(*[reader.parquet(inbox) for reader, inbox in zip(readers, inboxes)], every=every)
+
+    def append(self, batch_id: int, **outputs: DataFrame) -> None:
+        """Add a micro-batch's rows to the named outputs. Each batch has its own folder, which a retry replaces."""
+        paths = {f"{self.folder}/{output}/batch_id={batch_id}": rows for output, rows in outputs.items()}
+        concurrently(self.spark, *[partial(rows.write.parquet, path, "overwrite") for path, rows in paths.items()])
 
     def appended(self, output: str, schema: str) -> DataFrame:
         """The given columns of all rows appended to an output; no rows before the first batch."""
@@ -84,16 +98,3 @@ def cached(rows: DataFrame) -> Iterator[None]:
         yield
     finally:
         rows.unpersist()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open. A query keeps the ones that it starts with."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
