@@ -85,6 +85,25 @@ def customer_differences(tables: LoadedTables) -> DataFrame:
     )
 
 
+def misjudged_rows(
+    raw: DataFrame, log: DataFrame, load_key: tuple[str, ...] = (), policy: OrderPolicy = STANDARD
+) -> DataFrame:
+    """Per load and rule, the failures that the log lacks and the entries that the raw rows do not bear out.
+
+    Counts and totals can reconcile although the loader had a rule switched off. Only applying the
+    rules to the raw rows again shows that.
+    """
+    pair = [*load_key, "row_num", "rule_id"]
+    due = policy.validate(raw, load_key).failure_log().select(*pair, F.lit(1).alias("due"))
+    pairs = side_by_side([due, log.select(*pair, F.lit(1).alias("logged"))], pair)
+    counts = pairs.groupBy(*load_key, "rule_id").agg(
+        F.sum("due").alias("failing_rows"),
+        F.count_if(F.col("logged") == 0).alias("unlogged_rows"),
+        F.count_if(F.col("due") == 0).alias("unfounded_rows"),
+    )
+    return counts.where(F.col("unlogged_rows") + F.col("unfounded_rows") > 0)
+
+
 def history_problems(runs: DataFrame, tables: LoadedTables) -> DataFrame:
     """The loads that the run history lacks, or for which it has figures that a recount contradicts."""
     key = list(tables.load_key)

@@ -15,7 +15,7 @@ from rowproof.faults.injection import DUPLICATE
 from rowproof.functions.ratios import verdict
 from rowproof.operators.rules import Rule
 from rowproof.operators.skew import with_group_figures
-from rowproof.operators.tally import side_by_side
+from rowproof.operators.tally import constant_rows, side_by_side
 from rowproof.operators.validation import Validation, row_per_rule
 from rowproof.orders import STANDARD, OrderPolicy
 from rowproof.sources.scratch import materialize
@@ -42,7 +42,7 @@ class Score:
                 F.count_if(~listed).alias("false_alarms"),
             )
         )
-        suite = log.sparkSession.range(1, numPartitions=1).select(row_per_rule(rules))
+        suite = constant_rows(log.sparkSession, row_per_rule(rules))
         named = tally.join(suite.select("rule_id", F.col("rule_name").alias("defect_type")), "defect_type", "full")
         return cls(materialize(named.fillna(0)), rules)
 

@@ -1,7 +1,7 @@
 """Helpers for text as it was received."""
 
 from collections.abc import Iterable, Mapping
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,9 +16,7 @@ def shape(text: Column) -> Column:
 
     Pasted prose has no format worth counting, so text of over 40 characters has the shape LONG.
     """
-    masked = text
-    for characters, symbol in (("[0-8]", "9"), ("[B-Z]", "A"), ("[b-z]", "a")):
-        masked = F.regexp_replace(masked, characters, symbol)
+    masked = F.translate(text, ascii_uppercase + ascii_lowercase + digits, "A" * 26 + "a" * 26 + "9" * 10)
     return F.when(F.length(text) > LONGEST_SHAPE, "LONG").otherwise(masked)
 
 

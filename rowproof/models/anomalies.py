@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rowproof.functions.parsing import finite, parse_date, parse_number
 from rowproof.functions.text import shape
 from rowproof.operators.ordered import top_per_group
-from rowproof.reports.profiles import value_counts
+from rowproof.operators.tally import value_counts
 from rowproof.sources.scratch import materialize
 
 # A value beyond this many of its trait is on under a thousandth of the rows, and scores as unseen.

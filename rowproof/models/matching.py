@@ -22,7 +22,7 @@ from rowproof.functions.text import ascii_upper, names_where
 from rowproof.operators.components import clusters
 from rowproof.operators.skew import with_group_figures
 from rowproof.orders import STANDARD, OrderPolicy, order_number, with_typed_values
-from rowproof.reports.what_if import repairs
+from rowproof.repairs import repaired_fields
 from rowproof.sources.scratch import materialize
 
 FIELDS = ("order_id", "customer_id", "order_date", "amount")
@@ -82,7 +82,7 @@ def match_records(orders: DataFrame, policy: OrderPolicy = STANDARD, threshold:
 
 def _comparable(orders: DataFrame, policy: OrderPolicy) -> DataFrame:
     """The fields in canonical form, each with the number of other records that share its value, if any."""
-    canonical = with_typed_values(orders.withColumns(repairs(policy))).select(
+    canonical = with_typed_values(orders.withColumns(repaired_fields(policy))).select(
         "row_num",
         F.when(policy.id_is_well_formed(), order_number()).alias("order_id"),
         ascii_upper(F.col("customer_id")).alias("customer_id"),

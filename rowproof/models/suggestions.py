@@ -10,9 +10,9 @@ from rowproof.functions.parsing import finite
 from rowproof.operators import rules as tests
 from rowproof.operators.ordered import top_per_group, with_preceding
 from rowproof.operators.rules import ACCURACY, COMPLETENESS, TRIAL_SUITE, VALIDITY, Rule, Test
+from rowproof.operators.tally import value_counts
 from rowproof.operators.validation import RULE_COLUMNS, count_failures, row_per_rule
 from rowproof.orders import ORDER_FIELDS
-from rowproof.reports.profiles import value_counts
 
 TEXT_FIELDS = tuple(field for field in ORDER_FIELDS if field != "amount")
 # A rule is suggested if this percentage of the accepted values obeys it.

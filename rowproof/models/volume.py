@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowproof.operators.tally import side_by_side
+from rowproof.operators.tally import constant_rows, side_by_side
 
 ALERT_FACTOR = 2
 
@@ -58,7 +58,7 @@ def daily_volumes(orders: DataFrame, first_day: date, last_day: date) -> DataFra
     start, end = (F.lit(day).cast("timestamp_ntz") for day in (first_day, last_day + timedelta(days=1)))
     sent = orders.where((F.col("sent_at") >= start) & (F.col("sent_at") < end))
     counted = sent.select(F.to_date("sent_at").alias("sent_day"), F.lit(1).alias("actual_records"))
-    every_day = orders.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("sent_day")
+    every_day = constant_rows(
+        orders.sparkSession, F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("sent_day")
     )
     return side_by_side([counted, every_day], ["sent_day"])

@@ -1,14 +1,16 @@
 """Ranks, running totals and top lists that never sort a whole table or group in one task."""
 
 from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rowproof.operators.skew import join_null_safe
 from rowproof.sources.scratch import materialize
 
 BLOCK = "_block"
+NOTHING: Mapping[str, Column] = MappingProxyType({})
 
 
 def with_preceding(
@@ -16,46 +18,44 @@ def with_preceding(
     order_by: Sequence[str],
     *,
     within: Sequence[str] = (),
-    sums: Mapping[str, Column],
-    minima: Mapping[str, Column] | None = None,
+    sums: Mapping[str, Column] = NOTHING,
+    minima: Mapping[str, Column] = NOTHING,
+    maxima: Mapping[str, Column] = NOTHING,
 ) -> DataFrame:
-    """Add sums and minima over the rows that come before each row in its group.
+    """Add sums, minima and maxima over the rows that come before each row in its group.
 
-    ``order_by`` must be unique within a group. The first row has sums of 0 and null minima.
+    ``order_by`` must be unique within a group. The first row has sums of 0 and null extremes.
 
     The rows are cut into ranges of equal size, which are stored so that every later step sees the
     same cut. A window runs inside each range, and what the earlier ranges add is carried in. Only
     a group that crosses the start of a range has anything to carry, so the broadcast holds fewer
     rows than there are shuffle partitions.
     """
-    minima = minima or {}
-    measures = {name: (F.sum, value) for name, value in sums.items()}
-    measures |= {name: (F.min, value) for name, value in minima.items()}
-    blocks = materialize(rows.repartitionByRange(*within, *order_by).withColumn(BLOCK, F.spark_partition_id()))
+    kinds = ((F.sum, sums), (F.min, minima), (F.max, maxima))
+    aggregates = {name: aggregate for aggregate, values in kinds for name in values}
+    measured = rows.withColumns({**sums, **minima, **maxima})
+    blocks = materialize(measured.repartitionByRange(*within, *order_by).withColumn(BLOCK, F.spark_partition_id()))
 
-    earlier_blocks = Window.partitionBy(*within).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    def over_earlier(window: WindowSpec) -> dict[str, Column]:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {name: aggregate(name).over(earlier) for name, aggregate in aggregates.items()}
+
+    across_blocks = Window.partitionBy(*within).orderBy(BLOCK)
     carried = (
         blocks.groupBy(*within, BLOCK)
-        .agg(*[combine(value).alias(name) for name, (combine, value) in measures.items()])
-        .select(
-            *within,
-            BLOCK,
-            F.count("*").over(earlier_blocks).alias("_earlier_blocks"),
-            F.struct(
-                *[combine(name).over(earlier_blocks).alias(name) for name, (combine, _) in measures.items()]
-            ).alias("_carried"),
-        )
-        .where(F.col("_earlier_blocks") > 0)
+        .agg(*[aggregate(name).alias(name) for name, aggregate in aggregates.items()])
+        .withColumns({"_place": F.row_number().over(across_blocks), **over_earlier(across_blocks)})
+        .where(F.col("_place") > 1)
+        .select(*within, BLOCK, F.struct(*aggregates).alias("_carried"))
     )
-
-    earlier_rows = Window.partitionBy(BLOCK, *within).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-    local = {name: combine(value).over(earlier_rows) for name, (combine, value) in measures.items()}
+    in_block = blocks.withColumns(over_earlier(Window.partitionBy(BLOCK, *within).orderBy(*order_by)))
     carry = F.col("_carried")
     return (
-        join_null_safe(blocks.withColumns(local), F.broadcast(carried), [*within, BLOCK], "left")
+        join_null_safe(in_block, F.broadcast(carried), [*within, BLOCK], "left")
         .withColumns({name: F.zeroifnull(name) + F.zeroifnull(carry[name]) for name in sums})
-        .withColumns({name: F.least(F.col(name), carry[name]) for name in minima})
-        .drop(BLOCK, "_earlier_blocks", "_carried")
+        .withColumns({name: F.least(name, carry[name]) for name in minima})
+        .withColumns({name: F.greatest(name, carry[name]) for name in maxima})
+        .drop(BLOCK, "_carried")
     )
 
 

@@ -1,9 +1,9 @@
-"""Counts and totals from several tables, put next to each other."""
+"""Counting, and putting the counts and totals of several tables next to each other."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -13,6 +13,16 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
 
 
+def value_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """How often each ``value``, null included, occurs under each ``field_name``; one scan for all fields."""
+    return rows.unpivot([], list(fields), "field_name", "value").groupBy("field_name", "value").count()
+
+
+def constant_rows(spark: SparkSession, *columns: Column) -> DataFrame:
+    """The rows that a generator makes of constants, to give a report its groups that have no data."""
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def side_by_side(parts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Sum the parts' other columns per key: a full outer join of any number of parts in one shuffle.
 

@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowproof.operators.validation import RECORD_COUNTS, Validation, data_quality_pct
+from rowproof.operators.validation import RECORD_COUNTS, data_quality_pct
 from rowproof.orders import ORDER_FIELDS, STANDARD, OrderPolicy, snapshot_dates
-from rowproof.sources.scratch import materialize
+from rowproof.session import concurrently
+from rowproof.sources.scratch import materialize, scratch_scope, store
 from rowproof.sources.versioned import VersionedTable
 
 HISTORY_SCHEMA = (
@@ -44,25 +45,32 @@ class Backfill:
         pending = [day for day in snapshot_dates(snapshots) if day not in finished]
         for start in range(0, len(pending), self.dates_per_step):
             days = pending[start : start + self.dates_per_step]
-            validation = self.policy.validate_snapshots(snapshots.where(F.col("snapshot_date").isin(days))).stored()
-            counts = materialize(
-                validation.counts().select("snapshot_date", *RECORD_COUNTS, "violations", data_quality_pct())
-            )
-            self._store_outputs(validation, counts)
-            if should_stop(days):
-                return
-            self.history.rewrite(counts, counts.unionByName)
+            with scratch_scope():
+                counts = self._store_outputs(snapshots.where(F.col("snapshot_date").isin(days)))
+                if should_stop(days):
+                    return
+                self.history.replace(self.history.read().unionByName(counts))
 
-    def _store_outputs(self, validation: Validation, counts: DataFrame) -> None:
-        outputs = {
-            "valid": (validation.valid_rows(), "valid_records"),
-            "failures": (validation.failure_log(*ORDER_FIELDS), "failed_records"),
-        }
-        days = counts.collect()
-        for name, (rows, size) in outputs.items():
-            path = f"{self.folder}/{name}"
+    def _store_outputs(self, snapshots: DataFrame) -> DataFrame:
+        """Replace the outputs of the snapshots' dates, and return their rows for the history."""
+        validation = self.policy.validate_snapshots(snapshots).stored()
+        counts = materialize(
+            validation.counts().select("snapshot_date", *RECORD_COUNTS, "violations", data_quality_pct())
+        )
+        daily_counts = counts.collect()
+
+        def replace_dates(table: str, rows: DataFrame, size: str) -> None:
+            path = f"{self.folder}/{table}"
             writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy("snapshot_date").parquet(path)
             # That write skips a date without rows, which may have had some in an unfinished attempt.
-            for day in (day.snapshot_date for day in days if day[size] == 0):
-                rows.drop("snapshot_date").limit(0).write.mode("overwrite").parquet(f"{path}/snapshot_date={day}")
+            for day in daily_counts:
+                if day[size] == 0:
+                    store(rows.drop("snapshot_date").limit(0), f"{path}/snapshot_date={day.snapshot_date}")
+
+        concurrently(
+            self.spark,
+            lambda: replace_dates("valid", validation.valid_rows(), "valid_records"),
+            lambda: replace_dates("failures", validation.failure_log(*ORDER_FIELDS), "failed_records"),
+        )
+        return counts

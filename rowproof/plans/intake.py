@@ -5,19 +5,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowproof.functions.parsing import parse_date, parse_number
 from rowproof.functions.text import names_where
 from rowproof.operators.tally import stack
-from rowproof.orders import STANDARD, OrderPolicy
+from rowproof.orders import STANDARD, TYPED_VALUES_SCHEMA, OrderPolicy
 from rowproof.plans.batch import BatchResult, validate_batch
 from rowproof.sources.landing import LandingStore
 from rowproof.sources.raw_files import MISSING_COLUMN, RawScan
 from rowproof.sources.scratch import store
 
-# The declared type of each field that is not text, and the parser of each type.
-FIELD_TYPES = {"order_date": "date", "amount": "double"}
-PARSERS = {"date": parse_date, "double": parse_number}
+TYPED_SCHEMA = f"order_id STRING, {TYPED_VALUES_SCHEMA}"
+PARSERS = {"string": lambda text: text, "date": parse_date, "double": parse_number}
 
 logger = logging.getLogger(__name__)
 
@@ -50,10 +50,10 @@ def gather_snapshots(landing: LandingStore, folder: str) -> DataFrame:
     return landing.spark.read.schema(records.schema).parquet(path).select(*records.columns)
 
 
-def read_typed(landing: LandingStore, folder: str, field_types: dict[str, str] = FIELD_TYPES) -> DataFrame:
-    """The raw records that fit the declared types, typed. The others go to ``folder/quarantine`` as text."""
+def read_typed(landing: LandingStore, folder: str, schema: str = TYPED_SCHEMA) -> DataFrame:
+    """The raw records that fit the schema, with its types. The others go to ``folder/quarantine`` as text."""
     records = scan_store(landing, folder).records()
-    typed = {field: PARSERS[type_name](F.col(field)) for field, type_name in field_types.items()}
+    typed = {field.name: PARSERS[field.dataType.typeName()](F.col(field.name)) for field in StructType.fromDDL(schema)}
     misfits = names_where({field: F.isnotnull(field) & value.isNull() for field, value in typed.items()})
     store(records.where(misfits != "").withColumn("misfit_fields", misfits), f"{folder}/quarantine")
     return records.where(misfits == "").withColumns(typed)

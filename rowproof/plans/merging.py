@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowproof.operators.tally import stack
 from rowproof.operators.validation import failed_rule_ids, validate
 from rowproof.orders import ORDER_VALUES, STANDARD, TYPED_VALUES_SCHEMA, OrderPolicy, order_number, with_typed_values
-from rowproof.sources.scratch import materialize, store
+from rowproof.sources.scratch import materialize, scratch_scope, store
 from rowproof.sources.versioned import VersionedTable
 
 # Ids are issued in sequence and orders stop changing, so a day's orders fall into few such ranges.
@@ -89,6 +89,7 @@ class Quarantine:
         self.policy = policy
         self.table = VersionedTable(spark, f"{folder}/held", self.SCHEMA)
 
+    @scratch_scope()
     def merge(self, snapshots: DataFrame) -> None:
         """Apply the snapshots that are later than all applied so far.
 

@@ -13,10 +13,12 @@ from rowproof.plans.batch import LOG_OUTPUT, SUMMARY_OUTPUT, VALID_OUTPUT, outpu
 from rowproof.session import concurrently
 from rowproof.sources.csv import read_csv, write_csv
 from rowproof.sources.landing import RAW_PREFIX, LandingStore
+from rowproof.sources.scratch import scratch_scope
 
 OUTPUT_SCHEMAS = {VALID_OUTPUT: FIELDS_SCHEMA, LOG_OUTPUT: LOG_SCHEMA, SUMMARY_OUTPUT: SUMMARY_SCHEMA}
 
 
+@scratch_scope()
 def publish_snapshots(
     landing: LandingStore, snapshots: DataFrame, days: Sequence[date], policy: OrderPolicy = STANDARD
 ) -> None:

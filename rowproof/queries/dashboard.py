@@ -13,10 +13,7 @@ def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.scorecard(validated_source(spark, data_dir))
 
 
-QUALITY_SCORECARD_SQL = f"""
-SELECT {sql.RECORD_COUNTS}, {sql.QUALITY_PCT}, count(*) FILTER ('R05' IN failed) AS duplicate_count,
-    3 * count(*) - count(order_date) - count(customer_id) - count(amount) AS missing_value_count
-FROM {sql.SOURCE}"""
+QUALITY_SCORECARD_SQL = f"SELECT {sql.SCORECARD} FROM {sql.SOURCE}"
 
 
 def failed_rules_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +68,20 @@ FROM (SELECT *, date_trunc('month', sent_at)::DATE AS sent_month FROM {sql.SOURC
 GROUP BY CUBE (feed, sent_month) HAVING count(*) > 0"""
 
 
+def late_arrivals_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each feed, how many of its records arrive out of sending order, and how late."""
+    return dashboard.timeliness(source_orders(spark, data_dir))
+
+
+LATE_ARRIVALS_BY_FEED_SQL = """
+SELECT feed, count(*) AS timed_records, count(*) FILTER (late > 0) AS late_records,
+    count(*) FILTER (late >= 24) AS day_late_records, max(late) AS max_hours_late
+FROM (
+    SELECT feed, (epoch_us(max(sent_at) OVER (ORDER BY row_num)) - epoch_us(sent_at)) / 3600e6 AS late
+    FROM orders_source WHERE sent_at IS NOT NULL)
+GROUP BY feed"""
+
+
 def worst_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred customers with the most rejected orders, and the rule that each fails most."""
     return dashboard.customers_with_most_failures(validated_source(spark, data_dir))

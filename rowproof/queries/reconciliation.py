@@ -248,6 +248,20 @@ SELECT customer_id, count(*) FILTER (in_source) AS source_rows, count(*) FILTER
 FROM {_BOTH_SIDES} GROUP BY customer_id HAVING source_rows <> target_rows OR difference <> 0"""
 
 
+def load_revalidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loads and rules for which validating the raw rows again contradicts the loader's log."""
+    raw, log = read_table(spark, data_dir, "loaded_raw"), read_table(spark, data_dir, "loaded_failures")
+    return differences.misjudged_rows(raw, log, LOAD_KEY)
+
+
+LOAD_REVALIDATION_SQL = f"""
+SELECT load_id, rule_id, count(due.row_num) AS failing_rows, count(*) - count(logged.row_num) AS unlogged_rows,
+    count(*) - count(due.row_num) AS unfounded_rows
+FROM (SELECT load_id, row_num, unnest(failed) AS rule_id FROM {sql.judged("loaded_raw", "load_id")}) due
+FULL JOIN (SELECT DISTINCT load_id, row_num, rule_id FROM loaded_failures) logged USING (load_id, row_num, rule_id)
+GROUP BY ALL HAVING unlogged_rows + unfounded_rows > 0"""
+
+
 def custom_sql_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five checks written in SQL, with their combined verdict."""
     return run_sql_checks(USER_CHECKS, {name: read_table(spark, data_dir, name) for name in (*AUDITED, "load_runs")})

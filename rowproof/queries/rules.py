@@ -11,6 +11,7 @@ from rowproof.orders import ORDER_FIELDS, STANDARD
 from rowproof.plans.line_items import validate_lines
 from rowproof.queries import shared_sql as sql
 from rowproof.queries.tables import read_table, source_orders, validated_source
+from rowproof.repairs import realign_slipped
 from rowproof.reports import duplicates, what_if
 from rowproof.sources.scratch import scratch_folder
 
@@ -304,6 +305,19 @@ FROM {sql.judged("repaired")} JOIN earlier USING (row_num)
 WHERE received IS DISTINCT FROM [{sql.FIELDS}] OR rules_before <> {sql.FAILED_RULES}"""
 
 
+def slipped_field_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records whose values have slipped by one field, with the values moved back."""
+    return realign_slipped(source_orders(spark, data_dir))
+
+
+SLIPPED_FIELD_RECORDS_SQL = f"""
+WITH moved(row_num, slipped, {sql.FIELDS}) AS (
+    SELECT row_num, 'LEFT', NULL, order_id, customer_id, order_date, amount FROM orders_source
+    UNION ALL SELECT row_num, 'RIGHT', customer_id, order_date, amount, status, NULL FROM orders_source)
+SELECT row_num, slipped, {sql.FIELDS} FROM {sql.judged("moved")}
+WHERE day IS NOT NULL AND number IS NOT NULL AND (id_ok OR status IN {sql.STATUSES})"""
+
+
 def lineitem_rule_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many order lines fail each of their eight rules."""
     lines, orders = read_table(spark, data_dir, "lineitem"), read_table(spark, data_dir, "orders")

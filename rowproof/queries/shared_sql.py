@@ -51,6 +51,8 @@ FAILED_RULES = "coalesce(array_to_string(failed, ','), '')"
 RECORD_COUNTS = """count(*) AS total_records, count(*) FILTER (len(failed) = 0) AS valid_records,
     count(*) FILTER (len(failed) > 0) AS failed_records"""
 QUALITY_PCT = "round_even(1000 * valid_records / nullif(total_records, 0), 0) / 10 AS data_quality_pct"
+SCORECARD = f"""{RECORD_COUNTS}, {QUALITY_PCT}, count(*) FILTER ('R05' IN failed) AS duplicate_count,
+    3 * count(*) - count(order_date) - count(customer_id) - count(amount) AS missing_value_count"""
 
 MISSING = """('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN',
     '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')"""

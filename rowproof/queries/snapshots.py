@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowproof.orders import STANDARD
 from rowproof.queries import shared_sql as sql
 from rowproof.queries.tables import order_snapshots
-from rowproof.reports import snapshots
+from rowproof.reports import dashboard, drift, snapshots
 
 
 def snapshot_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +25,14 @@ FROM days LEFT JOIN sizes own ON own.snapshot_date = calendar_date
 ASOF LEFT JOIN sizes earlier ON calendar_date > earlier.snapshot_date"""
 
 
+def quality_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's headline figures for each snapshot, which give the trend from the data itself."""
+    return dashboard.scorecard(STANDARD.validate_snapshots(order_snapshots(spark, data_dir)))
+
+
+QUALITY_BY_SNAPSHOT_SQL = f"SELECT snapshot_date, {sql.SCORECARD} FROM {sql.SNAPSHOTS} GROUP BY snapshot_date"
+
+
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders added, removed and changed from each snapshot to the next."""
     return snapshots.changes(order_snapshots(spark, data_dir))
@@ -98,7 +107,7 @@ FROM {sql.RULES} LEFT JOIN episodes USING (rule_id) WHERE rule_id NOT IN ('R04',
 
 def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each snapshot's valid amounts and statuses have drifted from the first snapshot's."""
-    return snapshots.drift(order_snapshots(spark, data_dir))
+    return drift.drift(order_snapshots(spark, data_dir))
 
 
 DISTRIBUTION_DRIFT_SQL = f"""

@@ -141,6 +141,23 @@ def trend(runs: DataFrame) -> DataFrame:
     return look_up(runs, figures, ["run_timestamp"])
 
 
+def timeliness(orders: DataFrame) -> DataFrame:
+    """Per feed, how many records arrive after one that was sent later, and by how much at most.
+
+    The greatest delay is the watermark that a stream over the feeds would need to drop nothing.
+    """
+    since_epoch = (F.col("sent_at") - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(18,6)")
+    sent = orders.dropna(subset="sent_at").select("row_num", "feed", since_epoch.alias("seconds"))
+    compared = with_preceding(sent, ["row_num"], maxima={"newest_before": F.col("seconds")})
+    hours_late = F.greatest(F.col("newest_before") - F.col("seconds"), F.lit(0)).cast("double") / 3600
+    return compared.groupBy("feed").agg(
+        F.count("*").alias("timed_records"),
+        F.count_if(hours_late > 0).alias("late_records"),
+        F.count_if(hours_late >= 24).alias("day_late_records"),
+        F.max(hours_late).alias("max_hours_late"),
+    )
+
+
 def _rules_by_dimension(validation: Validation) -> dict[str, list[Rule]]:
     dimensions: dict[str, list[Rule]] = {}
     for rule in validation.rules:

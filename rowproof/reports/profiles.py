@@ -6,20 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowproof.functions.text import shape
-from rowproof.operators.tally import stack
+from rowproof.operators.tally import constant_rows, stack, value_counts
 from rowproof.orders import STANDARD, OrderPolicy, order_number
 from rowproof.sources.scratch import materialize
 
 
-def value_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """How often each ``value``, null included, occurs in each field; one scan for all fields."""
-    return rows.unpivot([], list(fields), "field_name", "value").groupBy("field_name", "value").count()
-
-
 def profile_columns(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per field, also for an empty table: nulls, blanks, distinct values, lengths and top value."""
-    every_field = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(fields))).alias("field_name"), F.lit(0).alias("count")
+    every_field = constant_rows(
+        rows.sparkSession, F.explode(F.lit(list(fields))).alias("field_name"), F.lit(0).alias("count")
     )
     value, count = F.col("value"), F.col("count")
     top = F.min(F.when(value.isNotNull(), F.struct((-count).alias("rank"), value)))

@@ -4,17 +4,14 @@ Every window here runs over rows that are one per date: a date's counts, or the
 order. Their size is bounded by the calendar, however often an id is repeated within a day.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rowproof.functions.parsing import parse_number
 from rowproof.functions.ratios import exact_product
 from rowproof.functions.text import changed_fields
-from rowproof.operators.ordered import with_preceding
-from rowproof.operators.tally import stack
+from rowproof.operators.tally import constant_rows, stack
 from rowproof.operators.validation import count_failures, row_per_rule, summary_of, validate
 from rowproof.orders import ORDER_VALUES, STANDARD, OrderPolicy
-from rowproof.sources.scratch import materialize
 
 FINAL_STATUSES = ("Delivered", "Cancelled")
 
@@ -61,7 +58,7 @@ def changes(snapshots: DataFrame, policy: OrderPolicy = STANDARD) -> DataFrame:
         .withColumn("changed", changed_fields(F.col("earlier"), values, ORDER_VALUES))
     )
 
-    def change(change_type, day, previous_day, fields):
+    def change(change_type: str, day: str, previous_day: str, fields: Column) -> Column:
         return F.struct(
             F.col(day).alias("snapshot_date"),
             "order_id",
@@ -130,7 +127,7 @@ def repair_times(snapshots: DataFrame, policy: OrderPolicy = STANDARD) -> DataFr
     turns = compared.where(F.greatest(*turned.values())).select("order_id", "snapshot_date", per_rule).where("turned")
     repaired_on = F.lead("snapshot_date").over(Window.partitionBy("order_id", "rule_id").orderBy("snapshot_date"))
     episodes = turns.withColumn("days", F.datediff(repaired_on, "snapshot_date")).where("failing")
-    every_rule = snapshots.sparkSession.range(1, numPartitions=1).select(row_per_rule(rules))
+    every_rule = constant_rows(snapshots.sparkSession, row_per_rule(rules))
     return (
         stack([episodes, every_rule])
         .groupBy("rule_id")
@@ -145,56 +142,5 @@ def repair_times(snapshots: DataFrame, policy: OrderPolicy = STANDARD) -> DataFr
     )
 
 
-def drift(snapshots: DataFrame, policy: OrderPolicy = STANDARD) -> DataFrame:
-    """How far each snapshot's valid amounts and statuses are from those of the first snapshot.
-
-    The amounts are compared by the Kolmogorov-Smirnov distance, the statuses by total variation.
-    """
-    validation = policy.validate_snapshots(snapshots)
-    valid = ~validation.any_failed
-    # Failed rows stay as one row of nulls per date, so that a date without valid rows is reported.
-    counts = materialize(
-        validation.flagged.groupBy(
-            "snapshot_date",
-            F.when(valid, parse_number(F.col("amount"))).alias("amount"),
-            F.when(valid, F.col("status")).alias("status"),
-        ).agg(F.count_if(valid).alias("rows"))
-    )
-    by_status = [F.sum(F.when(F.col("status") == status, F.col("rows")).otherwise(0)) for status in policy.statuses]
-    shares = F.array(*[F.try_divide(rows, F.sum("rows")) for rows in by_status])
-    one_row_per_date = (
-        counts.groupBy("snapshot_date")
-        .agg(F.sum("rows").alias("valid_records"), shares.alias("shares"))
-        .withColumn("baseline", F.first(F.struct("*")).over(Window.orderBy("snapshot_date")))
-    )
-    status_gaps = [F.abs(F.col("shares")[at] - F.col("baseline.shares")[at]) for at in range(len(by_status))]
-    distances = one_row_per_date.join(_amount_distances(counts, one_row_per_date), "snapshot_date", "left")
-    return distances.select(
-        "snapshot_date", "valid_records", "amount_distance", (sum(status_gaps) / 2).alias("status_distance")
-    )
-
-
-def _amount_distances(counts: DataFrame, one_row_per_date: DataFrame) -> DataFrame:
-    """A date's distribution is flat between its own amounts, so the widest gap is at or just below one."""
-    amounts = counts.dropna(subset="amount").groupBy("snapshot_date", "amount").agg(F.sum("rows").alias("rows"))
-    own = with_preceding(amounts, ["amount"], within=["snapshot_date"], sums={"below": F.col("rows")})
-    in_baseline = F.col("snapshot_date") == counts.agg(F.min("snapshot_date")).scalar()
-    baseline = (
-        counts.dropna(subset="amount")
-        .withColumn("rows", F.when(in_baseline, F.col("rows")).otherwise(0))
-        .groupBy("amount")
-        .agg(F.sum("rows").alias("baseline_rows"))
-    )
-    baseline = with_preceding(baseline, ["amount"], sums={"baseline_below": F.col("baseline_rows")})
-
-    def gap(rows, baseline_rows):
-        return F.abs(rows / F.col("valid_records") - F.try_divide(baseline_rows, F.col("baseline.valid_records")))
-
-    just_below = gap(F.col("below"), F.col("baseline_below"))
-    at_amount = gap(F.col("below") + F.col("rows"), F.col("baseline_below") + F.col("baseline_rows"))
-    points = own.join(baseline, "amount").join(F.broadcast(one_row_per_date), "snapshot_date")
-    return points.groupBy("snapshot_date").agg(F.max(F.greatest(just_below, at_amount)).alias("amount_distance"))
-
-
-def _life_of_order():
+def _life_of_order() -> WindowSpec:
     return Window.partitionBy("order_id").orderBy("snapshot_date")

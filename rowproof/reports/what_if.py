@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowproof.functions.ratios import percent
-from rowproof.functions.text import ascii_upper, changed_fields, stripped
+from rowproof.functions.text import changed_fields
 from rowproof.operators.rules import STANDARD_SUITE, TRIAL_SUITE, Rule
 from rowproof.operators.validation import failed_rule_ids, failures_among, row_per_rule, validate
 from rowproof.orders import ORDER_FIELDS, STANDARD, OrderPolicy
+from rowproof.repairs import repaired_fields
 
 
 def trial_rule_impact(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -47,23 +48,6 @@ def trial_rule_impact(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def repairs(policy: OrderPolicy = STANDARD) -> dict[str, Column]:
-    """By field, the text with only those slips corrected whose meaning is beyond doubt.
-
-    They are stray white space, the case of ids and statuses, dates with slashes and decimal commas.
-    """
-    text = {field: stripped(F.col(field)) for field in ORDER_FIELDS}
-    day_first = F.regexp_replace(text["order_date"], r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z", "$3-$2-$1")
-    spellings = [F.when(text["status"].rlike(rf"(?i)\A\Q{status}\E\z"), status) for status in policy.statuses]
-    return {
-        "order_id": ascii_upper(text["order_id"]),
-        "customer_id": text["customer_id"],
-        "order_date": F.regexp_replace(day_first, r"\A([0-9]{4})/([0-9]{2})/([0-9]{2})\z", "$1-$2-$3"),
-        "amount": F.regexp_replace(text["amount"], r"\A([0-9]+),([0-9]{1,2})\z", "$1.$2"),
-        "status": F.coalesce(*spellings, text["status"]),
-    }
-
-
 def repair_effects(orders: DataFrame, policy: OrderPolicy = STANDARD) -> DataFrame:
     """The repaired form of each row whose fields or failed rules change, with the rules before and after.
 
@@ -72,7 +56,7 @@ def repair_effects(orders: DataFrame, policy: OrderPolicy = STANDARD) -> DataFra
     """
     repaired = {field: f"repaired_{field}" for field in ORDER_FIELDS}
     after = [replace(rule, name=f"{rule.name}_REPAIRED", field=repaired[rule.field]) for rule in policy.rules]
-    both = orders.withColumns({repaired[field]: value for field, value in repairs(policy).items()})
+    both = orders.withColumns({repaired[field]: value for field, value in repaired_fields(policy).items()})
     judged = validate(both, [*policy.rules, *after]).flagged.select(
         "row_num",
         F.struct(*ORDER_FIELDS).alias("received"),

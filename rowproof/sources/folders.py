@@ -42,13 +42,19 @@ def make_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a folder with a new, random name, which goes away when the application ends."""
-    path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A folder that is created here under a new, random name, and goes away with the application."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self._file_system, self._created = _locate(spark, self.path)
+        self._file_system.mkdirs(self._created)
+        self._file_system.deleteOnExit(self._created)
+
+    def remove(self) -> None:
+        """Remove the folder now rather than at the end."""
+        self._file_system.delete(self._created, True)
+        self._file_system.cancelDeleteOnExit(self._created)
 
 
 def _locate(spark: SparkSession, path: str):

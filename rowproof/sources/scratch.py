@@ -1,23 +1,46 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowproof.session import on_one_machine
-from rowproof.sources import folders
+from rowproof.sources.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder under the cluster's checkpoint folder, kept until the application ends."""
+    """A new, empty folder under the cluster's checkpoint folder.
+
+    It is kept until the enclosing ``scratch_scope`` ends or, without one, until the application does.
+    """
     parent = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not parent:
         if not on_one_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         parent = f"file://{tempfile.gettempdir()}"
-    return folders.make_temporary_folder(spark, parent, f"rowproof-{label}")
+    folder = TemporaryFolder(spark, parent, f"rowproof-{label}")
+    _made_in_scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give up the scratch folders made in a block or function once it ends, for work that returns no rows."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

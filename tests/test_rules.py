@@ -11,8 +11,9 @@ from rowproof.operators.catalog import CATALOG_SCHEMA
 from rowproof.operators.rules import CONSISTENCY, UNIQUENESS
 from rowproof.operators.validation import count_failures, data_quality_pct, failed_rule_ids, require_conserved
 from rowproof.orders import ORDER_FIELDS, STANDARD
-from rowproof.reports.what_if import repair_effects, repairs
-from tests.helpers import frame, order_id, orders, rows
+from rowproof.repairs import realign_slipped, repaired_fields
+from rowproof.reports.what_if import repair_effects
+from tests.helpers import SOUND_ORDER, frame, order_id, orders, rows
 
 # A field, a made-up value for it in an otherwise sound order, and the rule that this fails.
 VALUES = [
@@ -149,4 +150,11 @@ def test_a_repair_can_turn_an_untouched_row_into_a_duplicate(spark):
         (2, "2026-03-01", "7.5", "R04,R06,R09,R10", ""),
         (3, "2026-03-01", "100.50", "", "R05"),
     ]
-    assert rows(effects.withColumns(repairs()), *ORDER_FIELDS) == rows(effects, *ORDER_FIELDS)
+    assert rows(effects.withColumns(repaired_fields()), *ORDER_FIELDS) == rows(effects, *ORDER_FIELDS)
+
+
+def test_slipped_values_are_moved_back_in_either_direction(spark):
+    sound = [order_id(1), *SOUND_ORDER.values()]
+    left, right = dict(zip(ORDER_FIELDS, [*sound[1:], "--"])), dict(zip(ORDER_FIELDS, ["7", *sound]))
+    realigned = realign_slipped(orders(spark, left, right, {}, {"amount": "Shipped"}))
+    assert rows(realigned) == [(2, "LEFT", None, *sound[1:]), (3, "RIGHT", *sound[:-1], None)]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rowproof.errors import InputError
 from rowproof.orders import ORDER_FIELDS
-from rowproof.sources import scratch
+from rowproof.sources import folders, scratch
 from rowproof.sources.csv import MISSING_TOKENS, read_csv, read_inferred_csv, read_text_csv, write_csv
 from rowproof.sources.inputs import read_orders
 from rowproof.sources.landing import LandingStore
@@ -169,6 +169,15 @@ def test_scratch_space_is_in_the_sessions_checkpoint_folder(spark):
     assert first.startswith(shared)
 
 
+def test_a_scope_gives_up_the_scratch_folders_made_inside_it_and_no_others(spark):
+    before = scratch.scratch_folder(spark, "a")
+    with scratch.scratch_scope():
+        inside = scratch.scratch_folder(spark, "a")
+        assert folders.exists(spark, inside)
+    after = scratch.scratch_folder(spark, "a")
+    assert [folders.exists(spark, path) for path in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.never.set")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
