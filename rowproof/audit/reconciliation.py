@@ -36,6 +36,7 @@ def _no_clean_row(check_name: str) -> Check:
 
 SOURCE_AND_TARGET = (figures.raw_figures, figures.clean_figures, figures.log_figures)
 
+# The nine standard checks, under the names by which they are reported.
 RECORD_COUNT = Check("record_count_reconciliation", "raw_rows", "clean_rows + failed_rows", SOURCE_AND_TARGET)
 AMOUNT_TOTAL = Check(
     "amount_total_reconciliation", "raw_total", "zeroifnull(clean_total) + zeroifnull(failed_total)", SOURCE_AND_TARGET

@@ -84,20 +84,20 @@ def command(name: str, *arguments: str) -> Callable[[Command], Command]:
 
 
 @command("generate", "--output", "--size", "--seed")
-def _generate(spark, args):
+def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
     """write sound orders, a damaged copy and its answer key"""
     damaged = seeding.seed_dataset(spark, args.size, args.output, args.seed, args.policy)
     _show(seeding.defect_counts(damaged).orderBy("defect_type"), args)
 
 
 @command("self-test", "source", "--output", "--seed", "--splittable")
-def _self_test(spark, args):
+def _self_test(spark: SparkSession, args: argparse.Namespace) -> None:
     """plant defects in a batch's sound rows, and see what the rules find"""
     _show(seeding.self_test(_orders(spark, args), args.output, args.seed, args.policy).orderBy("rule_id"), args)
 
 
 @command("validate", "source", "--output", "--answer-key", "--catalog", "--splittable")
-def _validate(spark, args):
+def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """split a batch into valid rows, failure log and summary"""
     orders = _orders(spark, args)
     rules = read_rules(read_any(spark, args.catalog), orders) if args.catalog else args.policy.rules
@@ -105,19 +105,19 @@ def _validate(spark, args):
 
 
 @command("validate-latest", "--store", "--output", "--answer-key")
-def _validate_latest(spark, args):
+def _validate_latest(spark: SparkSession, args: argparse.Namespace) -> None:
     """validate the files of the store's newest snapshot"""
     _report(spark, intake.validate_latest(LandingStore(spark, args.store), args.output, args.policy), args)
 
 
 @command("land", "source", "--store", "--date", "--splittable")
-def _land(spark, args):
+def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """store a batch unchanged as a day's raw snapshot"""
     LandingStore(spark, args.store).land(_orders(spark, args, missing=()), args.date or date.today())
 
 
 @command("publish", "--store", "--dates")
-def _publish(spark, args):
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """validate landed snapshots into the store's results folders"""
     landing = LandingStore(spark, args.store)
     days = args.dates or [landing.require_latest_date()]
@@ -127,13 +127,13 @@ def _publish(spark, args):
 
 
 @command("list", "--store", "--prefix")
-def _list(spark, args):
+def _list(spark: SparkSession, args: argparse.Namespace) -> None:
     """list the objects in the store"""
     _show(LandingStore(spark, args.store).inventory(args.prefix).orderBy("object_key"), args)
 
 
 @command("load", "source", "--output", "--database", "--run-time", "--splittable")
-def _load(spark, args):
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """load a batch and its validation outputs into the database"""
     database = open_database(spark, args.database)
     loading.load_results(_orders(spark, args), args.output, database, args.run_time or datetime.now())
@@ -141,7 +141,7 @@ def _load(spark, args):
 
 
 @command("reconcile", "--database", "--tables", "--load-key", "--sql")
-def _reconcile(spark, args):
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     """run the nine checks and any of your own, and fail unless all pass"""
     database = open_database(spark, args.database)
     tables = {name: database.read(name) for name in args.tables}
@@ -154,7 +154,7 @@ def _reconcile(spark, args):
 
 
 @command("run", "source", "--store", "--database", "--date", "--run-time", "--splittable")
-def _run(spark, args):
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """land, validate, publish, load, reconcile and report, and fail unless all checks pass"""
     landing, database = LandingStore(spark, args.store), open_database(spark, args.database)
     orders, day = _orders(spark, args, missing=()), args.date or date.today()
@@ -165,7 +165,7 @@ def _run(spark, args):
 
 
 @command("backfill", "snapshots", "--output")
-def _backfill(spark, args):
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """validate and store every snapshot that an earlier start has not finished"""
     backfill = Backfill(spark, args.output, args.policy)
     backfill.run(read_any(spark, args.snapshots))
@@ -173,13 +173,13 @@ def _backfill(spark, args):
 
 
 @command("merge", "table", "snapshots", "--output")
-def _merge(spark, args):
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """merge snapshots into the current orders, their versions or the quarantine"""
     MERGED_TABLES[args.table](spark, args.output, args.policy).merge(read_any(spark, args.snapshots))
 
 
 @command("watch", "--store", "--output", "--every")
-def _watch(spark, args):
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """validate each new raw file of the store once"""
     job = stream_intake.WatchRawFiles(LandingStore(spark, args.store), args.output, args.policy)
     job.run(every=args.every)
@@ -187,7 +187,7 @@ def _watch(spark, args):
 
 
 @command("stream", "job", "inboxes", "--output", "--every")
-def _stream(spark, args):
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """run a streaming job over arriving Parquet files"""
     job = STREAM_JOBS[args.job](spark, args.output, args.policy)
     job.run_on_inboxes(*args.inboxes, every=args.every)
@@ -195,7 +195,7 @@ def _stream(spark, args):
 
 
 @command("query", "name", "data_dir", "--save")
-def _query(spark, args):
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """run a ready-made query over a folder of tables"""
     result = named_queries()[args.name](spark, args.data_dir)
     if args.save:

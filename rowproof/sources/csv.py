@@ -31,13 +31,15 @@ TIME_FORMATS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# A file that may hold quoted line breaks is read by a single task, so none may grow large.
+RECORDS_PER_FILE = 1_000_000
 RAGGED_RECORD = "_ragged_record"
 ROWS_PER_RUN = 2**20
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the folder with the rows or, given ``partition_by``, only the partitions that have rows."""
-    writer = rows.write.mode("overwrite").options(**DIALECT, **TIME_FORMATS)
+    writer = rows.write.mode("overwrite").options(**DIALECT, **TIME_FORMATS, maxRecordsPerFile=RECORDS_PER_FILE)
     writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).csv(path)
 
 

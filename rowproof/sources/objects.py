@@ -11,6 +11,7 @@ no key, not even one with ``..`` in it, can point outside the store.
 
 import re
 from urllib.parse import quote
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
@@ -25,20 +26,29 @@ SHARED_OUT_DEPTH = 3
 
 
 def put_objects(objects: DataFrame, root: str) -> None:
-    """Write each row's ``content_text`` as the file of its ``object_key``; a retry writes the same bytes."""
+    """Write each row's ``content_text`` as the file of its ``object_key``.
+
+    A file appears whole or not at all, so neither a watching stream nor a lost executor exposes half of one.
+    """
     file_system, base = _open_store(objects.sparkSession, root)
+    shows_partial_files = file_system.type_name in ("local", "hdfs")
+
+    def write_file(key, content):
+        name = UNSAFE_IN_NAME.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", quote(key, safe="/="))
+        path = draft = f"{base}/{name}"
+        if shows_partial_files:
+            folder = path.rpartition("/")[0]
+            file_system.create_dir(folder)
+            draft = f"{folder}/.{uuid4().hex}"
+        with file_system.open_output_stream(draft, compression=None) as file:
+            file.write(content)
+        if draft != path:
+            file_system.move(draft, path)
 
     def write_files(batches):
-        known_folders = set()
         for batch in batches:
             for key, content in zip(batch["object_key"].to_pylist(), batch["content_text"]):
-                name = UNSAFE_IN_NAME.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", quote(key, safe="/="))
-                folder = f"{base}/{name}".rpartition("/")[0]
-                if folder not in known_folders:
-                    file_system.create_dir(folder)
-                    known_folders.add(folder)
-                with file_system.open_output_stream(f"{base}/{name}", compression=None) as file:
-                    file.write(content.as_buffer())
+                write_file(key, content.as_buffer())
             yield batch.select(["object_key"])
 
     written = objects.select("object_key", "content_text").mapInArrow(write_files, "object_key STRING")
@@ -57,7 +67,8 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
             for batch in batches:
                 yield batch.filter(batch["size_bytes"].is_valid())
                 for folder in batch.filter(batch["size_bytes"].is_null())["path"].to_pylist():
-                    found = file_system.get_file_info(fs.FileSelector(folder, True, recursive))
+                    selector = fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
+                    found = file_system.get_file_info(selector)
                     columns = [[entry.path for entry in found], [entry.size for entry in found]]
                     yield pa.record_batch(columns, schema=batch.schema)
 

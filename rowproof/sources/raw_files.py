@@ -49,12 +49,13 @@ class RawScan:
     def of(cls, files: DataFrame) -> "RawScan":
         """Split files, given as ``object_key``, ``snapshot_date`` and ``content_text``, into records."""
         readable = F.col("verdict") == OK
-        exploded = _with_structure(files).select(
+        parsed = _with_structure(files).withColumn("content_text", F.when(~readable, F.col("content_text")))
+        exploded = parsed.select(
             "object_key",
             "snapshot_date",
             "verdict",
             "places",
-            F.when(~readable, F.col("content_text")).alias("content_text"),
+            "content_text",
             F.posexplode_outer(F.when(readable, F.col("records"))).alias("position", "record"),
         )
         values = {name: nullify(F.try_element_at("record", F.col("places")[name])) for name in ORDER_FIELDS}

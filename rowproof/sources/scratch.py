@@ -48,10 +48,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, lets later readers prune columns, and gives the planner the real size.
     """
-    return store(rows, f"{scratch_folder(rows.sparkSession, 'table')}/rows")
+    return store(rows, f"{scratch_folder(rows.sparkSession, 'table')}/rows", compression="zstd")
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Replace the Parquet table at the path with the rows, and return the stored copy."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,6 +7,7 @@ table as it was. There must be one writer at a time.
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,9 +60,11 @@ class VersionedTable:
         self._commit(change(self._read(current[shard] for shard in shards if shard in current)), shards, version)
 
     def superseded(self) -> list[str]:
-        """The folders that later versions have replaced, which housekeeping may remove."""
-        current = self._current_folders()
-        return [folder for _, shard, folder in self._committed_folders() if folder != current[shard]]
+        """The folders of shards, or of whole versions, that later ones have replaced and housekeeping may take."""
+        current = set(self._current_folders().values())
+        versions_in_use = {dirname(folder) for folder in current}
+        replaced = [folder for *_, folder in self._committed_folders() if folder not in current]
+        return sorted({folder if dirname(folder) in versions_in_use else dirname(folder) for folder in replaced})
 
     def _commit(self, rows: DataFrame, shards: list[int], version: int | None) -> None:
         last = self.version()

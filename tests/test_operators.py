@@ -14,7 +14,7 @@ from rowproof.operators.ordered import with_preceding
 from rowproof.operators.sampling import draw_exactly
 from rowproof.operators.skew import look_up, with_group_figures
 from rowproof.operators.tally import side_by_side
-from tests.helpers import column, frame, rows
+from tests.helpers import column, frame, physical_plan, rows
 
 
 def largest_share(result):
@@ -42,6 +42,18 @@ def test_group_figures_spread_a_hot_key(spread_spark, hot_key):
     assert largest_share(figured) < 0.2
 
 
+def test_adaptive_execution_splits_a_key_that_64_salts_leave_too_large(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "2000")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16KB")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16KB")
+    table = session.range(600_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 8 == 0, F.col("id")))
+    figured = with_group_figures(table, ["key"], "id", {"first": F.min("id")}).where("id = coalesce(first, 0)")
+    assert sorted(row.id for row in figured.collect()) == [0, 1]
+    assert "skew=true" in physical_plan(figured)
+
+
 @pytest.mark.parametrize("hot_key", [0, None])
 def test_a_look_up_spreads_a_hot_key_and_multiplies_nothing(spread_spark, hot_key):
     names = frame(spread_spark, "key BIGINT, name STRING", [(hot_key, "hot"), (3, "three"), (4, "unused")])
@@ -56,11 +68,12 @@ def test_preceding_figures_carry_across_ranges(spread_spark, within):
     records = [(turn, chance.choice(["a", "a", "a", None, str(turn)]), chance.randrange(-5, 99)) for turn in range(200)]
     table = frame(spread_spark, "turn INT, team STRING, points INT", chance.sample(records, len(records)))
     points = F.col("points")
-    result = with_preceding(table, ["turn"], within=within, sums={"total": points}, minima={"worst": points})
+    figures = {"sums": {"total": points}, "minima": {"worst": points}, "maxima": {"best": points}}
+    result = with_preceding(table, ["turn"], within=within, **figures)
     expected = []
     for turn, team, own in records:
         earlier = [scored for _, other, scored in records[:turn] if not within or other == team]
-        expected.append((turn, team, own, sum(earlier), min(earlier, default=None)))
+        expected.append((turn, team, own, sum(earlier), min(earlier, default=None), max(earlier, default=None)))
     assert rows(result) == expected
 
 

@@ -151,6 +151,7 @@ def test_a_shard_can_lose_all_its_rows(spark, table):
     assert column(table.read(), "id") == list(range(10, 30))
     table.replace(spark.range(2))
     assert column(table.read(), "id") == [0, 1]
+    assert [Path(path).name for path in table.superseded()] == ["version=1", "version=2"]
 
 
 def test_a_failed_change_leaves_the_table_as_it_was(spark, table):
