@@ -73,6 +73,7 @@ def _merge_nearby(edges: DataFrame) -> DataFrame:
             ends = ends.reshape(-1, 2)
             root = np.arange(len(nodes))
             while (root[ends[:, 0]] != root[ends[:, 1]]).any():
+                # Hang the higher root of each edge under the lower, then let every node point to its root again.
                 np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
                 while (root != root[root]).any():
                     root = root[root]

@@ -65,13 +65,16 @@ def published_counts(landing: LandingStore, days: Sequence[date]) -> DataFrame:
         ],
         ["snapshot_date"],
     )
-    outputs = F.stack(
-        F.lit(len(OUTPUT_SCHEMAS)),
-        *(F.lit(VALID_OUTPUT), "valid", "valid"),
-        *(F.lit(LOG_OUTPUT), "entries", "failed"),
-        *(F.lit(SUMMARY_OUTPUT), "rules", F.lit(None)),
-    )
-    return counts.select("snapshot_date", outputs.alias("output_name", "record_count", "source_rows"))
+    figures = {
+        VALID_OUTPUT: (counts["valid"], counts["valid"]),
+        LOG_OUTPUT: (counts["entries"], counts["failed"]),
+        SUMMARY_OUTPUT: (counts["rules"], F.lit(None)),
+    }
+    outputs = [
+        F.struct(F.lit(name).alias("output_name"), records.alias("record_count"), source_rows.alias("source_rows"))
+        for name, (records, source_rows) in figures.items()
+    ]
+    return counts.select("snapshot_date", F.inline(F.array(*outputs)))
 
 
 def landed_counts(landing: LandingStore) -> DataFrame:

@@ -30,9 +30,9 @@ TIME_FORMATS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-
 # A file that may hold quoted line breaks is read by a single task, so none may grow large.
 RECORDS_PER_FILE = 1_000_000
+
 RAGGED_RECORD = "_ragged_record"
 ROWS_PER_RUN = 2**20
 

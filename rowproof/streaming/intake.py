@@ -38,6 +38,7 @@ class ValidateOrders(StreamJob):
     settings = LARGE_STATE
 
     def transform(self, orders: DataFrame) -> DataFrame:
+        """A micro-batch holds the orders and, as extra rows, the ``first`` row number of each of their ids."""
         firsts = orders.where(self.policy.id_is_well_formed()).groupBy("order_id").agg(F.min("row_num").alias("first"))
         return stack([orders, firsts])
 

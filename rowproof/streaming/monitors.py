@@ -123,7 +123,10 @@ class SourceTargetBalance(Monitor):
     key = ("load_id", "order_id")
 
     def transform(self, raw: DataFrame, clean: DataFrame, log: DataFrame) -> DataFrame:
-        sides = {"raw_rows": raw, "clean_rows": clean, "failed_rows": log.select(*self.key, "row_num").dropDuplicates()}
+        # Copies of a log entry are first dropped per input partition, so that no one task gets them all.
+        salted = log.select(*self.key, "row_num", F.spark_partition_id().alias("salt"))
+        logged_rows = salted.dropDuplicates().drop("salt").dropDuplicates()
+        sides = {"raw_rows": raw, "clean_rows": clean, "failed_rows": logged_rows}
         marked = stack(rows.select(*self.key, F.lit(True).alias(name)) for name, rows in sides.items())
         return marked.groupBy(*self.key).agg(*[F.count(name).alias(name) for name in sides])
 
