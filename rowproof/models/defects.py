@@ -63,7 +63,8 @@ def train(signs: DataFrame, key: DataFrame) -> PipelineModel:
     if cases.select("label").distinct().count() < 2:
         cases = cases.withColumns({feature: F.lit(False) for feature in features})
     one_of_each = signs.sparkSession.range(2).select(F.col("id").cast("double").alias("label"), F.lit(1).alias("count"))
-    # One sorted partition of cases makes the fit the same to the last digit on every run.
+    # The signs allow some ten thousand cases at most. In one sorted partition, they give the same
+    # fit to the last digit on every run.
     cases = stack([cases, one_of_each]).fillna(False).coalesce(1).sortWithinPartitions(*features, "label", "count")
     regression = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=30, tol=1e-4)
     return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), regression]).fit(cases)

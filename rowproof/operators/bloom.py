@@ -52,13 +52,18 @@ class BloomFilter:
         return probed.withColumn(answer, F.col(key).isNotNull() & (unset == 0)).drop("word", "bits")
 
 
+def _hash(key: str, purpose: str) -> Column:
+    """Keys are hashed as text, so that the types of the stored and the screened column need not agree."""
+    return F.xxhash64(F.lit(purpose), F.col(key).cast("string"))
+
+
 def _word(key: str, word_count: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(word_count))
+    return F.pmod(_hash(key, "word"), F.lit(word_count))
 
 
 def _bits(key: str) -> Column:
     """The key's bits in its word; each six bits of a second hash choose one."""
-    positions = F.xxhash64(key, F.lit("bits"))
+    positions = _hash(key, "bits")
     bits = F.lit(0).cast("long")
     for index in range(BITS_PER_KEY):
         position = F.shiftright(positions, 6 * index).bitwiseAND(63).cast("int")

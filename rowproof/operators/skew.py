@@ -72,7 +72,8 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     partition, so that they stay as spread out as the input was, and their table rows are copied to
     every salt. The sample only decides where rows meet; it cannot change the result.
     """
-    key_hash = F.xxhash64(*keys)
+    # Equal keys of different types must hash alike on both sides.
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     sampled = rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(key_hash.alias("key_hash")).count()
     hottest = sampled.where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE).orderBy(F.desc("count"))
     hot_hashes = [row.key_hash for row in hottest.take(MOST_HOT_KEYS)]

@@ -1,5 +1,6 @@
 """Tables that are kept up to date from daily snapshots: current orders, their versions, and a quarantine."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,6 +15,8 @@ from rowproof.sources.versioned import VersionedTable
 # Ids are issued in sequence and orders stop changing, so a day's orders fall into few such ranges.
 ORDERS_PER_SHARD = 1_000_000
 
+logger = logging.getLogger(__name__)
+
 
 def order_shard() -> Column:
     """The range of order numbers that a row's well-formed id lies in."""
@@ -139,7 +142,10 @@ def _valid_orders(snapshots: DataFrame, policy: OrderPolicy) -> DataFrame:
 
 def _not_yet_merged(snapshots: DataFrame, table: VersionedTable) -> tuple[DataFrame, int | None]:
     """The later snapshots and the version that they lead to, for a table whose version is its last date."""
-    merged = table.version()
-    fresh = snapshots.where(F.col("snapshot_date") > date.fromisoformat(f"{merged:08}")) if merged else snapshots
+    fresh = snapshots
+    if version := table.version():
+        merged_until = date.fromisoformat(f"{version:08}")
+        logger.info("%s holds all snapshots up to %s; only later ones are merged", table.path, merged_until)
+        fresh = snapshots.where(F.col("snapshot_date") > merged_until)
     last_day = fresh.agg(F.max("snapshot_date")).first()[0]
     return fresh, int(f"{last_day:%Y%m%d}") if last_day else None

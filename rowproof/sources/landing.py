@@ -63,7 +63,7 @@ class LandingStore:
 
     def inventory(self, prefix: str = "") -> DataFrame:
         """Every object under a key prefix with its size, and for raw files their snapshot date."""
-        in_latest = F.col("snapshot_date").cast("string") == str(self.latest_date())
+        in_latest = F.col("snapshot_date") == F.lit(self.latest_date())
         dated = list_objects(self.spark, self.root, prefix).withColumn("snapshot_date", snapshot_date_of_key())
         return dated.withColumn("is_latest", F.coalesce(in_latest, F.lit(False)))
 

@@ -43,7 +43,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make the rows the whole table."""
-        self._commit(rows, list(self._current_folders()), version)
+        self._commit(rows.withColumn("shard", self._shard()), list(self._current_folders()), version)
 
     def rewrite(
         self, touching: DataFrame, change: Callable[[DataFrame], DataFrame], version: int | None = None
@@ -53,11 +53,13 @@ class VersionedTable:
         ``version`` lets the caller name the version by what it has merged, which records that
         progress in the same commit as the data.
         """
-        shards = [0]
-        if self.shard_by is not None:
-            shards = [row.shard for row in touching.select(self._shard()).distinct().collect()]
+        shard_of_row = self._shard()
+        shards = [shard for (shard,) in touching.select(shard_of_row).distinct().collect()]
         current = self._current_folders()
-        self._commit(change(self._read(current[shard] for shard in shards if shard in current)), shards, version)
+        changed = change(self._read(current[shard] for shard in shards if shard in current))
+        stray = F.raise_error(F.lit("A change gave a row outside the shards that it read"))
+        checked = F.when(shard_of_row.isin(shards), shard_of_row).otherwise(stray)
+        self._commit(changed.withColumn("shard", checked), shards, version)
 
     def superseded(self) -> list[str]:
         """The folders of shards, or of whole versions, that later ones have replaced and housekeeping may take."""
@@ -66,12 +68,11 @@ class VersionedTable:
         replaced = [folder for *_, folder in self._committed_folders() if folder not in current]
         return sorted({folder if dirname(folder) in versions_in_use else dirname(folder) for folder in replaced})
 
-    def _commit(self, rows: DataFrame, shards: list[int], version: int | None) -> None:
+    def _commit(self, sharded: DataFrame, shards: list[int], version: int | None) -> None:
         last = self.version()
         if version is not None and version <= last:
             raise ValueError(f"Version {version} of {self.path} does not come after version {last}")
         folder = f"{self.path}/version={version or last + 1}"
-        sharded = rows.select("*", self._shard())
         if len(shards) > FEW_SHARDS:
             sharded = sharded.hint("rebalance", "shard")
         sharded.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("shard").parquet(folder)
@@ -81,8 +82,7 @@ class VersionedTable:
         folders.make_marker(self.spark, f"{folder}/{COMMITTED}")
 
     def _shard(self) -> Column:
-        number = F.lit(0) if self.shard_by is None else F.pmod(F.zeroifnull(self.shard_by), F.lit(MOST_SHARDS))
-        return number.alias("shard")
+        return F.lit(0) if self.shard_by is None else F.pmod(F.zeroifnull(self.shard_by), F.lit(MOST_SHARDS))
 
     def _versions(self) -> set[int]:
         markers = folders.matching(self.spark, f"{self.path}/version=*/{COMMITTED}")

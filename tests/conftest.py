@@ -4,7 +4,13 @@ import pytest
 
 from rowproof.session import get_session
 
-LOCAL_SETTINGS = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+LOCAL_SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    # On tiny tables, the JVM's optimising compiler costs more than it ever earns back.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
 
 
 @pytest.fixture(scope="session")

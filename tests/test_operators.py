@@ -62,6 +62,11 @@ def test_a_look_up_spreads_a_hot_key_and_multiplies_nothing(spread_spark, hot_ke
     assert largest_share(named) < 0.2
 
 
+def test_a_look_up_finds_a_hot_key_that_the_table_keeps_in_another_type(spread_spark):
+    names = frame(spread_spark, "key INT, name STRING", [(0, "hot")])
+    assert look_up(half_on_one_key(spread_spark, 0), names, ["key"], "inner").count() == 50_000
+
+
 @pytest.mark.parametrize("within", [(), ("team",)])
 def test_preceding_figures_carry_across_ranges(spread_spark, within):
     chance = random.Random(3)
@@ -120,5 +125,10 @@ def test_a_stored_bloom_filter_misses_nothing_and_rarely_errs(spark, folder):
     assert len(passed[29_999:]) < 0.005 * 70_000
 
 
+def test_a_bloom_filter_finds_keys_of_another_integer_type(spark):
+    narrow = spark.range(100).select(F.col("id").cast("int"))
+    assert BloomFilter.of(spark.range(100), "id").screen(narrow, "id", "maybe").where("maybe").count() == 100
+
+
 def test_an_empty_bloom_filter_passes_nothing(spark):
     assert BloomFilter.of(spark.range(0), "id").screen(spark.range(1000), "id", "maybe").where("maybe").isEmpty()

@@ -154,6 +154,12 @@ def test_a_shard_can_lose_all_its_rows(spark, table):
     assert [Path(path).name for path in table.superseded()] == ["version=1", "version=2"]
 
 
+def test_a_change_cannot_supersede_a_shard_that_it_did_not_read(spark, table):
+    with pytest.raises(PySparkException, match="outside the shards"):
+        table.rewrite(spark.range(1), lambda stored: stored.unionByName(spark.range(25, 26)))
+    assert column(table.read(), "id") == list(range(30))
+
+
 def test_a_failed_change_leaves_the_table_as_it_was(spark, table):
     with pytest.raises(PySparkException):
         table.rewrite(spark.range(30), lambda stored: stored.where(F.assert_true(F.col("id") < 25).isNull()))
