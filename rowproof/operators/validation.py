@@ -56,7 +56,7 @@ class Validation:
     def failure_log(self, *columns: str | Column) -> DataFrame:
         """One row per row and failed rule, with the given columns after those that identify both."""
         broken = F.array(*[F.when(F.col(rule.flag), F.struct(*_labels(rule))) for rule in self.rules])
-        entries = self.flagged.where(self.any_failed).select("*", F.inline(broken))
+        entries = self.flagged.where(self.any_failed).select("*", F.inline(broken).alias(*RULE_COLUMNS))
         return entries.where(F.col("rule_id").isNotNull()).select(
             *self.batch_by, self.row_id, *RULE_COLUMNS, *columns
         )
@@ -173,9 +173,9 @@ def most_failed_rule_id(rules: Sequence[Rule]) -> Column:
 
 
 def row_per_rule(rules: Sequence[Rule], **figures: Callable[[Rule], Column]) -> Column:
-    """A generator of one row per rule, with its id, name and dimension and the given figures."""
+    """A generator of one row per rule, with its id, name and dimension and figures that may be aggregates."""
     rows = [F.struct(*_labels(rule), *[figure(rule).alias(name) for name, figure in figures.items()]) for rule in rules]
-    return F.inline(F.array(*rows))
+    return F.inline(F.array(*rows)).alias(*RULE_COLUMNS, *figures)
 
 
 def by_rule(rules: Sequence[Rule], value: Callable[[Rule], Column]) -> Column:
@@ -189,8 +189,7 @@ def bad_value(rules: Sequence[Rule]) -> Column:
 
 
 def _labels(rule: Rule) -> list[Column]:
-    labels = (rule.rule_id, rule.name, rule.dimension)
-    return [F.lit(label).alias(name) for label, name in zip(labels, RULE_COLUMNS)]
+    return [F.lit(rule.rule_id), F.lit(rule.name), F.lit(rule.dimension)]
 
 
 def _require_applicable(rules: Sequence[Rule], columns: Sequence[str]) -> None:

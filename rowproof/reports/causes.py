@@ -1,9 +1,8 @@
 """Reports on a validated batch that point to the causes of its failures."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowproof.functions.draws import DEFAULT_SEED, Draws
@@ -13,27 +12,28 @@ from rowproof.operators.rules import COMPLETENESS
 from rowproof.operators.validation import Validation, bad_value, most_failed_rule_id, summary_of
 from rowproof.sources.scratch import materialize
 
+# The id of a rule that every row fails; it sorts before all real ones.
+EVERY_ROW = ""
+
 
 def rule_pairs(validation: Validation) -> DataFrame:
-    """The pairs of rules that fail together; a ``lift`` above 1 is more often than by chance."""
-    rules = sorted(validation.rules, key=lambda rule: rule.rule_id)
-    # Counting per combination of flags first keeps the many pair conditions off the rows themselves.
-    combinations_seen = validation.flagged.groupBy(*validation.flags).count()
-    failed = {rule.rule_id: F.when(F.col(rule.flag), F.col("count")) for rule in rules}
-    pairs = [
-        F.struct(
-            F.lit(first.rule_id).alias("rule_a"),
-            F.lit(second.rule_id).alias("rule_b"),
-            F.sum(F.when(F.col(first.flag), failed[second.rule_id])).alias("both_failed"),
-            F.sum(failed[first.rule_id]).alias("a_failed"),
-            F.sum(failed[second.rule_id]).alias("b_failed"),
-        )
-        for first, second in combinations(rules, 2)
-    ]
-    counts = combinations_seen.agg(F.sum("count").cast("double").alias("rows"), F.array(*pairs).alias("pairs"))
-    lift = F.col("both_failed") * F.col("rows") / (F.col("a_failed").cast("double") * F.col("b_failed"))
-    together = counts.select(F.inline("pairs"), "rows").where(F.col("both_failed") > 0)
-    return together.withColumn("lift", lift).drop("rows")
+    """The pairs of rules that fail together; a ``lift`` above 1 is more often than by chance.
+
+    Rows are counted per combination of flags, and only those counts are spread over a matrix of
+    rule by rule. Its diagonal has each rule's failures, and a rule that every row fails adds the total.
+    """
+    combinations = validation.flagged.groupBy(*validation.flags).count()
+    failed = [F.when(F.col(rule.flag), rule.rule_id) for rule in validation.rules]
+    each_failed = F.explode(F.array_compact(F.array(F.lit(EVERY_ROW), *failed)))
+    cells = combinations.withColumn("rule_a", each_failed).withColumn("rule_b", each_failed)
+    matrix = cells.groupBy("rule_a", "rule_b").agg(F.sum("count").alias("both_failed"))
+    margins = {"a_failed": ["rule_a"], "b_failed": ["rule_b"], "rows": []}
+    pairs = matrix.withColumns(
+        {name: F.max("both_failed").over(Window.partitionBy(*line)) for name, line in margins.items()}
+    )
+    lift = F.expr("double(both_failed) * rows / (double(a_failed) * b_failed)")
+    is_pair = (F.col("rule_a") != EVERY_ROW) & (F.col("rule_a") < F.col("rule_b"))
+    return pairs.where(is_pair).withColumn("lift", lift).drop("rows")
 
 
 def frequent_bad_values(validation: Validation, size: int = 10) -> DataFrame:

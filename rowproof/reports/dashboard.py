@@ -36,17 +36,13 @@ def scorecard(validation: Validation) -> DataFrame:
 
 def failed_rules(validation: Validation) -> DataFrame:
     """The rules that any row fails, worst first, with their share of all violations."""
-    counts = validation.flagged.agg(
-        F.sum("violations").alias("violations"),
-        *[F.count_if(flag).alias(flag) for flag in validation.flags],
-        *[F.count_if(F.col(flag) & (F.col("violations") == 1)).alias(f"only_{flag}") for flag in validation.flags],
-    )
+    fails_one_rule = F.col("violations") == 1
     rules = row_per_rule(
         validation.rules,
-        failed_count=lambda rule: F.col(rule.flag),
-        sole_cause_rows=lambda rule: F.col(f"only_{rule.flag}"),
+        failed_count=lambda rule: F.count_if(rule.flag),
+        sole_cause_rows=lambda rule: F.count_if(F.col(rule.flag) & fails_one_rule),
     )
-    failing = counts.select("violations", rules).where(F.col("failed_count") > 0)
+    failing = validation.flagged.agg(rules, F.sum("violations").alias("violations")).where(F.col("failed_count") > 0)
     # This window sees one row per rule.
     worst_first = Window.orderBy(F.desc("failed_count"), "rule_id")
     return failing.select(

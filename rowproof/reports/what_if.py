@@ -13,39 +13,28 @@ from rowproof.operators.validation import failed_rule_ids, failures_among, row_p
 from rowproof.orders import ORDER_FIELDS, STANDARD, OrderPolicy
 from rowproof.repairs import repaired_fields
 
+IMPACT_SCHEMA = (
+    "rule_id STRING, rule_name STRING, failed_count BIGINT, newly_failed BIGINT, only_this_rule BIGINT, "
+    "quality_pct_after DOUBLE"
+)
+
 
 def trial_rule_impact(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """For each trial rule, the rows that it would reject although the standard suite accepts them."""
     trials = [rule for rule in rules if rule.suite == TRIAL_SUITE]
-    judged = validate(rows, rules).flagged.withColumns(
-        {
-            "accepted": failures_among([rule for rule in rules if rule.suite == STANDARD_SUITE]) == 0,
-            "fails_one_trial": failures_among(trials) == 1,
-        }
-    )
-    accepted = F.col("accepted")
-    counts = [
-        F.struct(
-            F.count_if(rule.flag).alias("failed"),
-            F.count_if(F.col(rule.flag) & accepted).alias("newly"),
-            F.count_if(F.col(rule.flag) & accepted & F.col("fails_one_trial")).alias("only"),
-        ).alias(rule.flag)
-        for rule in rules
-    ]
-    totals = judged.agg(F.count("*").alias("rows"), F.count_if(accepted).alias("accepted_rows"), *counts)
+    if not trials:
+        return rows.sparkSession.createDataFrame([], IMPACT_SCHEMA)
+    accepted = failures_among([rule for rule in rules if rule.suite == STANDARD_SUITE]) == 0
+    fails_one_trial = failures_among(trials) == 1
     impact = row_per_rule(
-        rules,
-        suite=lambda rule: F.lit(rule.suite),
-        failed_count=lambda rule: F.col(rule.flag)["failed"],
-        newly_failed=lambda rule: F.col(rule.flag)["newly"],
-        only_this_rule=lambda rule: F.col(rule.flag)["only"],
-    )
-    return (
-        totals.select(impact, "rows", "accepted_rows")
-        .where(F.col("suite") == TRIAL_SUITE)
-        .withColumn("quality_pct_after", percent(F.col("accepted_rows") - F.col("newly_failed"), F.col("rows")))
-        .drop("dimension", "suite", "rows", "accepted_rows")
+        trials,
+        failed_count=lambda rule: F.count_if(rule.flag),
+        newly_failed=lambda rule: F.count_if(F.col(rule.flag) & accepted),
+        only_this_rule=lambda rule: F.count_if(F.col(rule.flag) & accepted & fails_one_trial),
     )
+    counts = validate(rows, rules).flagged.agg(impact, F.count("*").alias("rows"), F.count_if(accepted).alias("kept"))
+    quality_pct_after = percent(F.col("kept") - F.col("newly_failed"), F.col("rows"))
+    return counts.withColumn("quality_pct_after", quality_pct_after).drop("dimension", "rows", "kept")
 
 
 def repair_effects(orders: DataFrame, policy: OrderPolicy = STANDARD) -> DataFrame:

@@ -12,7 +12,7 @@ from rowproof.operators.rules import CONSISTENCY, UNIQUENESS
 from rowproof.operators.validation import count_failures, data_quality_pct, failed_rule_ids, require_conserved
 from rowproof.orders import ORDER_FIELDS, STANDARD
 from rowproof.repairs import realign_slipped, repaired_fields
-from rowproof.reports.what_if import repair_effects
+from rowproof.reports.what_if import repair_effects, trial_rule_impact
 from tests.helpers import SOUND_ORDER, frame, order_id, orders, rows
 
 # A field, a made-up value for it in an otherwise sound order, and the rule that this fails.
@@ -143,6 +143,10 @@ def test_an_unusable_catalog_entry_is_refused(spark, field, kind, argument, mess
         read_rules(catalog, orders(spark))
 
 
+def test_a_suite_without_trial_rules_has_no_impact_to_report(spark):
+    assert rows(trial_rule_impact(orders(spark, {}), STANDARD.rules)) == []
+
+
 def test_a_repair_can_turn_an_untouched_row_into_a_duplicate(spark):
     slips = {"order_id": " ord000000002", "order_date": "01/03/2026", "amount": "7,5 ", "status": "SHIPPED\n"}
     effects = repair_effects(orders(spark, slips, {}, {}))
