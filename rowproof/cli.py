@@ -42,13 +42,14 @@ STREAM_JOBS = {
     "balance": monitors.SourceTargetBalance,
 }
 
+QUERY_HELP = "\n".join(f"{name}: {query.__doc__}" for name, query in named_queries().items()).replace("%", "%%")
 ARGUMENTS = {
     "source": {"help": "the orders: a CSV file or folder, a path ending in .parquet, or a catalog table"},
     "snapshots": {"help": "orders with snapshot_date and row_num: a path ending in .parquet, or a catalog table"},
     "table": {"choices": MERGED_TABLES},
     "job": {"choices": STREAM_JOBS},
     "inboxes": {"nargs": "+", "help": "folders in which Parquet files arrive; for balance, of raw, clean and log rows"},
-    "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": named_queries(), "metavar": "NAME", "help": QUERY_HELP},
     "data_dir": {"help": "the folder of tables"},
     "--output": {"required": True, "help": "the job's output folder"},
     "--store": {"required": True, "help": "the root of the landing store"},
@@ -228,7 +229,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--log-level", default="ERROR", help="how much Spark itself logs")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (function, arguments) in COMMANDS.items():
-        subparser = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        subparser = commands.add_parser(
+            name, help=function.__doc__, description=function.__doc__, formatter_class=argparse.RawTextHelpFormatter
+        )
         subparser.set_defaults(command=function)
         for argument in arguments:
             subparser.add_argument(argument, **ARGUMENTS[argument])

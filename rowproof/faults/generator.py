@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowproof.errors import InputError
 from rowproof.functions.draws import DEFAULT_SEED, Draws
 from rowproof.orders import ID_PREFIX, STANDARD, OrderPolicy
 from rowproof.sources.csv import FIRST_ROW_NUM
@@ -16,7 +17,7 @@ LEAST_AMOUNT, GREATEST_AMOUNT = 100, 5000
 def sound_orders(spark: SparkSession, size: int, seed: int = DEFAULT_SEED, policy: OrderPolicy = STANDARD) -> DataFrame:
     """``size`` orders with consecutive ids. Each depends only on the seed and its row number."""
     if size >= 10**policy.id_digits:
-        raise ValueError(f"{size} orders need ids of more than {policy.id_digits} digits")
+        raise InputError(f"{size} orders need ids of more than {policy.id_digits} digits")
     draws = Draws(seed)
     numbers = spark.range(size).withColumn("row_num", F.col("id") + FIRST_ROW_NUM)
     return numbers.select(

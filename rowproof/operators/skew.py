@@ -15,8 +15,9 @@ MASK_SALTS = 64
 
 HOT_KEY_SAMPLE = 0.01
 HOT_KEY_ROWS = 20_000
-MOST_HOT_KEYS = 200
 HOT_KEY_SALTS = 2048
+# A key that is not among this many holds at most 0.5% of the rows, and is joined without a salt.
+MOST_HOT_KEYS = 200
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,4 +1,4 @@
-"""The command line, from generating a batch to reconciling its load."""
+"""The command line, from generating a batch to reconciling its load. The orders are made up for the tests."""
 
 from pathlib import Path
 

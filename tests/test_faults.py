@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from rowproof.errors import InputError
 from rowproof.faults.generator import sound_orders
 from rowproof.faults.injection import DUPLICATE, QUOTAS, VALUE_QUOTAS, answer_key, choose_rows, plant_defects
 from rowproof.faults.scoring import Score
@@ -27,7 +28,7 @@ def test_generated_orders_are_valid_and_fill_their_ranges(spark):
 
 
 def test_more_orders_than_the_id_width_can_number_are_refused(spark):
-    with pytest.raises(ValueError, match="digits"):
+    with pytest.raises(InputError, match="digits"):
         sound_orders(spark, 100_000, policy=OrderPolicy(id_digits=5))
 
 

@@ -59,6 +59,7 @@ def test_scoring_reports_misses_false_alarms_and_a_verdict_by_counts(spark, fold
 
 
 def test_unreadable_files_and_misfitting_records_are_set_aside(spark, folder):
+    # The broken files are made up for the test.
     files = {
         "a": f"{HEADER}\n1,c,2026-3-1,5,s\n2,c,soon,1d,s\n3",
         "b": f'{HEADER}\n"cut',

@@ -185,9 +185,10 @@ def test_a_scope_gives_up_the_scratch_folders_made_inside_it_and_no_others(spark
     assert [folders.exists(spark, path) for path in (before, inside, after)] == [True, False, True]
 
 
-def test_a_cluster_without_a_checkpoint_folder_is_refused(spark, monkeypatch):
+def test_only_a_single_machine_can_do_without_a_checkpoint_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.never.set")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert scratch.materialize(spark.range(3)).count() == 3
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="every executor"):
         scratch.scratch_folder(spark, "a")

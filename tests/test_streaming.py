@@ -1,4 +1,4 @@
-"""Streaming jobs under crashes and late rows."""
+"""Streaming jobs under crashes and late rows. The orders, files and crashes are made up for the tests."""
 
 from datetime import datetime
 
