@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rowproof.faults import injection, scoring
 from rowproof.faults.generator import sound_orders
+from rowproof.operators.validation import validate
 from rowproof.orders import STANDARD
 from rowproof.plans import seeding
 from rowproof.queries import shared_sql as sql
@@ -12,14 +13,22 @@ from rowproof.queries.tables import read_table, source_orders, validated_source
 from rowproof.sources.scratch import scratch_folder
 
 
-def _log_key_and_rules(spark: SparkSession, data_dir: str) -> tuple:
-    log = validated_source(spark, data_dir).failure_log()
-    return log, read_table(spark, data_dir, "planted_defects"), STANDARD.rules
+def _key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "planted_defects")
+
+
+def _log_without_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row-by-row comparisons leave the uniqueness rule out, so its join can be saved."""
+    return validate(source_orders(spark, data_dir), STANDARD.row_rules).failure_log()
+
+
+def _score(spark: SparkSession, data_dir: str) -> scoring.Score:
+    return scoring.Score.of(validated_source(spark, data_dir).failure_log(), _key(spark, data_dir), STANDARD.rules)
 
 
 def missed_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planted defects that the rules did not find."""
-    return scoring.missed(*_log_key_and_rules(spark, data_dir))
+    return scoring.missed(_log_without_duplicates(spark, data_dir), _key(spark, data_dir), STANDARD.rules)
 
 
 MISSED_DEFECTS_SQL = f"""
@@ -29,7 +38,7 @@ EXCEPT SELECT row_num, rule_name FROM {sql.SOURCE_LOG}"""
 
 def false_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule failures that the answer key does not account for."""
-    return scoring.unexpected(*_log_key_and_rules(spark, data_dir))
+    return scoring.unexpected(_log_without_duplicates(spark, data_dir), _key(spark, data_dir), STANDARD.rules)
 
 
 FALSE_ALARMS_SQL = f"""
@@ -39,7 +48,7 @@ EXCEPT SELECT row_num, defect_type FROM planted_defects"""
 
 def rule_counts_vs_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each rule, whether it fails as many rows as the answer key lists."""
-    return scoring.Score.of(*_log_key_and_rules(spark, data_dir)).by_rule().drop("missed", "false_alarms")
+    return _score(spark, data_dir).by_rule().drop("missed", "false_alarms")
 
 
 RULE_COUNTS_VS_KEY_SQL = f"SELECT *, if(expected = found, 'PASS', 'FAIL') AS result FROM {sql.COUNTS_BESIDE_KEY}"
@@ -47,7 +56,7 @@ RULE_COUNTS_VS_KEY_SQL = f"SELECT *, if(expected = found, 'PASS', 'FAIL') AS res
 
 def answer_key_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule's precision and recall against the answer key, with the overall verdict."""
-    return scoring.Score.of(*_log_key_and_rules(spark, data_dir)).precision_and_recall()
+    return _score(spark, data_dir).precision_and_recall()
 
 
 ANSWER_KEY_VERDICT_SQL = f"""
@@ -68,7 +77,7 @@ FROM tally"""
 
 def defect_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planted defect types crossed with the rules that fired on the same rows."""
-    return scoring.confusion_matrix(validated_source(spark, data_dir), read_table(spark, data_dir, "planted_defects"))
+    return scoring.confusion_matrix(validated_source(spark, data_dir), _key(spark, data_dir))
 
 
 DEFECT_CONFUSION_MATRIX_SQL = f"""
@@ -79,7 +88,7 @@ LEFT JOIN {sql.SOURCE_LOG} USING (row_num) GROUP BY ALL"""
 
 def duplicate_key_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planted duplicate ids, crediting the rule also when it flags the other row of the pair."""
-    return scoring.duplicate_outcomes(source_orders(spark, data_dir), read_table(spark, data_dir, "planted_defects"))
+    return scoring.duplicate_outcomes(source_orders(spark, data_dir), _key(spark, data_dir))
 
 
 DUPLICATE_KEY_SCORING_SQL = f"""

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowproof.functions.ratios import percent
-from rowproof.functions.text import changed_fields
 from rowproof.operators.rules import STANDARD_SUITE, TRIAL_SUITE, Rule
 from rowproof.operators.validation import failed_rule_ids, failures_among, row_per_rule, validate
 from rowproof.orders import ORDER_FIELDS, STANDARD, OrderPolicy
@@ -46,13 +45,12 @@ def repair_effects(orders: DataFrame, policy: OrderPolicy = STANDARD) -> DataFra
     repaired = {field: f"repaired_{field}" for field in ORDER_FIELDS}
     after = [replace(rule, name=f"{rule.name}_REPAIRED", field=repaired[rule.field]) for rule in policy.rules]
     both = orders.withColumns({repaired[field]: value for field, value in repaired_fields(policy).items()})
-    judged = validate(both, [*policy.rules, *after]).flagged.select(
+    touched = F.greatest(*[~F.col(field).eqNullSafe(F.col(repaired[field])) for field in ORDER_FIELDS])
+    judged = validate(both.withColumn("touched", touched), [*policy.rules, *after]).flagged.select(
         "row_num",
-        F.struct(*ORDER_FIELDS).alias("received"),
-        F.struct(*[F.col(repaired[field]).alias(field) for field in ORDER_FIELDS]).alias("repaired"),
+        *[F.col(repaired[field]).alias(field) for field in ORDER_FIELDS],
         failed_rule_ids(policy.rules).alias("rules_before"),
         failed_rule_ids(after).alias("rules_after"),
+        "touched",
     )
-    touched = changed_fields(F.col("received"), F.col("repaired"), ORDER_FIELDS) != ""
-    changed = judged.where(touched | (F.col("rules_before") != F.col("rules_after")))
-    return changed.select("row_num", "repaired.*", "rules_before", "rules_after")
+    return judged.where(F.col("touched") | (F.col("rules_before") != F.col("rules_after"))).drop("touched")

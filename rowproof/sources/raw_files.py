@@ -139,5 +139,11 @@ def _split_fields(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inside = F.replace(F.regexp_extract(field, QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, QUOTED_FIELD, 2))).otherwise(field)
+    """The field's value. Only one with doubled quotes or text after the closing quote needs the pattern."""
+    between_ends = F.substr(field, F.lit(2), F.length(field) - 2)
+    in_quotes = F.replace(F.regexp_extract(field, QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(~between_ends.contains('"'), between_ends)
+        .otherwise(F.concat(in_quotes, F.regexp_extract(field, QUOTED_FIELD, 2)))
+    )
