@@ -30,7 +30,7 @@ def put_objects(objects: DataFrame, root: str) -> None:
 
     A file appears whole or not at all, so neither a watching stream nor a lost executor exposes half of one.
     """
-    file_system, base = _open_store(objects.sparkSession, root)
+    file_system, base = open_store(objects.sparkSession, root)
     shows_partial_files = file_system.type_name in ("local", "hdfs")
 
     def write_file(key, content):
@@ -57,7 +57,7 @@ def put_objects(objects: DataFrame, root: str) -> None:
 
 def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """The ``object_key`` and ``size_bytes`` of every object whose key starts with the prefix."""
-    file_system, base = _open_store(spark, root)
+    file_system, base = open_store(spark, root)
     start = re.match(r"(?:[A-Za-z0-9][A-Za-z0-9=._-]*/(?=[^/]))*", prefix)[0]
 
     def open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
@@ -91,6 +91,7 @@ def key_of_name(name: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
 
-def _open_store(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
+def open_store(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
+    """The file system through which tasks reach a folder, and the folder's path in it."""
     uri = re.sub(r"\As3a:", "s3:", folders.qualified(spark, root))
     return fs.FileSystem.from_uri(quote(uri, safe=":/@="))

@@ -1,16 +1,18 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowproof.session import on_one_machine
+from rowproof.session import on_one_machine, unless_set
 from rowproof.sources.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
@@ -51,6 +53,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, f"{scratch_folder(rows.sparkSession, 'table')}/rows", compression="zstd")
 
 
+def materialized[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a job of many steps return its result as a scratch table, and free all other space that it took.
+
+    The job's first argument is a DataFrame. Its steps pass their results on as scratch tables, so the
+    shuffle files of a finished step are never needed again, not even after the loss of an executor.
+    """
+
+    @wraps(job)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession, "table")
+        with scratch_scope(), unless_set(rows.sparkSession, DROP_FINISHED_SHUFFLES):
+            return store(job(rows, *args, **kwargs), f"{folder}/rows", compression="zstd")
+
+    return run
+
+
 def store(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Replace the Parquet table at the path with the rows, and return the stored copy."""
     rows.write.mode("overwrite").options(**options).parquet(path)
