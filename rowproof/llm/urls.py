@@ -4,7 +4,6 @@ Everything is a built-in expression, training included. Judging is a single proj
 shuffles nor leaves the JVM: the weights are an array constant of fixed size in the plan.
 """
 
-import json
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -44,7 +43,8 @@ class UrlModel:
 
     def block_probability(self, buckets: Column) -> Column:
         """The model's answer for a URL's ``ngram_buckets``, taken as a vector of unit length."""
-        weights = F.from_json(F.lit(json.dumps(self.weights, separators=(",", ":"))), "ARRAY<DOUBLE>")
+        # One string reaches the JVM far faster than a list of literals, and the optimiser folds it into an array.
+        weights = F.split(F.lit(",".join(map(str, self.weights))), ",").cast("ARRAY<DOUBLE>")
         total = F.aggregate(buckets, F.lit(0.0), lambda so_far, bucket: so_far + F.get(weights, bucket))
         return 1 / (1 + F.exp(-self.bias - total * _unit(buckets)))
 
