@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowproof.llm.arrays import as_lists, bounds_of, from_lists, slices
+from rowproof.llm.arrays import as_lists, bounds_of, from_lists, ranges, slices
 from rowproof.llm.texts import WHITE_SPACE_AND_PUNCTUATION, per_text, shingle_hashes
 from rowproof.sources.scratch import materialize
 
@@ -145,13 +145,11 @@ class HammingIndex:
         for block, (is_filled, bounds, entries) in zip(self._blocks(probes), self.tables):
             asking = np.flatnonzero(is_filled.take(block))
             values = block.take(asking).astype(np.intp)
-            place, end = bounds.take(values), bounds.take(values + 1)
-            while len(asking):
-                stored = entries.take(place)
-                near = np.bitwise_count(probes.take(asking) ^ self.fingerprints.take(stored)) <= self.radius
-                pairs.update(zip(asking[near].tolist(), stored[near].tolist()))
-                more = np.flatnonzero(place + 1 < end)
-                asking, place, end = asking.take(more), place.take(more) + 1, end.take(more)
+            firsts = bounds.take(values)
+            counts = bounds.take(values + 1) - firsts
+            asking, stored = np.repeat(asking, counts), entries.take(ranges(firsts, counts))
+            near = np.bitwise_count(probes.take(asking) ^ self.fingerprints.take(stored)) <= self.radius
+            pairs.update(zip(asking[near].tolist(), stored[near].tolist()))
         return pairs
 
     @staticmethod
@@ -176,8 +174,8 @@ class BenchmarkIndex:
         best = [{} for _ in range(len(texts))]
         for doc, item, start in sorted(self._candidates(shingles, bounds)):
             own = self.shingles[self.bounds[item] : self.bounds[item + 1]]
-            first, end = max(start, bounds[doc]), min(start + len(own), bounds[doc + 1])
-            similarity = self._similarity(own, shingles[first:end])
+            first = max(min(start, bounds[doc + 1] - len(own)), bounds[doc])
+            similarity = self._similarity(own, shingles[first : bounds[doc + 1]][: len(own)])
             if similarity >= self.search.threshold and similarity > best[doc].get(item, (0,))[0]:
                 best[doc][item] = (similarity, self.item_ids[item], first - bounds[doc])
         return pa.array([list(found.values()) for found in best], ARROW_LEAKS)
