@@ -43,13 +43,16 @@ def fit(
     *,
     n_joints: int,
     steps: int = 80,
-    rate: float = 0.5,
-    penalty: float = 0.3,
+    penalty: float = 0.5,
 ) -> ChainModel:
-    """Maximise the likelihood of labelled chains, given end to end, by AdaGrad with an L2 ``penalty``."""
+    """Maximise the likelihood of labelled chains, given end to end, less an L2 ``penalty``.
+
+    The optimiser is Rprop: each weight has a stride of its own, which grows while its gradient keeps its sign.
+    """
     position_of = owners(np.array([len(names) for names in features], int))
     feature_of, names = pd.factorize(np.array([name for own in features for name in own], object))
-    parameters, squares = np.zeros((2, len(names) + 4 * n_joints))
+    parameters, heading = np.zeros((2, len(names) + 4 * n_joints))
+    strides = np.full(len(parameters), 0.05)
     weights, transitions = parameters[: len(names)], parameters[len(names) :].reshape(n_joints, 2, 2)
 
     later = np.flatnonzero(ranges(0, lengths))
@@ -61,8 +64,10 @@ def fit(
         expected = [pair_chances[later[joints[later] == joint]].sum(axis=0) for joint in range(n_joints)]
         by_feature = np.bincount(feature_of, (labels - chances)[position_of], len(names))
         gradient = np.append(by_feature, observed - expected) - penalty * parameters
-        squares += gradient**2
-        parameters += rate * gradient / np.sqrt(squares + 1e-9)
+        agreement = heading * gradient
+        strides *= np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1)
+        heading = np.where(agreement < 0, 0, np.sign(gradient))
+        parameters += heading * strides
     return ChainModel(dict(zip(names, weights.tolist())), transitions.tolist())
 
 

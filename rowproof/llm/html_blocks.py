@@ -105,6 +105,10 @@ class _Reader(HTMLParser):
             if self.open_tags["a"]:
                 self.linked_length += len(data.strip())
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Take ``<![`` for a comment as browsers do; the inherited method raises on sections that it does not know."""
+        return self.parse_bogus_comment(start, report)
+
     def end_block(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
             self.blocks.append(Block(text, self.stack[-1][1], min(self.linked_length / len(text), 1)))

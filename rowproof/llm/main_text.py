@@ -8,6 +8,7 @@ where they stand towards the page's headline and towards the element that holds
 import re
 from collections.abc import Container, Sequence
 from difflib import SequenceMatcher
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +31,14 @@ NAME_HINTS = {
     ),
 }
 HINT_PATTERNS = {hint: re.compile(pattern) for hint, pattern in NAME_HINTS.items()}
+# A class such as "has-sidebar" describes the layout, not the element that bears it.
+LAYOUT_CLASS = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 
-# How a block is joined to the one before: their elements are one or siblings, are near in the tree, or are not.
-SIBLINGS, NEAR, APART = JOINTS = range(3)
+# How a block is joined to the one before: their elements are siblings, near in the tree or apart,
+# or just one of the two lies in what is marked as furniture.
+SIBLINGS, NEAR, APART, FENCED = JOINTS = range(4)
 EXAMPLE_TYPE = "STRUCT<features: ARRAY<ARRAY<STRING>>, joints: ARRAY<INT>, labels: ARRAY<INT>>"
 ARROW_EXAMPLE = pa.struct(
     {"features": pa.list_(pa.list_(pa.string())), "joints": pa.list_(pa.int32()), "labels": pa.list_(pa.int32())}
@@ -85,17 +89,19 @@ def describe(blocks: Sequence[Block], elements: Sequence[Element]) -> tuple[list
         return [], []
     traits = [_traits(element) for element in elements]
     ancestry = _inherited(elements, traits, "in:", set())
-    plain = [place for place, block in enumerate(blocks) if "in:aside" not in ancestry[block.element]]
+    places = range(len(blocks))
+    plain = [place for place in places if "in:aside" not in ancestry[blocks[place].element]] or places
 
     prose = [0.0] * len(elements)
     for block in map(blocks.__getitem__, plain):
         prose[elements[block.element].parent] += len(block.text) * (1 - block.linked_share)
     core = max(range(len(elements)), key=prose.__getitem__)
-    headline = _headline(blocks, elements, plain, core)
+    from_core = _routes(elements, _lineage(elements, core))
+    headline = _headline(blocks, elements, plain, from_core)
 
     trunk = _lineage(elements, core if headline is None else elements[blocks[headline].element].parent)
     branches = _inherited(elements, traits, "branch:", trunk.keys())
-    from_headline, from_core = _routes(elements, trunk), _routes(elements, _lineage(elements, core))
+    from_headline = _routes(elements, trunk)
     features = []
     for place, block in enumerate(blocks):
         element = elements[block.element]
@@ -114,7 +120,13 @@ def describe(blocks: Sequence[Block], elements: Sequence[Element]) -> tuple[list
                 f"core:{from_core[block.element]}",
             ]
         )
-    return features, [APART, *(_joint(elements, a.element, b.element) for a, b in zip(blocks, blocks[1:]))]
+
+    def joint(before: Block, after: Block) -> int:
+        if ("branch:aside" in branches[before.element]) != ("branch:aside" in branches[after.element]):
+            return FENCED
+        return _kinship(elements, before.element, after.element)
+
+    return features, [APART, *starmap(joint, pairwise(blocks))]
 
 
 def _text_features(block: Block) -> list[str]:
@@ -129,7 +141,7 @@ def _text_features(block: Block) -> list[str]:
 
 def _traits(element: Element) -> tuple[str, ...]:
     """An element's tag and the hints in its name; ``aside`` sums up all signs that it is not the article."""
-    words = " ".join(NAME_WORD.findall(element.name)).lower() if element.name else ""
+    words = " ".join(NAME_WORD.findall(LAYOUT_CLASS.sub("", element.name))).lower() if element.name else ""
     hints = [hint for hint, pattern in HINT_PATTERNS.items() if pattern.search(words)] if words else []
     if element.tag in FURNITURE_TAGS or "furniture" in hints or "comments" in hints:
         hints = ["+".join(hints), "aside"]
@@ -148,12 +160,14 @@ def _inherited(
     return inherited
 
 
-def _headline(blocks: Sequence[Block], elements: Sequence[Element], plain: Sequence[int], core: int) -> int | None:
+def _headline(
+    blocks: Sequence[Block], elements: Sequence[Element], plain: Sequence[int], from_core: Sequence[tuple[int, int]]
+) -> int | None:
     """The block that is likeliest the article's title: a high heading outside the furniture, near the prose."""
-    in_core = next((place for place in plain if elements[blocks[place].element].parent == core), 0)
+    in_core = next((place for place in plain if from_core[blocks[place].element][0] == 0), 0)
     headings = [
-        (blocks[place].linked_share > 0.5, tag, abs(place - in_core), place)
-        for place in plain or range(len(blocks))
+        (blocks[place].linked_share > 0.5, from_core[blocks[place].element][0] > 1, tag, abs(place - in_core), place)
+        for place in plain
         if (tag := elements[blocks[place].element].tag) in ("h1", "h2")
     ]
     return min(headings)[-1] if headings else None
@@ -177,7 +191,7 @@ def _routes(elements: Sequence[Element], lineage: dict[int, int]) -> list[tuple[
     return routes
 
 
-def _joint(elements: Sequence[Element], before: int, after: int) -> int:
+def _kinship(elements: Sequence[Element], before: int, after: int) -> int:
     first, second = elements[before].parent, elements[after].parent
     if first == second:
         return SIBLINGS
