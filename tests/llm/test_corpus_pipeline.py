@@ -25,12 +25,11 @@ TEXTS = {
 def tables(spark, tmp_path_factory):
     """A folder with one document for each stage to act on; the second is labelled as poor."""
     folder = tmp_path_factory.mktemp("corpus")
-    docs = documents(spark, TEXTS.items()).withColumn("n_chars", F.length("text").cast("long"))
+    poor = {number: prose(number, 60).upper().replace(" ", "!! ") for number in range(20, 26)}
+    docs = documents(spark, (TEXTS | poor).items()).withColumn("n_chars", F.length("text").cast("long"))
     docs.write.parquet(f"{folder}/documents.parquet")
-    labels = docs.select("doc_id", (F.col("doc_id") != 2).cast("int").alias("quality"))
-    poor = documents(spark, [(number, prose(number, 60).upper().replace(" ", "!! ")) for number in range(20, 26)])
-    poor.withColumn("n_chars", F.length("text").cast("long")).write.mode("append").parquet(f"{folder}/documents.parquet")
-    labels.union(poor.select("doc_id", F.lit(0))).write.parquet(f"{folder}/labels.parquet")
+    is_good = ~F.col("doc_id").isin(2, *poor)
+    docs.select("doc_id", is_good.cast("int").alias("quality")).write.parquet(f"{folder}/labels.parquet")
     frame(spark, "item_id BIGINT, text STRING", [(1, ITEM)]).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 

@@ -11,7 +11,7 @@ from rowproof.llm.html_blocks import read_blocks
 from tests.helpers import frame, rows
 from tests.llm.helpers import pages, prose, with_clashing_columns
 
-FRAGMENTS = "<p> </p> <div> </div> <b> </b> <li> <td> <br> <a> <script> <!-- <![ <h1 hidden> &amp &#0; text < \0".split()
+FRAGMENTS = "<p> </p> <div> </div> <b> </b> <li> <td> <br> <a> <script> <!-- <![ <h1 hidden> &amp &#0; x < \0".split()
 
 
 def labelled_page(seed: int, paragraphs: int | None = None) -> tuple[str, str]:

@@ -60,7 +60,8 @@ def test_pruning_drops_distant_pairs_and_keeps_those_at_the_threshold():
 
 def test_classes_and_link_counts_equal_brute_force_when_groups_span_many_tiles(spread_spark):
     chain = [" ".join(words(7, 400)[start : start + 100]) for start in range(0, 300, 8)]
-    texts = [*variants(1, 120), *variants(2, 6) * 3, *chain, *[prose(3, 50)] * 70, *(prose(n, 40) for n in range(9, 30))]
+    texts = [*variants(1, 120), *variants(2, 6) * 3, *chain, *[prose(3, 50)] * 70]
+    texts += [prose(seed, 40) for seed in range(9, 30)]
     random.Random(0).shuffle(texts)
     records = list(enumerate(texts))
     assert rows(duplicate_classes(documents(spread_spark, records), Similarity(block_texts=20))) == classes(records)

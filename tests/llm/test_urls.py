@@ -71,7 +71,8 @@ def test_the_probability_is_the_logistic_of_the_ngram_weights(spark, model):
     ngrams = [("host", gram) for gram in ("^ab", "ab$", "^ab$")] + [("path", "^/$")]
     hashed = frame(spark, "part STRING, gram STRING", ngrams).select(F.hash("part", "gram").alias("hash"))
     margin = model.bias + sum(model.weights[value % urls.BUCKETS] for value in column(hashed, "hash")) / 2
-    assert column(judged(spark, model, ["x://ab/"]), "block_probability") == [pytest.approx(1 / (1 + math.exp(-margin)))]
+    (probability,) = column(judged(spark, model, ["x://ab/"]), "block_probability")
+    assert probability == pytest.approx(1 / (1 + math.exp(-margin)))
 
 
 def test_judging_is_one_pass_inside_the_jvm(spark, model, small_data):

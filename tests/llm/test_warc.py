@@ -93,9 +93,10 @@ def test_plain_archives_are_read_and_a_cut_off_one_is_an_error(spark, folder):
     response = b"WARC/1.0\r\nwarc-type: response\r\nContent-Length: 23\r\n\r\nHTTP/1.0 200 OK\r\n\r\nbody\r\n\r\n"
     Path(folder, "whole.warc").write_bytes(info + response)
     Path(folder, "cut.warc").write_bytes(info + response[:-6])
-    assert rows(warc.read_archives(frame(spark, "archive STRING", [("whole.warc",)]), folder), "payload") == [(b"body",)]
+    whole, cut = (frame(spark, "archive STRING", [(name,)]) for name in ("whole.warc", "cut.warc"))
+    assert rows(warc.read_archives(whole, folder), "payload") == [(b"body",)]
     with pytest.raises(PythonException, match="cut.warc is damaged"):
-        warc.read_archives(frame(spark, "archive STRING", [("cut.warc",)]), folder).collect()
+        warc.read_archives(cut, folder).collect()
 
 
 @pytest.mark.parametrize("records", [PAGES, []], ids=["odd pages", "no pages"])
