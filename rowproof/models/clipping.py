@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowproof.functions.parsing import parse_number
-from rowproof.operators.skew import look_up
+from rowproof.operators.skew import hot_keys, look_up
 from rowproof.operators.tally import stack
 from rowproof.sources.scratch import materialize
 
@@ -45,21 +45,21 @@ def clipped_limits(orders: DataFrame) -> DataFrame:
         F.min(amount).alias("low"),
         F.max(amount).alias("high"),
     )
-    unsettled, settled = materialize(unsettled), []
+    unsettled, settled, hot = materialize(unsettled), [], hot_keys(amounts, ["feed"])
     while not settled or not unsettled.isEmpty():
-        progress = materialize(_clip(_histograms(amounts, unsettled)))
+        progress = materialize(_clip(_histograms(amounts, unsettled, hot)))
         settled.append(progress.where("settled"))
         unsettled = progress.where(~F.col("settled"))
     upper_limit = F.col("mean_amount") + DEVIATIONS * F.col("stddev_amount")
     return stack(settled).withColumn("upper_limit", upper_limit).drop("amounts", "low", "high", "settled")
 
 
-def _histograms(amounts: DataFrame, unsettled: DataFrame) -> DataFrame:
+def _histograms(amounts: DataFrame, unsettled: DataFrame, hot: list[int]) -> DataFrame:
     amount, low, high = F.col("amount"), F.col("low"), F.col("high")
     fine = F.floor(F.try_divide(amount - low, high - low) * MOST_BINS)
     in_core = F.abs(amount - F.col("mean_amount")) < CORE_DEVIATIONS * F.col("stddev_amount")
     bin_number = F.when(in_core, fine - fine % CORE_BIN_WIDTH).otherwise(fine).alias("bin")
-    kept = look_up(amounts, unsettled, ["feed"], "inner").where(amount.between(low, high))
+    kept = look_up(amounts, unsettled, ["feed"], "inner", hot).where(amount.between(low, high))
     all_equal = F.min(amount) == F.max(amount)
     return kept.groupBy("feed", "amounts", "rounds", bin_number).agg(
         F.count("*").alias("rows"),

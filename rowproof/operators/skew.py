@@ -66,21 +66,28 @@ def with_group_figures(
     return join_null_safe(rows.withColumn(SALT, salt), copies, [*keys, SALT], how).drop(SALT)
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys that a sample of the rows shows to be hot."""
+    sampled = rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    hottest = sampled.where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE).orderBy(F.desc("count"))
+    return [row.key_hash for row in hottest.take(MOST_HOT_KEYS)]
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", hot: Sequence[int] | None = None
+) -> DataFrame:
     """Join rows to a table that has one row per key; null keys match each other.
 
-    A sample of the rows is counted first. Keys that it shows to be hot are salted by the input
-    partition, so that they stay as spread out as the input was, and their table rows are copied to
-    every salt. The sample only decides where rows meet; it cannot change the result.
+    Hot keys are salted by the input partition, so that they stay as spread out as the input was, and
+    their table rows are copied to every salt. Which keys count as hot only decides where rows meet;
+    it cannot change the result. A job that joins the same rows often finds their ``hot_keys`` once.
     """
+    hot = hot_keys(rows, keys) if hot is None else hot
+    if not hot:
+        return join_null_safe(rows, table, keys, how)
     # Equal keys of different types must hash alike on both sides.
     key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    sampled = rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(key_hash.alias("key_hash")).count()
-    hottest = sampled.where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE).orderBy(F.desc("count"))
-    hot_hashes = [row.key_hash for row in hottest.take(MOST_HOT_KEYS)]
-    if not hot_hashes:
-        return join_null_safe(rows, table, keys, how)
-    salts = F.when(key_hash.isin(hot_hashes), HOT_KEY_SALTS).otherwise(1)
+    salts = F.when(key_hash.isin(*hot), HOT_KEY_SALTS).otherwise(1)
     salted = rows.withColumn(SALT, F.spark_partition_id() % salts)
     copies = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_null_safe(salted, copies, [*keys, SALT], how).drop(SALT)

@@ -1,13 +1,13 @@
 """Jobs that change a warehouse of many loads: add a batch's new orders, and rebuild broken loads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowproof.audit.figures import LoadedTables
 from rowproof.audit.reconciliation import record_counts
 from rowproof.errors import RowsLostError
-from rowproof.operators.skew import look_up
-from rowproof.operators.tally import side_by_side
+from rowproof.operators.skew import hot_keys, look_up
+from rowproof.operators.tally import side_by_side, stack
 from rowproof.orders import CLEAN_SCHEMA, LOG_SCHEMA, ORDER_FIELDS, STANDARD, OrderPolicy, as_clean
 from rowproof.sources.database import Database
 from rowproof.sources.scratch import materialize, store
@@ -21,6 +21,11 @@ ALREADY_LOADED = "ALREADY_LOADED"
 NO_ID = "NO_ID"
 
 
+def load_shard() -> Column:
+    """The range of loads that a row's ``load_id`` lies in."""
+    return F.floor(F.col("load_id") / LOADS_PER_SHARD)
+
+
 def append_unseen(valid_orders: DataFrame, database: Database, table: str, skipped_path: str) -> DataFrame:
     """Add the orders whose ids the clean table lacks, as one new load, and return each order's outcome.
 
@@ -42,10 +47,9 @@ class RepairableWarehouse:
     """A clean table and a failure log, stored by ranges of loads so that single loads can be replaced."""
 
     def __init__(self, spark: SparkSession, folder: str, policy: OrderPolicy = STANDARD):
-        shard = F.floor(F.col("load_id") / LOADS_PER_SHARD)
         self.policy = policy
-        self.clean = VersionedTable(spark, f"{folder}/clean", f"load_id BIGINT, {CLEAN_SCHEMA}", shard)
-        self.log = VersionedTable(spark, f"{folder}/log", f"load_id BIGINT, {LOG_SCHEMA}", shard)
+        self.clean = VersionedTable(spark, f"{folder}/clean", f"load_id BIGINT, {CLEAN_SCHEMA}", load_shard())
+        self.log = VersionedTable(spark, f"{folder}/log", f"load_id BIGINT, {LOG_SCHEMA}", load_shard())
 
     def broken_loads(self, raw: DataFrame) -> DataFrame:
         """The ``load_id`` of every load whose clean and logged rows do not add up to its raw rows."""
@@ -55,10 +59,11 @@ class RepairableWarehouse:
     def rebuild(self, raw: DataFrame) -> DataFrame:
         """Validate the broken loads anew and replace their rows; return the rows added and removed per load."""
         broken = materialize(self.broken_loads(raw))
-        validation = self.policy.validate(look_up(raw, broken, LOAD_KEY, "inner"), LOAD_KEY).stored()
+        hot = hot_keys(stack(rows.select(*LOAD_KEY) for rows in (raw, self.clean.read(), self.log.read())), LOAD_KEY)
+        validation = self.policy.validate(look_up(raw, broken, LOAD_KEY, "inner", hot), LOAD_KEY).stored()
         changes = [
-            _replace_loads(self.clean, broken, as_clean(validation.valid_rows()), ORDER_FIELDS, "clean"),
-            _replace_loads(self.log, broken, validation.failure_log(*ORDER_FIELDS), ("row_num", "rule_id"), "log"),
+            _replace_loads(self.clean, broken, hot, as_clean(validation.valid_rows()), ORDER_FIELDS, "clean"),
+            _replace_loads(self.log, broken, hot, validation.failure_log(*ORDER_FIELDS), ("row_num", "rule_id"), "log"),
         ]
         if still_broken := self.broken_loads(raw).count():
             raise RowsLostError(f"{still_broken} loads do not add up even after the rebuild")
@@ -66,14 +71,15 @@ class RepairableWarehouse:
 
 
 def _replace_loads(
-    table: VersionedTable, loads: DataFrame, new_rows: DataFrame, compared: tuple[str, ...], label: str
+    table: VersionedTable, loads: DataFrame, hot: list[int], new_rows: DataFrame, compared: tuple[str, ...], label: str
 ) -> DataFrame:
     """Swap the loads' rows for new ones, and count per load how many have no counterpart on the other side."""
     marked = loads.withColumn("replaced", F.lit(True))
-    old_rows = look_up(table.read(), marked, LOAD_KEY, "inner")
+    old_rows = look_up(table.read(), marked, LOAD_KEY, "inner", hot)
 
     def swap(stored: DataFrame) -> DataFrame:
-        return look_up(stored, marked, LOAD_KEY).where(F.isnull("replaced")).drop("replaced").unionByName(new_rows)
+        untouched = look_up(stored, marked, LOAD_KEY, hot=hot).where(F.isnull("replaced"))
+        return untouched.drop("replaced").unionByName(new_rows)
 
     table.rewrite(loads, swap)
     key, surplus = [*LOAD_KEY, *compared], F.col("surplus")
