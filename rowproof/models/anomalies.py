@@ -10,31 +10,29 @@ from pyspark.sql import functions as F
 
 from rowproof.functions.parsing import finite, parse_date, parse_number
 from rowproof.functions.text import shape
-from rowproof.operators.ordered import top_per_group
+from rowproof.operators.skew import hot_keys, look_up
 from rowproof.operators.tally import value_counts
 from rowproof.sources.scratch import materialize
 
-# A value beyond this many of its trait is on under a thousandth of the rows, and scores as unseen.
-VALUES_PER_TRAIT = 1000
 AMOUNT_BINS_PER_DECADE = 2
 
 
 def learn_histograms(accepted: DataFrame) -> DataFrame:
-    """The model: how many rows of a clean table have each of the common values of each trait."""
+    """The model: how many rows of a clean table have each value of each trait."""
     traits = _traits(finite(F.col("amount")))
     counts = value_counts(accepted.withColumns(traits), list(traits))
-    common = top_per_group(counts, ["field_name"], [F.desc("count"), "value"], VALUES_PER_TRAIT)
-    return materialize(common.select(F.col("field_name").alias("trait"), "value", "count"))
+    return materialize(counts.select(F.col("field_name").alias("trait"), "value", "count"))
 
 
 def anomaly_scores(histograms: DataFrame, orders: DataFrame) -> DataFrame:
     """The raw orders with ``anomaly_score``, which is 0 if every trait has its commonest value."""
     traits = _traits(parse_number(F.col("amount")))
-    scored, score = orders.withColumns(traits), F.lit(0.0)
+    scored = described = materialize(orders.withColumns(traits))
+    score = F.lit(0.0)
     commonest = dict(histograms.groupBy("trait").max("count").collect())
     for trait in traits:
         counts = histograms.where(F.col("trait") == trait).select("value", "count").toDF(trait, f"{trait}_rows")
-        scored = scored.join(F.broadcast(counts), trait, "left")
+        scored = look_up(scored, counts, [trait], hot=hot_keys(described, [trait]))
         score += F.log((commonest.get(trait, 0) + 1) / (F.zeroifnull(f"{trait}_rows") + 1))
     return scored.select(*orders.columns, score.alias("anomaly_score"))
 

@@ -15,7 +15,6 @@ CATALOG_SCHEMA = (
     "rule_id STRING, rule_name STRING, dimension STRING, field_name STRING, rule_kind STRING, "
     "argument STRING, allowed_values ARRAY<STRING>, suite STRING"
 )
-MOST_RULES = 1000
 
 # For each rule_kind, the function that builds its test and the setting that this function takes.
 KINDS: dict[str, tuple[Callable, str | None]] = {
@@ -49,13 +48,11 @@ def read_rules(catalog: DataFrame, table: DataFrame) -> list[Rule]:
         }
     )
     try:
-        entries = settings.orderBy("rule_id").take(MOST_RULES + 1)
+        entries = sorted(settings.collect(), key=lambda entry: entry.rule_id)
     except PySparkException as error:
         if error.getCondition() != "INVALID_PARAMETER_VALUE.PATTERN":
             raise
         raise RuleError(f"The catalog has the unusable pattern {error.getMessageParameters()['value']}") from error
-    if len(entries) > MOST_RULES:
-        raise RuleError(f"A catalog can hold at most {MOST_RULES} rules")
     text_fields = {name for name, data_type in table.dtypes if data_type == "string"}
     return [_rule(entry, text_fields) for entry in entries]
 

@@ -13,10 +13,12 @@ def draw_exactly(rows: DataFrame, size: int, total: int, draws: Draws) -> DataFr
     """Draw ``size`` of the ``total`` rows without replacement; ``place`` is the order of drawing, from 0.
 
     The sample is the rows with the lowest tickets. Only those below a generous cut are ranked, as
-    in Meng, "Scalable Simple Random Sampling and Stratified Sampling" (2013). By the Chernoff
-    bound, the chance that too few rows pass the cut is below 1e-20.
+    in Meng, "Scalable Simple Random Sampling and Stratified Sampling" (2013). Should too few
+    rows pass, as when ``total`` is overstated, the cut is widened. With fewer rows than ``size``, all are drawn.
     """
     share = (size + 10 * math.sqrt(size) + 100) / max(total, 1)
+    while share < 1 and rows.where(draws.chance("sample", share)).count() < size:
+        share *= 2
     candidates = rows.where(draws.chance("sample", share)).withColumn("_ticket", draws.ticket("sample"))
     ranked = with_preceding(candidates, ["_ticket"], sums={"place": F.lit(1)})
     return ranked.where(F.col("place") < size).drop("_ticket")

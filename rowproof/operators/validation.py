@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -158,7 +159,11 @@ def data_quality_pct() -> Column:
 
 def failures_among(rules: Sequence[Rule]) -> Column:
     """The sum of the rules' columns: the rules that a row fails, or the violations among counts."""
-    return F.expr(" + ".join(f"bigint(`{rule.flag}`)" for rule in rules) or "0L")
+    terms = [f"bigint(`{rule.flag}`)" for rule in rules] or ["0L"]
+    # Adding in groups keeps the expression shallow however many rules there are.
+    while len(terms) > 1:
+        terms = [f"({' + '.join(group)})" for group in batched(terms, 16)]
+    return F.expr(terms[0])
 
 
 def failed_rule_ids(rules: Sequence[Rule]) -> Column:

@@ -132,3 +132,8 @@ def test_a_bloom_filter_finds_keys_of_another_integer_type(spark):
 
 def test_an_empty_bloom_filter_passes_nothing(spark):
     assert BloomFilter.of(spark.range(0), "id").screen(spark.range(1000), "id", "maybe").where("maybe").isEmpty()
+
+
+def test_a_sample_is_full_even_if_too_few_rows_pass_the_first_cut(spark):
+    drawn = draw_exactly(spark.range(5000), 300, total=1_000_000, draws=Draws(row_id="id"))
+    assert rows(drawn) == rows(draw_exactly(spark.range(5000), 300, total=5000, draws=Draws(row_id="id")))

@@ -162,3 +162,10 @@ def test_slipped_values_are_moved_back_in_either_direction(spark):
     left, right = dict(zip(ORDER_FIELDS, [*sound[1:], "--"])), dict(zip(ORDER_FIELDS, ["7", *sound]))
     realigned = realign_slipped(orders(spark, left, right, {}, {"amount": "Shipped"}))
     assert rows(realigned) == [(2, "LEFT", None, *sound[1:]), (3, "RIGHT", *sound[:-1], None)]
+
+
+def test_a_catalog_may_hold_over_a_thousand_rules(spark):
+    limits = [(f"L{n:04}", f"OVER_{n}", "Accuracy", "amount", "at_most", str(n), None, "standard") for n in range(1001)]
+    batch = orders(spark, {"amount": "700"}, {"amount": "1e4"})
+    suite = read_rules(frame(spark, CATALOG_SCHEMA, limits), batch)
+    assert rows(validate(batch, suite).flagged, "violations") == [(700,), (1001,)]
