@@ -7,18 +7,21 @@ maximisation. It usually needs candidate pairs. Here no pair is ever formed:
   the agreement patterns of *all* pairs.
 * How strongly an agreement points to a match depends only on the fields and on how common their
   values are. That is the same for a whole group, which is therefore linked or not as a whole.
+* Two values are *near* if they become equal when each loses at most one character. A record is
+  filed under all such shortened values, so near values meet in a group as well.
 
-Formatting slips are repaired before comparing. Any other typo, or a gap, costs that field's
-evidence, and the remaining fields decide.
+Formatting slips are repaired before comparing. Two fields must agree exactly; the others add what
+evidence they can, and a gap adds none.
 """
 
 from dataclasses import dataclass
+from math import prod
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rowproof.functions.text import ascii_upper, names_where
+from rowproof.functions.text import ascii_upper
 from rowproof.operators.components import clusters
 from rowproof.operators.skew import with_group_figures
 from rowproof.orders import STANDARD, OrderPolicy, order_number, with_typed_values
@@ -27,12 +30,11 @@ from rowproof.sources.scratch import materialize
 
 FIELDS = ("order_id", "customer_id", "order_date", "amount")
 # A pattern is a set of fields, written as a number with one bit per field.
-PATTERNS = np.arange(2 ** len(FIELDS))
-AGREES = (PATTERNS[:, None] >> np.arange(len(FIELDS))) & 1
+PATTERNS = list(range(2 ** len(FIELDS)))
+HAS_FIELD = (np.array(PATTERNS)[:, None] >> np.arange(len(FIELDS))) & 1 == 1
 
-# An id or amount on more rows than both of these is a placeholder, whose pairs would swamp the fit.
-PLACEHOLDER_ROWS = 30
-PLACEHOLDER_SHARE = 0.001
+# Longer text was pasted into a field rather than mistyped, and is near to nothing.
+LONGEST_TYPED_VALUE = 32
 EM_STEPS = 500
 
 
@@ -44,83 +46,156 @@ class MatchModel:
     agreement: tuple[float, ...]
 
     @classmethod
-    def fit(cls, agreeing: np.ndarray) -> "MatchModel":
-        """Fit the model to the number of pairs that agree on at least the fields of each pattern."""
-        pairs = agreeing.astype(float)
+    def fit(cls, cells: list[Row], total: int) -> "MatchModel":
+        """Fit the model to the ``_agreement_cells`` of all ``total`` records."""
+        if total < 2:
+            return cls(0.0, (0.5,) * len(FIELDS))
+        all_pairs = total * (total - 1) / 2
+        by_classes = {tuple(cell.classes): cell for cell in cells}
+        exactly = {classes: cell.pairs for classes, cell in by_classes.items()}
         for field in range(len(FIELDS)):
-            without = PATTERNS[AGREES[:, field] == 0]
-            pairs[without] -= pairs[without | (1 << field)]
-        total = max(pairs.sum(), 1.0)
-        matches = np.where(AGREES.sum(axis=1) >= len(FIELDS) - 1, pairs, 0.0)
+            for classes in (classes for classes in exactly if classes[field] is not None):
+                exactly[(*classes[:field], None, *classes[field + 1 :])] -= exactly[classes]
+
+        def commonness(field: int, own_class: int | None) -> float:
+            """The chance that another record shares a value of this class; 1 for a field that differs."""
+            alone = by_classes[tuple(own_class if other == field else None for other in range(len(FIELDS)))]
+            return alone.pairs / all_pairs * total / alone.records
+
+        agrees = np.array([[own is not None for own in classes] for classes in exactly])
+        coincidence = np.array([prod(commonness(*entry) for entry in enumerate(classes)) for classes in exactly])
+        pairs = np.array(list(exactly.values()))
+        # n records of one order count as n - 1 matches, so that one order resent for ever cannot swamp the fit.
+        most = np.minimum(pairs, [cell.records - cell.groups for cell in by_classes.values()])
+        matches = np.where(agrees.sum(axis=1) >= len(FIELDS) - 1, most, 0.0)
         for _ in range(EM_STEPS):
-            share, agreement = matches.sum() / total, _agreement_rates(matches)
-            matched = share * _pattern_chances(agreement)
-            matches = pairs * matched / (matched + (1 - share) * _pattern_chances(_agreement_rates(pairs - matches)))
+            share, agreement = matches.sum() / all_pairs, (matches @ agrees + 0.5) / (matches.sum() + 1)
+            matched = share * np.where(agrees, agreement, 1 - agreement).prod(axis=1)
+            matches = np.minimum(pairs * matched / (matched + coincidence), most)
         return cls(float(share), tuple(agreement.tolist()))
 
     def probability(self, pattern: Column, coincidence: Column) -> Column:
         """The chance of a match, given the fields that agree and the chance of that by coincidence."""
-        matched = F.lit((self.match_share * _pattern_chances(np.array(self.agreement))).tolist())[pattern]
+        rates = np.array(self.agreement)
+        matched = F.lit((self.match_share * np.where(HAS_FIELD, rates, 1 - rates).prod(axis=1)).tolist())[pattern]
         return matched / (matched + coincidence)
 
 
-def match_records(orders: DataFrame, policy: OrderPolicy = STANDARD, threshold: float = 0.9) -> DataFrame:
-    """The records that belong to a cluster of one order, each with the evidence of its strongest link."""
+def match_records(
+    orders: DataFrame, policy: OrderPolicy = STANDARD, threshold: float = 0.9, slip_share: float = 0.5
+) -> DataFrame:
+    """The records that belong to a cluster of one order, each with the evidence of its strongest link.
+
+    ``matched_on`` names the fields that agree, with ``~`` before one that is only near. ``slip_share``
+    is how often a field that differs between two records of one order is taken to differ by one character.
+    """
     total = orders.count()
     records = _comparable(orders, policy)
-    model = MatchModel.fit(_count_agreeing_pairs(records, total))
-    keyed = _under_each_pattern(records, total).where(F.bit_count("pattern") >= 2)
-    keyed = keyed.withColumn("match_probability", model.probability(F.col("pattern"), F.col("coincidence")))
-    convincing = keyed.where(F.col("match_probability") >= threshold)
-    links = with_group_figures(convincing, FIELDS, "row_num", {"first": F.min("row_num")}, how="inner")
-    matched_on = names_where({field: F.isnotnull(field) for field in FIELDS}).alias("matched_on")
-    links = materialize(links.select("row_num", "first", "match_probability", matched_on))
-    strongest = links.groupBy("row_num").agg(F.max(F.struct("match_probability", "matched_on")).alias("link"))
+    keyed = _under_each_pattern(records, total)
+    model = MatchModel.fit(_agreement_cells(keyed).collect(), total)
+    pattern, coincidence, first = F.col("pattern"), F.col("coincidence"), {"first": F.min("row_num")}
+    agreeing = keyed.where(F.bit_count(pattern) >= 2).drop("classes")
+    grouped = materialize(with_group_figures(agreeing, FIELDS, "row_num", first, how="inner"))
+
+    # Each near field scales the chance of coincidence by how much rarer it is among strangers than among matches.
+    discounts = F.lit(np.where(HAS_FIELD, _near_by_chance(records) / slip_share, 1).prod(axis=1).tolist())
+    weighed = (
+        grouped.withColumn("near", F.explode(F.lit(PATTERNS)))
+        .where(pattern.bitwiseAND(F.col("near")) == 0)
+        .withColumn("match_probability", model.probability(pattern, coincidence * discounts[F.col("near")]))
+        .where(F.col("match_probability") >= threshold)
+    )
+    undecided = _under_each_slip(weighed.where(model.probability(pattern, coincidence) < threshold).drop("first"))
+    near_links = with_group_figures(undecided, ["near", *FIELDS], "row_num", first, how="inner")
+    names = [F.when(_has("near", field), f"~{field}").when(_has("pattern", field), field) for field in FIELDS]
+    link = F.struct("match_probability", F.concat_ws(",", *names).alias("matched_on"))
+    links = weighed.where(F.col("near") == 0).unionByName(near_links)
+    links = materialize(links.groupBy("row_num", "first").agg(F.max(link).alias("link")))
+
     members = clusters(links.select("row_num", "first"))
+    strongest = links.groupBy("row_num").agg(F.max("link").alias("link"))
     return members.join(strongest, "row_num").select(*members.columns, "link.*")
 
 
 def _comparable(orders: DataFrame, policy: OrderPolicy) -> DataFrame:
-    """The fields in canonical form, each with the number of other records that share its value, if any."""
-    canonical = with_typed_values(orders.withColumns(repaired_fields(policy))).select(
-        "row_num",
-        F.when(policy.id_is_well_formed(), order_number()).alias("order_id"),
-        ascii_upper(F.col("customer_id")).alias("customer_id"),
-        "order_date",
-        F.round(F.abs("amount"), 2).alias("amount"),
+    """The fields as ``typed``, and hashed in canonical form with the number of other records that share each."""
+    repaired = orders.withColumns(repaired_fields(policy)).withColumn("customer_id", ascii_upper(F.col("customer_id")))
+    typed = F.struct(*[F.when(F.length(field) <= LONGEST_TYPED_VALUE, F.col(field)).alias(field) for field in FIELDS])
+    values = with_typed_values(repaired.withColumn("typed", typed)).withColumns(
+        {"order_id": F.when(policy.id_is_well_formed(), order_number()), "amount": F.round("amount", 2)}
     )
-    records = canonical = materialize(canonical)
+    hashed = [F.when(F.isnotnull(field), F.xxhash64(field)).alias(field) for field in FIELDS]
+    records = canonical = materialize(values.select("row_num", "typed", *hashed))
     for field in FIELDS:
         others = {f"{field}_others": F.count("*") - 1}
         records = with_group_figures(records, [field], "row_num", others, members=canonical.dropna(subset=field))
     return materialize(records)
 
 
+def _has(pattern: str, field: str) -> Column:
+    return F.getbit(pattern, F.lit(FIELDS.index(field))) == 1
+
+
 def _under_each_pattern(records: DataFrame, total: int) -> DataFrame:
-    """Each record once for every set of its fields whose values are shared, with the other fields null."""
+    """Each record once for every set of its fields whose values are shared, with the other fields null.
+
+    ``classes`` tells how common each of those values is, as the number of binary digits in its count.
+    """
     shared = sum(F.isnotnull(f"{field}_others").cast("int") * (1 << bit) for bit, field in enumerate(FIELDS))
-    keyed = records.withColumn("pattern", F.explode(F.lit(PATTERNS.tolist())))
-    keyed = keyed.where(F.col("pattern").bitwiseAND(shared) == F.col("pattern"))
-    used = {field: F.getbit("pattern", F.lit(bit)) == 1 for bit, field in enumerate(FIELDS)}
-    coincidence = F.lit(1.0)
-    for field in FIELDS:
-        coincidence *= F.when(used[field], F.col(f"{field}_others") / max(total - 1, 1)).otherwise(1.0)
-    values = [F.when(used[field], F.col(field)).alias(field) for field in FIELDS]
-    return keyed.select("row_num", "pattern", *values, coincidence.alias("coincidence"))
+    keyed = records.withColumn("pattern", F.explode(F.lit(PATTERNS)))
+    others = [F.when(_has("pattern", field), F.col(f"{field}_others")) for field in FIELDS]
+    return keyed.where(F.col("pattern").bitwiseAND(shared) == F.col("pattern")).select(
+        "row_num",
+        "typed",
+        "pattern",
+        *[F.when(_has("pattern", field), F.col(field)).alias(field) for field in FIELDS],
+        F.array(*[F.floor(F.log2(count)) + 1 for count in others]).alias("classes"),
+        prod(F.coalesce(count / max(total - 1, 1), F.lit(1.0)) for count in others).alias("coincidence"),
+    )
 
 
-def _count_agreeing_pairs(records: DataFrame, total: int) -> np.ndarray:
-    sharers = F.zeroifnull(F.greatest("order_id_others", "amount_others"))
-    typical = records.where(sharers < max(PLACEHOLDER_ROWS, total * PLACEHOLDER_SHARE))
-    groups = _under_each_pattern(typical, total).groupBy("pattern", *FIELDS).count()
-    pairs = dict(groups.groupBy("pattern").agg(F.sum(F.col("count") / 2 * (F.col("count") - 1))).collect())
-    return np.array([pairs.get(pattern, 0.0) for pattern in PATTERNS])
+def _agreement_cells(keyed: DataFrame) -> DataFrame:
+    """By ``classes``, the groups and records and pairs that agree on at least those fields.
+
+    Every record counts. A placeholder or a list price just falls in a class whose agreement says little.
+    """
+    size = F.col("count")
+    groups = keyed.groupBy("classes", *FIELDS).count()
+    return groups.groupBy("classes").agg(
+        F.count("*").alias("groups"), F.sum(size).alias("records"), F.sum(size / 2 * (size - 1)).alias("pairs")
+    )
 
 
-def _agreement_rates(pairs: np.ndarray) -> np.ndarray:
-    """Each field's share of agreement among pairs counted by pattern, smoothed away from 0 and 1."""
-    return (pairs @ AGREES + 0.5) / (pairs.sum() + 1)
+def _slips(text: Column) -> Column:
+    """The hashes of a text and of each text that is one character shorter; null for null."""
 
+    def without(place: Column) -> Column:
+        return F.xxhash64(F.overlay(text, F.lit(""), place, F.lit(1)))
 
-def _pattern_chances(rates: np.ndarray) -> np.ndarray:
-    return np.where(AGREES, rates, 1 - rates).prod(axis=1)
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(text) + 1), without))
+
+
+def _under_each_slip(rows: DataFrame) -> DataFrame:
+    """Each row once for every combination of the ``_slips`` of its ``near`` fields."""
+    for field in FIELDS:
+        keys = F.when(_has("near", field), _slips(F.col("typed")[field])).otherwise(F.array(field))
+        rows = rows.withColumn(field, F.explode(keys))
+    return rows
+
+
+def _near_by_chance(records: DataFrame) -> np.ndarray:
+    """For each field, the share of near values among pairs of different ones.
+
+    Ids are issued in sequence, so orders of one date have near ones far more often than others do.
+    To be on the safe side, all fields but the date are therefore compared within a date.
+    """
+    values = records.select(F.col("order_date").alias("day"), "typed.*").unpivot("day", FIELDS, "field", "text")
+    within = F.when(F.col("field") != "order_date", F.col("day")).alias("day")
+    counted = values.dropna(subset="text").groupBy("field", within, "text").count()
+    # Under the null key, all values meet.
+    filed = counted.withColumn("key", F.explode(F.array_append(_slips(F.col("text")), F.lit(None).cast("long"))))
+    size = F.col("count").cast("double")
+    groups = filed.groupBy("field", "day", "key").agg((F.sum(size) ** 2 - F.sum(size * size)).alias("pairs"))
+    near, differing = (F.zeroifnull(F.sum(F.when(test("key"), F.col("pairs")))) for test in (F.isnotnull, F.isnull))
+    shares = dict(groups.groupBy("field").agg((near + 1) / (differing + 2)).collect())
+    return np.array([shares.get(field, 1.0) for field in FIELDS])

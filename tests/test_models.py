@@ -1,5 +1,6 @@
 """Estimates against exact answers, and learned models against brute force or held-out accuracy."""
 
+import math
 import random
 from collections import defaultdict
 from datetime import date, datetime, time, timedelta
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from rowproof.faults.generator import sound_orders
 from rowproof.models import anomalies, defects, estimates
 from rowproof.models.clipping import clipped_limits
-from rowproof.models.matching import match_records
+from rowproof.models.matching import FIELDS, match_records
 from rowproof.models.volume import VolumeModel, volume_alerts
 from rowproof.orders import BATCH_SCHEMA, FEED_SCHEMA, STANDARD, as_clean
 from rowproof.queries import models, rules
@@ -139,6 +140,14 @@ def test_each_unusual_trait_adds_to_the_anomaly_score(spark):
     assert 0 == usual < odd < odder
 
 
+def test_equally_frequent_values_score_alike_however_many_there_are(spark):
+    accepted = orders(spark, *[{"order_date": f"{year}-01-01"} for year in range(1000, 2027)])
+    model = anomalies.learn_histograms(as_clean(accepted))
+    new = orders(spark, *[{"order_date": f"{year}-01-01"} for year in (1000, 1500, 2026, 2027)])
+    scores = [score for _, score in rows(anomalies.anomaly_scores(model, new), "row_num", "anomaly_score")]
+    assert scores == [0, 0, 0, pytest.approx(math.log(2))]
+
+
 def test_the_forecast_follows_trend_and_weekday_despite_outages(spark):
     days = [date(2026, 1, 1) + timedelta(days=elapsed) for elapsed in range(98)]
     usual = {day: (40 + elapsed // 4) * (1 if day.weekday() < 5 else 0.5) for elapsed, day in enumerate(days)}
@@ -160,6 +169,13 @@ def test_the_forecast_beats_the_mean_on_held_out_days(spark, medium_data):
     assert error < 0.5 * sum(abs(actual - mean) for actual, _ in days)
 
 
+def matched_pairs(spark, records: list[dict]) -> set[tuple[int, int]]:
+    members = defaultdict(list)
+    for row_num, cluster_id in rows(match_records(frame(spark, BATCH_SCHEMA, records)), "row_num", "cluster_id"):
+        members[cluster_id].append(row_num)
+    return {pair for cluster in members.values() for pair in combinations(cluster, 2)}
+
+
 def test_matching_recovers_copies_with_typos_and_gaps_but_not_placeholders(spark):
     originals = [order.asDict() for order in sound_orders(spark, 4000).collect()]
     for order in originals[3000:]:
@@ -176,9 +192,37 @@ def test_matching_recovers_copies_with_typos_and_gaps_but_not_placeholders(spark
         {**order, **slips[place % len(slips)](order), "row_num": order["row_num"] + 10_000}
         for place, order in enumerate(originals[:300])
     ]
-    matched, members = match_records(frame(spark, BATCH_SCHEMA, originals + copies)), defaultdict(list)
-    for row_num, cluster_id in rows(matched, "row_num", "cluster_id"):
-        members[cluster_id].append(row_num)
-    found = {pair for cluster in members.values() for pair in combinations(cluster, 2)}
+    found = matched_pairs(spark, originals + copies)
     planted = {(copy["row_num"] - 10_000, copy["row_num"]) for copy in copies}
     assert len(found & planted) >= 0.98 * max(len(planted), len(found))
+
+
+def test_matching_learns_from_orders_that_have_only_five_prices(spark):
+    generated = sound_orders(spark, 2000).collect()
+    originals = [order.asDict() | {"amount": f"{order.row_num % 5}.99"} for order in generated]
+    copies = [order | {"row_num": order["row_num"] + 10_000} for order in originals[:150]]
+    for copy, field in zip(copies, ["customer_id", "order_date", "amount"] * 30):
+        copy[field] = None
+    assert matched_pairs(spark, originals + copies) == {(copy["row_num"] - 10_000, copy["row_num"]) for copy in copies}
+
+
+def test_matching_finds_copies_with_a_slip_in_each_of_two_fields(spark, medium_data):
+    chance = random.Random(3)
+
+    def mistyped(text: str) -> str:
+        """The text with one of its last digits replaced, dropped or doubled; made up for the test."""
+        place = chance.choice([place for place, character in enumerate(text) if character.isdigit()][-4:])
+        other = chance.choice("0123456789".replace(text[place], ""))
+        return text[:place] + chance.choice([other, other, "", text[place] * 2]) + text[place + 1 :]
+
+    batch = source_orders(spark, medium_data).toArrow().to_pylist()
+    valid = validated_source(spark, medium_data).valid_rows().dropna(subset="order_id").orderBy("row_num")
+    copies = [
+        order | {field: mistyped(order[field]) for field in spoiled} | {"row_num": order["row_num"] + 10**9}
+        for order, spoiled in zip(chance.sample(valid.toArrow().to_pylist(), 180), [*combinations(FIELDS, 2)] * 30)
+    ]
+    found = matched_pairs(spark, batch + copies)
+    right = {copy["row_num"] for copy in copies if (copy["row_num"] - 10**9, copy["row_num"]) in found}
+    linked = {later for _, later in found if later > 10**9}
+    assert len(right) >= 0.9 * len(copies)
+    assert len(right) >= 0.98 * len(linked)
