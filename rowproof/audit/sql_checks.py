@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NullType, NumericType
 
 from rowproof.errors import RuleError
 from rowproof.functions.ratios import PASS, verdict
@@ -22,12 +23,19 @@ def run_sql_checks(statements: Sequence[str], tables: Mapping[str, DataFrame]) -
     if not statements:
         raise RuleError("There are no SQL checks to run")
     outcomes = [_outcome(_query(statement, tables), number) for number, statement in enumerate(statements, 1)]
-    return with_overall_verdict(stack(outcomes))
+    return with_overall_verdict(*outcomes)
 
 
-def with_overall_verdict(report: DataFrame) -> DataFrame:
-    """Set ``all_passed`` on every row of a report, which has one row per check."""
-    together = report.agg(
+def with_overall_verdict(*reports: DataFrame) -> DataFrame:
+    """The rows of the reports, one per check, with ``all_passed`` set on each.
+
+    ``expected`` and ``actual`` stay numbers if all checks give numbers, and else become text.
+    """
+    compared = ("expected", "actual")
+    kinds = [report.schema[name].dataType for report in reports for name in compared]
+    if not all(isinstance(kind, NumericType | NullType) for kind in kinds):
+        reports = [report.withColumns({name: F.col(name).cast("string") for name in compared}) for report in reports]
+    together = stack(reports).agg(
         F.collect_list(F.struct(*CHECK_COLUMNS)).alias("checks"),
         F.bool_and(F.col("result").eqNullSafe(PASS)).alias("all_passed"),
     )
@@ -45,7 +53,7 @@ def _outcome(rows: DataFrame, number: int) -> DataFrame:
     if len(rows.columns) != len(CHECK_COLUMNS):
         raise RuleError(f"SQL check {number} must give {', '.join(CHECK_COLUMNS)}, but gives {', '.join(rows.columns)}")
     return rows.toDF(*CHECK_COLUMNS).agg(
-        F.coalesce(F.min("check_name"), F.lit(f"sql_check_{number}")).alias("check_name"),
+        F.coalesce(F.min("check_name").cast("string"), F.lit(f"sql_check_{number}")).alias("check_name"),
         F.min("expected").alias("expected"),
         F.min("actual").alias("actual"),
         verdict((F.count("*") == 1) & (F.min("result").cast("string") == PASS)).alias("result"),

@@ -85,6 +85,20 @@ def test_only_a_single_row_saying_pass_passes_a_sql_check(spark):
     assert not spark.catalog.tableExists("numbers")
 
 
+def test_sql_checks_may_compare_counts_texts_and_dates_in_one_list(spark):
+    statements = [
+        "SELECT 'count', 3, count(*), 'PASS' FROM numbers",
+        "SELECT 'date', DATE '2026-09-01', DATE '2026-09-02', 'FAIL'",
+        "SELECT 'text', 'Shipped', NULL, 'FAIL'",
+    ]
+    assert rows(run_sql_checks(statements, {"numbers": spark.range(3)})) == [
+        ("count", "3", "3", "PASS", False),
+        ("date", "2026-09-01", "2026-09-02", "FAIL", False),
+        ("text", "Shipped", None, "FAIL", False),
+    ]
+    assert rows(run_sql_checks(statements[:1], {"numbers": spark.range(3)})) == [("count", 3, 3, "PASS", True)]
+
+
 def test_a_sql_check_with_other_columns_is_refused(spark):
     with pytest.raises(RuleError, match="must give"):
         run_sql_checks(["SELECT id FROM numbers"], {"numbers": spark.range(3)})
