@@ -75,9 +75,10 @@ def late_arrivals_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LATE_ARRIVALS_BY_FEED_SQL = """
 SELECT feed, count(*) AS timed_records, count(*) FILTER (late > 0) AS late_records,
-    count(*) FILTER (late >= 24) AS day_late_records, max(late) AS max_hours_late
+    count(*) FILTER (late >= 24) AS day_late_records, max(late) AS max_hours_late, max(behind) AS watermark_hours
 FROM (
-    SELECT feed, (epoch_us(max(sent_at) OVER (ORDER BY row_num)) - epoch_us(sent_at)) / 3600e6 AS late
+    SELECT feed, (epoch_us(max(sent_at) OVER (ORDER BY row_num)) - epoch_us(sent_at)) / 3600e6 AS behind,
+        (epoch_us(max(sent_at) OVER (PARTITION BY feed ORDER BY row_num)) - epoch_us(sent_at)) / 3600e6 AS late
     FROM orders_source WHERE sent_at IS NOT NULL)
 GROUP BY feed"""
 

@@ -1,6 +1,6 @@
 """The tables behind a data-quality dashboard."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowproof.functions.parsing import parse_number
@@ -138,19 +138,26 @@ def trend(runs: DataFrame) -> DataFrame:
 
 
 def timeliness(orders: DataFrame) -> DataFrame:
-    """Per feed, how many records arrive after one that was sent later, and by how much at most.
+    """Per feed, how many records arrive after one that the same feed sent later, and by how much at most.
 
-    The greatest delay is the watermark that a stream over the feeds would need to drop nothing.
+    ``watermark_hours`` is the feed's greatest delay behind the newest record of any feed. A stream
+    over all feeds needs a watermark of that length to drop none of its records.
     """
     since_epoch = (F.col("sent_at") - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(18,6)")
     sent = orders.dropna(subset="sent_at").select("row_num", "feed", since_epoch.alias("seconds"))
-    compared = with_preceding(sent, ["row_num"], maxima={"newest_before": F.col("seconds")})
-    hours_late = F.greatest(F.col("newest_before") - F.col("seconds"), F.lit(0)).cast("double") / 3600
-    return compared.groupBy("feed").agg(
+    sent = with_preceding(sent, ["row_num"], maxima={"newest_of_all": F.col("seconds")})
+    sent = with_preceding(sent, ["row_num"], within=["feed"], maxima={"newest_of_feed": F.col("seconds")})
+
+    def hours_behind(newest: str) -> Column:
+        return F.greatest(F.col(newest) - F.col("seconds"), F.lit(0)).cast("double") / 3600
+
+    hours_late = hours_behind("newest_of_feed")
+    return sent.groupBy("feed").agg(
         F.count("*").alias("timed_records"),
         F.count_if(hours_late > 0).alias("late_records"),
         F.count_if(hours_late >= 24).alias("day_late_records"),
         F.max(hours_late).alias("max_hours_late"),
+        F.max(hours_behind("newest_of_all")).alias("watermark_hours"),
     )
 
 
