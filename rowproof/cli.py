@@ -16,16 +16,15 @@ from rowproof.audit.sql_checks import run_sql_checks, with_overall_verdict
 from rowproof.errors import QualityError
 from rowproof.functions.draws import DEFAULT_SEED
 from rowproof.operators.catalog import read_rules
-from rowproof.operators.tally import stack
-from rowproof.orders import ORDER_FIELDS, STANDARD, OrderPolicy
-from rowproof.plans import batch, intake, loading, merging, publishing, seeding
+from rowproof.orders import STANDARD, OrderPolicy
+from rowproof.plans import batch, deliveries, intake, loading, merging, publishing, seeding
 from rowproof.plans.backfill import Backfill
 from rowproof.plans.daily_run import run_day
 from rowproof.queries import named_queries
 from rowproof.session import get_session
-from rowproof.sources.csv import with_missing_as_null
 from rowproof.sources.database import open_database
-from rowproof.sources.inputs import read_answer_key, read_any, read_orders
+from rowproof.sources.exports import Export
+from rowproof.sources.inputs import read_answer_key, read_any, read_orders, read_snapshots
 from rowproof.sources.landing import LandingStore
 from rowproof.sources.scratch import materialize
 from rowproof.streaming import intake as stream_intake
@@ -44,8 +43,9 @@ STREAM_JOBS = {
 
 QUERY_HELP = "\n".join(f"{name}: {query.__doc__}" for name, query in named_queries().items()).replace("%", "%%")
 ARGUMENTS = {
-    "source": {"help": "the orders: a CSV file or folder, a path ending in .parquet, or a catalog table"},
-    "snapshots": {"help": "orders with snapshot_date and row_num: a path ending in .parquet, or a catalog table"},
+    "source": {"help": "the orders: a file or folder of CSV or Parquet, or a catalog table"},
+    "snapshots": {"help": "orders with snapshot_date and row_num: a Parquet file or folder, or a catalog table"},
+    "export": {"help": "a headed CSV file of any size, or a folder of files with one header"},
     "table": {"choices": MERGED_TABLES},
     "job": {"choices": STREAM_JOBS},
     "inboxes": {"nargs": "+", "help": "folders in which Parquet files arrive; for balance, of raw, clean and log rows"},
@@ -59,7 +59,7 @@ ARGUMENTS = {
     "--run-time": {"type": datetime.fromisoformat, "help": "the time to record in the history; now by default"},
     "--answer-key": {"help": "planted defects to score the rules against"},
     "--catalog": {"help": "a table of rules to apply in place of the standard ten"},
-    "--splittable": {"action": "store_true", "help": "the CSV has no quoted line breaks, so tasks may share a file"},
+    "--table": {"default": loading.RAW_TABLE, "help": "the table to replace"},
     "--prefix": {"default": "", "help": "list only keys that start with this"},
     "--size": {"type": int, "default": 2000, "help": "the number of orders"},
     "--seed": {"type": int, "default": DEFAULT_SEED},
@@ -91,16 +91,17 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(seeding.defect_counts(damaged).orderBy("defect_type"), args)
 
 
-@command("self-test", "source", "--output", "--seed", "--splittable")
+@command("self-test", "source", "--output", "--seed")
 def _self_test(spark: SparkSession, args: argparse.Namespace) -> None:
     """plant defects in a batch's sound rows, and see what the rules find"""
-    _show(seeding.self_test(_orders(spark, args), args.output, args.seed, args.policy).orderBy("rule_id"), args)
+    found = seeding.self_test(read_orders(spark, args.source), args.output, args.seed, args.policy)
+    _show(found.orderBy("rule_id"), args)
 
 
-@command("validate", "source", "--output", "--answer-key", "--catalog", "--splittable")
+@command("validate", "source", "--output", "--answer-key", "--catalog")
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """split a batch into valid rows, failure log and summary"""
-    orders = _orders(spark, args)
+    orders = read_orders(spark, args.source)
     rules = read_rules(read_any(spark, args.catalog), orders) if args.catalog else args.policy.rules
     _report(spark, batch.validate_batch(orders, args.output, rules), args)
 
@@ -111,33 +112,32 @@ def _validate_latest(spark: SparkSession, args: argparse.Namespace) -> None:
     _report(spark, intake.validate_latest(LandingStore(spark, args.store), args.output, args.policy), args)
 
 
-@command("land", "source", "--store", "--date", "--splittable")
+@command("land", "source", "--store", "--date")
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """store a batch unchanged as a day's raw snapshot"""
-    LandingStore(spark, args.store).land(_orders(spark, args, missing=()), args.date or date.today())
+    LandingStore(spark, args.store).land(read_orders(spark, args.source, missing=()), args.date or date.today())
 
 
 @command("publish", "--store", "--dates")
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """validate landed snapshots into the store's results folders"""
+    """validate landed or delivered snapshots into the store's results folders"""
     landing = LandingStore(spark, args.store)
     days = args.dates or [landing.require_latest_date()]
-    snapshots = with_missing_as_null(landing.read_landed(*days), ORDER_FIELDS)
-    publishing.publish_snapshots(landing, snapshots, days, args.policy)
+    publishing.publish_snapshots(landing, intake.received_snapshots(landing, days), days, args.policy)
     _show(publishing.published_counts(landing, days).orderBy("snapshot_date", "output_name"), args)
 
 
-@command("list", "--store", "--prefix")
+@command("list", "--store", "--prefix", "--save")
 def _list(spark: SparkSession, args: argparse.Namespace) -> None:
     """list the objects in the store"""
-    _show(LandingStore(spark, args.store).inventory(args.prefix).orderBy("object_key"), args)
+    _save_or_show(LandingStore(spark, args.store).inventory(args.prefix).orderBy("object_key"), args)
 
 
-@command("load", "source", "--output", "--database", "--run-time", "--splittable")
+@command("load", "source", "--output", "--database", "--run-time")
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """load a batch and its validation outputs into the database"""
     database = open_database(spark, args.database)
-    loading.load_results(_orders(spark, args), args.output, database, args.run_time or datetime.now())
+    loading.load_results(read_orders(spark, args.source), args.output, database, args.run_time or datetime.now())
     _show(loading.row_counts(database), args)
 
 
@@ -149,34 +149,59 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     reports = [reconcile(LoadedTables(*tables.values(), load_key=tuple(args.load_key), policy=args.policy))]
     if args.sql:
         reports.append(run_sql_checks([path.read_text(encoding="utf-8") for path in args.sql], tables))
-    report = materialize(with_overall_verdict(stack(reports)))
+    report = materialize(with_overall_verdict(*reports))
     _show(report, args)
     require_all_passed(report)
 
 
-@command("run", "source", "--store", "--database", "--date", "--run-time", "--splittable")
+@command("run", "source", "--store", "--database", "--date", "--run-time")
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """land, validate, publish, load, reconcile and report, and fail unless all checks pass"""
     landing, database = LandingStore(spark, args.store), open_database(spark, args.database)
-    orders, day = _orders(spark, args, missing=()), args.date or date.today()
+    orders, day = read_orders(spark, args.source, missing=()), args.date or date.today()
     run = run_day(orders, landing, database, day, run_time=args.run_time, policy=args.policy, strict=False)
     _show(run.batch.validation.metrics(), args)
     _show(run.checks, args)
     require_all_passed(run.checks)
 
 
+@command("run-store", "--store", "--database", "--output")
+def _run_store(spark: SparkSession, args: argparse.Namespace) -> None:
+    """validate, publish, load and reconcile the senders' files of every date, and fail unless all checks pass"""
+    landing, database = LandingStore(spark, args.store), open_database(spark, args.database)
+    checks = deliveries.warehouse_deliveries(landing, database, args.output, args.policy, strict=False)
+    _show(checks.orderBy("snapshot_date", "check_name"), args)
+    require_all_passed(checks)
+
+
+@command("ingest", "export", "--database", "--table")
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """replace a table with the records of one CSV export, numbered in file order"""
+    database = open_database(spark, args.database)
+    deliveries.ingest_export(spark, args.export, database, args.table)
+    _show(loading.row_counts(database, [args.table]), args)
+
+
+@command("infer", "export", "--save")
+def _infer(spark: SparkSession, args: argparse.Namespace) -> None:
+    """read any headed CSV with inferred types"""
+    records = Export.read(spark, args.export).with_inferred_types()
+    records.printSchema()
+    _save_or_show(records, args)
+
+
 @command("backfill", "snapshots", "--output")
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """validate and store every snapshot that an earlier start has not finished"""
     backfill = Backfill(spark, args.output, args.policy)
-    backfill.run(read_any(spark, args.snapshots))
+    backfill.run(read_snapshots(spark, args.snapshots))
     _show(backfill.history.read().orderBy("snapshot_date"), args)
 
 
 @command("merge", "table", "snapshots", "--output")
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """merge snapshots into the current orders, their versions or the quarantine"""
-    MERGED_TABLES[args.table](spark, args.output, args.policy).merge(read_any(spark, args.snapshots))
+    MERGED_TABLES[args.table](spark, args.output, args.policy).merge(read_snapshots(spark, args.snapshots))
 
 
 @command("watch", "--store", "--output", "--every")
@@ -198,11 +223,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 @command("query", "name", "data_dir", "--save")
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """run a ready-made query over a folder of tables"""
-    result = named_queries()[args.name](spark, args.data_dir)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        _show(result, args)
+    _save_or_show(named_queries()[args.name](spark, args.data_dir), args)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -238,10 +259,6 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _orders(spark: SparkSession, args: argparse.Namespace, **options) -> DataFrame:
-    return read_orders(spark, args.source, quoted_line_breaks=not args.splittable, **options)
-
-
 def _report(spark: SparkSession, result: batch.BatchResult, args: argparse.Namespace) -> None:
     _show(result.validation.metrics(), args)
     _show(result.outputs.summary, args)
@@ -251,5 +268,12 @@ def _report(spark: SparkSession, result: batch.BatchResult, args: argparse.Names
         _show(score.overall(), args)
 
 
+def _save_or_show(rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.save:
+        rows.write.parquet(args.save)
+    else:
+        _show(rows, args)
+
+
 def _show(rows: DataFrame, args: argparse.Namespace) -> None:
     rows.show(args.show, truncate=False)

@@ -29,20 +29,17 @@ class Score:
     rules: Sequence[Rule]
 
     @classmethod
-    def of(cls, log: DataFrame, key: DataFrame, rules: Sequence[Rule]) -> "Score":
+    def of(cls, pairs: DataFrame, rules: Sequence[Rule]) -> "Score":
+        """Tally the pairs that ``key_beside_log`` gives."""
         listed, caught = F.col("expected") > 0, F.col("found") > 0
-        tally = (
-            _pairs(log, key)
-            .groupBy("defect_type")
-            .agg(
-                F.sum("expected").alias("expected"),
-                F.sum("found").alias("found"),
-                F.count_if(listed & caught).alias("hits"),
-                F.count_if(~caught).alias("missed"),
-                F.count_if(~listed).alias("false_alarms"),
-            )
+        tally = pairs.groupBy("defect_type").agg(
+            F.sum("expected").alias("expected"),
+            F.sum("found").alias("found"),
+            F.count_if(listed & caught).alias("hits"),
+            F.count_if(~caught).alias("missed"),
+            F.count_if(~listed).alias("false_alarms"),
         )
-        suite = constant_rows(log.sparkSession, row_per_rule(rules))
+        suite = constant_rows(pairs.sparkSession, row_per_rule(rules))
         named = tally.join(suite.select("rule_id", F.col("rule_name").alias("defect_type")), "defect_type", "full")
         return cls(materialize(named.fillna(0)), rules)
 
@@ -81,14 +78,14 @@ class Score:
         return rates.select("*", "overall.*").drop("overall")
 
 
-def missed(log: DataFrame, key: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def missed(pairs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The distinct entries of the key that the log lacks."""
-    return _pairs(log, key).where(_judged_by_row(rules) & (F.col("found") == 0)).select("row_num", "defect_type")
+    return pairs.where(_judged_by_row(rules) & (F.col("found") == 0)).select("row_num", "defect_type")
 
 
-def unexpected(log: DataFrame, key: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def unexpected(pairs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The false alarms: the entries of the log that the key lacks."""
-    alarms = _pairs(log, key).where(_judged_by_row(rules) & (F.col("expected") == 0))
+    alarms = pairs.where(_judged_by_row(rules) & (F.col("expected") == 0))
     return alarms.select("row_num", F.col("defect_type").alias("rule_name"))
 
 
@@ -116,7 +113,7 @@ def duplicate_outcomes(orders: DataFrame, key: DataFrame, policy: OrderPolicy =
     )
 
 
-def _pairs(log: DataFrame, key: DataFrame) -> DataFrame:
+def key_beside_log(key: DataFrame, log: DataFrame) -> DataFrame:
     """Every pair of row and name, with how often the key ``expected`` it and the log ``found`` it."""
     expected = key.select("row_num", "defect_type", F.lit(1).alias("expected"))
     found = log.select("row_num", F.col("rule_name").alias("defect_type"), F.lit(1).alias("found"))

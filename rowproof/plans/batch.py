@@ -7,11 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowproof.faults.scoring import Score, missed, unexpected
+from rowproof.faults.scoring import Score, key_beside_log, missed, unexpected
 from rowproof.operators.rules import Rule
 from rowproof.operators.validation import RECORD_COUNTS, Validation, data_quality_pct, require_conserved, validate
 from rowproof.orders import LOG_SCHEMA, ORDER_FIELDS, STANDARD, SUMMARY_SCHEMA
+from rowproof.sources import folders
 from rowproof.sources.csv import read_csv, write_csv_folders
+from rowproof.sources.scratch import materialize
 
 VALID_OUTPUT = "orders_valid"
 LOG_OUTPUT = "failed_records"
@@ -30,11 +32,17 @@ class Outputs:
 
     @classmethod
     def read(cls, folder: str, batch: DataFrame) -> "Outputs":
-        """The outputs that were written for a batch, whose columns the valid rows have."""
-        spark = batch.sparkSession
+        """The outputs that were written for a batch, whose columns the valid rows have.
+
+        The log's first column may be headed ``row_num`` or ``row_number``.
+        """
+        spark, log_path = batch.sparkSession, output_path(folder, LOG_OUTPUT)
+        log_file = folders.any_data_file(spark, log_path)
+        spelled_out = log_file and folders.first_line(spark, log_file).startswith("row_number,")
+        log = read_csv(spark, log_path, LOG_SCHEMA.replace("row_num", "row_number") if spelled_out else LOG_SCHEMA)
         return cls(
             read_csv(spark, output_path(folder, VALID_OUTPUT), batch.drop("row_num").schema),
-            read_csv(spark, output_path(folder, LOG_OUTPUT), LOG_SCHEMA),
+            log.withColumnRenamed("row_number", "row_num"),
             read_csv(spark, output_path(folder, SUMMARY_OUTPUT), SUMMARY_SCHEMA),
         )
 
@@ -67,10 +75,16 @@ def output_tables(validation: Validation) -> dict[str, DataFrame]:
     }
 
 
-def validate_batch(batch: DataFrame, folder: str, rules: Sequence[Rule] = STANDARD.rules) -> BatchResult:
-    """Replace the folder's three outputs, and abort unless the written files account for every row."""
+def validate_batch(
+    batch: DataFrame, folder: str, rules: Sequence[Rule] = STANDARD.rules, number_heading: str = "row_num"
+) -> BatchResult:
+    """Replace the folder's three outputs, and abort unless the written files account for every row.
+
+    ``number_heading`` heads the log's first column, and is ``row_num`` or ``row_number``.
+    """
     validation = validate(batch, rules).stored()
-    _write_outputs(folder, output_tables(validation))
+    tables = output_tables(validation)
+    _write_outputs(folder, tables | {LOG_OUTPUT: tables[LOG_OUTPUT].withColumnRenamed("row_num", number_heading)})
     outputs = Outputs.read(folder, batch)
     counts = require_conserved(batch, outputs.valid, outputs.log)
     logger.info("Validated %(total_records)d records: %(valid_records)d valid, %(failed_records)d failed", counts)
@@ -82,11 +96,11 @@ def score_batch(result: BatchResult, key: DataFrame, folder: str) -> Score:
 
     A mismatch is a finding about the rules or the key, not about the batch, so it stops nothing.
     """
-    log, rules = result.outputs.log, result.validation.rules
-    score = Score.of(log, key, rules)
+    pairs, rules = materialize(key_beside_log(key, result.outputs.log)), result.validation.rules
+    score = Score.of(pairs, rules)
     findings = {
-        "missed_defects": missed(log, key, rules),
-        "false_alarms": unexpected(log, key, rules),
+        "missed_defects": missed(pairs, rules),
+        "false_alarms": unexpected(pairs, rules),
         "answer_key_verdict": score.overall(),
     }
     _write_outputs(folder, findings)

@@ -14,7 +14,6 @@ from rowproof.reports import dashboard
 from rowproof.sources.csv import with_missing_as_null
 from rowproof.sources.database import Database, replace_tables
 from rowproof.sources.landing import LandingStore
-from rowproof.sources.scratch import materialize
 
 CHECKS_TABLE = "reconciliation_checks"
 SCORECARD_TABLE = "quality_scorecard"
@@ -48,10 +47,11 @@ def run_day(
         raise InputError(f"The store already holds the snapshot of {newest}; backfill {day} instead")
     landing.land(batch, day)
     landed = landing.read_landed(landing.require_latest_date())
-    received = materialize(with_missing_as_null(landed.drop("snapshot_date"), ORDER_FIELDS))
+    received = with_missing_as_null(landed.drop("snapshot_date"), ORDER_FIELDS)
 
     result = validate_batch(received, landing.results_folder(day), policy.rules)
-    load_results(received, landing.results_folder(day), database, run_time or datetime.now())
+    stored = result.validation.flagged.select(*received.columns)
+    load_results(stored, landing.results_folder(day), database, run_time or datetime.now())
 
     reports = {
         CHECKS_TABLE: reconcile(loaded_tables(database, policy)),

@@ -1,20 +1,23 @@
 """Jobs that take in the raw files which senders have put in the landing store."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowproof.errors import InputError
 from rowproof.functions.parsing import parse_date, parse_number
 from rowproof.functions.text import names_where
 from rowproof.operators.tally import stack
-from rowproof.orders import STANDARD, TYPED_VALUES_SCHEMA, OrderPolicy
+from rowproof.orders import ORDER_FIELDS, STANDARD, TYPED_VALUES_SCHEMA, OrderPolicy
 from rowproof.plans.batch import BatchResult, validate_batch
+from rowproof.sources.csv import with_missing_as_null
 from rowproof.sources.landing import LandingStore
-from rowproof.sources.raw_files import MISSING_COLUMN, RawScan
-from rowproof.sources.scratch import store
+from rowproof.sources.raw_files import RawScan, types_by_file
+from rowproof.sources.scratch import materialize, store
 
 TYPED_SCHEMA = f"order_id STRING, {TYPED_VALUES_SCHEMA}"
 PARSERS = {"string": lambda text: text, "date": parse_date, "double": parse_number}
@@ -25,15 +28,22 @@ logger = logging.getLogger(__name__)
 def scan_store(landing: LandingStore, folder: str, day: date | None = None) -> RawScan:
     """Read the raw files of one date or of all, once, and copy the unreadable ones to ``folder/unreadable``."""
     scan = RawScan.of(landing.raw_files(day)).stored()
-    unreadable = store(stack([scan.unreadable(), empty_files(landing, day)]), f"{folder}/unreadable")
-    for verdict, files in unreadable.groupBy("verdict").count().collect():
-        logger.warning("Set %d raw files aside in %s/unreadable: %s", files, folder, verdict)
+    _set_aside(scan, folder)
     return scan
 
 
-def empty_files(landing: LandingStore, day: date | None = None) -> DataFrame:
-    """The raw files of 0 bytes, described like the other unreadable files."""
-    return landing.empty_raw_files(day).withColumns({"verdict": F.lit(MISSING_COLUMN), "content_text": F.lit("")})
+def received_snapshots(landing: LandingStore, days: Sequence[date]) -> DataFrame:
+    """The numbered records of the days, whether they were landed here or delivered by senders.
+
+    Unreadable files of senders are copied to ``intake/date=D/unreadable`` in the store.
+    """
+    landed = [day for day in days if landing.was_landed(day)]
+    parts = [with_missing_as_null(landing.read_landed(*landed), ORDER_FIELDS)] if landed else []
+    for day in sorted(set(days) - set(landed)):
+        if day not in landing.dates():
+            raise InputError(f"There is no raw file under {landing.raw_folder(day)}")
+        parts.append(scan_store(landing, f"{landing.root}/intake/date={day}", day).numbered_records())
+    return stack(parts).select("snapshot_date", "row_num", *ORDER_FIELDS)
 
 
 def validate_latest(landing: LandingStore, folder: str, policy: OrderPolicy = STANDARD) -> BatchResult:
@@ -44,10 +54,14 @@ def validate_latest(landing: LandingStore, folder: str, policy: OrderPolicy = ST
 
 def gather_snapshots(landing: LandingStore, folder: str) -> DataFrame:
     """Store all raw records, numbered, in the dated table ``folder/records``; a rerun replaces its dates."""
-    records, path = scan_store(landing, folder).numbered_records(), f"{folder}/records"
+    return store_by_date(scan_store(landing, folder).numbered_records(), f"{folder}/records")
+
+
+def store_by_date(records: DataFrame, path: str) -> DataFrame:
+    """Replace the table at the path with the records, partitioned by ``snapshot_date``, and return it."""
     writer = records.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("snapshot_date").parquet(path)
-    return landing.spark.read.schema(records.schema).parquet(path).select(*records.columns)
+    return records.sparkSession.read.schema(records.schema).parquet(path).select(*records.columns)
 
 
 def read_typed(landing: LandingStore, folder: str, schema: str = TYPED_SCHEMA) -> DataFrame:
@@ -57,3 +71,16 @@ def read_typed(landing: LandingStore, folder: str, schema: str = TYPED_SCHEMA) -
     misfits = names_where({field: F.isnotnull(field) & value.isNull() for field, value in typed.items()})
     store(records.where(misfits != "").withColumn("misfit_fields", misfits), f"{folder}/quarantine")
     return records.where(misfits == "").withColumns(typed)
+
+
+def infer_types(landing: LandingStore, folder: str) -> DataFrame:
+    """The type of each column of each readable raw file. The other files go to ``folder/unreadable``."""
+    files = materialize(landing.raw_files())
+    _set_aside(RawScan.of(files), folder)
+    return types_by_file(files)
+
+
+def _set_aside(scan: RawScan, folder: str) -> None:
+    unreadable = store(scan.unreadable(), f"{folder}/unreadable")
+    for verdict, files, example in unreadable.groupBy("verdict").agg(F.count("*"), F.min("object_key")).collect():
+        logger.warning("Set %d raw files aside in %s/unreadable: %s, such as %r", files, folder, verdict, example)

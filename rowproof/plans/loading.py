@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowproof.audit.figures import LoadedTables
-from rowproof.operators.tally import stack
+from rowproof.operators.tally import constant_rows, stack
 from rowproof.operators.validation import RECORD_COUNTS, conserved_counts, data_quality_pct
 from rowproof.orders import BATCH_SCHEMA, CLEAN_SCHEMA, LOG_SCHEMA, STANDARD, SUMMARY_SCHEMA, OrderPolicy, as_clean
 from rowproof.plans.batch import Outputs
@@ -21,10 +21,11 @@ HISTORY_TABLE = "validation_runs"
 LOADED_TABLES = (RAW_TABLE, CLEAN_TABLE, LOG_TABLE, SUMMARY_TABLE, HISTORY_TABLE)
 
 
-def load_results(batch: DataFrame, folder: str, database: Database, run_time: datetime) -> None:
+def load_results(batch: DataFrame, folder: str, database: Database, run_time: datetime) -> dict[str, int]:
     """Replace four tables by the batch and the outputs in the folder, then add the run to the history.
 
     The history row comes last and is counted from the stored tables, so it vouches for a whole load.
+    Its three record counts are returned.
     """
     outputs = Outputs.read(folder, batch)
     replace_tables(
@@ -37,7 +38,10 @@ def load_results(batch: DataFrame, folder: str, database: Database, run_time: da
         },
     )
     stored = loaded_tables(database)
-    record_run(database, conserved_counts(stored.raw, stored.clean, stored.log), run_time)
+    counts = conserved_counts(stored.raw, stored.clean, stored.log).first().asDict()
+    columns = [F.lit(count).cast("long").alias(name) for name, count in counts.items()]
+    record_run(database, constant_rows(batch.sparkSession, *columns), run_time)
+    return counts
 
 
 def record_run(database: Database, counts: DataFrame, run_time: datetime) -> None:

@@ -1,22 +1,18 @@
 """Tables that are kept up to date from daily snapshots: current orders, their versions, and a quarantine."""
 
-import logging
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowproof.operators.tally import stack
 from rowproof.operators.validation import failed_rule_ids, validate
 from rowproof.orders import ORDER_VALUES, STANDARD, TYPED_VALUES_SCHEMA, OrderPolicy, order_number, with_typed_values
-from rowproof.sources.scratch import materialize, scratch_scope, store
+from rowproof.session import concurrently
+from rowproof.sources.scratch import materialize, scratch_scope
 from rowproof.sources.versioned import VersionedTable
 
 # Ids are issued in sequence and orders stop changing, so a day's orders fall into few such ranges.
 ORDERS_PER_SHARD = 1_000_000
 
-logger = logging.getLogger(__name__)
-
 
 def order_shard() -> Column:
     """The range of order numbers that a row's well-formed id lies in."""
@@ -35,7 +31,8 @@ class CurrentOrders:
     def merge(self, snapshots: DataFrame) -> None:
         """Merge whole snapshots. Their order and grouping do not matter, and neither does a replay."""
         day = F.col("snapshot_date")
-        seen = _valid_orders(snapshots, self.policy).withColumns({"first_snapshot": day, "last_snapshot": day})
+        valid = self.policy.validate_snapshots(snapshots).valid_rows().dropna(subset="order_id")
+        seen = with_typed_values(valid).withColumns({"first_snapshot": day, "last_snapshot": day})
 
         def combine(stored: DataFrame) -> DataFrame:
             merged = stack([stored, seen]).groupBy("order_id").agg(
@@ -48,34 +45,55 @@ class CurrentOrders:
         self.table.rewrite(snapshots.where(self.policy.id_is_well_formed()), combine)
 
 
-class OrderVersions:
-    """Every version of each valid order, with the dates from and until which it held."""
+class Sightings:
+    """What each order looked like on each date: the typed values of its first row, and the rules that this fails.
 
-    SCHEMA = f"order_id STRING, version_no INT, {TYPED_VALUES_SCHEMA}, valid_from DATE, valid_to DATE"
+    A table that depends on the order of the dates is derived from this one, for just the shards that
+    a merge touches. A snapshot that comes late then counts exactly as if it had come in time, and a
+    merge that fails between two tables is made good by repeating it.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, policy: OrderPolicy = STANDARD):
+    SCHEMA = f"order_id STRING, snapshot_date DATE, {TYPED_VALUES_SCHEMA}, failed_rules STRING"
+
+    def __init__(self, spark: SparkSession, path: str, policy: OrderPolicy):
         self.policy = policy
         self.table = VersionedTable(spark, path, self.SCHEMA, order_shard())
 
-    def merge(self, snapshots: DataFrame) -> None:
-        """Merge the snapshots that are later than all merged so far, and close the versions they end."""
-        fresh, version = _not_yet_merged(snapshots, self.table)
-        if version is None:
-            return
-        seen = _valid_orders(fresh, self.policy).withColumnRenamed("snapshot_date", "valid_from")
-        life, values = Window.partitionBy("order_id").orderBy("valid_from"), F.struct(*ORDER_VALUES)
+    def merge(self, snapshots: DataFrame) -> list[int]:
+        """Store the sightings, each in place of any earlier one of its order and date; returns their shards."""
+        rules = self.policy.row_rules
+        judged = validate(self.policy.sightings(snapshots), rules).flagged
+        seen = with_typed_values(judged).withColumns({"failed_rules": failed_rule_ids(rules), "is_new": F.lit(True)})
+        shards = self.table.shards_of(snapshots.where(self.policy.id_is_well_formed()))
+        newest = F.max_by(F.struct(*ORDER_VALUES, "failed_rules"), F.isnotnull("is_new")).alias("newest")
+        merged = stack([self.table.read(shards), seen]).groupBy("order_id", "snapshot_date").agg(newest)
+        self.table.replace(merged.select("order_id", "snapshot_date", "newest.*"), shards)
+        return shards
 
-        def combine(stored: DataFrame) -> DataFrame:
-            steps = stack([stored, seen]).withColumn("unchanged", F.lag(values).over(life).eqNullSafe(values))
-            return steps.where(~F.col("unchanged")).select(
-                "order_id",
-                F.row_number().over(life).alias("version_no"),
-                *ORDER_VALUES,
-                "valid_from",
-                F.lead("valid_from").over(life).alias("valid_to"),
-            )
 
-        self.table.rewrite(fresh.where(self.policy.id_is_well_formed()), combine, version)
+class OrderVersions:
+    """Every version of each valid order, with the dates from and until which it held, in ``folder/versions``."""
+
+    SCHEMA = f"order_id STRING, version_no INT, {TYPED_VALUES_SCHEMA}, valid_from DATE, valid_to DATE"
+
+    def __init__(self, spark: SparkSession, folder: str, policy: OrderPolicy = STANDARD):
+        self.sightings = Sightings(spark, f"{folder}/sightings", policy)
+        self.table = VersionedTable(spark, f"{folder}/versions", self.SCHEMA, order_shard())
+
+    def merge(self, snapshots: DataFrame) -> None:
+        """Merge whole snapshots. Their order and grouping do not matter, and neither does a replay."""
+        shards = self.sightings.merge(snapshots)
+        valid = self.sightings.table.read(shards).where(F.col("failed_rules") == "")
+        life, values = Window.partitionBy("order_id").orderBy("snapshot_date"), F.struct(*ORDER_VALUES)
+        steps = valid.withColumn("unchanged", F.lag(values).over(life).eqNullSafe(values))
+        versions = steps.where(~F.col("unchanged")).select(
+            "order_id",
+            F.row_number().over(life).alias("version_no"),
+            *ORDER_VALUES,
+            F.col("snapshot_date").alias("valid_from"),
+            F.lead("snapshot_date").over(life).alias("valid_to"),
+        )
+        self.table.replace(versions, shards)
 
 
 class Quarantine:
@@ -90,62 +108,38 @@ class Quarantine:
     def __init__(self, spark: SparkSession, folder: str, policy: OrderPolicy = STANDARD):
         self.folder = folder
         self.policy = policy
-        self.table = VersionedTable(spark, f"{folder}/held", self.SCHEMA)
+        self.sightings = Sightings(spark, f"{folder}/sightings", policy)
+        self.table = VersionedTable(spark, f"{folder}/held", self.SCHEMA, order_shard())
+        self.released = VersionedTable(spark, f"{folder}/released", f"{self.SCHEMA}, released_on DATE", order_shard())
 
     @scratch_scope()
     def merge(self, snapshots: DataFrame) -> None:
-        """Apply the snapshots that are later than all applied so far.
-
-        The two lists are written first, to folders named after the version that the merge starts
-        from, so that a merge which fails and is repeated overwrites them instead of adding to them.
-        """
-        fresh, version = _not_yet_merged(snapshots, self.table)
-        if version is None:
-            return
-        increment = f"after_version={self.table.version()}"
-        nameless = validate(fresh.where(~self.policy.id_is_well_formed()), self.policy.row_rules)
-        store(nameless.failed_rows(), f"{self.folder}/unidentified/{increment}")
-        stays = materialize(self._stays(fresh))
-        store(stays.where(F.col("released_on").isNotNull()), f"{self.folder}/released/{increment}")
-        self.table.replace(stays.where(F.col("released_on").isNull()).drop("released_on"), version)
-
-    def _stays(self, snapshots: DataFrame) -> DataFrame:
-        """Every stay in quarantine, stored or new: the failing sightings that share their next valid one."""
-        rules, day = self.policy.row_rules, F.col("snapshot_date")
-        sightings = validate(self.policy.sightings(snapshots), rules).flagged.select(
-            "order_id",
-            day.alias("held_since"),
-            day.alias("last_seen"),
-            F.lit(1).alias("failed_snapshots"),
-            failed_rule_ids(rules).alias("failed_rules"),
-        )
-        valid = F.col("failed_rules") == ""
-        backwards = Window.partitionBy("order_id").orderBy(F.desc("last_seen"))
-        return (
-            stack([self.table.read(), sightings])
-            .withColumn("released_on", F.min(F.when(valid, F.col("last_seen"))).over(backwards))
-            .where(~valid)
-            .groupBy("order_id", "released_on")
-            .agg(
-                F.min("held_since").alias("held_since"),
-                F.max("last_seen").alias("last_seen"),
-                F.sum("failed_snapshots").alias("failed_snapshots"),
-                F.max_by("failed_rules", "last_seen").alias("failed_rules"),
-            )
+        """Apply whole snapshots. Their order and grouping do not matter, and neither does a replay."""
+        shards = self.sightings.merge(snapshots)
+        stays = materialize(_stays(self.sightings.table.read(shards)))
+        is_held = F.col("released_on").isNull()
+        nameless = validate(snapshots.where(~self.policy.id_is_well_formed()), self.policy.row_rules).failed_rows()
+        by_date = nameless.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        concurrently(
+            snapshots.sparkSession,
+            lambda: self.table.replace(stays.where(is_held).drop("released_on"), shards),
+            lambda: self.released.replace(stays.where(~is_held), shards),
+            lambda: by_date.partitionBy("snapshot_date").parquet(f"{self.folder}/unidentified"),
         )
 
 
-def _valid_orders(snapshots: DataFrame, policy: OrderPolicy) -> DataFrame:
-    """The valid rows that have an id, typed. There is at most one per order and date."""
-    return with_typed_values(policy.validate_snapshots(snapshots).valid_rows().dropna(subset="order_id"))
-
-
-def _not_yet_merged(snapshots: DataFrame, table: VersionedTable) -> tuple[DataFrame, int | None]:
-    """The later snapshots and the version that they lead to, for a table whose version is its last date."""
-    fresh = snapshots
-    if version := table.version():
-        merged_until = date.fromisoformat(f"{version:08}")
-        logger.info("%s holds all snapshots up to %s; only later ones are merged", table.path, merged_until)
-        fresh = snapshots.where(F.col("snapshot_date") > merged_until)
-    last_day = fresh.agg(F.max("snapshot_date")).first()[0]
-    return fresh, int(f"{last_day:%Y%m%d}") if last_day else None
+def _stays(sightings: DataFrame) -> DataFrame:
+    """Every stay in quarantine: the failing sightings of an order that share their next valid one."""
+    day, valid = F.col("snapshot_date"), F.col("failed_rules") == ""
+    backwards = Window.partitionBy("order_id").orderBy(day.desc())
+    return (
+        sightings.withColumn("released_on", F.min(F.when(valid, day)).over(backwards))
+        .where(~valid)
+        .groupBy("order_id", "released_on")
+        .agg(
+            F.min(day).alias("held_since"),
+            F.max(day).alias("last_seen"),
+            F.count("*").alias("failed_snapshots"),
+            F.max_by("failed_rules", day).alias("failed_rules"),
+        )
+    )

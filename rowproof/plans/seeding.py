@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rowproof.faults.generator import sound_orders
 from rowproof.faults.injection import answer_key, plant_defects
-from rowproof.faults.scoring import Score
+from rowproof.faults.scoring import Score, key_beside_log
 from rowproof.functions.draws import DEFAULT_SEED
 from rowproof.orders import ORDER_FIELDS, STANDARD, OrderPolicy
 from rowproof.sources.csv import write_csv_folders
@@ -54,7 +54,7 @@ def self_test(orders: DataFrame, folder: str, seed: int = DEFAULT_SEED, policy:
 
     log = materialize(policy.validate(damaged).failure_log("violations"))
     sole_causes = log.groupBy("rule_id").agg(F.count_if(F.col("violations") == 1).alias("sole_causes"))
-    scores = Score.of(log, key, policy.rules).by_rule().join(sole_causes, "rule_id", "left")
+    scores = Score.of(key_beside_log(key, log), policy.rules).by_rule().join(sole_causes, "rule_id", "left")
     return scores.select(
         "rule_id",
         "rule_name",

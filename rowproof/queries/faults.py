@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowproof.faults import injection, scoring
-from rowproof.faults.generator import sound_orders
 from rowproof.operators.validation import validate
 from rowproof.orders import STANDARD
 from rowproof.plans import seeding
@@ -17,18 +16,20 @@ def _key(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "planted_defects")
 
 
-def _log_without_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def _pairs_without_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row-by-row comparisons leave the uniqueness rule out, so its join can be saved."""
-    return validate(source_orders(spark, data_dir), STANDARD.row_rules).failure_log()
+    log = validate(source_orders(spark, data_dir), STANDARD.row_rules).failure_log()
+    return scoring.key_beside_log(_key(spark, data_dir), log)
 
 
 def _score(spark: SparkSession, data_dir: str) -> scoring.Score:
-    return scoring.Score.of(validated_source(spark, data_dir).failure_log(), _key(spark, data_dir), STANDARD.rules)
+    pairs = scoring.key_beside_log(_key(spark, data_dir), validated_source(spark, data_dir).failure_log())
+    return scoring.Score.of(pairs, STANDARD.rules)
 
 
 def missed_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planted defects that the rules did not find."""
-    return scoring.missed(_log_without_duplicates(spark, data_dir), _key(spark, data_dir), STANDARD.rules)
+    return scoring.missed(_pairs_without_duplicates(spark, data_dir), STANDARD.rules)
 
 
 MISSED_DEFECTS_SQL = f"""
@@ -38,7 +39,7 @@ EXCEPT SELECT row_num, rule_name FROM {sql.SOURCE_LOG}"""
 
 def false_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule failures that the answer key does not account for."""
-    return scoring.unexpected(_log_without_duplicates(spark, data_dir), _key(spark, data_dir), STANDARD.rules)
+    return scoring.unexpected(_pairs_without_duplicates(spark, data_dir), STANDARD.rules)
 
 
 FALSE_ALARMS_SQL = f"""
@@ -102,11 +103,6 @@ LEFT JOIN (
 ) USING (row_num)"""
 
 
-def generate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As many sound, invented orders as the batch has rows."""
-    return sound_orders(spark, source_orders(spark, data_dir).count())
-
-
 def seed_test_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """A damaged test batch as large as the real one, written with its sound original and answer key."""
     return seeding.seed_dataset(spark, source_orders(spark, data_dir).count(), scratch_folder(spark, "seeded"))

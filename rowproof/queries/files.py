@@ -1,13 +1,16 @@
-"""Queries over the files of the landing store, which they first lay out from ``order_uploads``."""
+"""Queries over CSV files, which they first lay out from ``order_uploads`` or export from ``orders_source``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowproof.operators.validation import failed_rule_ids
 from rowproof.orders import ORDER_FIELDS
-from rowproof.plans import intake
+from rowproof.plans import deliveries, intake
+from rowproof.plans.loading import RAW_TABLE
 from rowproof.queries import shared_sql as sql
-from rowproof.queries.tables import read_table
+from rowproof.queries.tables import read_table, source_orders
 from rowproof.reports.duplicates import resent_uploads
+from rowproof.sources.database import FolderDatabase
+from rowproof.sources.exports import write_export
 from rowproof.sources.landing import LandingStore, current_uploads, only_raw_files
 from rowproof.sources.raw_files import audit_structure
 from rowproof.sources.scratch import scratch_folder
@@ -21,13 +24,13 @@ OBJECTS = f"""(
 # the whole text unless a quote is left open.
 PARSED_FILES = rf"""
 files AS (
-    SELECT object_key, snapshot_date, regexp_replace(content_text, '^\x{{FEFF}}', '') || E'\r\n' AS text,
-        regexp_extract_all(text, '("([^"]|"")*"([^",\n][^,\n]*)?|[^",\n][^,\n]*|)[,\n]') AS tokens,
+    SELECT object_key, snapshot_date, regexp_replace(content_text, '^\x{{FEFF}}', '') || E'\n' AS text,
+        regexp_extract_all(text, '("([^"]|"")*"([^",\r\n][^,\r\n]*)?|[^",\r\n][^,\r\n]*|)[,\r\n]') AS tokens,
         array_to_string(tokens, '') = text AS closed
     FROM {OBJECTS} WHERE snapshot_date IS NOT NULL),
 cells AS (
-    SELECT *, regexp_replace(token, '(,|\r?\n)$', '') AS cell,
-        count(*) FILTER (suffix(token, E'\n')) OVER (PARTITION BY object_key ORDER BY place DESC) AS lines_to_end
+    SELECT *, regexp_replace(token, '[,\r\n]$', '') AS cell,
+        count(*) FILTER (NOT suffix(token, ',')) OVER (PARTITION BY object_key ORDER BY place DESC) AS lines_to_end
     FROM (SELECT object_key, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place FROM files WHERE closed)),
 lines AS (
     SELECT object_key, row_number() OVER (PARTITION BY object_key ORDER BY lines_to_end DESC) AS file_row,
@@ -95,6 +98,29 @@ SELECT object_key, file_row, order_id, customer_id, day AS order_date, number AS
 FROM {sql.judged("numbered")} WHERE NOT list_has_any(failed, ['R06', 'R09'])"""
 
 
+def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each column of each readable raw file, the type that its values allow, and what keeps it text."""
+    return intake.infer_types(_laid_out(spark, data_dir), scratch_folder(spark, "intake"))
+
+
+INFER_CSV_TYPES_SQL = f"""
+WITH {PARSED_FILES},
+named AS (
+    SELECT object_key, generate_subscripts(header, 1)::INT AS column_no, unnest(header) AS column_name
+    FROM structure WHERE verdict = 'OK'),
+valued AS (
+    SELECT named.*, file_row, if(fields[column_no] IN {sql.MISSING}, NULL, fields[column_no]) AS cell,
+        cell IS NOT NULL AND {sql.number_of("cell")} IS NULL AS is_text,
+        NOT regexp_matches(cell, '[.eE]') AND try_cast(cell AS BIGINT) IS NOT NULL AS is_whole
+    FROM named LEFT JOIN lines ON named.object_key = lines.object_key AND file_row > 1)
+SELECT object_key, column_no, column_name,
+    CASE WHEN bool_or(is_text) OR count(file_row) = 0 THEN 'string'
+        WHEN bool_and(coalesce(is_whole, false)) THEN 'bigint' ELSE 'double' END AS inferred_type,
+    count(file_row) - count(cell) AS null_count, count(*) FILTER (is_text) AS text_count,
+    min(file_row) FILTER (is_text) AS first_text_row
+FROM valued GROUP BY object_key, column_no, column_name"""
+
+
 def source_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw record's number in its snapshot and in its file."""
     records = intake.gather_snapshots(_laid_out(spark, data_dir), scratch_folder(spark, "intake"))
@@ -118,6 +144,46 @@ SELECT snapshot_date, row_num, object_key, {sql.FIELDS}, {sql.FAILED_RULES} AS f
 FROM {sql.judged("numbered", "snapshot_date")} WHERE snapshot_date = (SELECT max(snapshot_date) FROM files)"""
 
 
+def sender_files_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate, publish, load and reconcile the raw files of each date, and give its checks and record counts."""
+    database, folder = FolderDatabase(spark, scratch_folder(spark, "database")), scratch_folder(spark, "intake")
+    return deliveries.warehouse_deliveries(_laid_out(spark, data_dir), database, folder, strict=False)
+
+
+SENDER_FILES_TO_WAREHOUSE_SQL = f"""
+WITH {PARSED_FILES},
+batch AS (SELECT *, snapshot_date AS load_id FROM {sql.judged("numbered", "snapshot_date")}),
+clean AS (SELECT * REPLACE (number AS amount) FROM batch WHERE len(failed) = 0),
+log AS (SELECT *, unnest(failed) AS rule_name FROM batch),
+summary AS (SELECT load_id, rule_name, count(*) AS failed_count FROM log GROUP BY ALL),
+days AS (SELECT snapshot_date AS load_id, count(*) FILTER (verdict <> 'OK') AS unreadable FROM structure GROUP BY ALL),
+checks AS (
+    SELECT load_id, check_name, {sql.CHECK_OUTCOME}, bool_and(result = 'PASS') OVER (PARTITION BY load_id) AS all_passed
+    FROM days CROSS JOIN {sql.CHECK_NAMES}
+    LEFT JOIN {sql.check_terms("batch", "clean", "log", "summary")} USING (load_id, check_name)
+    GROUP BY load_id, check_name)
+SELECT load_id AS snapshot_date, checks.* EXCLUDE (load_id), unreadable AS unreadable_files,
+    coalesce(total_records, 0) AS total_records, coalesce(valid_records, 0) AS valid_records,
+    coalesce(failed_records, 0) AS failed_records
+FROM checks JOIN days USING (load_id)
+LEFT JOIN (SELECT load_id, {sql.RECORD_COUNTS} FROM batch GROUP BY ALL) USING (load_id)"""
+
+
+def ingest_large_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the batch as one CSV file without row numbers, and store its records numbered in file order."""
+    path = f"{scratch_folder(spark, 'export')}/orders.csv"
+    write_export(source_orders(spark, data_dir), path, ORDER_FIELDS, order_by="row_num")
+    database = FolderDatabase(spark, scratch_folder(spark, "database"))
+    deliveries.ingest_export(spark, path, database, RAW_TABLE)
+    return database.read(RAW_TABLE)
+
+
+INGEST_LARGE_EXPORT_SQL = f"""
+SELECT 1 + row_number() OVER (ORDER BY row_num) AS row_number,
+    {", ".join(f"if({field} IN {sql.MISSING}, NULL, {field}) AS {field}" for field in ORDER_FIELDS)}
+FROM orders_source"""
+
+
 def csv_structure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each raw file, whether it is readable and how its layout departs from the expected one."""
     return audit_structure(current_uploads(only_raw_files(read_table(spark, data_dir, "order_uploads"))))

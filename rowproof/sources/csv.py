@@ -1,16 +1,17 @@
-"""Headed CSV through Spark's own reader and writer, set up so that every value survives."""
+"""Headed CSV through Spark's own reader and writer, set up so that every value survives.
+
+This is for the library's own files. Those of others may be broken in ways that Spark's reader would
+not notice, and are read by ``exports`` or ``raw_files``.
+"""
 
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowproof.errors import InputError
-from rowproof.operators.ordered import with_preceding
 from rowproof.session import concurrently
-from rowproof.sources.scratch import materialize
 
 # The header is line 1, so a file's first record is number 2.
 FIRST_ROW_NUM = 2
@@ -33,9 +34,6 @@ TIME_FORMATS = {
 # A file that may hold quoted line breaks is read by a single task, so none may grow large.
 RECORDS_PER_FILE = 1_000_000
 
-RAGGED_RECORD = "_ragged_record"
-ROWS_PER_RUN = 2**20
-
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the folder with the rows or, given ``partition_by``, only the partitions that have rows."""
@@ -51,33 +49,8 @@ def write_csv_folders(outputs: Mapping[str, DataFrame]) -> None:
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str, **options: str) -> DataFrame:
     """The exact inverse of ``write_csv``. A wrong header or a value that misfits the schema is an error."""
-    return _reader(spark).options(mode="FAILFAST", **options).schema(schema).csv(path)
-
-
-def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV of unknown schema: columns that hold only numbers become numeric, the rest stay text."""
-    inferred = spark.read.options(**DIALECT, multiLine=True, inferSchema=True).csv(path)
-    kinds = {"int": "long", "bigint": "long", "double": "double"}
-    schema = StructType()
-    for name, kind in inferred.dtypes:
-        schema.add(name, kinds.get(kind, "string"))
-    return spark.read.options(**DIALECT, multiLine=True).schema(schema).csv(path)
-
-
-def read_text_csv(
-    spark: SparkSession, path: str, missing: Sequence[str] = MISSING_TOKENS, quoted_line_breaks: bool = True
-) -> DataFrame:
-    """Read every column as text, so that bad values survive, and give each record a ``row_num``.
-
-    Files that have such a column keep their numbers; others are numbered in file order. A short
-    record is padded with nulls, and one with a value beyond the last column stops the job. Pass
-    ``quoted_line_breaks=False`` for files known to have none: Spark can then split a large file.
-    """
-    records = _without_overflow(_reader(spark).option("multiLine", quoted_line_breaks), path)
-    fields = [name for name in records.columns if name != "row_num"]
-    numbered = records if "row_num" in records.columns else number_in_file_order(records)
-    typed = numbered.select(F.col("row_num").cast("long"), *[f"`{name}`" for name in fields])
-    return with_missing_as_null(typed, fields, missing)
+    reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, nullValue=UNUSED_NULL_MARKER)
+    return reader.options(mode="FAILFAST", **options).schema(schema).csv(path)
 
 
 def with_missing_as_null(rows: DataFrame, fields: Sequence[str], missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
@@ -88,41 +61,3 @@ def with_missing_as_null(rows: DataFrame, fields: Sequence[str], missing: Sequen
 def nullify(text: Column, missing: Sequence[str] = MISSING_TOKENS) -> Column:
     """The text, or null if it is one of the tokens for a missing value."""
     return F.when(~text.isin(list(missing)), text)
-
-
-def number_in_file_order(scan: DataFrame) -> DataFrame:
-    """Add ``row_num`` to a file scan, counting from 2 through the files in order of their paths.
-
-    Within a split, the generated ids are consecutive. So it is enough to count each run of rows
-    and to add up the runs before it; a run is at most a million rows, however large its file.
-    """
-    place = ["_path", "_split", "_run"]
-    tagged = scan.select(
-        "*",
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_id"),
-    )
-    tagged = materialize(tagged).withColumn("_run", F.expr(f"_id DIV {ROWS_PER_RUN}"))
-    runs = tagged.groupBy(*place).agg(F.count("*").alias("_rows"), F.min("_id").alias("_first_id"))
-    runs = with_preceding(runs, place, sums={"_before": F.col("_rows")})
-    row_num = F.col("_before") + F.col("_id") - F.col("_first_id") + FIRST_ROW_NUM
-    numbered = tagged.join(runs, place).withColumn("row_num", row_num)
-    return numbered.drop(*runs.columns, "_id")
-
-
-def _without_overflow(reader: DataFrameReader, path: str) -> DataFrame:
-    """Read with a check for values beyond the header, which Spark would drop without a word."""
-    header = reader.csv(path).columns
-    if not header:
-        raise InputError(f"{path} has no header")
-    schema = ", ".join(f"`{name}` STRING" for name in (*header, RAGGED_RECORD))
-    records = reader.schema(schema).option("columnNameOfCorruptRecord", RAGGED_RECORD).csv(path)
-    overflows = F.from_csv(RAGGED_RECORD, schema, {"escape": '"'})[RAGGED_RECORD].isNotNull()
-    refusal = F.raise_error(F.concat(F.lit("A record has more fields than its header: "), RAGGED_RECORD))
-    checked = F.when(overflows, refusal).otherwise(F.col(f"`{header[-1]}`"))
-    return records.withColumn(header[-1], checked).drop(RAGGED_RECORD)
-
-
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, nullValue=UNUSED_NULL_MARKER)

@@ -4,6 +4,8 @@ These calls are for small listings such as dates and versions. Files are listed
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -19,16 +21,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    file_system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+def children(spark: SparkSession, path: str) -> Iterator[tuple[str, bool]]:
+    """The name of each entry of a folder and whether it is a folder too, fetched only as far as they are asked for."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        listing = file_system.listStatusIterator(location)
+        while listing.hasNext():
+            entry = listing.next()
+            yield entry.getPath().getName(), entry.isDirectory()
 
 
-def has_file(spark: SparkSession, pattern: str) -> bool:
-    """Whether a glob pattern matches any file."""
-    file_system, location = _locate(spark, pattern)
-    return any(status.isFile() for status in file_system.globStatus(location) or [])
+def any_data_file(spark: SparkSession, path: str) -> str | None:
+    """One of the files that a scan of the folder would read, if there is any."""
+    for name, is_folder in children(spark, path):
+        if not name.startswith((".", "_")):
+            if found := any_data_file(spark, f"{path}/{name}") if is_folder else f"{path}/{name}":
+                return found
+    return None
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -36,27 +45,48 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def make_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; an error if it is there already."""
+def write_line(spark: SparkSession, path: str, line: str) -> None:
+    """Create a file of one line, which appears whole or not at all."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.create(draft := location.suffix(".draft"), False)) as file:
+        file.write(line.encode())
+    if not file_system.rename(draft, location):
+        raise OSError(f"{path} could not be created")
 
 
-class TemporaryFolder:
-    """A folder that is created here under a new, random name, and goes away with the application."""
+def first_line(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    java_io = spark._jvm.java.io
+    with closing(java_io.BufferedReader(java_io.InputStreamReader(file_system.open(location), "UTF-8"))) as file:
+        return file.readLine() or ""
 
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-        self._file_system, self._created = _locate(spark, self.path)
+
+class MadeFolder:
+    """A folder that did not exist until it was created here, and that may therefore be removed again."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._file_system, self._created = _locate(spark, path)
+        if self._file_system.exists(self._created):
+            raise FileExistsError(path)
         self._file_system.mkdirs(self._created)
-        self._file_system.deleteOnExit(self._created)
+
+    def remove_part(self, name: str) -> None:
+        self._file_system.delete(self._created.suffix(f"/{name}"), True)
 
     def remove(self) -> None:
-        """Remove the folder now rather than at the end."""
         self._file_system.delete(self._created, True)
         self._file_system.cancelDeleteOnExit(self._created)
 
 
+class TemporaryFolder(MadeFolder):
+    """A folder under a new, random name, which goes away with the application at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
+        self._file_system.deleteOnExit(self._created)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -6,32 +6,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowproof.errors import InputError
+from rowproof.operators.ordered import with_preceding
 from rowproof.orders import ORDER_FIELDS
-from rowproof.sources.csv import MISSING_TOKENS, number_in_file_order, read_inferred_csv, read_text_csv
+from rowproof.sources import folders
+from rowproof.sources.csv import FIRST_ROW_NUM, MISSING_TOKENS
+from rowproof.sources.exports import Export
+from rowproof.sources.scratch import materialize
+
+CSV, PARQUET, TABLE = "csv", "parquet", "table"
+ROWS_PER_RUN = 2**20
 
 
 def read_any(spark: SparkSession, source: str) -> DataFrame:
-    """Parquet if the name ends in ``.parquet``, CSV if it is any other path, and else a catalog table."""
-    if _is_csv(source):
-        return read_inferred_csv(spark, source)
-    return spark.read.parquet(source) if _is_parquet(source) else spark.table(source)
+    """A file or folder of Parquet, one of CSV with inferred types, or a catalog table."""
+    kind = _kind(spark, source)
+    if kind == CSV:
+        return Export.read(spark, source).with_inferred_types()
+    return spark.read.parquet(source) if kind == PARQUET else spark.table(source)
 
 
-def read_orders(
-    spark: SparkSession, source: str, missing: Sequence[str] = MISSING_TOKENS, quoted_line_breaks: bool = True
-) -> DataFrame:
+def read_orders(spark: SparkSession, source: str, missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """A batch with its five order fields as text and a ``row_num``. Further columns are kept.
 
-    Files without a ``row_num`` are numbered in file order. A catalog table has no order to go by.
+    Files without a ``row_num`` are numbered in file order; a catalog table has no order to go by.
+    Numbers that the source brings must be present and unique, or duplicate ids would go unnoticed.
     """
-    orders = read_text_csv(spark, source, missing, quoted_line_breaks) if _is_csv(source) else read_any(spark, source)
+    kind = _kind(spark, source)
+    export = Export.read(spark, source) if kind == CSV else None
+    orders = export.as_text(missing) if export else read_any(spark, source)
     _require_columns(orders, ORDER_FIELDS, source)
-    if "row_num" not in orders.columns and _is_parquet(source):
-        orders = number_in_file_order(orders)
-    _require_columns(orders, ["row_num"], source)
+    if kind == TABLE or "row_num" in (export or orders).columns:
+        _require_row_numbers(orders, source)
+    elif kind == PARQUET:
+        orders = _number_in_file_order(orders)
     return orders.withColumns({field: F.col(field).cast("string") for field in ORDER_FIELDS})
 
 
+def read_snapshots(spark: SparkSession, source: str) -> DataFrame:
+    """Orders with a ``snapshot_date``, and a ``row_num`` that is unique within each date."""
+    snapshots = read_any(spark, source)
+    _require_columns(snapshots, ORDER_FIELDS, source)
+    _require_row_numbers(snapshots, source, "snapshot_date")
+    return snapshots
+
+
 def read_answer_key(spark: SparkSession, source: str) -> DataFrame:
     """An answer key, whose row column may be called ``row_num`` or ``row_number``."""
     key = read_any(spark, source).withColumnRenamed("row_number", "row_num")
@@ -39,14 +57,48 @@ def read_answer_key(spark: SparkSession, source: str) -> DataFrame:
     return key.select(F.col("row_num").cast("long"), "defect_type")
 
 
+def _number_in_file_order(scan: DataFrame) -> DataFrame:
+    """Add ``row_num`` to a file scan, counting from 2 through the files in order of their paths.
+
+    Within a split, the generated ids are consecutive. So it is enough to count each run of rows
+    and to add up the runs before it; a run is at most a million rows, however large its file.
+    """
+    place = ["_path", "_split", "_run"]
+    tagged = scan.select(
+        "*",
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_id"),
+    )
+    tagged = materialize(tagged).withColumn("_run", F.expr(f"_id DIV {ROWS_PER_RUN}"))
+    runs = tagged.groupBy(*place).agg(F.count("*").alias("_rows"), F.min("_id").alias("_first_id"))
+    runs = with_preceding(runs, place, sums={"_before": F.col("_rows")})
+    row_num = F.col("_before") + F.col("_id") - F.col("_first_id") + FIRST_ROW_NUM
+    numbered = tagged.join(runs, place).withColumn("row_num", row_num)
+    return numbered.drop(*runs.columns, "_id")
+
+
 def _require_columns(rows: DataFrame, columns: Sequence[str], source: str) -> None:
     if lacking := [name for name in columns if name not in rows.columns]:
         raise InputError(f"{source} has no column {', '.join(lacking)}")
 
 
-def _is_parquet(source: str) -> bool:
-    return source.rstrip("/").endswith(".parquet")
-
-
-def _is_csv(source: str) -> bool:
-    return not _is_parquet(source) and ("/" in source or source.endswith(".csv"))
+def _require_row_numbers(rows: DataFrame, source: str, *batch_by: str) -> None:
+    key = [*batch_by, "row_num"]
+    _require_columns(rows, key, source)
+    is_faulty = F.greatest(F.col("count") > 1, *[F.isnull(name) for name in key])
+    if faulty := rows.groupBy(*key).count().where(is_faulty).first():
+        lacking = [name for name in key if faulty[name] is None]
+        fault = f"a row without a usable {lacking[0]}" if lacking else f"the row_num {faulty.row_num} more than once"
+        raise InputError(f"{source} has {fault}")
+
+
+def _kind(spark: SparkSession, source: str) -> str:
+    """A path is Parquet if its name or that of a file in it says so, and else CSV."""
+    if source.rstrip("/").endswith(".parquet"):
+        return PARQUET
+    if source.endswith(".csv"):
+        return CSV
+    if "/" not in source:
+        return TABLE
+    return PARQUET if (folders.any_data_file(spark, source) or "").endswith(".parquet") else CSV

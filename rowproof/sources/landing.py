@@ -7,6 +7,7 @@
 """
 
 import re
+from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 
 from rowproof.errors import InputError
 from rowproof.functions.parsing import parse_date
+from rowproof.operators.skew import with_group_figures
 from rowproof.orders import BATCH_SCHEMA, ORDER_FIELDS
 from rowproof.sources import folders
 from rowproof.sources.csv import read_csv, write_csv
-from rowproof.sources.objects import key_of_name, list_objects, put_objects
+from rowproof.sources.objects import keys_in, list_objects, put_objects, with_contents
+from rowproof.sources.scratch import materialize
 
 RAW_PREFIX = "raw/orders"
 DATED_FOLDER = r"date=([0-9]{4}-[0-9]{2}-[0-9]{2})"
@@ -28,6 +31,9 @@ RAW_KEY = rf"\A{RAW_PREFIX}/{DATED_FOLDER}/[^/]+\.csv\z"
 UPLOAD_SCHEMA = "upload_id BIGINT, object_key STRING, uploaded_at TIMESTAMP_NTZ, content_text STRING"
 WHOLE_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 WHOLE_FILE_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+# The names that Spark's file stream is sure to see and to open, on every file system.
+STREAMED_NAME = r"[A-Za-z0-9][A-Za-z0-9=._-]{0,200}\.csv"
+LANDED_NAME = re.compile(r"part-[0-9]+-[0-9a-f-]{36}[-.]c[0-9]+\.csv")
 
 
 @dataclass(frozen=True)
@@ -63,19 +69,22 @@ class LandingStore:
 
     def inventory(self, prefix: str = "") -> DataFrame:
         """Every object under a key prefix with its size, and for raw files their snapshot date."""
+        objects = list_objects(self.spark, self.root, prefix).drop("path")
         in_latest = F.col("snapshot_date") == F.lit(self.latest_date())
-        dated = list_objects(self.spark, self.root, prefix).withColumn("snapshot_date", snapshot_date_of_key())
+        dated = objects.withColumn("snapshot_date", snapshot_date_of_key())
         return dated.withColumn("is_latest", F.coalesce(in_latest, F.lit(False)))
 
-    def latest_date(self) -> date | None:
-        """The greatest date that has a raw file, even an empty one. Older folders are not opened."""
+    def dates(self) -> Iterator[date]:
+        """The dates that have a raw file, even an empty one, newest first. Each listing stops at its first."""
         days = []
-        for folder in folders.matching(self.spark, f"{self.raw_root}/date=*"):
-            if dated := re.search(rf"/{DATED_FOLDER}\Z", folder):
+        for name, _ in folders.children(self.spark, self.raw_root):
+            if dated := re.fullmatch(DATED_FOLDER, name):
                 with suppress(ValueError):
                     days.append(date.fromisoformat(dated[1]))
-        filled = (day for day in reversed(days) if folders.has_file(self.spark, f"{self.raw_folder(day)}/?*.csv"))
-        return next(filled, None)
+        return (day for day in sorted(days, reverse=True) if any(self._raw_names(day)))
+
+    def latest_date(self) -> date | None:
+        return next(self.dates(), None)
 
     def require_latest_date(self) -> date:
         latest = self.latest_date()
@@ -83,20 +92,33 @@ class LandingStore:
             raise InputError(f"There is no raw file under {self.raw_root}; land a snapshot first")
         return latest
 
+    def raw_objects(self, day: date | None = None) -> DataFrame:
+        """The listing of the raw files of one date or of all."""
+        prefix = f"{RAW_PREFIX}/date={day}/" if day else f"{RAW_PREFIX}/"
+        return only_raw_files(list_objects(self.spark, self.root, prefix))
+
     def raw_files(self, day: date | None = None) -> DataFrame:
-        """The raw files of one date or of all, with their whole text. Empty files are not among them."""
-        reader = self.spark.read.format("binaryFile").options(**WHOLE_FILE_OPTIONS)
-        return self._keyed(reader.load(self.raw_folder(day) if day else self.raw_root))
+        """The raw files of one date or of all, with their whole text."""
+        return only_raw_files(with_contents(self.raw_objects(day), self.root))
 
     def arriving_raw_files(self) -> DataFrame:
-        """``raw_files`` as a stream that delivers each new file once."""
+        """``raw_files`` as a stream that delivers each new file once, but for the ``unstreamed_raw_objects``."""
         reader = self.spark.readStream.format("binaryFile").schema(WHOLE_FILE_SCHEMA).options(**WHOLE_FILE_OPTIONS)
-        return self._keyed(reader.load(self.raw_root))
-
-    def empty_raw_files(self, day: date | None = None) -> DataFrame:
-        """The keys of the raw files of 0 bytes, which only a listing reveals."""
-        objects = list_objects(self.spark, self.root, f"{RAW_PREFIX}/date={day or ''}")
-        return objects.where((F.col("size_bytes") == 0) & snapshot_date_of_key().isNotNull()).select("object_key")
+        files = reader.load(self.raw_root).where(F.col("_metadata.file_name").rlike(rf"\A{STREAMED_NAME}\z"))
+        key = F.substr("path", F.lit(len(folders.qualified(self.spark, self.root)) + 2)).alias("object_key")
+        return only_raw_files(files.select(key, F.col("content").cast("string").alias("content_text")))
+
+    def unstreamed_raw_objects(self) -> DataFrame:
+        """The listing of the raw files that are empty or have an unusual name, which only a listing reveals."""
+        is_streamed = (F.col("size_bytes") > 0) & F.col("object_key").rlike(rf"/{STREAMED_NAME}\z")
+        return self.raw_objects().where(~is_streamed)
+
+    def was_landed(self, day: date) -> bool:
+        """Whether the day's snapshot was written by ``land``, and so has row numbers, rather than by senders."""
+        name = next(self._raw_names(day), None)
+        if name is None or not all(map(LANDED_NAME.fullmatch, self._raw_names(day))):
+            return False
+        return folders.first_line(self.spark, f"{self.raw_folder(day)}/{name}") == ",".join(["row_num", *ORDER_FIELDS])
 
     def land(self, orders: DataFrame, day: date) -> None:
         """Store a batch unchanged as the day's snapshot. Even an empty one replaces the day's earlier one."""
@@ -113,12 +135,10 @@ class LandingStore:
         landed = read_csv(self.spark, paths, f"{BATCH_SCHEMA}, date DATE", basePath=self.raw_root)
         return landed.select(F.col("date").alias("snapshot_date"), "row_num", *ORDER_FIELDS)
 
-    def _keyed(self, files: DataFrame) -> DataFrame:
-        name = F.substr("path", F.lit(len(folders.qualified(self.spark, self.root)) + 2))
-        keyed = files.select(
-            key_of_name(name).alias("object_key"), F.col("content").cast("string").alias("content_text")
-        )
-        return only_raw_files(keyed)
+    def _raw_names(self, day: date) -> Iterator[str]:
+        folder = f"{RAW_PREFIX}/date={day}"
+        names = (key.removeprefix(f"{folder}/") for key in keys_in(self.spark, self.root, folder))
+        return (name for name in names if re.fullmatch(r"[^/]+\.csv", name))
 
 
 def snapshot_date_of_key() -> Column:
@@ -132,6 +152,12 @@ def only_raw_files(objects: DataFrame) -> DataFrame:
 
 
 def current_uploads(uploads: DataFrame) -> DataFrame:
-    """From a log of uploads, the last one of each key. The choice is made without reading contents."""
-    last = F.max_by("upload_id", F.struct("uploaded_at", "upload_id")).alias("upload_id")
-    return uploads.join(uploads.groupBy("object_key").agg(last).select("upload_id"), "upload_id", "left_semi")
+    """From a log of uploads, the last one of each key. The choice is made without reading contents.
+
+    Few uploads are superseded. Their ids are stored first, so that the planner sees how few, and
+    sends them to the contents instead of shuffling those.
+    """
+    last = {"last": F.max_by("upload_id", F.struct("uploaded_at", "upload_id"))}
+    repeated = with_group_figures(uploads.drop("content_text"), ["object_key"], "upload_id", last, how="inner")
+    superseded = materialize(repeated.where(F.col("upload_id") != F.col("last")).select("upload_id"))
+    return uploads.join(superseded, "upload_id", "left_anti")

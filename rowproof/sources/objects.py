@@ -1,28 +1,48 @@
-"""Write and list single named files from Spark tasks, which Spark's own sources cannot do.
+"""Write, list and read single named files from Spark tasks, which Spark's own sources cannot do.
 
-Its writers choose their own file names, and its file scans leave out empty files. Tasks therefore
-use pyarrow's file systems here. The task functions are nested so that they travel to the executors
-by value, and this package need not be installed there.
+Its writers choose their own file names, and its scans leave out files that are empty or start with
+a dot or an underscore. Tasks therefore use pyarrow's file systems here.
 
-A key becomes a file name by percent-encoding whatever Spark would hide or misread: special
-characters, empty path segments, and a dot or underscore at the start of a segment. It follows that
-no key, not even one with ``..`` in it, can point outside the store.
+A key is the file's path below the root, so senders can put files there under any name. Only a
+segment that cannot be a file name is percent-encoded, behind a marker that says so: one that is
+empty, too long, ``.`` or ``..``, named like the store's own files, or wanted as file and as folder.
+It follows that no key can point outside the store.
 """
 
+import math
+import os
 import re
-from urllib.parse import quote
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
+from functools import partial
+from itertools import batched
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowproof.operators.tally import constant_rows
 from rowproof.sources import folders
 
-UNSAFE_IN_NAME = re.compile(r"(?:\A|(?<=/))[._/]|/(?=/|\Z)")
+ESCAPED = "~rowproof~"
+CONTINUED = "/~rowproof+"
+# Ends the name of a file that had to make way for a folder.
+BESIDE = "+"
+DRAFT = ".rowproof-draft-"
+# What Spark, Hadoop and this module leave beside the data.
+OWN_FILE = re.compile(rf"_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc|{re.escape(DRAFT)}.*", re.DOTALL)
+LONGEST_NAME = 255
 # Folders down to this depth, that of raw/orders/date=D, are shared out among tasks.
 SHARED_OUT_DEPTH = 3
+NAMES_PER_BATCH = 10_000
+BYTES_PER_BATCH = 8 << 20
+
+# A path, whether it is a folder, and its size if the listing tells it.
+Entry = tuple[str, bool, int | None]
+ENTRY_SCHEMA = "path STRING, is_folder BOOLEAN, size_bytes BIGINT, object_key STRING"
 
 
 def put_objects(objects: DataFrame, root: str) -> None:
@@ -31,24 +51,11 @@ def put_objects(objects: DataFrame, root: str) -> None:
     A file appears whole or not at all, so neither a watching stream nor a lost executor exposes half of one.
     """
     file_system, base = open_store(objects.sparkSession, root)
-    shows_partial_files = file_system.type_name in ("local", "hdfs")
-
-    def write_file(key, content):
-        name = UNSAFE_IN_NAME.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", quote(key, safe="/="))
-        path = draft = f"{base}/{name}"
-        if shows_partial_files:
-            folder = path.rpartition("/")[0]
-            file_system.create_dir(folder)
-            draft = f"{folder}/.{uuid4().hex}"
-        with file_system.open_output_stream(draft, compression=None) as file:
-            file.write(content)
-        if draft != path:
-            file_system.move(draft, path)
 
-    def write_files(batches):
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, content in zip(batch["object_key"].to_pylist(), batch["content_text"]):
-                write_file(key, content.as_buffer())
+                _write_file(file_system, base, key, content.as_buffer())
             yield batch.select(["object_key"])
 
     written = objects.select("object_key", "content_text").mapInArrow(write_files, "object_key STRING")
@@ -56,42 +63,157 @@ def put_objects(objects: DataFrame, root: str) -> None:
 
 
 def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """The ``object_key`` and ``size_bytes`` of every object whose key starts with the prefix."""
+    """The ``object_key``, ``size_bytes`` and ``path`` of every object whose key starts with the prefix.
+
+    A folder's task only streams its names. They are then dealt out evenly, so that a folder with
+    most of the files does not make one task measure them or, in ``with_contents``, read them.
+    """
     file_system, base = open_store(spark, root)
-    start = re.match(r"(?:[A-Za-z0-9][A-Za-z0-9=._-]*/(?=[^/]))*", prefix)[0]
+    start = re.match(r"(?:[A-Za-z0-9][A-Za-z0-9=._-]{0,254}/)*", prefix)[0]
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+
+    def open_folders(depth: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (entry for batch in batches for entry in zip(*batch.select([0, 1, 2]).to_pydict().values()))
+        for entries in batched(_expanded(given, partial(_entries, file_system), depth), NAMES_PER_BATCH):
+            paths, kinds, sizes = zip(*entries)
+            keys = [key_of_name(path[len(base) + 1 :]) for path in paths]
+            columns = {"path": paths, "is_folder": kinds, "size_bytes": pa.array(sizes, pa.int64()), "object_key": keys}
+            yield pa.record_batch(columns)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pa.array([file.size for file in file_system.get_file_info(batch["path"].to_pylist())], pa.int64())
+            yield batch.set_column(2, "size_bytes", sizes).drop_null()
 
-    def open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
-        """Replace each folder, told by its null size, with what it holds."""
+    top = (f"{base}/{start}".rstrip("/"), True, 0)
+    entries = constant_rows(spark, *map(F.lit, top)).toDF("path", "is_folder", "size_bytes")
+    if (shared_out := SHARED_OUT_DEPTH - start.count("/")) > 0:
+        entries = entries.mapInArrow(partial(open_folders, shared_out), ENTRY_SCHEMA).repartition(tasks)
+    files = entries.mapInArrow(partial(open_folders, math.inf), ENTRY_SCHEMA)
+    files = files.where(F.col("object_key").startswith(prefix)).repartition(tasks, "path")
+    if _is_mounted(file_system):
+        files = files.mapInArrow(measure, ENTRY_SCHEMA)
+    return files.select("object_key", "size_bytes", "path")
 
-        def list_folders(batches):
-            for batch in batches:
-                yield batch.filter(batch["size_bytes"].is_valid())
-                for folder in batch.filter(batch["size_bytes"].is_null())["path"].to_pylist():
-                    selector = fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
-                    found = file_system.get_file_info(selector)
-                    columns = [[entry.path for entry in found], [entry.size for entry in found]]
-                    yield pa.record_batch(columns, schema=batch.schema)
 
-        return entries.mapInArrow(list_folders, entries.schema)
+def with_contents(objects: DataFrame, root: str) -> DataFrame:
+    """The ``object_key`` and the whole ``content_text`` of listed objects."""
+    file_system, _ = open_store(objects.sparkSession, root)
 
-    entries = spark.range(1, numPartitions=1).select(
-        F.lit(f"{base}/{start}".rstrip("/")).alias("path"), F.lit(None).cast("long").alias("size_bytes")
-    )
-    for _ in range(start.count("/"), SHARED_OUT_DEPTH):
-        entries = open_folders(entries, recursive=False)
-    entries = open_folders(entries.repartition(spark.sparkContext.defaultParallelism, "path"), recursive=True)
-    name = F.substr("path", F.lit(len(base) + 2))
-    files = entries.where(F.col("size_bytes").isNotNull() & ~name.rlike(r"(?:\A|/)[._]"))
-    objects = files.select(key_of_name(name).alias("object_key"), "size_bytes")
-    return objects.where(F.col("object_key").startswith(prefix))
+    def content(path: str) -> bytes:
+        with file_system.open_input_stream(path, compression=None) as file:
+            return file.read()
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            files = batch.to_pandas()
+            for _, some in files.groupby(files["size_bytes"].cumsum() // BYTES_PER_BATCH):
+                yield pa.record_batch({"object_key": some["object_key"], "content": some["path"].map(content)})
+
+    listed = objects.select("object_key", "size_bytes", "path")
+    read = listed.mapInArrow(read_files, "object_key STRING, content BINARY")
+    return read.select("object_key", F.col("content").cast("string").alias("content_text"))
+
+
+def keys_in(spark: SparkSession, root: str, folder: str) -> Iterator[str]:
+    """The keys below one of the store's folders, listed only as far as they are asked for."""
+    file_system, base = open_store(spark, root)
+
+    def paged_entries(path: str) -> Iterator[Entry]:
+        listed = folders.children(spark, root + path.removeprefix(base))
+        return ((f"{path}/{name}", is_folder, None) for name, is_folder in listed)
 
+    list_folder = partial(_entries, file_system) if _is_mounted(file_system) else paged_entries
+    for path, *_ in _expanded([(f"{base}/{folder}", True, None)], list_folder, math.inf):
+        yield key_of_name(path[len(base) + 1 :])
 
-def key_of_name(name: Column) -> Column:
-    """The key of a file, given its path below the root of the store."""
-    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+
+def name_of_key(key: str) -> str:
+    """The path of a key's file below the root of the store."""
+
+    def is_plain(segment: str) -> bool:
+        reserved = segment in ("", ".", "..") or segment.startswith(ESCAPED[:-1]) or OWN_FILE.fullmatch(segment)
+        return not reserved and "\0" not in segment and len(segment.encode()) <= LONGEST_NAME
+
+    return "/".join(segment if is_plain(segment) else _escaped(segment) for segment in key.split("/"))
+
+
+def key_of_name(name: str) -> str:
+    return "/".join(
+        unquote(segment.removeprefix(ESCAPED).removesuffix(BESIDE)) if segment.startswith(ESCAPED) else segment
+        for segment in name.replace(CONTINUED, "").split("/")
+    )
 
 
 def open_store(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
     """The file system through which tasks reach a folder, and the folder's path in it."""
     uri = re.sub(r"\As3a:", "s3:", folders.qualified(spark, root))
     return fs.FileSystem.from_uri(quote(uri, safe=":/@="))
+
+
+def _escaped(segment: str) -> str:
+    """A segment in its marked form, continued in subfolders if it is too long for one name."""
+    return ESCAPED + CONTINUED.join(map("".join, batched(quote(segment), LONGEST_NAME - len(ESCAPED + BESIDE))))
+
+
+def _move_beside_folder(file_system: fs.FileSystem, file: str, base: str, key: str) -> None:
+    """Give a key's file its second name, since the usual one belongs to a folder. Both decode to the key."""
+    folder, slash, last = key.rpartition("/")
+    path = f"{base}/{name_of_key(folder) if slash else ''}{slash}{_escaped(last)}{BESIDE}"
+    file_system.create_dir(path.rpartition("/")[0])
+    file_system.move(file, path)
+
+
+def _write_file(file_system: fs.FileSystem, base: str, key: str, content: pa.Buffer) -> None:
+    path = f"{base}/{name_of_key(key)}"
+    has_folders = file_system.type_name in ("local", "hdfs")
+    draft = f"{base}/{DRAFT}{uuid4().hex}" if has_folders else path
+    if has_folders:
+        _make_room(file_system, base, key)
+    with file_system.open_output_stream(draft, compression=None) as file:
+        file.write(content)
+    if has_folders:
+        try:
+            file_system.move(draft, path)
+        except OSError:
+            _move_beside_folder(file_system, draft, base, key)
+
+
+def _make_room(file_system: fs.FileSystem, base: str, key: str) -> None:
+    """Create the folders of a key's file. The file of another key that is in their way steps aside."""
+    folder = f"{base}/{name_of_key(key)}".rpartition("/")[0]
+    with suppress(OSError):
+        file_system.create_dir(folder)
+        return
+    for slash in re.finditer("/", key):
+        above = f"{base}/{name_of_key(key[: slash.start()])}"
+        if file_system.get_file_info(above).is_file:
+            # Another task may be doing the same just now.
+            with suppress(OSError):
+                _move_beside_folder(file_system, above, base, key[: slash.start()])
+    file_system.create_dir(folder)
+
+
+def _is_mounted(file_system: fs.FileSystem) -> bool:
+    return file_system.type_name == "local"
+
+
+def _entries(file_system: fs.FileSystem, folder: str) -> Iterator[Entry]:
+    """What a folder holds. A mounted one is streamed; for other stores, pyarrow fetches all entries first."""
+    if not _is_mounted(file_system):
+        listed = file_system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        yield from ((entry.path, not entry.is_file, entry.size) for entry in listed)
+    elif os.path.isdir(folder):
+        with os.scandir(folder) as listed:
+            yield from ((entry.path, entry.is_dir(), None) for entry in listed)
+
+
+def _expanded(entries: Iterable[Entry], list_folder: Callable[[str], Iterator[Entry]], depth: float) -> Iterator[Entry]:
+    """The entries with each folder replaced by what it holds, down to a depth. The store's own files are left out."""
+    for entry in entries:
+        path, is_folder, _ = entry
+        if is_folder and depth:
+            inside = (inner for inner in list_folder(path) if not OWN_FILE.fullmatch(inner[0].rpartition("/")[2]))
+            yield from _expanded(inside, list_folder, depth - 1)
+        else:
+            yield entry

@@ -3,19 +3,20 @@
 Spark's CSV reader applies one layout to all files, and cannot tell a short record from empty
 fields or notice a file that was cut off inside quotes. So each file is taken as one row, with its
 text in ``content_text``, and is split by built-in expressions. That needs no shuffle and no Python,
-but a file has to fit in a task's memory; read a very large export with ``read_text_csv`` instead.
+but a file has to fit in a task's memory; read a very large export with ``exports`` instead.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowproof.functions.csv_text import split_fields, split_records
 from rowproof.functions.text import names_where
 from rowproof.operators.ordered import with_preceding
 from rowproof.orders import ORDER_FIELDS
-from rowproof.session import unless_set
 from rowproof.sources.csv import FIRST_ROW_NUM, nullify
+from rowproof.sources.inference import column_types
 from rowproof.sources.scratch import materialize
 
 OK = "OK"
@@ -23,21 +24,6 @@ UNCLOSED_QUOTE = "UNCLOSED_QUOTE"
 MISSING_COLUMN = "MISSING_COLUMN"
 LONG_RECORD = "LONG_RECORD"
 
-# A field is an optional quoted part followed by plain text. Possessive quantifiers keep matching
-# linear in time and flat in stack depth.
-IN_QUOTES = r'(?:[^"]++|"")*+'
-PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
-FIELD = rf'(?:"{IN_QUOTES}"|(?!")){PLAIN}'
-RECORD = rf"({FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)"
-CLOSED_FILE = rf"\A{FIELD}(?:(?:,|\r?\n){FIELD})*+\z"
-QUOTED_FIELD = rf'(?s)\A"({IN_QUOTES})"(.*)'
-
-# Senders' files are small. By default a task would read only 32 of them, and list only one.
-SMALL_FILE_SETTINGS = {
-    "spark.sql.files.openCostInBytes": "256KB",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
-}
-
 
 @dataclass(frozen=True)
 class RawScan:
@@ -64,8 +50,7 @@ class RawScan:
 
     def stored(self) -> "RawScan":
         """The same scan with the files read only once."""
-        with unless_set(self.rows.sparkSession, SMALL_FILE_SETTINGS):
-            return RawScan(materialize(self.rows))
+        return RawScan(materialize(self.rows))
 
     def records(self) -> DataFrame:
         """The records of the readable files; ``file_row`` counts each file's records from 2."""
@@ -105,6 +90,15 @@ def audit_structure(files: DataFrame) -> DataFrame:
     )
 
 
+def types_by_file(files: DataFrame) -> DataFrame:
+    """For each column of each readable file, the type that its values allow and what keeps it text."""
+    readable = _with_structure(files).select(
+        "object_key", F.inline(F.when(F.col("verdict") == OK, F.array(F.struct("header", "records"))))
+    )
+    records = readable.select("object_key", "header", F.posexplode_outer("records").alias("position", "fields"))
+    return column_types(records.withColumn("file_row", F.col("position").cast("long") + FIRST_ROW_NUM), "object_key")
+
+
 def _with_structure(files: DataFrame) -> DataFrame:
     """Add ``header``, ``records``, the order fields' ``places`` in the header, and the ``verdict``."""
     places = [F.nullifzero(F.array_position("header", name).cast("int")).alias(name) for name in ORDER_FIELDS]
@@ -118,32 +112,9 @@ def _with_structure(files: DataFrame) -> DataFrame:
     )
     return (
         files.withColumn("text", F.regexp_replace("content_text", r"\A\ufeff", ""))
-        .withColumn("table", F.transform(_split_records(F.col("text")), _split_fields))
+        .withColumn("table", F.transform(split_records(F.col("text")), split_fields))
         .withColumn("header", F.coalesce(F.get("table", 0), F.array()))
         .withColumn("records", F.slice("table", 2, F.array_size("table")))
         .withColumns({"places": F.struct(*places), "verdict": verdict})
         .drop("text", "table")
     )
-
-
-def _split_records(text: Column) -> Column:
-    """The text of each record, without empty lines; null if the text ends inside quotes."""
-    by_line = F.split(text, r"\r?\n")
-    by_record = F.regexp_extract_all(text, F.lit(RECORD))
-    return F.array_remove(F.when(~text.contains('"'), by_line).when(text.rlike(CLOSED_FILE), by_record), "")
-
-
-def _split_fields(record: Column) -> Column:
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"))
-    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(record, ","))
-
-
-def _unquote(field: Column) -> Column:
-    """The field's value. Only one with doubled quotes or text after the closing quote needs the pattern."""
-    between_ends = F.substr(field, F.lit(2), F.length(field) - 2)
-    in_quotes = F.replace(F.regexp_extract(field, QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    return (
-        F.when(~field.startswith('"'), field)
-        .when(~between_ends.contains('"'), between_ends)
-        .otherwise(F.concat(in_quotes, F.regexp_extract(field, QUOTED_FIELD, 2)))
-    )

@@ -2,12 +2,13 @@
 
 Plain Parquet cannot be overwritten safely by a job that also reads it. Here a change goes to a new
 ``version=N`` folder and counts only once its marker file exists, so a failed change leaves the
-table as it was. There must be one writer at a time.
+table as it was. The marker names the version that holds each live shard, so a reader opens no
+other. There must be one writer at a time.
 """
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
-from posixpath import dirname
+import json
+from collections import deque
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,91 +20,101 @@ COMMITTED = "_COMMITTED"
 MOST_SHARDS = 1024
 # Above this many shards, rows are brought together by shard before writing, to avoid small files.
 FEW_SHARDS = 16
+# The current version and those before it that stay whole, for readers that have already begun.
+KEPT_VERSIONS = 3
 
 
-@dataclass(frozen=True, eq=False)
 class VersionedTable:
     """A table at ``path``, optionally divided into shards of which a change rewrites only some.
 
     ``shard_by`` is a whole number that rows which change together have in common, such as a range
     of order numbers or a month. The cost of a change then follows its size and not the table's.
+
+    A writer removes what it wrote itself once no kept version needs it, so a stream's table does not
+    grow with its micro-batches. It never touches what earlier runs left; ``superseded`` lists that.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType | str
-    shard_by: Column | None = None
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, shard_by: Column | None = None):
+        self.spark, self.path, self.schema = spark, path, schema
+        self._shard = F.lit(0) if shard_by is None else F.pmod(F.zeroifnull(shard_by), F.lit(MOST_SHARDS))
+        self._kept: deque[tuple[int, dict[int, int]]] = deque(maxlen=KEPT_VERSIONS)
+        self._written: dict[int, tuple[folders.MadeFolder, set[int]]] = {}
 
     def version(self) -> int:
         """The number of the last committed version; 0 if there is none."""
-        return max(self._versions(), default=0)
-
-    def read(self) -> DataFrame:
-        return self._read(self._current_folders().values())
-
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make the rows the whole table."""
-        self._commit(rows.withColumn("shard", self._shard()), list(self._current_folders()), version)
-
-    def rewrite(
-        self, touching: DataFrame, change: Callable[[DataFrame], DataFrame], version: int | None = None
-    ) -> None:
-        """Replace the shards that rows of ``touching`` belong to by what ``change`` makes of them.
-
-        ``version`` lets the caller name the version by what it has merged, which records that
-        progress in the same commit as the data.
-        """
-        shard_of_row = self._shard()
-        shards = [shard for (shard,) in touching.select(shard_of_row).distinct().collect()]
-        current = self._current_folders()
-        changed = change(self._read(current[shard] for shard in shards if shard in current))
-        stray = F.raise_error(F.lit("A change gave a row outside the shards that it read"))
-        checked = F.when(shard_of_row.isin(shards), shard_of_row).otherwise(stray)
-        self._commit(changed.withColumn("shard", checked), shards, version)
+        return self._current()[0]
 
-    def superseded(self) -> list[str]:
-        """The folders of shards, or of whole versions, that later ones have replaced and housekeeping may take."""
-        current = set(self._current_folders().values())
-        versions_in_use = {dirname(folder) for folder in current}
-        replaced = [folder for *_, folder in self._committed_folders() if folder not in current]
-        return sorted({folder if dirname(folder) in versions_in_use else dirname(folder) for folder in replaced})
-
-    def _commit(self, sharded: DataFrame, shards: list[int], version: int | None) -> None:
-        last = self.version()
-        if version is not None and version <= last:
-            raise ValueError(f"Version {version} of {self.path} does not come after version {last}")
-        folder = f"{self.path}/version={version or last + 1}"
-        if len(shards) > FEW_SHARDS:
-            sharded = sharded.hint("rebalance", "shard")
-        sharded.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("shard").parquet(folder)
-        # A shard that lost all its rows needs an empty folder to supersede the old one.
-        for shard in shards:
-            folders.make_folder(self.spark, f"{folder}/shard={shard}")
-        folders.make_marker(self.spark, f"{folder}/{COMMITTED}")
-
-    def _shard(self) -> Column:
-        return F.lit(0) if self.shard_by is None else F.pmod(F.zeroifnull(self.shard_by), F.lit(MOST_SHARDS))
-
-    def _versions(self) -> set[int]:
-        markers = folders.matching(self.spark, f"{self.path}/version=*/{COMMITTED}")
-        return {_number_in(marker.split("/")[-2]) for marker in markers}
-
-    def _committed_folders(self) -> list[tuple[int, int, str]]:
-        """Version, shard and path of every committed folder, oldest first."""
-        versions = self._versions()
-        paths = folders.matching(self.spark, f"{self.path}/version=*/shard=*")
-        found = [(*map(_number_in, path.split("/")[-2:]), path) for path in paths]
-        return sorted(entry for entry in found if entry[0] in versions)
-
-    def _current_folders(self) -> dict[int, str]:
-        return {shard: folder for _, shard, folder in self._committed_folders()}
-
-    def _read(self, paths: Iterable[str]) -> DataFrame:
-        paths = list(paths)
+    def shards_of(self, rows: DataFrame) -> list[int]:
+        """The shards that the rows belong to."""
+        return [shard for (shard,) in rows.select(self._shard).distinct().collect()]
+
+    def read(self, shards: Collection[int] | None = None) -> DataFrame:
+        """The table, or some of its shards."""
+        live = self._current()[1].items()
+        paths = [self._folder(version, shard) for shard, version in live if shards is None or shard in shards]
         if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def replace(self, rows: DataFrame, shards: Collection[int] | None = None) -> None:
+        """Make the rows the whole table, or the whole of some shards."""
+        _, live = self._current()
+        shard = self._shard
+        if shards is not None:
+            stray = F.raise_error(F.lit("A change gave a row outside the shards that it read"))
+            shard = F.when(shard.isin(*shards), shard).otherwise(stray)
+        replaced = live.keys() if shards is None else shards
+        sharded = rows.withColumn("shard", shard)
+        if len(replaced) > FEW_SHARDS:
+            sharded = sharded.hint("rebalance", "shard")
 
-def _number_in(folder_name: str) -> int:
-    return int(folder_name.partition("=")[2])
+        version = max(self._numbered(self.path), default=0) + 1
+        folder = folders.MadeFolder(self.spark, self._folder(version))
+        sharded.write.mode("append").partitionBy("shard").parquet(folder.path)
+        written = self._numbered(folder.path)
+        live = {number: own for number, own in live.items() if number not in replaced} | dict.fromkeys(written, version)
+        folders.write_line(self.spark, f"{folder.path}/{COMMITTED}", json.dumps(sorted(live.items())))
+
+        self._written[version] = (folder, written)
+        self._kept.append((version, live))
+        self._expire()
+
+    def rewrite(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the shards that rows of ``touching`` belong to by what ``change`` makes of them."""
+        shards = self.shards_of(touching)
+        self.replace(change(self.read(shards)), shards)
+
+    def superseded(self) -> list[str]:
+        """The folders of shards, or of whole versions, that later ones have replaced and housekeeping may take."""
+        last, live = self._current()
+        found = []
+        for version in sorted(version for version in self._numbered(self.path) if version < last):
+            shards = sorted(self._numbered(self._folder(version))) if version in live.values() else [None]
+            found += [self._folder(version, shard) for shard in shards if live.get(shard) != version]
+        return found
+
+    def _expire(self) -> None:
+        needed = {entry for _, live in self._kept for entry in live.items()}
+        for version in self._written.keys() - dict(self._kept).keys():
+            folder, shards = self._written[version]
+            for shard in [shard for shard in shards if (shard, version) not in needed]:
+                folder.remove_part(f"shard={shard}")
+                shards.remove(shard)
+            if not shards:
+                self._written.pop(version)
+                folder.remove()
+
+    def _current(self) -> tuple[int, dict[int, int]]:
+        """The last committed version, and the version that holds each of its shards."""
+        for version in sorted(self._numbered(self.path), reverse=True):
+            if folders.exists(self.spark, marker := f"{self._folder(version)}/{COMMITTED}"):
+                return version, dict(json.loads(folders.first_line(self.spark, marker)))
+        return 0, {}
+
+    def _numbered(self, parent: str) -> set[int]:
+        """The numbers of the version or shard folders in a folder."""
+        names = (name for name, _ in folders.children(self.spark, parent))
+        return {int(name.partition("=")[2]) for name in names if name.startswith(("version=", "shard="))}
+
+    def _folder(self, version: int, shard: int | None = None) -> str:
+        return f"{self.path}/version={version}" + ("" if shard is None else f"/shard={shard}")

@@ -1,6 +1,7 @@
 """Streaming jobs that take in orders: validate them, drop resends, and keep the current ones."""
 
 from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +19,22 @@ from rowproof.orders import (
     OrderPolicy,
     with_typed_values,
 )
-from rowproof.plans.intake import empty_files
 from rowproof.plans.merging import order_shard
-from rowproof.sources.landing import LandingStore
-from rowproof.sources.raw_files import SMALL_FILE_SETTINGS, RawScan
-from rowproof.sources.scratch import store
+from rowproof.sources import folders
+from rowproof.sources.landing import LandingStore, only_raw_files
+from rowproof.sources.objects import with_contents
+from rowproof.sources.raw_files import RawScan
+from rowproof.sources.scratch import materialize, scratch_scope
 from rowproof.sources.versioned import VersionedTable
 from rowproof.streaming.runtime import LARGE_STATE, StreamJob, cached
 
+FILE_SCHEMA = "object_key STRING, content_text STRING"
+# Senders' files are small. By default a task would read only 32 of them, and list only one.
+SMALL_FILE_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256KB",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+}
+
 
 class ValidateOrders(StreamJob):
     """Routes each order to ``valid`` or ``quarantine``. Orders must arrive in order of ``row_num``.
@@ -49,7 +58,8 @@ class ValidateOrders(StreamJob):
         rules = [replace(rule, test=lambda _: repeats) if rule.compares_rows else rule for rule in self.policy.rules]
         validation = validate(orders, rules)
         valid, failed = validation.valid_rows(), validation.failed_rows()
-        self.append(batch_id, valid=valid.drop("is_first"), quarantine=failed.drop("is_first"))
+        with cached(validation.flagged):
+            self.append(batch_id, valid=valid.drop("is_first"), quarantine=failed.drop("is_first"))
 
     def result(self) -> DataFrame:
         """Where each order went, and why."""
@@ -62,8 +72,9 @@ class ValidateOrders(StreamJob):
 class WatchRawFiles(StreamJob):
     """Validates each new raw file of a landing store as a batch of its own.
 
-    It appends to ``valid``, ``failures``, ``unreadable`` and ``files``. A file of 0 bytes never
-    reaches a stream, so those are listed in ``empty_files`` instead.
+    It appends to ``valid``, ``failures``, ``unreadable`` and ``files``. Spark's file stream overlooks
+    files that are empty or oddly named. Those are copied to the folder ``overlooked``, which the
+    stream reads as well, at every start and then once an hour.
     """
 
     input_schemas = ()
@@ -72,9 +83,19 @@ class WatchRawFiles(StreamJob):
     def __init__(self, landing: LandingStore, folder: str, policy: OrderPolicy = STANDARD):
         super().__init__(landing.spark, folder, policy)
         self.landing = landing
+        self.overlooked = f"{folder}/overlooked"
+
+    @scratch_scope()
+    def sweep(self) -> None:
+        folders.make_folder(self.spark, self.overlooked)
+        taken = self.spark.read.schema(FILE_SCHEMA).parquet(self.overlooked)
+        new = materialize(self.landing.unstreamed_raw_objects().join(taken, "object_key", "left_anti"))
+        if not new.isEmpty():
+            with_contents(new, self.landing.root).write.mode("append").parquet(self.overlooked)
 
     def transform(self) -> DataFrame:
-        return RawScan.of(self.landing.arriving_raw_files()).rows
+        overlooked = only_raw_files(self.spark.readStream.schema(FILE_SCHEMA).parquet(self.overlooked))
+        return RawScan.of(self.landing.arriving_raw_files().unionByName(overlooked)).rows
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         scan = RawScan(batch)
@@ -87,7 +108,6 @@ class WatchRawFiles(StreamJob):
                 files=validation.counts().drop(*validation.flags),
                 unreadable=scan.unreadable(),
             )
-        store(empty_files(self.landing), f"{self.folder}/empty_files")
 
     def result(self) -> DataFrame:
         """The counts of each readable file that has records."""
@@ -127,7 +147,7 @@ class UpsertOrders(StreamJob):
     input_schemas = (SNAPSHOT_SCHEMA,)
     schema = f"order_id STRING, snapshot_date DATE, row_num BIGINT, {TYPED_VALUES_SCHEMA}"
 
-    @property
+    @cached_property
     def table(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/current", self.schema, order_shard())
 

@@ -4,6 +4,8 @@ None has a watermark, because a late row must always count. The three feed monit
 numbers per feed and day, so their state grows with the calendar and not with the traffic.
 """
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from rowproof.operators.skew import join_null_safe
 from rowproof.operators.tally import stack
 from rowproof.operators.validation import validate
 from rowproof.orders import OrderPolicy
+from rowproof.plans.maintenance import load_shard
 from rowproof.sources.versioned import VersionedTable
 from rowproof.streaming.runtime import LARGE_STATE, StreamJob
 
@@ -23,9 +26,13 @@ class Monitor(StreamJob):
 
     schema: str
 
-    @property
+    @cached_property
     def table(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/table", self.schema)
+        return VersionedTable(self.spark, f"{self.folder}/table", self.schema, self.shard())
+
+    def shard(self) -> Column | None:
+        """What divides the table, if it is too large to be rewritten whole."""
+        return None
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -113,7 +120,8 @@ class FeedSilences(Monitor):
 class SourceTargetBalance(Monitor):
     """The order ids whose raw rows are not, or not yet, matched by clean rows and logged rows.
 
-    The three streams are counted together instead of joined, so any of them may run ahead.
+    The three streams are counted together instead of joined, so any of them may run ahead. A
+    micro-batch rewrites only the ranges of loads that it has rows for.
     """
 
     input_schemas = (LOADED_ID_SCHEMA, LOADED_ID_SCHEMA, f"{LOADED_ID_SCHEMA}, row_num BIGINT")
@@ -122,6 +130,9 @@ class SourceTargetBalance(Monitor):
     settings = LARGE_STATE
     key = ("load_id", "order_id")
 
+    def shard(self) -> Column:
+        return load_shard()
+
     def transform(self, raw: DataFrame, clean: DataFrame, log: DataFrame) -> DataFrame:
         # Copies of a log entry are first dropped per input partition, so that no one task gets them all.
         salted = log.select(*self.key, "row_num", F.spark_partition_id().alias("salt"))
@@ -132,9 +143,13 @@ class SourceTargetBalance(Monitor):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         recounted = batch.select(*self.key, F.lit(True).alias("recounted"))
-        untouched = join_null_safe(self.table.read(), recounted, self.key, "left").where(F.isnull("recounted"))
         unbalanced = batch.where(F.col("raw_rows") != F.col("clean_rows") + F.col("failed_rows"))
-        self.table.replace(untouched.drop("recounted").unionByName(unbalanced))
+
+        def update(stored: DataFrame) -> DataFrame:
+            untouched = join_null_safe(stored, recounted, self.key, "left").where(F.isnull("recounted"))
+            return untouched.drop("recounted").unionByName(unbalanced)
+
+        self.table.rewrite(batch, update)
 
 
 def _failure_counts(orders: DataFrame, policy: OrderPolicy, *group_by: str | Column) -> DataFrame:

@@ -20,6 +20,7 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+SECONDS_BETWEEN_SWEEPS = 3600
 
 
 class StreamJob(ABC):
@@ -50,8 +51,12 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's stored result so far."""
 
+    def sweep(self) -> None:
+        """Look for input that the stream cannot notice by itself. Most jobs have none."""
+
     def run(self, *streams: DataFrame, every: str | None = None) -> None:
         """Run from the saved progress until caught up or, given an interval such as ``"1 minute"``, until stopped."""
+        self.sweep()
         writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
@@ -64,7 +69,12 @@ class StreamJob(ABC):
             # State is never coalesced, and Spark's default of 200 partitions is meant for a cluster.
             settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         with unless_set(self.spark, settings):
-            writer.start().awaitTermination()
+            running = writer.start()
+            try:
+                while not running.awaitTermination(SECONDS_BETWEEN_SWEEPS):
+                    self.sweep()
+            finally:
+                running.stop()
 
     def run_on_inboxes(self, *inboxes: str, every: str | None = None) -> None:
         """Run over the Parquet files that arrive in one folder for each of the ``input_schemas``."""

@@ -46,6 +46,22 @@ def test_a_plain_csv_file_through_the_landing_store(rowproof, folder):
     assert report.count("|PASS|true|") == 9
 
 
+def test_a_file_that_a_sender_put_in_the_store_goes_all_the_way(rowproof, spark, folder):
+    delivered = Path(folder, "store/raw/orders/date=2026-08-01")
+    delivered.mkdir(parents=True)
+    (delivered / "orders.csv").write_text(f"{HEADER}\nORD000000001,c,2026-01-05,7.5,Pending\nORD000000001,N/A,,x,\n")
+    store, tables = f"--store {folder}/store", f"--database {folder}/db"
+    assert "|2026-08-01|failed_records|5|1|" in rowproof(f"publish {store}")
+    assert "|orders_raw|2|" in rowproof(f"load {delivered} --output {folder}/store/results/date=2026-08-01 {tables}")
+    assert rowproof(f"reconcile {tables}").count("|PASS|true|") == 9
+
+    rowproof(f"validate-latest {store} --output {folder}/out")
+    assert "|validation_runs|2|" in rowproof(f"load {folder}/out/records --output {folder}/out {tables}")
+    rowproof(f"--show 1 list {store} --save {folder}/keys")
+    files = [path for path in Path(folder, "store").rglob("[!._]*") if path.is_file()]
+    assert spark.read.parquet(f"{folder}/keys").count() == len(files) > 3
+
+
 def test_jobs_over_snapshots(rowproof, spark, folder):
     exports = f"{folder}/exports.parquet"
     snapshots(spark, (1, 1, {}), (2, 1, {"amount": "7"})).write.parquet(exports)
@@ -53,7 +69,7 @@ def test_jobs_over_snapshots(rowproof, spark, folder):
     assert "|7.0|" in rowproof(f"stream upsert {exports} --output {folder}/stream")
     assert "reads3folders" in rowproof(f"stream balance {exports} --output {folder}/balance", status=1)
     rowproof(f"merge versions {exports} --output {folder}/versions")
-    assert rows(spark.read.parquet(f"{folder}/versions"), "version_no", "amount") == [(1, 100.5), (2, 7.0)]
+    assert rows(spark.read.parquet(f"{folder}/versions/versions"), "version_no", "amount") == [(1, 100.5), (2, 7.0)]
 
 
 def test_a_warehouse_of_many_loads_and_a_ready_made_query(rowproof, spark, small_data, folder):

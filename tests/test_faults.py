@@ -8,7 +8,7 @@ import pytest
 from rowproof.errors import InputError
 from rowproof.faults.generator import sound_orders
 from rowproof.faults.injection import DUPLICATE, QUOTAS, VALUE_QUOTAS, answer_key, choose_rows, plant_defects
-from rowproof.faults.scoring import Score
+from rowproof.faults.scoring import Score, key_beside_log
 from rowproof.orders import ORDER_FIELDS, STANDARD, OrderPolicy
 from rowproof.plans.seeding import sound_part
 from rowproof.queries import dashboard, faults, rules
@@ -39,7 +39,8 @@ def test_the_suite_finds_exactly_what_is_planted_in_2000_orders(spark, seed):
     counts = [count for _, count in rows(validation.summary(), "rule_id", "failed_count")]
     assert counts == [10, 10, 10, 20, 20, 25, 15, 25, 10, 15]
     assert rows(validation.metrics()) == [(2000, 1840, 160, 92.0)]
-    assert rows(Score.of(validation.failure_log(), answer_key(damaged), STANDARD.rules).overall()) == [(0, 0, True)]
+    pairs = key_beside_log(answer_key(damaged), validation.failure_log())
+    assert rows(Score.of(pairs, STANDARD.rules).overall()) == [(0, 0, True)]
 
 
 def test_planting_depends_on_the_seed_but_not_on_the_partitioning(spark, spread_spark):
@@ -86,7 +87,7 @@ def test_the_queries_that_draw_rows_agree_on_them(spark, small_data):
     assert rows(answer_key(assigned)) == rows(faults.defect_answer_key(spark, small_data))
     assert column(assigned, "defect_type") == column(seeded, "defect_type")
     untouched = rows(seeded.where("defect_type IS NULL").drop("defect_type"))
-    assert set(untouched) < set(rows(faults.generate_orders(spark, small_data)))
+    assert set(untouched) < set(rows(sound_orders(spark, assigned.count())))
 
 
 def test_examples_are_logged_rows_and_do_not_depend_on_the_partitioning(spark, spread_spark, small_data):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowproof.errors import ChecksFailedError, InputError, RowsLostError
 from rowproof.orders import CLEAN_SCHEMA
-from rowproof.plans import batch, intake, loading, publishing
+from rowproof.plans import batch, deliveries, intake, loading, publishing
 from rowproof.plans.backfill import Backfill
 from rowproof.plans.daily_run import FAILED_RULES_TABLE, SCORECARD_TABLE, run_day
 from rowproof.plans.maintenance import RepairableWarehouse, append_unseen
@@ -118,6 +118,34 @@ def test_loading_into_the_catalog_keeps_raw_values_and_adds_only_to_the_history(
     assert rows(history) == [(datetime(2026, 9, 2, hour), 2, 1, 1, 50.0) for hour in (6, 7)]
 
 
+def test_a_refused_export_leaves_the_ingested_table_as_it_was(spark, tmp_path):
+    export, database = tmp_path / "export.csv", FolderDatabase(spark, f"{tmp_path}/database")
+    export.write_bytes(f'Status,{HEADER}\r,"a\r\nb",N/A\r\r,,,,,'.encode())
+    deliveries.ingest_export(spark, str(export), database, "raw")
+    export.write_text(f'{HEADER}\n"cut')
+    with pytest.raises(InputError, match="export.csv ends inside quotes"):
+        deliveries.ingest_export(spark, str(export), database, "raw")
+    assert rows(database.read("raw")) == [(2, "a\r\nb", *[None] * 4), (3, *[None] * 5)]
+
+
+def test_deliveries_are_loaded_date_by_date_past_failures_and_unreadable_files(spark, folder):
+    sound = f"{HEADER}\n{order_id(1)},c,2026-01-05,7.5,Pending"
+    files = {"1/a": "", "2/a": sound, "2/b": sound, "2/c": '"'}
+    keyed = {f"raw/orders/date=2026-08-0{name}.csv": text for name, text in files.items()}
+    landing, database = store_with(spark, f"{folder}/store", keyed), FolderDatabase(spark, f"{folder}/database")
+    with pytest.raises(ChecksFailedError, match="failed: amount_total_reconciliation$"):
+        deliveries.warehouse_deliveries(landing, database, folder)
+    checks = spark.read.parquet(f"{folder}/checks")
+    figures = rows(checks, "snapshot_date", "all_passed", "unreadable_files", "total_records", "failed_records")
+    assert figures == [(august(1), False, 1, 0, 0)] * 9 + [(august(2), True, 1, 2, 1)] * 9
+    assert [entry["row_number"] for entry in written(landing.results_folder(august(2)), batch.LOG_OUTPUT)] == ["3"]
+    assert rows(database.read(loading.LOG_TABLE), "row_num", "rule_id") == [(3, "R05")]
+    assert column(database.read(loading.HISTORY_TABLE), "total_records") == [0, 2]
+    listed = column(spark.read.parquet(f"{folder}/keys"), "object_key")
+    assert listed[:4] == list(keyed)
+    assert len({key.rpartition("/")[0] for key in listed[4:]}) == 6
+
+
 def test_a_daily_run_stores_its_reports_before_it_signals_failed_checks(spark, folder):
     landing, database = LandingStore(spark, f"{folder}/store"), FolderDatabase(spark, f"{folder}/database")
     with pytest.raises(ChecksFailedError, match="failed: no_nulls_in_clean$"):
@@ -143,15 +171,23 @@ def test_a_backfill_skips_finished_days_and_replaces_an_unfinished_one(spark, fo
 
 
 @pytest.mark.parametrize("table_type", [CurrentOrders, OrderVersions, Quarantine])
-def test_merging_day_by_day_with_replays_equals_merging_at_once(spark, folder, table_type):
-    lives = {1: [{}, BAD, {"amount": "7"}, {}], 2: [BAD, {}, BAD, BAD], FAR: [{}, {"amount": "100.5"}, BAD]}
+def test_merging_late_and_repeated_days_equals_merging_at_once(spark, folder, table_type):
+    seven = {"amount": "7"}
+    lives = {1: [{}, seven, {}, seven], 2: [BAD, {}, BAD], 3: [None, BAD], 4: [BAD, {}, {}], FAR: [{}, BAD, seven]}
     sightings = [(day, number, seen) for number, life in lives.items() for day, seen in enumerate(life, 1)]
-    exports = snapshots(spark, *sightings)
+    exports = snapshots(spark, *[sighting for sighting in sightings if sighting[2] is not None])
     at_once, stepwise = table_type(spark, f"{folder}/a"), table_type(spark, f"{folder}/b")
     at_once.merge(exports)
-    for days in ([1], [2], [2, 3], [4], [1]):
-        stepwise.merge(on_days(exports, *days))
+    for days in ([1, 3], [4], [2], [2, 3]):
+        table_type(spark, f"{folder}/b").merge(on_days(exports, *days))
     assert rows(stepwise.table.read()) == rows(at_once.table.read()) != []
+    if table_type is OrderVersions:
+        assert stepwise.table.read().where(F.col("order_id") == order_id(1)).count() == 4
+    if table_type is Quarantine:
+        held = rows(stepwise.table.read(), "order_id", "held_since", "failed_snapshots")
+        assert held == [(order_id(2), august(3), 1), (order_id(3), august(2), 1)]
+        released = rows(stepwise.released.read(), "order_id", "released_on")
+        assert released == [(order_id(2), august(2)), (order_id(4), august(2)), (order_id(FAR), august(3))]
 
 
 def test_the_quarantine_lists_each_release_and_unidentified_row_once(spark, folder):
@@ -160,7 +196,7 @@ def test_the_quarantine_lists_each_release_and_unidentified_row_once(spark, fold
     quarantine = Quarantine(spark, folder)
     for days in ([1], [2, 4], [2, 4]):
         quarantine.merge(on_days(exports, *days))
-    released = spark.read.parquet(f"{folder}/released")
+    released = quarantine.released.read()
     assert rows(released, "held_since", "released_on", "failed_snapshots") == [(august(1), august(4), 2)]
     assert rows(spark.read.parquet(f"{folder}/unidentified"), "order_id", "failed_rules") == [("?", "R04")]
     assert rows(quarantine.table.read()) == []

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from rowproof.queries import dashboard, named_queries, reconciliation, rules
+from rowproof.queries import dashboard, files, named_queries, reconciliation, rules
 from tests.helpers import physical_plan
 
 CORE_QUERIES = [
@@ -46,6 +46,15 @@ def test_duplicates_are_found_from_a_scan_of_two_columns(spread_spark, small_dat
     ]
 
 
+def test_choosing_the_current_uploads_shuffles_no_contents(spark, medium_data):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4KB")
+    plan = physical_plan(files.csv_structure_audit(session, medium_data))
+    assert "content_text" in plan
+    assert re.findall(r"\w*Exchange", plan) == ["BroadcastExchange"]
+    assert "content_text" not in plan.partition("BroadcastExchange")[2]
+
+
 def test_a_check_reads_only_what_it_compares(spread_spark, small_data):
     assert columns_read(reconciliation.only_valid_statuses_in_clean(spread_spark, small_data)) == ["load_id,status"]
     counts = reconciliation.record_count_reconciliation(spread_spark, small_data)

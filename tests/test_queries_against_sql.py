@@ -1,4 +1,4 @@
-"""Every query that has a DuckDB statement must give the same rows, on realistic, hostile and empty tables."""
+"""Every query that has a DuckDB statement must give its types and rows, on realistic, hostile and empty tables."""
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor
@@ -14,7 +14,9 @@ from tests.hostile_tables import write_tables
 
 QUERIES = named_queries()
 STATEMENTS = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
-NEED_A_SNAPSHOT = {"validate_latest_snapshot", "read_latest_snapshot"}
+NEED_A_SNAPSHOT = {"validate_latest_snapshot", "read_latest_snapshot", "sender_files_to_warehouse"}
+# Spark's names for the DuckDB types that it calls otherwise.
+SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 # The hostile tables also get a hostile session.
 SETTINGS = {
@@ -43,7 +45,7 @@ def results(request, spark, folders):
         for setting, value in SETTINGS[data].items():
             session.conf.set(setting, value)
         result = QUERIES[name](session, folders[data])
-        return result.columns, rows(result)
+        return result.dtypes, rows(result)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
@@ -62,5 +64,6 @@ def test_query_runs_and_matches_its_statement(results, folders, data, name):
             for table in Path(folders[data]).glob("*.parquet"):
                 database.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
             expected = database.sql(STATEMENTS[name])
-            assert columns == expected.columns
+            types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+            assert columns == list(zip(expected.columns, types))
             assert_same_rows(actual, expected.fetchall())

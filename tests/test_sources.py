@@ -4,7 +4,6 @@ import csv
 import io
 import random
 from datetime import datetime
-from functools import partial
 from pathlib import Path
 
 import pytest
@@ -13,12 +12,13 @@ from pyspark.sql import functions as F
 
 from rowproof.errors import InputError
 from rowproof.orders import ORDER_FIELDS
-from rowproof.sources import folders, scratch
-from rowproof.sources.csv import MISSING_TOKENS, read_csv, read_inferred_csv, read_text_csv, write_csv
-from rowproof.sources.inputs import read_orders
+from rowproof.sources import exports, folders, objects, scratch
+from rowproof.sources.csv import MISSING_TOKENS, read_csv, write_csv
+from rowproof.sources.exports import Export, write_export
+from rowproof.sources.inputs import read_any, read_orders, read_snapshots
 from rowproof.sources.landing import LandingStore
-from rowproof.sources.raw_files import RawScan
-from rowproof.sources.versioned import VersionedTable
+from rowproof.sources.raw_files import RawScan, types_by_file
+from rowproof.sources.versioned import KEPT_VERSIONS, VersionedTable
 from tests.helpers import HEADER, august, column, frame, in_order, orders, rows, snapshots, store_with
 from tests.hostile_tables import ODD_TEXT, csv_text
 
@@ -34,7 +34,7 @@ def test_text_csv_keeps_bad_values_and_turns_missing_tokens_into_nulls(spark, tm
     lines = ["a,b", *(f'{token},"{token}"' for token in MISSING_TOKENS), "", '007," NA"', '"x\ny","say ""hi"""']
     (tmp_path / "in.csv").write_bytes(("\ufeff" + "\r\n".join(lines)).encode())
     tokens = [(row_num, None, None) for row_num in range(2, 2 + len(MISSING_TOKENS))]
-    result = read_text_csv(spark, str(tmp_path / "in.csv"))
+    result = Export.read(spark, str(tmp_path / "in.csv")).as_text()
     assert rows(result, "row_num", "a", "b") == [*tokens, (21, "007", " NA"), (22, "x\ny", 'say "hi"')]
 
 
@@ -44,30 +44,79 @@ def test_csv_keeps_microseconds(spark, folder):
     assert rows(read_csv(spark, folder, table.schema)) == rows(table)
 
 
-@pytest.mark.parametrize("quoted_line_breaks", [True, False])
-def test_text_csv_pads_short_records_and_refuses_overlong_ones(spark, tmp_path, quoted_line_breaks):
-    (tmp_path / "a.csv").write_text('a,b,c\n"1,2,3,4"\n1,2,3\n')
-    read = partial(read_text_csv, spark, str(tmp_path), quoted_line_breaks=quoted_line_breaks)
-    assert rows(read()) == [(2, "1,2,3,4", None, None), (3, "1", "2", "3")]
-    (tmp_path / "b.csv").write_text("a,b,c\n\n1,2,,4\n")
-    with pytest.raises(PySparkException, match="more fields than its header"):
-        rows(read())
-
-
-def test_row_numbers_follow_file_order_across_files_and_splits(spark, tmp_path):
-    for name, numbers in {"a": range(2, 50), "b": range(50, 3000), "c": (), "d": range(3000, 4000)}.items():
-        (tmp_path / f"{name}.csv").write_text("".join(f"{line}\n" for line in ("number", *numbers)))
+@pytest.fixture
+def splitting_spark(spark, monkeypatch):
+    """A session that reads a small file as it would a huge one: in many splits, each of many blocks."""
+    monkeypatch.setattr(exports, "BLOCK_BYTES", 40)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
     session.conf.set("spark.sql.files.openCostInBytes", "0")
-    numbered = read_text_csv(session, str(tmp_path), quoted_line_breaks=False)
-    assert rows(numbered) == [(number, str(number)) for number in range(2, 4000)]
-
-
-def test_inference_types_numbers_and_leaves_dates_as_text(spark, tmp_path):
-    (tmp_path / "in.csv").write_text("count,amount,day,mixed\n1,2.5,2026-03-01,7\n2,,2026-03-02,abc\n")
-    inferred = read_inferred_csv(spark, str(tmp_path))
-    assert rows(inferred) == [(1, 2.5, "2026-03-01", "7"), (2, None, "2026-03-02", "abc")]
+    return session
+
+
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        ('a,b\n1,2\n"3,4\n' + "5,6\n" * 998, "bad.csv ends inside quotes"),
+        ("a,b\n\n1,,3\n", "bad.csv has a record with more fields"),
+        ("b,a\n1,2\n", "another header than .*bad.csv"),
+    ],
+    ids=["open quote", "long record", "other header"],
+)
+def test_a_file_that_cannot_be_read_whole_is_refused_by_name(splitting_spark, tmp_path, text, complaint):
+    (tmp_path / "bad.csv").write_text(text)
+    (tmp_path / "good.csv").write_text('a,b\n"7",8\n')
+    with pytest.raises(InputError, match=complaint):
+        Export.read(splitting_spark, str(tmp_path))
+
+
+def test_row_numbers_follow_file_order_across_files_and_splits(splitting_spark, tmp_path):
+    for name, numbers in {"a": range(2, 50), "b": range(50, 3000), "c": (), "d": range(3000, 4000)}.items():
+        (tmp_path / f"{name}.csv").write_text("\n" * 90 + "".join(f"{line}\n" for line in ("number,more", *numbers)))
+    numbered = Export.read(splitting_spark, str(tmp_path)).as_text()
+    assert rows(numbered) == [(number, str(number), None) for number in range(2, 4000)]
+
+
+def test_one_file_read_in_many_splits_gives_the_records_of_pythons_csv_module(splitting_spark, tmp_path):
+    soup = "".join(random.Random(5).choices(['"', '"', ",", "é", "a", "\n", "\n", "\r\n", "\r"], k=12_000))
+    text = f'{"," * 40}\n"{"long\n" * 2000}",x\n{soup}'
+    text += "" if list(csv.reader(io.StringIO(f"{text}\nEND", newline="")))[-1] == ["END"] else '"'
+    (tmp_path / "in.csv").write_bytes(text.encode())
+    _, *expected = filter(None, csv.reader(io.StringIO(text, newline="")))
+    assert splitting_spark.read.text(str(tmp_path)).select("_metadata.file_block_start").distinct().count() > 5
+    assert rows(Export.read(splitting_spark, str(tmp_path)).records) == list(enumerate(expected, 2))
+
+
+def test_an_export_is_one_file_in_row_order_that_a_rerun_replaces(spread_spark, tmp_path):
+    table = frame(spread_spark, "n INT, text STRING", list(enumerate(ODD_TEXT * 5))[::-1])
+    for written in (table.limit(0), table):
+        write_export(written, f"{tmp_path}/out.csv", ["text", "n"], order_by="n")
+        with open(tmp_path / "out.csv", newline="", encoding="utf-8") as file:
+            assert list(csv.reader(file)) == [["text", "n"], *([text or "", str(n)] for n, text in rows(written))]
+    assert [entry.name for entry in tmp_path.iterdir()] == ["out.csv"]
+
+
+def test_inference_types_numbers_despite_missing_tokens_and_leaves_dates_as_text(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("count,Amount,day,,amount\n1,2.5,2026-03-01,7,3\n2,N/A,2026-03-02,abc,NULL\n")
+    inferred = read_any(spark, str(tmp_path))
+    kinds = {"count": "bigint", "Amount_2": "double", "day": "string", "_4": "string", "amount": "double"}
+    assert inferred.dtypes == list(kinds.items())
+    assert rows(inferred) == [(1, 2.5, "2026-03-01", "7", 3.0), (2, None, "2026-03-02", "abc", None)]
+
+
+def test_each_raw_file_is_typed_on_its_own(spark):
+    records = f'"1",{2**63 - 1},{2**63},1e3,N/A,5\n +2 ,{-(2**63)},1,1,,1d\n3,0,1,1'
+    files = [("full", f"{HEADER},amount\n{records}"), ("headed", HEADER), ("unreadable", "a\n1")]
+    typed = rows(types_by_file(frame(spark, "object_key STRING, content_text STRING", files)))
+    assert typed == [
+        ("full", 1, "order_id", "bigint", 0, 0, None),
+        ("full", 2, "customer_id", "bigint", 0, 0, None),
+        ("full", 3, "order_date", "double", 0, 0, None),
+        ("full", 4, "amount", "double", 0, 0, None),
+        ("full", 5, "status", "double", 3, 0, None),
+        ("full", 6, "amount", "string", 1, 1, 3),
+        *[("headed", number, field, "string", 0, 0, None) for number, field in enumerate(ORDER_FIELDS, 1)],
+    ]
 
 
 def test_orders_are_read_as_text_from_parquet_and_refused_without_their_fields(spark, folder):
@@ -79,6 +128,19 @@ def test_orders_are_read_as_text_from_parquet_and_refused_without_their_fields(s
         read_orders(spark, f"{folder}/partial.parquet")
 
 
+def test_row_numbers_that_a_source_brings_must_be_present_and_unique(spark, tmp_path):
+    (tmp_path / "twice").mkdir()
+    for name in "ab":
+        (tmp_path / "twice" / f"{name}.csv").write_text(f"row_num,{HEADER}\n2,ORD000000001")
+    with pytest.raises(InputError, match="row_num 2 more than once"):
+        read_orders(spark, str(tmp_path / "twice"))
+    snapshots(spark, (1, 1, {}), (2, 1, {"row_num": 2})).write.parquet(f"{tmp_path}/two_days")
+    assert read_snapshots(spark, f"{tmp_path}/two_days").count() == 2
+    orders(spark, {"row_num": None}).write.parquet(f"{tmp_path}/unnumbered")
+    with pytest.raises(InputError, match="without a usable row_num"):
+        read_orders(spark, f"{tmp_path}/unnumbered")
+
+
 def records_by_csv_module(text):
     """A readable file's records according to Python's parser; a sentinel line reveals an open quote."""
     *lines, last = filter(None, csv.reader(io.StringIO(text.removeprefix("\ufeff") + "\nEND", newline="")))
@@ -92,7 +154,7 @@ def records_by_csv_module(text):
 
 def test_raw_files_are_split_as_pythons_csv_module_splits_them(spark):
     chance = random.Random(11)
-    pieces = ['"', '"', ",", "a", " ", "\n", "\r\n", "\\"]
+    pieces = ['"', '"', ",", "a", " ", "\n", "\r\n", "\r", "\\"]
     soup = [HEADER + "\n" + "".join(chance.choices(pieces, k=12)) for _ in range(800)]
     large = [HEADER + '\n"' + '""x' * 30_000 + '",b', HEADER + '\n"a",b' * 20_000]
     texts = [csv_text(chance) for _ in range(300)] + soup + large
@@ -117,6 +179,29 @@ def test_the_inventory_takes_any_prefix_and_no_key_escapes_the_store(spark, tmp_
     assert column(landing.raw_files(), "object_key") == [raw]
 
 
+def test_files_that_senders_put_there_themselves_keep_their_names_and_are_read(spark, tmp_path):
+    names = [".a.csv", "_b.csv", "c%20d.csv", "e:f.csv"]
+    day_folder = tmp_path / "raw/orders/date=2026-08-01"
+    day_folder.mkdir(parents=True)
+    for name in [*names, "_SUCCESS", ".a.csv.crc"]:
+        (day_folder / name).write_text(f"{HEADER}\n{name}")
+    landing, keys = LandingStore(spark, str(tmp_path)), [f"raw/orders/date=2026-08-01/{name}" for name in names]
+    assert column(landing.inventory(), "object_key") == keys
+    assert rows(RawScan.of(landing.raw_files()).records(), "object_key", "order_id") == list(zip(keys, names))
+
+
+@pytest.mark.parametrize("step", [1, -1], ids=["file first", "folder first"])
+def test_any_key_comes_back_exactly(spark, folder, step, monkeypatch):
+    monkeypatch.setattr(objects, "NAMES_PER_BATCH", 2)
+    raw = [f"raw/orders/date=2026-08-0{day}/{'漢' * length}.csv" for day, length in ((1, 30), (2, 300))]
+    keys = ["", "raw", "raw/orders", "raw/", "raw//x", *raw, f"{raw[0]}/x", "a\0b", "_SUCCESS", f"{objects.ESCAPED}a+"]
+    landing = LandingStore(spark, folder)
+    landing.put(frame(spark, "object_key STRING, content_text STRING", [*zip(keys, keys)][::step]).coalesce(1))
+    assert rows(landing.inventory(), "object_key", "size_bytes") == sorted((key, len(key.encode())) for key in keys)
+    assert rows(landing.raw_files(), "object_key", "content_text") == list(zip(raw, raw))
+    assert list(landing.dates()) == [august(2), august(1)]
+
+
 def test_a_store_without_raw_files_has_no_latest_snapshot(spark, folder):
     landing = store_with(spark, folder, {"raw/orders/date=2026-08-01/a.csv.tmp": HEADER})
     with pytest.raises(InputError, match="no raw file"):
@@ -166,7 +251,24 @@ def test_a_failed_change_leaves_the_table_as_it_was(spark, table):
     spark.range(99, 100).write.parquet(f"{table.path}/version=2/shard=9")
     assert column(table.read(), "id") == list(range(30))
     table.rewrite(spark.range(1), lambda stored: stored)
-    assert (table.version(), column(table.read(), "id")) == (2, list(range(30)))
+    assert (table.version(), column(table.read(), "id")) == (3, list(range(30)))
+
+
+def test_many_commits_leave_a_fixed_number_of_old_versions(spark, table):
+    def commit_until(version):
+        while table.version() < version:
+            table.replace(spark.range(10, 10 + table.version() % 10 + 1, numPartitions=1), shards=[1])
+        return len(table.superseded()), len(list(Path(table.path).glob("*/shard=*")))
+
+    assert commit_until(5) == commit_until(50) == (KEPT_VERSIONS - 1, KEPT_VERSIONS + 2)
+    assert column(table.read(), "id") == list(range(30))
+
+
+def test_a_writer_leaves_the_versions_of_earlier_runs_alone(spark, table):
+    restarted = VersionedTable(spark, table.path, "id BIGINT")
+    for _ in range(KEPT_VERSIONS + 1):
+        restarted.replace(spark.range(1))
+    assert [Path(path).name for path in restarted.superseded()] == ["version=1", "version=3", "version=4"]
 
 
 def test_scratch_space_is_in_the_sessions_checkpoint_folder(spark):

@@ -1,6 +1,7 @@
 """Streaming jobs under crashes and late rows. The orders, files and crashes are made up for the tests."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -65,11 +66,11 @@ def test_each_file_is_taken_in_once_and_unreadable_ones_stop_nothing(spark, fold
 
     job = intake.WatchRawFiles(deliver({"a": f"{HEADER}\nx", "b": "no,such,columns"}), folder)
     crash_after_writing(job, job.run, monkeypatch)
-    deliver({"c": f"{HEADER}\nx\ny", "d": ""})
-    job.run()
-    assert column(job.result(), "total_records") == [1, 2]
-    sizes = [spark.read.parquet(f"{folder}/{name}").count() for name in ("failures", "unreadable", "empty_files")]
-    assert sizes == [15, 1, 1]
+    deliver({"c": f"{HEADER}\nx\ny", "d": "", "_e": f"{HEADER}\nx\ny\nz"})
+    for _ in range(2):
+        job.run()
+    assert column(job.result(), "total_records") == [1, 2, 3]
+    assert [spark.read.parquet(f"{folder}/{name}").count() for name in ("failures", "unreadable")] == [30, 2]
 
 
 def test_window_counts_survive_a_crash_and_take_in_late_rows(spark, folder, monkeypatch):
@@ -107,3 +108,5 @@ def test_a_difference_is_cleared_once_the_other_side_arrives(spark, folder, monk
     crash_after_writing(job, lambda: arrive(clean=[(1, None), (1, "b")], log=[(1, "a", 2)]), monkeypatch)
     assert column(job.result(), "order_id") == ["a", "b", None]
     assert rows(arrive(raw=[(1, None), (1, "a")], log=[(1, "a", 2)])) == [(1, "b", 0, 1, 0)]
+    assert column(arrive(raw=[(5000, "c")]), "order_id") == ["b", "c"]
+    assert [shard.name for shard in Path(folder).glob(f"table/version={job.table.version()}/shard=*")] == ["shard=5"]
