@@ -4,6 +4,7 @@ Everything is a built-in expression, training included. Judging is a single proj
 shuffles nor leaves the JVM: the weights are an array constant of fixed size in the plan.
 """
 
+import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 NGRAM_LENGTHS = (3, 4, 5)
 BUCKETS = 1 << 15
-MOMENTUM = 0.8
+FIRST_STRIDE = 0.4
 
 
 @dataclass(frozen=True)
@@ -43,10 +44,14 @@ class UrlModel:
 
     def block_probability(self, buckets: Column) -> Column:
         """The model's answer for a URL's ``ngram_buckets``, taken as a vector of unit length."""
+
+        def total(weights: Column) -> Column:
+            return F.aggregate(buckets, F.lit(0.0), lambda so_far, bucket: so_far + F.get(weights, bucket))
+
         # One string reaches the JVM far faster than a list of literals, and the optimiser folds it into an array.
-        weights = F.split(F.lit(",".join(map(str, self.weights))), ",").cast("ARRAY<DOUBLE>")
-        total = F.aggregate(buckets, F.lit(0.0), lambda so_far, bucket: so_far + F.get(weights, bucket))
-        return 1 / (1 + F.exp(-self.bias - total * _unit(buckets)))
+        # Where it does not, binding the array outside the sum still saves parsing it for every n-gram.
+        parsed = F.split(F.lit(",".join(map(str, self.weights))), ",").cast("ARRAY<DOUBLE>")
+        return 1 / (1 + F.exp(-self.bias - F.transform(F.array(parsed), total)[0] * _unit(buckets)))
 
 
 def with_host_and_path(urls: DataFrame) -> DataFrame:
@@ -71,32 +76,38 @@ def ngram_buckets(host: Column | str, path: Column | str) -> Column:
 
 
 @scratch_scope()
-def train(labelled_urls: DataFrame, max_examples: int = 20_000, steps: int = 20, rate: float = 8.0) -> UrlModel:
-    """Fit a model to rows with a ``url`` and a boolean ``blocked``, by gradient descent with momentum.
+def train(labelled_urls: DataFrame, max_examples: int = 20_000, steps: int = 12, penalty: float = 0.02) -> UrlModel:
+    """Fit a model to rows with a ``url`` and a boolean ``blocked``, under an L2 ``penalty``.
 
     It learns from at most ``max_examples`` rows, drawn by a hash of the url; rows with a null are
-    ignored. Each step is one aggregation, which returns at most a number per bucket. Without any
-    example, every URL gets 0.5 and is allowed.
+    ignored. Each step's gradient is one aggregation, which returns at most a number per bucket. A
+    weight moves by a stride of its own that grows while its slope keeps its sign (Rprop), so rare
+    n-grams are learned in as few steps as common ones. Without any example, every URL gets 0.5.
     """
     chosen = labelled_urls.select("url", "blocked").dropna().orderBy(F.xxhash64("url"), "blocked").limit(max_examples)
     buckets = F.col("buckets")
     described = with_host_and_path(chosen).select("blocked", ngram_buckets("host", "path").alias("buckets"))
     examples = materialize(described).coalesce(1)
-    n_examples = examples.count()
 
     # The bias is learned as the weight of one more bucket, which every example has.
-    parameters, velocity = [0] * (BUCKETS + 1), {}
-    for _ in range(steps if n_examples else 0):
+    parameters, strides = [0] * (BUCKETS + 1), {}
+    for _ in range(0 if examples.isEmpty() else steps):
         error = F.col("blocked").cast("double") - UrlModel(parameters[:-1], parameters[-1]).block_probability(buckets)
         gradient = (
             examples.select("buckets", error.alias("error"), _unit(buckets).alias("value"))
             .withColumn("bucket", F.explode(F.array_append(buckets, BUCKETS)))
             .groupBy("bucket")
-            .agg(F.sum(F.col("error") * F.when(F.col("bucket") < BUCKETS, F.col("value")).otherwise(1)) / n_examples)
+            .agg(F.sum(F.col("error") * F.when(F.col("bucket") < BUCKETS, F.col("value")).otherwise(1)))
         )
-        for bucket, slope in gradient.collect():
-            velocity[bucket] = MOMENTUM * velocity.get(bucket, 0) + rate * slope
-            parameters[bucket] = round(parameters[bucket] + velocity[bucket], 4)
+        for bucket, pull in gradient.collect():
+            slope = pull - penalty * parameters[bucket]
+            stride, earlier_slope = strides.get(bucket, (FIRST_STRIDE, 0))
+            if slope * earlier_slope < 0:
+                strides[bucket] = (stride / 2, 0)
+            elif slope:
+                stride *= 1.2 if earlier_slope else 1
+                strides[bucket] = (stride, slope)
+                parameters[bucket] = round(parameters[bucket] + math.copysign(stride, slope), 4)
     return UrlModel(parameters[:-1], parameters[-1])
 
 

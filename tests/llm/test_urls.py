@@ -30,7 +30,7 @@ def judged(spark, model, addresses, rules=RULES):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return urls.train(labelled(spark, [*map(made_up_url, range(200)), (None, True), ("x", None)]), steps=12)
+    return urls.train(labelled(spark, [*map(made_up_url, range(200)), (None, True), ("x", None)]))
 
 
 def test_host_and_path(spark, model):
