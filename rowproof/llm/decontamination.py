@@ -8,7 +8,8 @@ the item and the stretch of the document that lines up with it.
 
 Window sizes climb a ladder, and an item uses the highest rung that it fills, so that the work per
 word grows with the logarithm of the longest item rather than with the number of item lengths. The
-documents are never shuffled. The benchmark goes to them, in parts of bounded size.
+benchmark goes to the documents, which are not shuffled. One that is too large for that is searched
+in several passes, each for a part of it, and only their findings are stored and joined back.
 """
 
 import math
@@ -18,11 +19,13 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowproof.llm.arrays import as_lists, bounds_of, from_lists, ranges, slices
 from rowproof.llm.texts import WHITE_SPACE_AND_PUNCTUATION, per_text, shingle_hashes
+from rowproof.operators.skew import look_up
+from rowproof.operators.tally import stack
 from rowproof.sources.scratch import materialize
 
 # The weight of a shingle that at most one item has. Each doubling of its items takes one off, down to 1.
@@ -74,13 +77,13 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFr
         return as_lists(shingles.view(np.int64), bounds)
 
     n_items, n_bytes = benchmark.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
-    passes = math.ceil(max(n_items / search.items_per_pass, n_bytes / search.bytes_per_pass))
+    passes = math.ceil(max(n_items / search.items_per_pass, n_bytes / search.bytes_per_pass, 1))
     items = materialize(
         benchmark.select("item_id", per_text(shingle_lists, "ARRAY<BIGINT>", "text").alias("shingles"))
         .where(F.size("shingles") > 0)
         .groupBy("shingles")
         .agg(F.min("item_id").cast("long").alias("item_id"))
-        .withColumn("part", F.pmod(F.xxhash64("shingles"), F.lit(max(passes, 1))))
+        .withColumn("part", F.pmod(F.xxhash64("shingles"), F.lit(passes)))
     )
     shared = (
         items.select("part", F.explode(F.array_distinct("shingles")).alias("shingle"))
@@ -88,16 +91,19 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFr
         .agg(F.count("*").alias("n_items"), F.collect_set("part").alias("parts"))
         .where(F.col("n_items") > 1)
     )
-    rows = docs.select(F.struct("*").alias("row"), F.array().cast(LEAKS_TYPE).alias("leaks"))
-    for part in range(passes):
-        index = BenchmarkIndex(
-            items.where(F.col("part") == part).toArrow(),
-            shared.where(F.array_contains("parts", part)).drop("parts").toArrow(),
-            search,
-        )
-        rows = materialize(rows) if part else rows
-        rows = rows.withColumn("leaks", F.concat("leaks", per_text(index.leaks, LEAKS_TYPE, "row.text")))
-    return rows.withColumn("leaks", F.sort_array("leaks", asc=False))
+
+    def leaks_of(part: int) -> Column:
+        own_items = items.where(F.col("part") == part).toArrow()
+        own_shared = shared.where(F.array_contains("parts", part)).drop("parts").toArrow()
+        return per_text(BenchmarkIndex(own_items, own_shared, search).leaks, LEAKS_TYPE, "row.text")
+
+    rows = docs.select(F.struct("*").alias("row"), F.sha2("text", 256).alias("digest"))
+    found = rows.withColumn("leaks", leaks_of(0))
+    if passes > 1:
+        further = stack(materialize(rows.select("digest", F.explode(leaks_of(part)))) for part in range(1, passes))
+        found = look_up(found, further.groupBy("digest").agg(F.collect_set("col").alias("further")), ["digest"])
+        found = found.withColumn("leaks", F.coalesce(F.concat("leaks", "further"), "leaks"))
+    return found.withColumn("leaks", F.sort_array("leaks", asc=False))
 
 
 class SimHashWindows:
