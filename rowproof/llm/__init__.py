@@ -4,10 +4,3 @@ Documents are rows with a bigint ``doc_id`` and a ``text``; pages have ``page_id
 ``html``. Throughout, a null text counts as an empty one. Operators that filter or edit documents
 return the columns they were given, whatever those are named; all others ignore extra columns.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks receive this package's code by value, so it need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
