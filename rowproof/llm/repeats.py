@@ -121,7 +121,9 @@ def _repeated_spans(docs: DataFrame, window: int, hot_uses: int) -> DataFrame:
         )
     )
     groups = max(math.ceil(shared.count() / RUNS_PER_GROUP), least_groups)
-    reports = _reports(texts.join(wanted.hint("shuffle_hash"), "doc_id"), window, groups)
+    # Storing both ends of the phrase shuffle means that no other shuffle is on disk at the same time.
+    suspects = materialize(texts.join(wanted.hint("shuffle_hash"), "doc_id"))
+    reports = materialize(_reports(suspects, window, groups))
 
     def spans(lists: pa.Array) -> pa.Array:
         return pa.array([_spans(*map(np.asarray, own.values.flatten()), window) for own in lists], ARROW_SPANS)
