@@ -5,6 +5,7 @@ A block is described by its text and by its ancestors: their tags, what their na
 where they stand towards the page's headline and towards the element that holds most of its prose.
 """
 
+import math
 import re
 from collections.abc import Container, Sequence
 from difflib import SequenceMatcher
@@ -87,7 +88,7 @@ def describe(blocks: Sequence[Block], elements: Sequence[Element]) -> tuple[list
     """The features of each block, and how it is joined to the one before."""
     if not blocks:
         return [], []
-    traits = [_traits(element) for element in elements]
+    traits = _traits(elements)
     ancestry = _inherited(elements, traits, "in:", set())
     places = range(len(blocks))
     plain = [place for place in places if "in:aside" not in ancestry[blocks[place].element]] or places
@@ -133,19 +134,27 @@ def _text_features(block: Block) -> list[str]:
     return [
         "always",
         f"words:{min(block.text.count(' ').bit_length(), 6)}",
-        f"linked:{block.linked_share and 1 + int(3 * block.linked_share):.0f}",
+        f"linked:{math.ceil(4 * block.linked_share)}",
         f"sentence:{block.text[-1] in '.!?'}",
         f"copyright:{'©' in block.text}",
     ]
 
 
-def _traits(element: Element) -> tuple[str, ...]:
-    """An element's tag and the hints in its name; ``aside`` sums up all signs that it is not the article."""
-    words = " ".join(NAME_WORD.findall(LAYOUT_CLASS.sub("", element.name))).lower() if element.name else ""
-    hints = [hint for hint, pattern in HINT_PATTERNS.items() if pattern.search(words)] if words else []
-    if element.tag in FURNITURE_TAGS or "furniture" in hints or "comments" in hints:
-        hints = ["+".join(hints), "aside"]
-    return (f"<{element.tag}>", *hints)
+def _traits(elements: Sequence[Element]) -> list[tuple[str, ...]]:
+    """Each element's tag and the hints in its name; ``aside`` sums up all signs that it is not the article.
+
+    A header is such a sign only outside the article, where it heads the site.
+    """
+    traits, in_article = [("<page>",)], [False]
+    for element in elements[1:]:
+        words = " ".join(NAME_WORD.findall(LAYOUT_CLASS.sub("", element.name))).lower() if element.name else ""
+        hints = [hint for hint, pattern in HINT_PATTERNS.items() if pattern.search(words)] if words else []
+        in_article.append(in_article[element.parent] or element.tag in ("article", "main") or "article" in hints)
+        heads_site = not in_article[-1] and (element.tag == "header" or "header" in words)
+        if heads_site or element.tag in FURNITURE_TAGS or "furniture" in hints or "comments" in hints:
+            hints = ["+".join(hints), "aside"]
+        traits.append((f"<{element.tag}>", *hints))
+    return traits
 
 
 def _inherited(
