@@ -43,8 +43,8 @@ ARROW_LEAKS = pa.list_(pa.struct({"similarity": pa.float64(), "item_id": pa.int6
 class Search:
     """What counts as a leak, and how much of the benchmark a task holds at once.
 
-    Words are compared in lower case and without ASCII punctuation. An item that is quoted whole is
-    always found; an edited one if a window's fingerprint stays within ``radius`` bits of the item's.
+    Words are compared in lower case and without punctuation. An item that is quoted whole is always
+    found; an edited one if a window's fingerprint stays within ``radius`` bits of the item's.
     """
 
     shingle_words: int = 5

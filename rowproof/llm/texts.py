@@ -1,6 +1,6 @@
 """Handing texts to tasks in chunks of bounded size, and reducing them to hashed words and shingles."""
 
-import string
+import unicodedata
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from rowproof.llm.arrays import bounds_of, from_binaries, mix, ranges, run_starts, span_hashes, window_hashes
 
-WHITE_SPACE = string.whitespace
-WHITE_SPACE_AND_PUNCTUATION = string.whitespace + string.punctuation
+# For each of the first 65,536 code points, whether it separates words. Symbols count as punctuation.
+WHITE_SPACE = np.array([chr(code).isspace() for code in range(1 << 16)])
+WHITE_SPACE_AND_PUNCTUATION = WHITE_SPACE | [unicodedata.category(chr(code))[0] in "PS" for code in range(1 << 16)]
 
 # The arrays that are derived from this much text still fit in a processor's cache.
 CHUNK_BYTES = 128 << 10
@@ -44,17 +45,16 @@ def per_text(
     return F.arrow_udf(in_chunks, result_type).asNondeterministic()(readable(text))
 
 
-def word_hashes(texts: pa.Array, separators: str) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the texts' lower-cased words, and their bounds. Words lie between the ASCII separators."""
+def word_hashes(texts: pa.Array, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the texts' lower-cased words, and their bounds."""
     data, bounds = from_binaries(pc.utf8_lower(texts))
-    data = np.insert(data, bounds, ord(separators[0]))
-    in_word = np.frombuffer(data.tobytes().translate(bytes(chr(byte) not in separators for byte in range(256))), bool)
-    edges = run_starts(in_word)[1:]
+    data = np.insert(data, bounds, ord(" "))
+    edges = run_starts(_in_separator(data, separators))[1:]
     starts, ends = edges[::2], edges[1::2]
     return span_hashes(data, starts, ends - starts), np.searchsorted(starts, bounds + np.arange(len(bounds)))
 
 
-def shingle_hashes(texts: pa.Array, width: int, separators: str = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+def shingle_hashes(texts: pa.Array, width: int, separators: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of every ``width`` consecutive words of each text, in order, and their bounds.
 
     A text with fewer words has one shingle that holds them all, and a text without words has none.
@@ -65,3 +65,15 @@ def shingle_hashes(texts: pa.Array, width: int, separators: str = WHITE_SPACE) -
     windows = window_hashes(np.insert(words, np.repeat(bounds[1:], lacking), 0), width)
     shingle_counts = np.maximum(counts + lacking - width + 1, 0)
     return mix(windows[ranges(bounds_of(counts + lacking)[:-1], shingle_counts)]), bounds_of(shingle_counts)
+
+
+def _in_separator(data: np.ndarray, separators: np.ndarray) -> np.ndarray:
+    """For each byte of UTF-8 that ends in a space, whether it belongs to a separator."""
+    found = np.frombuffer(bytearray(data).translate(separators[:128].tobytes() + bytes(128)), bool)
+    leads = np.flatnonzero(data >= 0xC0)
+    first, second, third = (data[leads + place].astype(np.int32) for place in range(3))
+    two_bytes = (first & 31) << 6 | second & 63
+    codes = np.where(first < 0xE0, two_bytes, (two_bytes << 6 | third & 63) & 0xFFFF)
+    separates = separators[codes] & (first < 0xF0)
+    found[ranges(leads[separates], np.where(first[separates] < 0xE0, 2, 3))] = True
+    return found

@@ -7,6 +7,7 @@ from rowproof.llm.arrays import GOLDEN, from_binaries, window_hashes, window_min
 from rowproof.llm.texts import chunks, shingle_hashes
 
 quick = settings(max_examples=60, deadline=None, database=None)
+PIECES = ["a", "A", "é", "É", "漢", "🙂", "\0", "longer-than-8", " ", "\n", "\u00a0", "\u3000"]
 
 
 @quick
@@ -19,7 +20,7 @@ def test_window_functions_agree_with_their_definitions(values, width):
 
 
 @quick
-@given(st.lists(st.lists(st.sampled_from(["a", "A", "é", "É", "\0", "longer-than-8", " ", "\n"])).map("".join)))
+@given(st.lists(st.lists(st.sampled_from(PIECES)).map("".join)))
 def test_shingles_hash_alike_exactly_when_their_words_are_equal(texts):
     split = [text.lower().split() for text in texts]
     expected = [[tuple(own[n : n + 3]) for n in range(max(len(own) - 2, 1))] if own else [] for own in split]

@@ -9,6 +9,7 @@ from tests.helpers import column, frame, rows
 from tests.llm.helpers import assert_own_columns_kept, documents, prose, with_clashing_columns
 
 ITEM, PASSAGE = prose(500, 30), prose(501, 60)
+# Made up for the tests: a shouted text, an exact and a near copy, a repeated passage and a leak.
 TEXTS = {
     1: prose(1, 200),
     2: prose(2, 60).upper().replace(" ", "!! "),

@@ -44,7 +44,7 @@ def test_items_are_found_wherever_and_however_they_are_quoted(spark, search):
     docs = documents(
         spark,
         [
-            (1, f"{prose(10, 30)} {ITEMS[1]} {prose(11, 30)}"),
+            (1, f"{prose(10, 30)} “{ITEMS[1]}”—{prose(11, 30)}"),
             (2, ITEMS[2]),
             (3, f"{prose(12, 30_000)} {ITEMS[2].upper().replace(' ', ',\n')}!"),
             (4, f"{' '.join(edited)} {ITEMS[1]} {ITEMS[1]}"),

@@ -17,7 +17,7 @@ def labels(spark, records):
 
 
 def junk(seed: int) -> str:
-    """Deliberately spoiled text: shouted, or with every word stuttered."""
+    """Spoiled text, made up for the tests: shouted, or with every word stuttered."""
     spoil = (lambda word: f"{word.upper()}!!") if seed % 2 else (lambda word: " ".join([word] * 8))
     return " ".join(map(spoil, words(seed, 40)))
 

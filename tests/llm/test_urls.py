@@ -13,7 +13,7 @@ RULES = [UrlRule(BLOCK, "test"), UrlRule(ALLOW, "good.test", "/en/"), UrlRule(BL
 
 
 def made_up_url(seed: int) -> tuple[str, bool]:
-    """One in four has a telling host, and one in four a telling path."""
+    """A URL made up for the tests. One in four has a telling host, and one in four a telling path."""
     site, folder = words(seed, 2)
     site, folder = f"{site}-casino" if seed % 4 == 0 else site, f"{folder}/buy-pills" if seed % 4 == 1 else folder
     return f"https://{site}.example/{folder}", seed % 4 < 2

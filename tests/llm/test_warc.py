@@ -13,7 +13,7 @@ from tests.helpers import frame, in_order, rows
 from tests.llm.helpers import pages, prose, with_clashing_columns
 
 NOON = datetime(2026, 5, 1, 12, tzinfo=UTC)
-# A payload that looks like the end of one record and the start of another.
+# A payload, made up for the test, that looks like the end of one record and the start of another.
 TRICKY = "é\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n" * 5
 PAGES = [
     (7, "https://a.example/copy", TRICKY),
@@ -89,6 +89,7 @@ def test_a_revisit_without_its_response_stays_unresolved(archived):
 
 
 def test_plain_archives_are_read_and_a_cut_off_one_is_an_error(spark, folder):
+    # Both archives are made up for the test, and the second is cut short on purpose.
     info = b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
     response = b"WARC/1.0\r\nwarc-type: response\r\nContent-Length: 23\r\n\r\nHTTP/1.0 200 OK\r\n\r\nbody\r\n\r\n"
     Path(folder, "whole.warc").write_bytes(info + response)
