@@ -4,8 +4,10 @@ None has a watermark, because a late row must always count. The three feed monit
 numbers per feed and day, so their state grows with the calendar and not with the traffic.
 """
 
+from collections.abc import Iterator
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -134,9 +136,9 @@ class SourceTargetBalance(Monitor):
         return load_shard()
 
     def transform(self, raw: DataFrame, clean: DataFrame, log: DataFrame) -> DataFrame:
-        # Copies of a log entry are first dropped per input partition, so that no one task gets them all.
-        salted = log.select(*self.key, "row_num", F.spark_partition_id().alias("salt"))
-        logged_rows = salted.dropDuplicates().drop("salt").dropDuplicates()
+        # Copies of a log entry are first thinned out where they are read, so that no one task gets them all.
+        entries = log.select(*self.key, "row_num")
+        logged_rows = entries.mapInArrow(_distinct_per_batch, entries.schema).dropDuplicates()
         sides = {"raw_rows": raw, "clean_rows": clean, "failed_rows": logged_rows}
         marked = stack(rows.select(*self.key, F.lit(True).alias(name)) for name, rows in sides.items())
         return marked.groupBy(*self.key).agg(*[F.count(name).alias(name) for name in sides])
@@ -152,6 +154,11 @@ class SourceTargetBalance(Monitor):
         self.table.rewrite(batch, update)
 
 
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+
 def _failure_counts(orders: DataFrame, policy: OrderPolicy, *group_by: str | Column) -> DataFrame:
     validation = validate(orders, policy.row_rules)
     return validation.flagged.groupBy(*group_by).agg(
