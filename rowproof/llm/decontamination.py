@@ -4,18 +4,20 @@ A window of about an item's size slides over every document, one word at a time,
 gets a 64-bit SimHash of its weighted shingles (Charikar, 2002). A multi-index over the four 16-bit
 blocks of the items' fingerprints (Norouzi et al., 2012) returns all of them that lie within a
 Hamming radius. Each such candidate is then verified by the exact weighted Jaccard similarity of
-the item and the stretch of the document that lines up with it.
+the item and the stretch of the document there that fits it best, which may be shorter or longer.
 
-Window sizes climb a ladder, and an item uses the highest rung that it fills, so that the work per
-word grows with the logarithm of the longest item rather than with the number of item lengths. The
-benchmark goes to the documents, which are not shuffled. One that is too large for that is searched
-in several passes, each for a part of it, and only their findings are stored and joined back.
+Window sizes climb a ladder, so that the work per word grows with the logarithm of the longest item
+rather than with the number of item lengths. An item uses the highest rung that it fills, and the
+highest that its shortest quote above the threshold fills. The benchmark goes to the documents,
+which are not shuffled. One that is too large for that is searched in several passes, each for a
+part of it, and only their findings are stored and joined back.
 """
 
 import math
 from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +45,9 @@ ARROW_LEAKS = pa.list_(pa.struct({"similarity": pa.float64(), "item_id": pa.int6
 class Search:
     """What counts as a leak, and how much of the benchmark a task holds at once.
 
-    Words are compared in lower case and without punctuation. An item that is quoted whole is always
-    found; an edited one if a window's fingerprint stays within ``radius`` bits of the item's.
+    Words are compared in lower case and without punctuation. An item is always a candidate where it
+    is quoted whole, or from one end for a ``threshold`` share of its shingles. A quote with other
+    edits is one if a window's fingerprint stays within ``radius`` bits of the item's.
     """
 
     shingle_words: int = 5
@@ -179,13 +182,31 @@ class BenchmarkIndex:
         shingles, bounds = shingle_hashes(texts, self.search.shingle_words, WHITE_SPACE_AND_PUNCTUATION)
         best = [{} for _ in range(len(texts))]
         for doc, item, start in sorted(self._candidates(shingles, bounds)):
-            own = self.shingles[self.bounds[item] : self.bounds[item + 1]]
-            first = max(min(start, bounds[doc + 1] - len(own)), bounds[doc])
-            similarity = self._similarity(own, shingles[first : bounds[doc + 1]][: len(own)])
-            if similarity >= self.search.threshold and similarity > best[doc].get(item, (0,))[0]:
-                best[doc][item] = (similarity, self.item_ids[item], first - bounds[doc])
+            so_far = best[doc].get(item, (0,))[0]
+            if so_far < 1:
+                own = self.shingles[self.bounds[item] : self.bounds[item + 1]]
+                similarity, first = self._verify(own, shingles[bounds[doc] : bounds[doc + 1]], start - bounds[doc])
+                if similarity >= self.search.threshold and similarity > so_far:
+                    best[doc][item] = (similarity, self.item_ids[item], first)
         return pa.array([list(found.values()) for found in best], ARROW_LEAKS)
 
+    def _verify(self, item: np.ndarray, text: np.ndarray, start: int) -> tuple[float, int]:
+        """The similarity and first shingle of the text's best stretch for an item that would begin at ``start``.
+
+        A stretch reaches the threshold if the weight that it shares, less the threshold times the weight
+        that it adds, is large enough; so the one to try is that with the greatest sum of these gains.
+        Since that sum ignores how often a shingle occurs, the stretch of the item's own size is tried too.
+        """
+        slack = math.ceil(len(item) * (1 / self.search.threshold - 1))
+        low = max(start - slack, 0)
+        around = text[low : start + len(item) + slack]
+        gains = np.where(np.isin(around, item), self._weights(around), -self.search.threshold * FULL_WEIGHT)
+        running = np.append(0, gains.cumsum())
+        end = np.argmax(running - np.minimum.accumulate(running))
+        lined_up = max(min(start, len(text) - len(item)), 0)
+        stretches = sorted({(low + np.argmin(running[: end + 1]), low + end), (lined_up, lined_up + len(item))})
+        return max(((self._similarity(item, text[first:last]), first) for first, last in stretches), key=itemgetter(0))
+
     def _candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, int]]:
         """Document, item, and the shingle at which the item would start if the two windows lined up."""
         candidates = set()
@@ -203,13 +224,16 @@ class BenchmarkIndex:
 
     @cached_property
     def _rungs(self) -> dict[int, tuple[HammingIndex, tuple[int, ...], tuple[int, ...]]]:
-        """By window size: an index of the first, middle and last window of its items, and where each is from."""
+        """By window size: an index of the items' windows, and the item and offset that each is from.
+
+        An item has a long window in its middle, and a shorter one at either end.
+        """
         entries = {}
         for item, own in enumerate(np.split(self.shingles, self.bounds[1:])[:-1]):
-            size = window_size(len(own))
-            fingerprints = SimHashWindows(own, self._weights(own), size).fingerprints(size)
-            for offset in {0, len(fingerprints) // 2, len(fingerprints) - 1}:
-                entries.setdefault(size, []).append((fingerprints[offset], item, offset))
+            long, short = window_size(len(own)), window_size(math.ceil(len(own) * self.search.threshold))
+            windows = SimHashWindows(own, self._weights(own), long)
+            for size, offset in {(long, (len(own) - long) // 2), (short, 0), (short, len(own) - short)}:
+                entries.setdefault(size, []).append((windows.fingerprints(size)[offset], item, offset))
         columns = {size: zip(*rung) for size, rung in entries.items()}
         return {
             size: (HammingIndex(np.array(fingerprints), self.search.radius), items, offsets)

@@ -1,3 +1,5 @@
+from itertools import combinations
+
 import numpy as np
 import pytest
 
@@ -66,11 +68,56 @@ def test_items_are_found_wherever_and_however_they_are_quoted(spark, search):
     }
 
 
+def test_a_quote_is_measured_by_its_own_length(spark):
+    item = words(3, 104)
+    quotes = {
+        1: item[:84],
+        2: item[:83],
+        3: item[20:],
+        4: item[21:],
+        5: item[4:-4],
+        6: [*item[:50], "two", "more", *item[50:]],
+        7: [*item[:50], *item[52:]],
+        8: ["so", "on"] * 40,
+    }
+    docs = [(number, " ".join([prose(10, 30), *quote, prose(11, 30)])) for number, quote in quotes.items()]
+    assert leaks(find_leaks(documents(spark, docs), benchmark(spark, [(1, " ".join(item)), (2, "so on " * 10)]))) == {
+        1: [(0.8, 1, 30)],
+        3: [(0.8, 1, 30)],
+        5: [(0.92, 1, 30)],
+        6: [(96 / 106, 1, 30)],
+        7: [(94 / 104, 1, 30)],
+        8: [(1.0, 2, 30)],
+    }
+
+
+def test_edited_quotes_are_found_as_by_comparing_every_stretch(spark):
+    def shingles(text: list[str]) -> list[tuple]:
+        return [tuple(text[start : start + 5]) for start in range(len(text) - 4)]
+
+    random = np.random.default_rng(0)
+    items, docs, expected = [], [], {}
+    for number in range(300):
+        item = words(1000 + number, int(random.integers(15, 80)))
+        quote, place = item[random.integers(4) : len(item) - random.integers(4)], random.integers(len(item))
+        quote[place : place + random.integers(2)] = ["changed"] * random.integers(2)
+        text = [*words(10, 15), *quote, *words(11, 15)]
+        items.append((number, " ".join(item)))
+        docs.append((number, " ".join(text)))
+        wanted, present = set(shingles(item)), shingles(text)
+        stretches = (set(present[first:last]) for first, last in combinations(range(len(present) + 1), 2))
+        expected[number] = max(len(wanted & stretch) / len(wanted | stretch) for stretch in stretches)
+
+    found = leaks(find_leaks(documents(spark, docs), benchmark(spark, items)))
+    assert all([leak[:2] for leak in own] == [(expected[number], number)] for number, own in found.items())
+    assert len(found) >= 0.97 * sum(similarity >= 0.8 for similarity in expected.values()) > 100
+
+
 def test_wording_that_many_items_share_counts_for_less(spark):
     instruction = prose(20, 44)
     items = [(number, f"{instruction} {prose(30 + number, 4)}") for number in range(8)]
     docs = documents(spark, [(1, f"{instruction} {prose(50, 20)}"), (2, items[3][1])])
-    assert leaks(find_leaks(docs, benchmark(spark, items[:1])))[1] == [(40 / 48, 0, 0)]
+    assert leaks(find_leaks(docs, benchmark(spark, items[:1])))[1] == [(40 / 44, 0, 0)]
     assert leaks(find_leaks(docs, benchmark(spark, items))) == {2: [(1.0, 3, 0)]}
 
 
