@@ -10,13 +10,15 @@ bytes, and a trainer resumes at any slot with a single seek.
 import base64
 import hashlib
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
+from functools import cache
 from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,8 @@ from rowproof.sources.scratch import materialize, scratch_scope
 
 # How byte-level BPE vocabularies of the GPT-2 family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# tiktoken's pattern matcher runs out of stack on a million characters of white space.
+LONGEST_SAFE_WORD = 100_000
 MANIFEST = "manifest.json"
 FEISTEL_ROUNDS = 8
 IDS_PER_RUN = 64
@@ -200,10 +204,10 @@ def _token_runs(docs: DataFrame, ranks: dict[bytes, int], end_of_text: int, toke
     """
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encode_word = _word_encoder(ranks)
         for batch in batches:
             for chunk in chunks(batch["text"], TOKENISED_AT_ONCE):
-                tokens, bounds = _encode(encoding, batch["text"][chunk], token_type)
+                tokens, bounds = _encode(encode_word, batch["text"][chunk], token_type)
                 tokens, bounds = np.insert(tokens, bounds[1:], end_of_text), bounds + np.arange(len(bounds))
                 ids = batch["doc_id"][chunk].fill_null(np.iinfo(np.int64).min).to_numpy()
                 firsts = np.flatnonzero((np.diff(ids, prepend=ids[0]) != 1) | (ids % IDS_PER_RUN == 0))
@@ -215,7 +219,22 @@ def _token_runs(docs: DataFrame, ranks: dict[bytes, int], end_of_text: int, toke
     return texts.mapInArrow(tokenise, "first_id BIGINT, n_tokens BIGINT, tokens BINARY")
 
 
-def _encode(encoding: tiktoken.Encoding, texts: pa.Array, token_type: str) -> tuple[np.ndarray, np.ndarray]:
+def _word_encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
+    """The tokeniser for the ranks. A very long word is split beforehand by the same pattern, which changes no token."""
+
+    @cache
+    def encoder(pattern: str) -> Callable[[str], list[int]]:
+        return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def encode_word(word: str) -> list[int]:
+        if len(word) <= LONGEST_SAFE_WORD:
+            return encoder(SPLIT_PATTERN)(word)
+        return [token for piece in regex.findall(SPLIT_PATTERN, word) for token in encoder("(?s).+")(piece)]
+
+    return encode_word
+
+
+def _encode(encode_word: Callable[[str], list[int]], texts: pa.Array, token_type: str) -> tuple[np.ndarray, np.ndarray]:
     """The texts' tokens and their bounds, encoding each distinct word only once.
 
     The split pattern never joins a visible character to a space after it, so cutting there changes no token.
@@ -227,7 +246,7 @@ def _encode(encoding: tiktoken.Encoding, texts: pa.Array, token_type: str) -> tu
     cuts = np.flatnonzero(is_cut)
     words = as_binaries(data, cuts).view(pa.string()).dictionary_encode()
     list_type = pa.list_(pa.from_numpy_dtype(np.dtype(token_type)))
-    encoded = pa.array(map(encoding.encode_ordinary, words.dictionary.to_numpy(zero_copy_only=False)), list_type)
+    encoded = pa.array(map(encode_word, words.dictionary.to_numpy(zero_copy_only=False)), list_type)
     tokens, word_bounds = from_lists(encoded.take(words.indices))
     return tokens, word_bounds[np.searchsorted(cuts, bounds)]
 

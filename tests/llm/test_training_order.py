@@ -33,6 +33,13 @@ def shard_bytes(folder) -> list[bytes]:
     return [path.read_bytes() for path in sorted(Path(folder).glob("shard-*"))]
 
 
+@pytest.fixture(scope="module")
+def encoding():
+    lines = map(bytes.split, Path(tokenizer_file(BYTE_BPE_RANKS)).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 @pytest.fixture(scope="module")
 def written(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("shards")
@@ -57,11 +64,8 @@ def test_the_permutation_scatters_neighbours_and_depends_on_the_key():
     assert huge.backward(huge.forward(numbers)).tolist() == numbers.tolist()
 
 
-def test_the_shards_hold_exactly_the_tokens_of_all_documents(written):
+def test_the_shards_hold_exactly_the_tokens_of_all_documents(written, encoding):
     folder, layout = written
-    lines = map(bytes.split, Path(tokenizer_file(BYTE_BPE_RANKS)).read_bytes().splitlines())
-    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     expected = [token for _, text in CORPUS for token in (*encoding.encode_ordinary(text or ""), END_OF_TEXT)]
 
     *full, last = shard_bytes(folder)
@@ -72,6 +76,17 @@ def test_the_shards_hold_exactly_the_tokens_of_all_documents(written):
     assert layout.n_tokens == len(expected)
 
 
+def test_very_long_words_and_runs_of_white_space_are_written_whole(spark, encoding, folder):
+    unspaced, blank = prose(1, 30_000).replace(" ", "\n\u00a0\t"), "x" + " \n" * 600_000 + "y"
+    docs = documents(spark, [(1, unspaced), (2, blank)])
+    layout = write_shards(docs, folder, tokenizer_file(BYTE_BPE_RANKS), key="key")
+    sequences = read_sequences(spark, folder).toArrow().sort_by("sequence")
+    tokens = sequences["tokens"].combine_chunks().flatten().to_numpy()[: layout.n_tokens - 1].tolist()
+    first_end = tokens.index(END_OF_TEXT)
+    assert tokens[:first_end] == encoding.encode_ordinary(unspaced)
+    assert encoding.decode(tokens[first_end + 1 :]) == blank
+
+
 def test_reading_resumes_at_any_slot(spark, written):
     folder, layout = written
     everything = rows(read_sequences(spark, folder))
