@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 # Tags by their part in HTML: without content, within a line of text, and with content that is never shown.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -12,6 +12,12 @@ INLINE = frozenset(
     "span strike strong sub sup time tt u var".split()
 )
 UNSEEN = frozenset("button datalist iframe noscript script select style svg template textarea title".split())
+# The standard tags that make a block. Any other one counts as a div, so a page cannot invent features without end.
+BLOCK_LEVEL = frozenset(
+    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
+    "form h1 h2 h3 h4 h5 h6 header hgroup label legend li main menu nav ol p pre search section summary table tbody "
+    "td tfoot th thead tr ul".split()
+)
 # The open elements that a start tag ends, beside the paragraph that every block ends.
 ENDED_BY = {
     "li": {"li"},
@@ -24,6 +30,20 @@ ENDED_BY = {
 NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# A tag, a comment or a declaration. As in browsers, one that is never closed runs to the end of the page. No
+# attempt to match is ever given up halfway, so malformed pages take linear time, unlike with ``html.parser``.
+MARKUP = re.compile(
+    r"""<(?P<slash>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?"""
+    r"|<!--(?:-?>|.*?(?:--!?>|\Z))"
+    r"|<[!?/][^>]*+>?",
+    re.DOTALL,
+)
+ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+SELF_CLOSING = re.compile(r"""(?:\A|["'\s])/\Z""")
+RAW_TEXT_END = {tag: re.compile(rf"</{tag}[\s/>]", re.IGNORECASE | re.ASCII) for tag in ("script", "style")}
+# Eight digits already name no character, and ``int`` refuses thousands of them.
+DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(eq=False, slots=True)
 class Element:
@@ -48,15 +68,12 @@ def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
     row end the block. End tags may be missing, and stray ones are ignored.
     """
     reader = _Reader()
-    reader.feed(html)
-    reader.close()
-    reader.end_block()
+    reader.read(html)
     return reader.blocks, reader.elements
 
 
-class _Reader(HTMLParser):
+class _Reader:
     def __init__(self):
-        super().__init__()
         self.blocks: list[Block] = []
         self.elements = [Element("page", "", 0)]
         # Each open tag, with the block-level element that holds its content and whether that is unseen.
@@ -66,7 +83,24 @@ class _Reader(HTMLParser):
         self.linked_length = 0
         self.after_break = False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        place = 0
+        while markup := MARKUP.search(html, place):
+            self.add_text(html[place : markup.start()])
+            place, tag = markup.end(), (markup["tag"] or "").lower()
+            if markup["slash"]:
+                self.end_tag(tag)
+            elif tag:
+                self.start_tag(tag, markup["attributes"])
+                if SELF_CLOSING.search(markup["attributes"][-2:]):
+                    self.end_tag(tag)
+                elif tag in RAW_TEXT_END:
+                    end = RAW_TEXT_END[tag].search(html, place)
+                    place = end.start() if end else len(html)
+        self.add_text(html[place:])
+        self.end_block()
+
+    def start_tag(self, tag: str, attribute_text: str) -> None:
         if tag == "hr" or (tag == "br" and self.after_break):
             self.end_block()
         elif tag == "br":
@@ -74,23 +108,23 @@ class _Reader(HTMLParser):
             self.after_break = True
         if tag in VOID or tag in ("html", "head", "body"):
             return
-        attributes = dict(attrs)
+        attributes = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attribute_text)}
         hides = tag in UNSEEN or "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))
         is_block = tag not in INLINE and tag not in UNSEEN
         while is_block and (holder := self.elements[self.stack[-1][1]].tag) in ("p", *ENDED_BY.get(tag, ())):
             if any(self.open_tags[unseen] for unseen in UNSEEN):
                 break
-            self.handle_endtag(holder)
+            self.end_tag(holder)
         _, element, unseen = self.stack[-1]
         if is_block and not unseen:
             self.end_block()
             name = " ".join(filter(None, map(attributes.get, NAMING_ATTRIBUTES)))
-            self.elements.append(Element(tag, name, element))
+            self.elements.append(Element(tag if tag in BLOCK_LEVEL else "div", name, element))
             element = len(self.elements) - 1
         self.stack.append((tag, element, unseen or hides))
         self.open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         closed = None
         while self.open_tags[tag] and closed != tag:
             if self.stack[-1][1] != self.stack[-2][1]:
@@ -98,16 +132,13 @@ class _Reader(HTMLParser):
             closed = self.stack.pop()[0]
             self.open_tags[closed] -= 1
 
-    def handle_data(self, data: str) -> None:
-        if not self.stack[-1][2]:
-            self.pieces.append(data)
-            self.after_break &= data.isspace()
+    def add_text(self, source: str) -> None:
+        if source and not self.stack[-1][2]:
+            text = unescape(DECIMAL_REFERENCE.sub(r"&#\1", source))
+            self.pieces.append(text)
+            self.after_break &= text.isspace()
             if self.open_tags["a"]:
-                self.linked_length += len(data.strip())
-
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Take ``<![`` for a comment as browsers do; the inherited method raises on sections that it does not know."""
-        return self.parse_bogus_comment(start, report)
+                self.linked_length += len(text.strip())
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.pieces).split()):

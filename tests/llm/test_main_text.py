@@ -56,6 +56,9 @@ def model(spark):
         ('<title>t</title><style>p{}</style><script>var t="</p>";</script><!-- <p>c</p> -->shown', ["shown"]),
         ('<div hidden><p>a</p></div><p>b<span style="display: none">c</span><button><div>d</div></button>e', ["be"]),
         ("</div></p>stray<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e", ["stray", "a", "b", "c", "d", "e"]),
+        ("<!DOCTYPE html><?xml?><![if x]><P CLASS=it's>1 < 2<svg/><!--> <A href=/a/>and</A> so</P>", ["1 < 2 and so"]),
+        ("<p>seen<SCRIPT>a<b</scripts></Script >, too<a title='never closed>lost", ["seen, too"]),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\N{REPLACEMENT CHARACTER}"], id="endless numbers"),
     ],
 )
 def test_blocks_hold_the_visible_text(html, texts):
@@ -68,6 +71,17 @@ def test_missing_end_tags_do_not_nest_siblings():
     assert parents == ["article", "article", "ul", "li", "ul", "page"]
 
 
+@pytest.mark.parametrize("piece", ["<a ", "<a b='", "<!--", "</", "<![", "<script>", "<a b = "])
+def test_markup_that_is_never_closed_takes_linear_time(piece):
+    assert [block.text for block in read_blocks("<p>text" + piece * 300_000)[0]] == ["text"]
+
+
+def test_invented_tags_add_no_features():
+    features, _ = main_text.describe(*read_blocks("".join(f"<tag{number}>text" for number in range(2000))))
+    assert len(features) == 2000
+    assert max(map(len, features)) < 20
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.sampled_from(FRAGMENTS)).map(" ".join))
 def test_any_markup_can_be_described(html):
