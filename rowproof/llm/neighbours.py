@@ -8,6 +8,7 @@ search stops once it is improbable that a nearer vector has been projected farth
 
 The vectors are dealt into shards and the queries into blocks, and one task searches one shard for
 one block. Neither side has to fit in memory, and a large group of equal vectors spreads like any rows.
+Every shard is shuffled and indexed once per block, so blocks are as large as shards unless that idles cores.
 """
 
 import heapq
@@ -24,6 +25,8 @@ from rowproof.operators.ordered import top_per_group
 from rowproof.sources.scratch import materialize
 
 LEAF_POINTS = 256
+# Fewer queries than this do not repay building a shard's index.
+SMALLEST_BLOCK = 256
 # Lets vectors that tie with the last neighbour pass the stopping test despite rounding.
 DISTANCE_SLACK = 1e-12
 FOUND_SCHEMA = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -38,7 +41,7 @@ def nearest_neighbours(
     confidence: float = 0.99,
     seed: int = 0,
     shard_rows: int = 16_384,
-    block_rows: int = 512,
+    block_rows: int = 16_384,
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found, as ``query_id``, ``rank``, ``vec_id`` and cosine ``score``.
 
@@ -50,7 +53,8 @@ def nearest_neighbours(
     component. A repeated id counts once, with the least of its vectors.
     """
     vectors, queries = materialize(_usable(vectors)), materialize(_usable(queries))
-    shards, blocks = math.ceil(vectors.count() / shard_rows) or 1, math.ceil(queries.count() / block_rows) or 1
+    shards = math.ceil(vectors.count() / shard_rows) or 1
+    blocks = count_blocks(queries.count(), block_rows, shards, vectors.sparkSession.sparkContext.defaultParallelism)
     stretch = chi_square_quantile(confidence, projections)
 
     def search_cell(block: pa.Table, shard: pa.Table) -> pa.Table:
@@ -70,6 +74,12 @@ def nearest_neighbours(
     return nearest.select("query_id", "rank", "vec_id", "score")
 
 
+def count_blocks(n_queries: int, block_rows: int, shards: int, cores: int) -> int:
+    """The fewest blocks that hold the queries and give each core two searches. It has no bearing on the result."""
+    to_fill_cores = min(math.ceil(2 * cores / shards), n_queries // SMALLEST_BLOCK)
+    return max(math.ceil(n_queries / block_rows), to_fill_cores, 1)
+
+
 def chi_square_quantile(probability: float, degrees: int) -> float:
     """The value that a chi-square variable stays below with the given probability."""
     if not 0 < probability < 1:

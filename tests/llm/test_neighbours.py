@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from rowproof.llm import queries
-from rowproof.llm.neighbours import KdTree, ProjectedIndex, chi_square_quantile, nearest_neighbours
+from rowproof.llm.neighbours import KdTree, ProjectedIndex, chi_square_quantile, count_blocks, nearest_neighbours
 from tests.helpers import assert_same_rows, frame, rows
 from tests.llm.helpers import with_clashing_columns
 
@@ -56,6 +56,14 @@ def test_recall_holds_across_shards_and_blocks(spread_spark):
     found = rows(nearest_neighbours(table, table.where("vec_id % 50 = 0"), shard_rows=1000, block_rows=25))
     assert [row[:2] for row in found] == [(query, rank) for query in range(0, 3000, 50) for rank in range(1, 6)]
     assert recall(found, vectors) >= 0.97
+    assert rows(nearest_neighbours(table, table.where("vec_id % 50 = 0"), shard_rows=1000)) == found
+
+
+@pytest.mark.parametrize(
+    ("n_queries", "shards", "blocks"), [(0, 1, 1), (600, 1, 2), (10_000, 4, 4), (10_000, 16, 1), (2_000_000, 6104, 123)]
+)
+def test_shards_are_copied_no_more_often_than_memory_and_idle_cores_demand(n_queries, shards, blocks):
+    assert count_blocks(n_queries, 16_384, shards, cores=8) == blocks
 
 
 def test_recall_on_the_sample_embeddings(spark, medium_data):
