@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowproof.operators.skew import look_up, with_group_figures
+from rowproof.operators.skew import HOT_KEY_ROWS, MOST_HOT_KEYS, look_up, with_group_figures
 from rowproof.operators.tally import side_by_side
 from rowproof.sources.scratch import materialize
 
@@ -39,15 +39,18 @@ def components(links: DataFrame) -> DataFrame:
     """Given two columns of linked nodes, every node but a component's lowest (``high``) beside that one (``low``)."""
     edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
     edges = materialize(_merge_nearby(edges.where(F.col("high") != F.col("low")).distinct()))
-    while not _are_stars(edges):
-        edges = materialize(_merge_nearby(_small_star(_large_star(edges))))
-    return edges
+    while True:
+        are_stars, hubs = _inspect(edges)
+        if are_stars:
+            return edges
+        edges = materialize(_merge_nearby(_small_star(_large_star(edges, hubs))))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: list[int]) -> DataFrame:
     """Move the low end of each edge to that end's own lowest neighbour."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
-    return look_up(edges, lowest, ["low"]).select("high", F.coalesce("lowest", "low").alias("low")).distinct()
+    moved = look_up(edges, lowest, ["low"], hot=hubs)
+    return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -57,11 +60,27 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return compared.select(high.alias("high"), F.coalesce("lowest", "low").alias("low")).distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other neighbour."""
+def _inspect(edges: DataFrame) -> tuple[bool, list[int]]:
+    """Whether every node that has a lower neighbour has no other neighbour, and the hot keys among the low ends.
+
+    One count of the degrees answers both, so no pass needs a sampling job of its own.
+    """
     ends = [edges.select(F.col(end).alias("node"), F.lit(1).alias(f"as_{end}")) for end in ("high", "low")]
     degrees = side_by_side(ends, ["node"])
-    return degrees.where((F.col("as_high") > 0) & (F.col("as_high") + F.col("as_low") > 1)).isEmpty()
+    is_unsettled = (F.col("as_high") > 0) & (F.col("as_high") + F.col("as_low") > 1)
+    is_hub = F.col("as_low") >= HOT_KEY_ROWS
+    # Each unsettled node gives a null and each hub its hash. The nulls fold into one row, which sorts first.
+    findings = F.array_compact(F.array(F.when(is_unsettled, F.lit(False)), F.when(is_hub, F.lit(True))))
+    found = (
+        degrees.where(is_unsettled | is_hub)
+        .withColumn("as_hub", F.explode(findings))
+        .groupBy(F.when(F.col("as_hub"), F.xxhash64("node")).alias("hub"))
+        .agg(F.max("as_low").alias("degree"))
+        .orderBy(F.isnotnull("hub"), F.desc("degree"))
+        .take(MOST_HOT_KEYS + 1)
+    )
+    hubs = [row.hub for row in found if row.hub is not None]
+    return len(hubs) == len(found), hubs
 
 
 def _merge_nearby(edges: DataFrame) -> DataFrame:

@@ -96,6 +96,12 @@ def test_components_follow_long_scattered_chains(spread_spark):
     assert rows(components(frame(spread_spark, "a BIGINT, b BIGINT", links))) == expected
 
 
+def test_components_join_hubs_with_very_many_neighbours(spread_spark):
+    leaves = spread_spark.range(10, 90_010).selectExpr("id", "CAST(id DIV 30005 AS BIGINT) + 1 AS hub")
+    bridges = frame(spread_spark, "id BIGINT, hub BIGINT", [(10, 2), (90_009, 2)])
+    assert rows(components(leaves.union(bridges)).groupBy("low").count()) == [(1, 90_002)]
+
+
 def test_groups_that_share_a_row_form_one_cluster(spread_spark):
     groups = [[1, 5, 6], [2, 6], [2, 3], [3, 9], [4, 7], [4, 7]]
     memberships = [(row, group[0]) for group in groups for row in group]
