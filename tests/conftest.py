@@ -5,7 +5,8 @@ import pytest
 from rowproof.session import get_session
 
 LOCAL_SETTINGS = {
-    "spark.master": "local[*]",
+    # As on a cluster, a task that fails is run again.
+    "spark.master": "local[*,2]",
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",
     # On tiny tables, the JVM's optimising compiler costs more than it ever earns back.
