@@ -1,7 +1,7 @@
 """Files that tasks write themselves."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from uuid import uuid4
 
 import pyarrow as pa
@@ -23,8 +23,16 @@ def new_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
 
 @contextmanager
 def whole_file(file_system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
-    """Write under a hidden name and rename at the end, so that a lost or repeated task never leaves half a file."""
+    """Write under a hidden name and rename at the end, so that a lost or repeated task never leaves half a file.
+
+    A write that fails takes its draft with it; only that of a killed process stays behind, and is never read.
+    """
     draft = f"{path.rpartition('/')[0]}/.{uuid4().hex}"
-    with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
-        yield file
-    file_system.move(draft, path)
+    try:
+        with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
+            yield file
+        file_system.move(draft, path)
+    except BaseException:
+        with suppress(OSError):
+            file_system.delete_file(draft)
+        raise
