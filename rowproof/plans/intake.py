@@ -16,8 +16,8 @@ from rowproof.orders import ORDER_FIELDS, STANDARD, TYPED_VALUES_SCHEMA, OrderPo
 from rowproof.plans.batch import BatchResult, validate_batch
 from rowproof.sources.csv import with_missing_as_null
 from rowproof.sources.landing import LandingStore
-from rowproof.sources.raw_files import RawScan, types_by_file
-from rowproof.sources.scratch import materialize, store
+from rowproof.sources.raw_files import ColumnScan, RawScan
+from rowproof.sources.scratch import store
 
 TYPED_SCHEMA = f"order_id STRING, {TYPED_VALUES_SCHEMA}"
 PARSERS = {"string": lambda text: text, "date": parse_date, "double": parse_number}
@@ -75,12 +75,12 @@ def read_typed(landing: LandingStore, folder: str, schema: str = TYPED_SCHEMA) -
 
 def infer_types(landing: LandingStore, folder: str) -> DataFrame:
     """The type of each column of each readable raw file. The other files go to ``folder/unreadable``."""
-    files = materialize(landing.raw_files())
-    _set_aside(RawScan.of(files), folder)
-    return types_by_file(files)
+    scan = ColumnScan.of(landing.raw_files())
+    _set_aside(scan, folder)
+    return scan.types()
 
 
-def _set_aside(scan: RawScan, folder: str) -> None:
+def _set_aside(scan: RawScan | ColumnScan, folder: str) -> None:
     unreadable = store(scan.unreadable(), f"{folder}/unreadable")
     for verdict, files, example in unreadable.groupBy("verdict").agg(F.count("*"), F.min("object_key")).collect():
         logger.warning("Set %d raw files aside in %s/unreadable: %s, such as %r", files, folder, verdict, example)

@@ -34,19 +34,9 @@ class RawScan:
     @classmethod
     def of(cls, files: DataFrame) -> "RawScan":
         """Split files, given as ``object_key``, ``snapshot_date`` and ``content_text``, into records."""
-        readable = F.col("verdict") == OK
-        parsed = _with_structure(files).withColumn("content_text", F.when(~readable, F.col("content_text")))
-        exploded = parsed.select(
-            "object_key",
-            "snapshot_date",
-            "verdict",
-            "places",
-            "content_text",
-            F.posexplode_outer(F.when(readable, F.col("records"))).alias("position", "record"),
-        )
-        values = {name: nullify(F.try_element_at("record", F.col("places")[name])) for name in ORDER_FIELDS}
-        file_row = (F.col("position") + FIRST_ROW_NUM).cast("long")
-        return cls(exploded.withColumns({"file_row": file_row, **values}).drop("places", "position", "record"))
+        exploded = _one_row_per_record(files, "snapshot_date", "verdict", "places")
+        values = {name: nullify(F.try_element_at("fields", F.col("places")[name])) for name in ORDER_FIELDS}
+        return cls(exploded.withColumns(values).drop("places", "fields"))
 
     def stored(self) -> "RawScan":
         """The same scan with the files read only once."""
@@ -68,7 +58,31 @@ class RawScan:
 
     def unreadable(self) -> DataFrame:
         """The files that cannot be read, with the reason and their text."""
-        return self.rows.where(F.col("verdict") != OK).select("object_key", "verdict", "content_text")
+        return _unreadable(self.rows)
+
+
+@dataclass(frozen=True)
+class ColumnScan:
+    """Like ``RawScan``, but with each file's own ``header`` and all ``fields`` of each record."""
+
+    rows: DataFrame
+
+    @classmethod
+    def of(cls, files: DataFrame) -> "ColumnScan":
+        """Split files, given as ``object_key`` and ``content_text``, into records, and store those.
+
+        If they were not stored, Spark would move a filter on the verdict ahead of the splitting, where
+        it splits the whole file again for each record that it compares with the header.
+        """
+        return cls(materialize(_one_row_per_record(files, "verdict", "header")))
+
+    def types(self) -> DataFrame:
+        """For each column of each readable file, the type that its values allow and what keeps it text."""
+        return column_types(self.rows.where(F.col("verdict") == OK), "object_key")
+
+    def unreadable(self) -> DataFrame:
+        """The files that cannot be read, with the reason and their text."""
+        return _unreadable(self.rows)
 
 
 def audit_structure(files: DataFrame) -> DataFrame:
@@ -92,11 +106,20 @@ def audit_structure(files: DataFrame) -> DataFrame:
 
 def types_by_file(files: DataFrame) -> DataFrame:
     """For each column of each readable file, the type that its values allow and what keeps it text."""
-    readable = _with_structure(files).select(
-        "object_key", F.inline(F.when(F.col("verdict") == OK, F.array(F.struct("header", "records"))))
-    )
-    records = readable.select("object_key", "header", F.posexplode_outer("records").alias("position", "fields"))
-    return column_types(records.withColumn("file_row", F.col("position").cast("long") + FIRST_ROW_NUM), "object_key")
+    return ColumnScan.of(files).types()
+
+
+def _one_row_per_record(files: DataFrame, *kept: str) -> DataFrame:
+    """Each record's ``file_row`` and ``fields``. A file without any has one row, with its text if it is unreadable."""
+    readable = F.col("verdict") == OK
+    parsed = _with_structure(files).withColumn("content_text", F.when(~readable, F.col("content_text")))
+    records = F.posexplode_outer(F.when(readable, F.col("records"))).alias("position", "fields")
+    exploded = parsed.select("object_key", *kept, "content_text", records)
+    return exploded.withColumn("file_row", (F.col("position") + FIRST_ROW_NUM).cast("long")).drop("position")
+
+
+def _unreadable(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("verdict") != OK).select("object_key", "verdict", "content_text")
 
 
 def _with_structure(files: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import time
 from datetime import datetime
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rowproof.errors import InputError
 from rowproof.orders import ORDER_FIELDS
+from rowproof.plans import intake
 from rowproof.sources import exports, folders, objects, scratch
 from rowproof.sources.csv import MISSING_TOKENS, read_csv, write_csv
 from rowproof.sources.exports import Export, write_export
@@ -294,3 +296,20 @@ def test_only_a_single_machine_can_do_without_a_checkpoint_folder(spark, monkeyp
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="every executor"):
         scratch.scratch_folder(spark, "a")
+
+
+def test_inferring_types_takes_no_longer_for_one_long_file_than_for_many_short_ones(spark, folder):
+    def seconds(files: int, records: int) -> float:
+        keys = [f"raw/orders/date=2026-08-01/{number:03}.csv" for number in range(files)]
+        broken, root = "raw/orders/date=2026-08-01/broken.csv", f"{folder}/{files}"
+        text = f"{HEADER}\n" + "7,C1,2026-08-01,1.5,Shipped\n" * records
+        landing = store_with(spark, root, dict.fromkeys(keys, text) | {broken: '"cut'})
+        start = time.monotonic()
+        typed = rows(intake.infer_types(landing, root), "object_key", "column_no", "inferred_type")
+        elapsed = time.monotonic() - start
+        types = ["bigint", "string", "string", "double", "string"]
+        assert typed == [(key, *entry) for key in keys for entry in enumerate(types, 1)]
+        assert rows(spark.read.parquet(f"{root}/unreadable")) == [(broken, "UNCLOSED_QUOTE", '"cut')]
+        return elapsed
+
+    assert 4 * seconds(files=200, records=30) > seconds(files=1, records=6000)
