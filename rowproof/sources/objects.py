@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowproof.operators.tally import constant_rows
+from rowproof.session import unless_set
 from rowproof.sources import folders
 
 ESCAPED = "~rowproof~"
@@ -39,6 +40,8 @@ LONGEST_NAME = 255
 SHARED_OUT_DEPTH = 3
 NAMES_PER_BATCH = 10_000
 BYTES_PER_BATCH = 8 << 20
+# By default Spark hands Python thousands of whole files at once, and a worker keeps the memory that they took.
+FEW_FILES_AT_ONCE = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 
 # A path, whether it is a folder, and its size if the listing tells it.
 Entry = tuple[str, bool, int | None]
@@ -59,7 +62,8 @@ def put_objects(objects: DataFrame, root: str) -> None:
             yield batch.select(["object_key"])
 
     written = objects.select("object_key", "content_text").mapInArrow(write_files, "object_key STRING")
-    written.write.format("noop").mode("append").save()
+    with unless_set(objects.sparkSession, FEW_FILES_AT_ONCE):
+        written.write.format("noop").mode("append").save()
 
 
 def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from rowproof.errors import InputError
 from rowproof.orders import ORDER_FIELDS
 from rowproof.plans import intake
+from rowproof.queries.files import scan_typed_csv
 from rowproof.sources import exports, folders, objects, scratch
 from rowproof.sources.csv import MISSING_TOKENS, read_csv, write_csv
 from rowproof.sources.exports import Export, write_export
 from rowproof.sources.inputs import read_any, read_orders, read_snapshots
-from rowproof.sources.landing import LandingStore
+from rowproof.sources.landing import UPLOAD_SCHEMA, LandingStore
 from rowproof.sources.raw_files import RawScan, types_by_file
 from rowproof.sources.versioned import KEPT_VERSIONS, VersionedTable
 from tests.helpers import HEADER, august, column, frame, in_order, orders, rows, snapshots, store_with
@@ -313,3 +314,37 @@ def test_inferring_types_takes_no_longer_for_one_long_file_than_for_many_short_o
         return elapsed
 
     assert 4 * seconds(files=200, records=30) > seconds(files=1, records=6000)
+
+
+@pytest.fixture
+def large_batches(spark, monkeypatch):
+    """Counts the Arrow batches of over 2 MB that Python tasks are ``given`` and that they have ``made``."""
+    counts = {side: spark.sparkContext.accumulator(0) for side in ("given", "made")}
+    frame_class = type(spark.range(0))
+    map_in_arrow = frame_class.mapInArrow
+
+    def watched(side, batches):
+        for batch in batches:
+            counts[side].add(int(batch.nbytes > 2 << 20))
+            yield batch
+
+    def watching(table, function, schema):
+        return map_in_arrow(table, lambda batches: watched("made", function(watched("given", batches))), schema)
+
+    monkeypatch.setattr(frame_class, "mapInArrow", watching)
+    return counts
+
+
+def bulky_files() -> dict[str, str]:
+    """Six MB of raw files, each with one order that is named by the file's number."""
+    texts = (f"{HEADER},remark\n{number},C1,2026-08-01,1.5,Shipped,{'x' * 20_000}\n" for number in range(300))
+    return {f"raw/orders/date=2026-08-01/{number:03}.csv": text for number, text in enumerate(texts)}
+
+
+def test_uploads_are_laid_out_a_few_at_a_time(spark, folder, large_batches):
+    files = bulky_files()
+    uploads = [(number, key, datetime(2026, 8, 1), files[key]) for number, key in enumerate(files)]
+    frame(spark, UPLOAD_SCHEMA, uploads).coalesce(1).write.parquet(f"{folder}/order_uploads.parquet")
+    typed = rows(scan_typed_csv(spark, folder), "object_key", "order_id", "amount")
+    assert typed == [(key, str(number), 1.5) for number, key in enumerate(files)]
+    assert large_batches["given"].value == 0
