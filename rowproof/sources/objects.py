@@ -15,7 +15,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from functools import partial
-from itertools import batched
+from itertools import accumulate, batched, groupby
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
@@ -39,7 +39,7 @@ LONGEST_NAME = 255
 # Folders down to this depth, that of raw/orders/date=D, are shared out among tasks.
 SHARED_OUT_DEPTH = 3
 NAMES_PER_BATCH = 10_000
-BYTES_PER_BATCH = 8 << 20
+BYTES_PER_BATCH = 1 << 20
 # By default Spark hands Python thousands of whole files at once, and a worker keeps the memory that they took.
 FEW_FILES_AT_ONCE = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 
@@ -110,9 +110,12 @@ def with_contents(objects: DataFrame, root: str) -> DataFrame:
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            files = batch.to_pandas()
-            for _, some in files.groupby(files["size_bytes"].cumsum() // BYTES_PER_BATCH):
-                yield pa.record_batch({"object_key": some["object_key"], "content": some["path"].map(content)})
+            start = 0
+            for _, ends in groupby(accumulate(batch["size_bytes"].to_pylist()), lambda end: end // BYTES_PER_BATCH):
+                some = batch.slice(start, len(list(ends)))
+                contents = pa.array([content(path) for path in some["path"].to_pylist()], pa.binary())
+                yield pa.record_batch({"object_key": some["object_key"], "content": contents})
+                start += len(some)
 
     listed = objects.select("object_key", "size_bytes", "path")
     read = listed.mapInArrow(read_files, "object_key STRING, content BINARY")

@@ -348,3 +348,12 @@ def test_uploads_are_laid_out_a_few_at_a_time(spark, folder, large_batches):
     typed = rows(scan_typed_csv(spark, folder), "object_key", "order_id", "amount")
     assert typed == [(key, str(number), 1.5) for number, key in enumerate(files)]
     assert large_batches["given"].value == 0
+
+
+def test_raw_files_are_read_a_few_at_a_time(spark, folder, large_batches):
+    session, files = spark.newSession(), bulky_files()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    records = intake.gather_snapshots(store_with(session, folder, files), folder)
+    expected = [(number + 2, key, str(number)) for number, key in enumerate(files)]
+    assert rows(records, "row_num", "object_key", "order_id") == expected
+    assert large_batches["made"].value == 0
