@@ -1,21 +1,26 @@
 """Find records that are the same order despite typos and gaps, without labels.
 
 The model is that of Fellegi and Sunter, "A Theory for Record Linkage" (1969), fitted by expectation
-maximisation. It usually needs candidate pairs. Here no pair is ever formed:
+maximisation. It usually needs a choice of candidate pairs. Here all pairs count, yet few are formed:
 
 * n records that agree on some fields are n(n-1)/2 pairs, so one aggregate per set of fields counts
   the agreement patterns of *all* pairs.
 * How strongly an agreement points to a match depends only on the fields and on how common their
   values are. That is the same for a whole group, which is therefore linked or not as a whole.
-* Two values are *near* if they become equal when each loses at most one character. A record is
-  filed under all such shortened values, so near values meet in a group as well.
+* Two values are *near* if they become equal when each loses at most one character. The records of
+  a small group are compared with each other. Those of a large one are filed under all such
+  shortened values, so near values meet in a group as well. Both ways find the same clusters.
 
 Formatting slips are repaired before comparing. Two fields must agree exactly; the others add what
 evidence they can, and a gap adds none.
+
+A large batch is shuffled slice by slice, so that the job needs only a few times its size in disk space.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from math import prod
+from itertools import compress
+from math import ceil, prod
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -23,10 +28,11 @@ from pyspark.sql import functions as F
 
 from rowproof.functions.text import ascii_upper
 from rowproof.operators.components import clusters
-from rowproof.operators.skew import with_group_figures
+from rowproof.operators.skew import hot_keys, look_up, with_group_figures
+from rowproof.operators.tally import stack
 from rowproof.orders import STANDARD, OrderPolicy, order_number, with_typed_values
 from rowproof.repairs import repaired_fields
-from rowproof.sources.scratch import materialize
+from rowproof.sources.scratch import materialize, materialized, scratch_folder, scratch_scope, store_in_slices
 
 FIELDS = ("order_id", "customer_id", "order_date", "amount")
 # A pattern is a set of fields, written as a number with one bit per field.
@@ -37,6 +43,14 @@ HAS_FIELD = (np.array(PATTERNS)[:, None] >> np.arange(len(FIELDS))) & 1 == 1
 LONGEST_TYPED_VALUE = 32
 EM_STEPS = 500
 
+# The sizes below decide only how the work is divided, never what is found.
+LARGEST_PAIRED_GROUP = 64
+ROWS_PER_SLICE = 1_000_000
+SLICES_PER_BATCH = 3
+VALUES_PER_TASK = 50_000
+LARGEST_UNDIVIDED_DAY = 200_000
+MOST_BROADCAST_COUNTS = 1_000_000
+
 
 @dataclass(frozen=True)
 class MatchModel:
@@ -81,6 +95,7 @@ class MatchModel:
         return matched / (matched + coincidence)
 
 
+@materialized
 def match_records(
     orders: DataFrame, policy: OrderPolicy = STANDARD, threshold: float = 0.9, slip_share: float = 0.5
 ) -> DataFrame:
@@ -89,113 +104,253 @@ def match_records(
     ``matched_on`` names the fields that agree, with ``~`` before one that is only near. ``slip_share``
     is how often a field that differs between two records of one order is taken to differ by one character.
     """
-    total = orders.count()
-    records = _comparable(orders, policy)
-    keyed = _under_each_pattern(records, total)
-    model = MatchModel.fit(_agreement_cells(keyed).collect(), total)
-    pattern, coincidence, first = F.col("pattern"), F.col("coincidence"), {"first": F.min("row_num")}
-    agreeing = keyed.where(F.bit_count(pattern) >= 2).drop("classes")
-    grouped = materialize(with_group_figures(agreeing, FIELDS, "row_num", first, how="inner"))
-
-    # Each near field scales the chance of coincidence by how much rarer it is among strangers than among matches.
-    discounts = F.lit(np.where(HAS_FIELD, _near_by_chance(records) / slip_share, 1).prod(axis=1).tolist())
-    weighed = (
-        grouped.withColumn("near", F.explode(F.lit(PATTERNS)))
-        .where(pattern.bitwiseAND(F.col("near")) == 0)
-        .withColumn("match_probability", model.probability(pattern, coincidence * discounts[F.col("near")]))
-        .where(F.col("match_probability") >= threshold)
-    )
-    undecided = _under_each_slip(weighed.where(model.probability(pattern, coincidence) < threshold).drop("first"))
-    near_links = with_group_figures(undecided, ["near", *FIELDS], "row_num", first, how="inner")
-    names = [F.when(_has("near", field), f"~{field}").when(_has("pattern", field), field) for field in FIELDS]
-    link = F.struct("match_probability", F.concat_ws(",", *names).alias("matched_on"))
-    links = weighed.where(F.col("near") == 0).unionByName(near_links)
-    links = materialize(links.groupBy("row_num", "first").agg(F.max(link).alias("link")))
-
+    links = _links(orders, policy, threshold, slip_share)
     members = clusters(links.select("row_num", "first"))
     strongest = links.groupBy("row_num").agg(F.max("link").alias("link"))
     return members.join(strongest, "row_num").select(*members.columns, "link.*")
 
 
+@materialized
+def _links(orders: DataFrame, policy: OrderPolicy, threshold: float, slip_share: float) -> DataFrame:
+    """Each record beside the ``first`` of every set of matching records that it is in, with the best evidence."""
+    total = orders.count()
+    records = _counted(_comparable(orders, policy), total)
+    # Each near field scales the chance of coincidence by how much rarer it is among strangers than among matches.
+    discounts = np.where(HAS_FIELD, _near_by_chance(records, total) / slip_share, 1).prod(axis=1)
+    grouped = _agreeing(records, total)
+    model = MatchModel.fit(_agreement_cells(records, grouped, total).collect(), total)
+
+    pattern, near = F.col("pattern"), F.col("near")
+    coincidence = prod(F.coalesce(F.col(f"{field}_others") / max(total - 1, 1), F.lit(1.0)) for field in FIELDS)
+    lowest = [float(min(discounts[other] for other in PATTERNS if not other & own)) for own in PATTERNS]
+    is_match = model.probability(pattern, coincidence) >= threshold
+    may_match = model.probability(pattern, coincidence * F.lit(lowest)[pattern]) >= threshold
+    undecided, is_small = grouped.where(may_match & ~is_match), F.col("size") <= LARGEST_PAIRED_GROUP
+
+    def weighed(rows: DataFrame, may_be_near: Column) -> DataFrame:
+        """Each row once for every set of ``near`` fields among the given ones that makes it a match."""
+        probability = model.probability(pattern, coincidence * F.lit(discounts.tolist())[near])
+        names = [F.when(_has("near", field), f"~{field}").when(_has("pattern", field), field) for field in FIELDS]
+        link = F.struct(probability.alias("match_probability"), F.concat_ws(",", *names).alias("matched_on"))
+        chosen = rows.withColumn("near", F.explode(F.lit(PATTERNS))).where(near.bitwiseAND(may_be_near) == near)
+        return chosen.where(probability >= threshold).withColumn("link", link)
+
+    found = [
+        weighed(grouped.where(is_match), F.lit(0)),
+        weighed(_near_in_pairs(undecided.where(is_small), total), F.col("near_fields")),
+        _near_by_filing(weighed(undecided.where(~is_small), F.bitwise_not(pattern)), total),
+    ]
+    links = stack(part.select("row_num", "first", "link") for part in found)
+    return links.groupBy("row_num", "first").agg(F.max("link").alias("link"))
+
+
 def _comparable(orders: DataFrame, policy: OrderPolicy) -> DataFrame:
-    """The fields as ``typed``, and hashed in canonical form with the number of other records that share each."""
+    """Each field as it was typed, and as a number that stands for its canonical form."""
     repaired = orders.withColumns(repaired_fields(policy)).withColumn("customer_id", ascii_upper(F.col("customer_id")))
-    typed = F.struct(*[F.when(F.length(field) <= LONGEST_TYPED_VALUE, F.col(field)).alias(field) for field in FIELDS])
-    values = with_typed_values(repaired.withColumn("typed", typed)).withColumns(
-        {"order_id": F.when(policy.id_is_well_formed(), order_number()), "amount": F.round("amount", 2)}
+    typed = {f"{field}_typed": F.when(F.length(field) <= LONGEST_TYPED_VALUE, F.col(field)) for field in FIELDS}
+    return with_typed_values(repaired.withColumns(typed)).select(
+        "row_num",
+        *typed,
+        F.when(policy.id_is_well_formed(), order_number()).alias("order_id"),
+        F.when(F.isnotnull("customer_id"), F.xxhash64("customer_id")).alias("customer_id"),
+        F.unix_date("order_date").alias("order_date"),
+        F.round("amount", 2).alias("amount"),
     )
-    hashed = [F.when(F.isnotnull(field), F.xxhash64(field)).alias(field) for field in FIELDS]
-    records = canonical = materialize(values.select("row_num", "typed", *hashed))
-    for field in FIELDS:
-        others = {f"{field}_others": F.count("*") - 1}
-        records = with_group_figures(records, [field], "row_num", others, members=canonical.dropna(subset=field))
-    return materialize(records)
+
+
+def _slices(shuffled: int, total: int) -> int:
+    """In how many slices to run a step that shuffles about so many rows, for a batch of ``total`` records."""
+    return max(ceil(shuffled / max(ceil(total / SLICES_PER_BATCH), ROWS_PER_SLICE)), 1)
+
+
+def _counted(comparable: DataFrame, total: int) -> DataFrame:
+    """Add for each field how many other records share its value, if any do."""
+    folder = scratch_folder(comparable.sparkSession, "table")
+    with scratch_scope():
+        records, shared = materialize(comparable), {}
+        for field in FIELDS:
+            others = f"{field}_others"
+            counts = records.where(F.isnotnull(field)).groupBy(field).agg((F.count("*") - 1).alias(others))
+            counts = materialize(counts.where(F.col(others) > 0))
+            # Counts compress so well that the planner would broadcast millions of them.
+            if counts.count() > MOST_BROADCAST_COUNTS:
+                counts = counts.hint("merge")
+            shared[field] = counts, hot_keys(records, [field])
+
+        def with_counts(in_slice: Column) -> DataFrame:
+            rows = records.where(in_slice)
+            for field, (counts, hot) in shared.items():
+                rows = look_up(rows, counts, [field], hot=hot)
+            return rows
+
+        return store_in_slices(with_counts, ["row_num"], _slices(2 * total, total), folder)
 
 
 def _has(pattern: str, field: str) -> Column:
     return F.getbit(pattern, F.lit(FIELDS.index(field))) == 1
 
 
-def _under_each_pattern(records: DataFrame, total: int) -> DataFrame:
-    """Each record once for every set of its fields whose values are shared, with the other fields null.
+def _pattern_where(conditions: Sequence[Column]) -> Column:
+    """The set of the fields whose condition holds."""
+    return sum(F.when(holds, 1 << bit).otherwise(0) for bit, holds in enumerate(conditions))
+
+
+@materialized
+def _agreeing(records: DataFrame, total: int) -> DataFrame:
+    """Each record once for every ``pattern`` of two or more fields on which it agrees with another."""
+    shared = _pattern_where([F.isnotnull(f"{field}_others") for field in FIELDS])
+    by_shared, parts = records.groupBy(shared).count().collect(), []
+    for pattern in (pattern for pattern in PATTERNS if pattern.bit_count() >= 2):
+        candidates = sum(count for fields, count in by_shared if fields & pattern == pattern)
+        groups = _groups(records, [*compress(FIELDS, HAS_FIELD[pattern])], _slices(candidates, total))
+        parts.append(groups.withColumn("pattern", F.lit(pattern)))
+    return stack(parts)
 
-    ``classes`` tells how common each of those values is, as the number of binary digits in its count.
+
+def _groups(records: DataFrame, fields: Sequence[str], slices: int) -> DataFrame:
+    """The records that agree with another on the fields, with the ``first`` record and the ``size`` of their group.
+
+    A row keeps the counts of those fields, and the typed text of the rest.
     """
-    shared = sum(F.isnotnull(f"{field}_others").cast("int") * (1 << bit) for bit, field in enumerate(FIELDS))
-    keyed = records.withColumn("pattern", F.explode(F.lit(PATTERNS)))
-    others = [F.when(_has("pattern", field), F.col(f"{field}_others")) for field in FIELDS]
-    return keyed.where(F.col("pattern").bitwiseAND(shared) == F.col("pattern")).select(
-        "row_num",
-        "typed",
-        "pattern",
-        *[F.when(_has("pattern", field), F.col(field)).alias(field) for field in FIELDS],
-        F.array(*[F.floor(F.log2(count)) + 1 for count in others]).alias("classes"),
-        prod(F.coalesce(count / max(total - 1, 1), F.lit(1.0)) for count in others).alias("coincidence"),
-    )
+    counts = [f"{field}_others" for field in fields]
+    typed = [f"{field}_typed" for field in FIELDS if field not in fields]
+    candidates = records.dropna(subset=counts).select("row_num", *fields, *counts, *typed)
+    # Sorting is fast only if the first key tells most rows apart, which a date does not.
+    keys = sorted(fields, key=lambda field: field == "order_date")
+    figures = {"first": F.min("row_num"), "size": F.count("*")}
+
+    def in_groups(in_slice: Column) -> DataFrame:
+        return with_group_figures(candidates.where(in_slice), keys, "row_num", figures, how="inner").drop(*keys)
+
+    return store_in_slices(in_groups, keys, slices, scratch_folder(records.sparkSession, "table"))
 
 
-def _agreement_cells(keyed: DataFrame) -> DataFrame:
+def _agreement_cells(records: DataFrame, grouped: DataFrame, total: int) -> DataFrame:
     """By ``classes``, the groups and records and pairs that agree on at least those fields.
 
+    ``classes`` tells how common each of the values is, as the number of binary digits in its count.
     Every record counts. A placeholder or a list price just falls in a class whose agreement says little.
     """
-    size = F.col("count")
-    groups = keyed.groupBy("classes", *FIELDS).count()
-    return groups.groupBy("classes").agg(
-        F.count("*").alias("groups"), F.sum(size).alias("records"), F.sum(size / 2 * (size - 1)).alias("pairs")
+    counts, size = [f"{field}_others" for field in FIELDS], F.col("size")
+    on_none = records.select(F.lit(total).alias("size"))
+    on_one = [records.where(F.isnotnull(count)).select(count, (F.col(count) + 1).alias("size")) for count in counts]
+    digits = [(F.floor(F.log2(count)) + 1).alias(field) for field, count in zip(FIELDS, counts)]
+    by_size = stack([on_none, *on_one, grouped.select(*counts, size)]).groupBy(*digits, size).count()
+    return by_size.groupBy(F.array(*FIELDS).alias("classes")).agg(
+        F.sum(F.expr("count DIV size")).alias("groups"),
+        F.sum("count").alias("records"),
+        F.sum(F.col("count") / 2 * (size - 1)).alias("pairs"),
     )
 
 
+def _without(text: Column, place: Column) -> Column:
+    """The text less the character at a place, counted from 1; all of it for place 0."""
+    return F.concat(F.substr(text, F.lit(1), place - 1), F.substr(text, place + 1))
+
+
 def _slips(text: Column) -> Column:
     """The hashes of a text and of each text that is one character shorter; null for null."""
+    places = F.sequence(F.lit(0), F.length(text))
+    return F.array_distinct(F.transform(places, lambda place: F.xxhash64(_without(text, place))))
 
-    def without(place: Column) -> Column:
-        return F.xxhash64(F.overlay(text, F.lit(""), place, F.lit(1)))
 
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(text) + 1), without))
+def _near_in_pairs(members: DataFrame, total: int) -> DataFrame:
+    """Both records of each pair in a group that has ``near_fields``, beside the ``first`` of the two."""
+    group, typed = ["first", "pattern"], [f"{field}_typed" for field in FIELDS]
+    texts = [(F.col(name), F.col(f"earlier_{name}")) for name in typed]
+    # Near values are at most two edits apart, which is the quicker test.
+    near_fields = _pattern_where(
+        [(F.levenshtein(own, other, 2) >= 0) & F.arrays_overlap(_slips(own), _slips(other)) for own, other in texts]
+    )
 
+    def compared(in_slice: Column) -> DataFrame:
+        later = members.where(in_slice)
+        earlier = later.select(*group, *[F.col(name).alias(f"earlier_{name}") for name in ("row_num", *typed)])
+        pairs = later.join(earlier.hint("merge"), group).where(F.col("earlier_row_num") < F.col("row_num"))
+        return pairs.where(near_fields != 0).select(
+            F.explode(F.array("row_num", "earlier_row_num")).alias("row_num"),
+            F.col("earlier_row_num").alias("first"),
+            "pattern",
+            near_fields.alias("near_fields"),
+            *[f"{field}_others" for field in FIELDS],
+        )
+
+    slices = _slices(2 * members.count(), total)
+    return store_in_slices(compared, group, slices, scratch_folder(members.sparkSession, "table"))
 
-def _under_each_slip(rows: DataFrame) -> DataFrame:
-    """Each row once for every combination of the ``_slips`` of its ``near`` fields."""
-    for field in FIELDS:
-        keys = F.when(_has("near", field), _slips(F.col("typed")[field])).otherwise(F.array(field))
-        rows = rows.withColumn(field, F.explode(keys))
-    return rows
 
+def _near_by_filing(members: DataFrame, total: int) -> DataFrame:
+    """The records of a group that share a slip in each of their ``near`` fields, beside the ``first`` that does.
 
-def _near_by_chance(records: DataFrame) -> np.ndarray:
+    Of records with the same texts, only the first is filed. There are at most two near fields, and
+    the slips of the second are formed only under those slips of the first that are shared.
+    """
+    texts = F.array_compact(F.array(*[F.when(_has("near", field), F.col(f"{field}_typed")) for field in FIELDS]))
+    members = members.where(F.array_size(texts) == F.bit_count("near")).withColumnRenamed("first", "group")
+    group, first = ["group", "pattern", "near"], {"first": F.min("row_num")}
+    values = [F.get(texts, 0).alias("one"), F.coalesce(F.get(texts, 1), F.lit("")).alias("two")]
+    members = materialize(members.select("row_num", "link", *group, *values))
+
+    def filed(in_slice: Column) -> DataFrame:
+        alike = materialize(with_group_figures(members.where(in_slice), [*group, "one", "two"], "row_num", first))
+        rows, keys = alike.where(F.coalesce("first", "row_num") == F.col("row_num")), group
+        for value in ("one", "two"):
+            rows, keys = rows.drop("first").withColumn(value, F.explode(_slips(F.col(value)))), [value, *keys]
+            # The planner takes the slips for as few as the rows that they came from, and would broadcast them.
+            rows = materialize(with_group_figures(rows.hint("merge"), keys, "row_num", first, how="inner"))
+        linked = (alike.where(F.isnotnull("first")), rows)
+        return stack(part.select("row_num", "first", "link") for part in linked).distinct()
+
+    # The groups of a large batch share more slips, so its slices are made finer than those of other steps.
+    slices = _slices(5 * members.count(), total // 4)
+    return store_in_slices(filed, group, slices, scratch_folder(members.sparkSession, "table"))
+
+
+def _near_by_chance(records: DataFrame, total: int) -> np.ndarray:
     """For each field, the share of near values among pairs of different ones.
 
     Ids are issued in sequence, so orders of one date have near ones far more often than others do.
     To be on the safe side, all fields but the date are therefore compared within a date.
     """
-    values = records.select(F.col("order_date").alias("day"), "typed.*").unpivot("day", FIELDS, "field", "text")
-    within = F.when(F.col("field") != "order_date", F.col("day")).alias("day")
-    counted = values.dropna(subset="text").groupBy("field", within, "text").count()
-    # Under the null key, all values meet.
-    filed = counted.withColumn("key", F.explode(F.array_append(_slips(F.col("text")), F.lit(None).cast("long"))))
-    size = F.col("count").cast("double")
-    groups = filed.groupBy("field", "day", "key").agg((F.sum(size) ** 2 - F.sum(size * size)).alias("pairs"))
-    near, differing = (F.zeroifnull(F.sum(F.when(test("key"), F.col("pairs")))) for test in (F.isnotnull, F.isnull))
-    shares = dict(groups.groupBy("field").agg((near + 1) / (differing + 2)).collect())
-    return np.array([shares.get(field, 1.0) for field in FIELDS])
+    tasks = max(ceil(total / VALUES_PER_TASK), records.sparkSession.sparkContext.defaultParallelism)
+    shares = []
+    for field in FIELDS:
+        day = F.lit(None).cast("int") if field == "order_date" else F.col("order_date")
+        most_of_day = F.when(day.isNull(), total).otherwise(F.zeroifnull("order_date_others") + 1)
+        tail = F.greatest(F.ceil(F.log10(most_of_day / LARGEST_UNDIVIDED_DAY)), F.lit(0)).cast("int")
+        values = records.select(day.alias("day"), tail.alias("tail"), F.col(f"{field}_typed").alias("text"))
+        shares.append(_near_share(values.where(F.isnotnull("text")), tasks))
+    return np.array(shares)
+
+
+def _near_share(values: DataFrame, tasks: int) -> float:
+    """How many slips two different ``text`` values of one ``day`` share on average.
+
+    Texts are shuffled, and their slips are formed only in the task that counts them. A large day is
+    divided by the last ``tail`` characters of the slips. All slips that lose none of those end like
+    the text itself, so a text goes to at most ``tail`` + 1 tasks, each time with a range of places.
+    """
+    text, tail, place, size = F.col("text"), F.col("tail"), F.col("place"), F.col("count").cast("double")
+    head = F.greatest(F.length(text) - tail, F.lit(0))
+    dealt = (
+        values.groupBy("day", "tail", "text")
+        .count()
+        .withColumn("last", F.explode(F.sequence(head, F.length(text))))
+        .withColumn("start", F.when(F.col("last") == head, 0).otherwise(F.col("last")))
+        .withColumn("part", F.hash("day", F.right(_without(text, F.col("start")), tail)))
+        .repartition(tasks, "part")
+    )
+    # Dropping any character of a run of equal ones gives the same slip, which counts once.
+    ends_run = F.substr(text, place, F.lit(1)) != F.substr(text, place + 1, F.lit(1))
+    slips = dealt.withColumn("place", F.explode(F.sequence("start", "last"))).where((place == 0) | ends_run)
+    by_slip = slips.groupBy("part", "day", F.xxhash64(_without(text, place))).agg(
+        _unlike_pairs(size).alias("near"), F.sum(F.when(place == 0, size)).alias("count")
+    )
+    by_day = by_slip.groupBy("day").agg(F.sum("near").alias("near"), _unlike_pairs(size).alias("differing"))
+    near, differing = (F.zeroifnull(F.sum(name)) for name in ("near", "differing"))
+    return by_day.agg((near + 1) / (differing + 2)).collect()[0][0]
+
+
+def _unlike_pairs(size: Column) -> Column:
+    """The ordered pairs of records with different values, given how many records have each value."""
+    return F.sum(size) * F.sum(size) - F.sum(size * size)

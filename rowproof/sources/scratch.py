@@ -1,12 +1,13 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowproof.session import on_one_machine, unless_set
 from rowproof.sources.folders import TemporaryFolder
@@ -73,3 +74,16 @@ def store(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Replace the Parquet table at the path with the rows, and return the stored copy."""
     rows.write.mode("overwrite").options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def store_in_slices(step: Callable[[Column], DataFrame], keys: Sequence[str], slices: int, folder: str) -> DataFrame:
+    """Run a step that treats each key on its own for one slice of the keys after another, and store all it gives.
+
+    The step is given the condition that picks a slice's rows. Within a ``materialized`` job, the
+    shuffle files and scratch tables of only one slice are on disk at a time.
+    """
+    paths = [f"{folder}/slice-{number}" for number in range(slices)]
+    for number, path in enumerate(paths):
+        with scratch_scope():
+            stored = store(step(F.pmod(F.xxhash64(*keys), F.lit(slices)) == number), path, compression="zstd")
+    return stored.sparkSession.read.schema(stored.schema).parquet(*paths)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowproof.faults.generator import sound_orders
-from rowproof.models import anomalies, defects, estimates
+from rowproof.models import anomalies, defects, estimates, matching
 from rowproof.models.clipping import clipped_limits
 from rowproof.models.matching import FIELDS, match_records
 from rowproof.models.volume import VolumeModel, volume_alerts
@@ -20,7 +20,7 @@ from rowproof.orders import BATCH_SCHEMA, FEED_SCHEMA, STANDARD, as_clean
 from rowproof.queries import models, rules
 from rowproof.queries.tables import SCHEMAS, read_table, source_orders, validated_source
 from rowproof.sources.scratch import materialize
-from tests.helpers import assert_same_rows, august, column, frame, order_id, orders, rows, snapshots
+from tests.helpers import assert_same_rows, august, column, frame, order_id, orders, rows, shuffled_rows, snapshots
 
 UNSEEN_BY_RULES = ("AMOUNT_IN_CENTS", "STALE_DATE", "INVALID_CUSTOMER_ID")
 
@@ -226,3 +226,52 @@ def test_matching_finds_copies_with_a_slip_in_each_of_two_fields(spark, medium_d
     linked = {later for _, later in found if later > 10**9}
     assert len(right) >= 0.9 * len(copies)
     assert len(right) >= 0.98 * len(linked)
+
+
+def crowded_batch() -> list[dict]:
+    """Orders that often share a date and an amount, and copies with up to two slips; made up for the test."""
+    chance = random.Random(5)
+    originals = [
+        {
+            "row_num": number + 2,
+            "order_id": order_id(chance.randrange(10**9)),
+            "customer_id": f"KÜND{chance.randrange(10**8):08}",
+            "order_date": f"2026-03-{chance.randrange(10, 30)}",
+            "amount": f"{chance.randrange(100, 130)}.50",
+        }
+        for number in range(1200)
+    ]
+    spoiled = [(), ("order_id",), ("amount",), *combinations(FIELDS, 2)] * 10
+    copies = [
+        order | {field: order[field][:-1] for field in fields} | {"row_num": order["row_num"] + offset}
+        for order, fields in zip(originals, spoiled)
+        for offset in (10_000, 20_000)
+    ]
+    return originals + copies
+
+
+def test_matching_shuffles_few_rows_and_finds_the_same_however_it_is_divided(spark, monkeypatch):
+    batch, found = crowded_batch(), []
+    records = frame(spark, BATCH_SCHEMA, batch)
+    assert 0 < shuffled_rows(spark, lambda: found.extend(rows(match_records(records)))) < 40 * len(batch)
+    planted = [(row_num + offset, row_num, 3) for offset in (0, 10_000, 20_000) for row_num in range(2, 92)]
+    assert [row[:3] for row in found] == planted
+    assert "~order_id,~customer_id,order_date,amount" in {row[-1] for row in found}
+
+    for name, size in {"LARGEST_PAIRED_GROUP": 1, "ROWS_PER_SLICE": 1000, "LARGEST_UNDIVIDED_DAY": 5}.items():
+        monkeypatch.setattr(matching, name, size)
+    assert_same_rows(rows(match_records(records)), found)
+
+
+@pytest.mark.parametrize("tail", [0, 1, 3])
+def test_the_share_of_near_values_equals_a_count_over_all_pairs(spark, tail):
+    chance = random.Random(7)
+    values = [(chance.choice([1, 2, None]), "".join(chance.choices("01é", k=chance.randint(1, 5)))) for _ in range(150)]
+
+    def slips(text: str) -> set[str]:
+        return {text[:place] + text[place + 1 :] for place in range(len(text) + 1)}
+
+    pairs = [(one, two) for day, one in values for other_day, two in values if day == other_day and one != two]
+    expected = (sum(len(slips(one) & slips(two)) for one, two in pairs) + 1) / (len(pairs) + 2)
+    texts = frame(spark, "day INT, text STRING", values).withColumn("tail", F.lit(tail))
+    assert matching._near_share(texts, 4) == pytest.approx(expected, rel=1e-12)
