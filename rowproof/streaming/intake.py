Read each micro-batch once in stream_validate_orders

Symptom: Validating a stream of orders kept two cached copies of every micro-batch and computed parts of it twice.
Evidence: The micro-batch was joined to itself, and both join sides and both writes raced to fill their caches; 2,000,000 orders took 12,250,421 rows read, 21 stages and 104 CPU seconds.
Fix: Mark the first holders of ids in one pass with a window on the unique row number, leave the micro-batch uncached and write the outputs in turn; as restarts now follow faster, the state store no longer reserves 4 MB of disk per partition.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1394 -> 1185 s, shuffle 1.46 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 2.82 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 168 -> 268 MB; at 6 GB of input CPU 6310 -> 4179 s, shuffle 9.25 -> 8.87 GB, spill 0.00 -> 0.00 GB, read 24.80 -> 16.66 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 369 -> 671 MB; with hot keys, at 1 GB of input CPU 1389 -> 1224 s, shuffle 1.44 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 2.79 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 168 -> 302 MB.

@@ -3,7 +3,7 @@
 from dataclasses import replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowproof.operators.rules import COMPLETENESS, Rule, not_null
@@ -34,6 +34,8 @@ SMALL_FILE_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256KB",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
+# By default every start reserves 4 MB of disk per state partition, which adds up over quick restarts.
+NO_RESERVED_DISK = {"spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
 
 
 class ValidateOrders(StreamJob):
@@ -44,7 +46,7 @@ class ValidateOrders(StreamJob):
     """
 
     output_mode = "update"
-    settings = LARGE_STATE
+    settings = LARGE_STATE | NO_RESERVED_DISK
 
     def transform(self, orders: DataFrame) -> DataFrame:
         """A micro-batch holds the orders and, as extra rows, the ``first`` row number of each of their ids."""
@@ -52,14 +54,14 @@ class ValidateOrders(StreamJob):
         return stack([orders, firsts])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.select(F.col("first").alias("row_num"), F.lit(True).alias("is_first")).dropna()
-        orders = batch.where(F.isnull("first")).drop("first").join(firsts, "row_num", "left")
-        repeats = self.policy.id_is_well_formed() & F.isnull("is_first")
+        repeats = self.policy.id_is_well_formed() & ~F.col("is_first")
         rules = [replace(rule, test=lambda _: repeats) if rule.compares_rows else rule for rule in self.policy.rules]
-        validation = validate(orders, rules)
+        validation = validate(_mark_first_holders(batch), rules)
         valid, failed = validation.valid_rows(), validation.failed_rows()
         with cached(validation.flagged):
-            self.append(batch_id, valid=valid.drop("is_first"), quarantine=failed.drop("is_first"))
+            # Side by side, both writes would compute the partitions that are not cached yet.
+            self.append(batch_id, valid=valid.drop("is_first"))
+            self.append(batch_id, quarantine=failed.drop("is_first"))
 
     def result(self) -> DataFrame:
         """Where each order went, and why."""
@@ -68,6 +70,24 @@ class ValidateOrders(StreamJob):
         routed = valid.withColumns({"destination": F.lit("VALID"), "failed_rules": F.lit("")})
         return routed.unionByName(held.withColumn("destination", F.lit("QUARANTINE")))
 
+    def _write_computed_once(self, batch: DataFrame, batch_id: int) -> None:
+        """This job reads a micro-batch only once, so there is no need to cache it."""
+        self.write_batch(batch, batch_id)
+
+
+def _mark_first_holders(batch: DataFrame) -> DataFrame:
+    """The orders of a micro-batch, with ``is_first`` telling whether an extra row has their number as ``first``.
+
+    A window holds an order and at most one extra row, however often an id is repeated. The order's
+    fields travel as one column, which keeps the extra rows narrow in the sort.
+    """
+    order = F.when(F.isnull("first"), F.struct(*batch.drop("row_num", "first").columns))
+    numbered = batch.select(F.coalesce("first", "row_num").alias("row_num"), order.alias("order"))
+    # A stream's shuffle partitions are fixed at its first start, whereas these grow with the micro-batch.
+    spread = numbered.repartition(batch.rdd.getNumPartitions(), "row_num")
+    marked = spread.withColumn("is_first", F.bool_or(F.isnull("order")).over(Window.partitionBy("row_num")))
+    return marked.where(F.isnotnull("order")).select("row_num", "order.*", "is_first")
+
 
 class WatchRawFiles(StreamJob):
     """Validates each new raw file of a landing store as a batch of its own.

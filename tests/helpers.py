@@ -101,13 +101,20 @@ def physical_plan(result: DataFrame) -> str:
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the jobs of an action write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_run(spark, action))
+
+
+def stages_run(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's record of each stage in which the jobs of an action ran tasks."""
     context, group = spark.sparkContext, uuid4().hex
+    outer_group = context.getLocalProperty("spark.jobGroup.id")
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
         action()
     finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
+        context.setLocalProperty("spark.jobGroup.id", outer_group)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(status.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+    attempts = [status.lastStageAttempt(stage) for stage in sorted(stages) if tracker.getStageInfo(stage)]
+    return [attempt for attempt in attempts if attempt.numCompleteTasks()]

@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rowproof.orders import FEED_SCHEMA
+from rowproof.orders import FEED_SCHEMA, ORDER_FIELDS
 from rowproof.streaming import intake, monitors
 from rowproof.streaming.replay import replay
-from tests.helpers import HEADER, august, column, frame, order_id, orders, rows, snapshots, store_with
+from tests.helpers import HEADER, august, column, frame, order_id, orders, rows, snapshots, stages_run, store_with
 
 BAD = {"amount": "-1"}
 
@@ -42,6 +42,35 @@ def test_ids_are_remembered_across_a_crash_and_no_row_is_routed_twice(spark, fol
     assert column(spark.read.parquet(f"{folder}/valid"), "row_num") == [3, 6]
 
 
+def test_one_stage_reads_a_micro_batch_of_orders_and_no_copy_of_it_is_cached(spread_spark, folder, monkeypatch):
+    job, stages, is_cached = intake.ValidateOrders(spread_spark, folder), [], []
+    write_batch = job.write_batch
+
+    def write_and_record(batch, batch_id):
+        is_cached.append(batch.is_cached)
+        stages.extend(stages_run(spread_spark, lambda: write_batch(batch, batch_id)))
+
+    monkeypatch.setattr(job, "write_batch", write_and_record)
+    replay(job, [sent(spread_spark, *[(1, {}), (1, BAD)] * 5)])
+    # The ids go to the state store, then the orders meet their first numbers, then each output is written.
+    assert [stage.shuffleWriteRecords() for stage in stages] == [10, 20, 0, 0]
+    assert is_cached == [False]
+
+
+def test_null_ids_copied_rows_and_empty_waves_are_routed_with_their_fields_untouched(spark, folder):
+    nameless, copy = {"order_id": None}, {"row_num": 9, "order_id": order_id(9)}
+    changes = [nameless, nameless, dict.fromkeys(ORDER_FIELDS), *[{"order_id": ""}] * 2, copy, copy]
+    arriving = orders(spark, *changes, *[{**copy, "row_num": 10}] * 2, {**copy, "row_num": None}, schema=FEED_SCHEMA)
+    routed = replay(intake.ValidateOrders(spark, folder), [arriving.limit(0), arriving])
+    assert rows(routed, "row_num", "failed_rules") == [
+        *[(2, ""), (3, ""), (4, "R01,R02,R03,R10"), (5, "R04"), (6, "R04")],
+        *[(9, ""), (9, ""), (10, "R05"), (10, "R05"), (None, "R05")],
+    ]
+    valid, held = (spark.read.parquet(f"{folder}/{output}").drop("batch_id") for output in ("valid", "quarantine"))
+    assert valid.dtypes == arriving.dtypes
+    assert rows(valid.union(held.drop("failed_rules"))) == rows(arriving)
+
+
 def test_a_delivery_is_written_once_although_its_batch_runs_twice(spark, folder, monkeypatch):
     job = intake.DropResends(spark, folder)
     replay(job, [sent(spark, (9, {}))])
