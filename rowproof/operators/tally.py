@@ -1,6 +1,6 @@
 """Counting, and putting the counts and totals of several tables next to each other."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,11 @@ def constant_rows(spark: SparkSession, *columns: Column) -> DataFrame:
     return spark.range(1, numPartitions=1).select(*columns)
 
 
+def known_counts(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
+    """Counts that were taken earlier, as the one row that an aggregate would give."""
+    return constant_rows(spark, *[F.lit(count).cast("long").alias(name) for name, count in counts.items()])
+
+
 def side_by_side(parts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Sum the parts' other columns per key: a full outer join of any number of parts in one shuffle.
 

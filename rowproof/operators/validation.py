@@ -1,11 +1,11 @@
 """Apply a rule suite to any table and derive the valid rows, the failure log and the counts."""
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rowproof.errors import RowsLostError, RuleError
@@ -13,7 +13,7 @@ from rowproof.functions.ratios import rounded_percent
 from rowproof.functions.text import names_where
 from rowproof.operators.rules import Rule
 from rowproof.operators.skew import with_group_figures
-from rowproof.operators.tally import side_by_side
+from rowproof.operators.tally import known_counts, side_by_side
 from rowproof.sources.scratch import materialize
 
 RULE_COLUMNS = ("rule_id", "rule_name", "dimension")
@@ -25,13 +25,15 @@ class Validation:
     """A validated table. Everything derived from it is a lazy DataFrame.
 
     ``flagged`` holds the input's columns, one boolean per rule under the rule's ``flag`` name, and
-    ``violations``, the number of rules that the row fails.
+    ``violations``, the number of rules that the row fails. ``totals`` are the ``counts`` of a single
+    batch, known once it is ``stored``.
     """
 
     flagged: DataFrame
     rules: tuple[Rule, ...]
     row_id: str
     batch_by: tuple[str, ...]
+    totals: Mapping[str, int] | None = None
 
     @property
     def flags(self) -> list[str]:
@@ -42,8 +44,15 @@ class Validation:
         return F.col("violations") > 0
 
     def stored(self) -> "Validation":
-        """The same validation computed once, for jobs that derive several outputs from it."""
-        return replace(self, flagged=materialize(self.flagged))
+        """The same validation computed once, for jobs that derive several outputs from it.
+
+        A single batch is counted while it is written, so its summary and metrics need no further scan.
+        """
+        if self.batch_by:
+            return replace(self, flagged=materialize(self.flagged))
+        written = Observation()
+        flagged = materialize(self.flagged.observe(written, *self._count_columns()))
+        return replace(self, flagged=flagged, totals=written.get)
 
     def valid_rows(self) -> DataFrame:
         """The rows that fail no rule, with the input's columns untouched."""
@@ -64,13 +73,9 @@ class Validation:
 
     def counts(self, *group_by: str | Column) -> DataFrame:
         """Per batch and group: the record counts, the violations, and each rule's failures."""
-        return self.flagged.groupBy(*self.batch_by, *group_by).agg(
-            F.count("*").alias("total_records"),
-            F.count_if(~self.any_failed).alias("valid_records"),
-            F.count_if(self.any_failed).alias("failed_records"),
-            F.zeroifnull(F.sum("violations")).alias("violations"),
-            *[F.count_if(flag).alias(flag) for flag in self.flags],
-        )
+        if self.totals and not group_by:
+            return known_counts(self.flagged.sparkSession, self.totals)
+        return self.flagged.groupBy(*self.batch_by, *group_by).agg(*self._count_columns())
 
     def summary(self) -> DataFrame:
         """Per batch, the failures of every rule, including rules that nothing fails."""
@@ -80,6 +85,15 @@ class Validation:
         """Per batch, the total, valid and failed records and the quality percentage."""
         return self.counts().select(*self.batch_by, *RECORD_COUNTS, data_quality_pct())
 
+    def _count_columns(self) -> list[Column]:
+        return [
+            F.count("*").alias("total_records"),
+            F.count_if(~self.any_failed).alias("valid_records"),
+            F.count_if(self.any_failed).alias("failed_records"),
+            F.zeroifnull(F.sum("violations")).alias("violations"),
+            *[F.count_if(flag).alias(flag) for flag in self.flags],
+        ]
+
 
 def validate(
     rows: DataFrame, rules: Sequence[Rule], row_id: str = "row_num", batch_by: Sequence[str] = ()
