@@ -62,6 +62,11 @@ class Rule:
         """The name of the column that tells whether a row fails the rule, or how many rows do."""
         return re.sub(r"\W", "_", f"{self.rule_id}_{self.name}").lower()
 
+    @property
+    def sole_flag(self) -> str:
+        """The name of the column that counts the rows failing only this rule. No ``flag`` has a space in it."""
+        return f"{self.flag} alone"
+
     @property
     def compares_rows(self) -> bool:
         """Whether the rule needs the rest of the batch to judge a row."""

@@ -51,7 +51,7 @@ class Validation:
         if self.batch_by:
             return replace(self, flagged=materialize(self.flagged))
         written = Observation()
-        flagged = materialize(self.flagged.observe(written, *self._count_columns()))
+        flagged = materialize(self.flagged.observe(written, *self._count_columns(sole_causes=True)))
         return replace(self, flagged=flagged, totals=written.get)
 
     def valid_rows(self) -> DataFrame:
@@ -71,11 +71,15 @@ class Validation:
             *self.batch_by, self.row_id, *RULE_COLUMNS, *columns
         )
 
-    def counts(self, *group_by: str | Column) -> DataFrame:
-        """Per batch and group: the record counts, the violations, and each rule's failures."""
+    def counts(self, *group_by: str | Column, sole_causes: bool = False) -> DataFrame:
+        """Per batch and group: the record counts, the violations, and each rule's failures.
+
+        ``sole_causes`` adds, under each rule's ``sole_flag``, the rows that fail it and nothing else.
+        """
         if self.totals and not group_by:
-            return known_counts(self.flagged.sparkSession, self.totals)
-        return self.flagged.groupBy(*self.batch_by, *group_by).agg(*self._count_columns())
+            known = known_counts(self.flagged.sparkSession, self.totals)
+            return known if sole_causes else known.drop(*[rule.sole_flag for rule in self.rules])
+        return self.flagged.groupBy(*self.batch_by, *group_by).agg(*self._count_columns(sole_causes))
 
     def summary(self) -> DataFrame:
         """Per batch, the failures of every rule, including rules that nothing fails."""
@@ -85,13 +89,15 @@ class Validation:
         """Per batch, the total, valid and failed records and the quality percentage."""
         return self.counts().select(*self.batch_by, *RECORD_COUNTS, data_quality_pct())
 
-    def _count_columns(self) -> list[Column]:
+    def _count_columns(self, sole_causes: bool) -> list[Column]:
+        fails_one = F.col("violations") == 1
         return [
             F.count("*").alias("total_records"),
             F.count_if(~self.any_failed).alias("valid_records"),
             F.count_if(self.any_failed).alias("failed_records"),
             F.zeroifnull(F.sum("violations")).alias("violations"),
             *[F.count_if(flag).alias(flag) for flag in self.flags],
+            *[F.count_if(F.col(rule.flag) & fails_one).alias(rule.sole_flag) for rule in self.rules if sole_causes],
         ]
 
 
@@ -147,15 +153,25 @@ def summary_of(counts: DataFrame, rules: Sequence[Rule], *kept: str) -> DataFram
 
 
 def conserved_counts(
-    source: DataFrame, valid: DataFrame, log: DataFrame, row_id: str = "row_num", batch_by: Sequence[str] = ()
+    source: DataFrame | int, valid: DataFrame, log: DataFrame, row_id: str = "row_num", batch_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per batch, the record counts taken independently from the input and from the two outputs."""
+    """Per batch, the record counts taken independently from the input and from the two outputs.
+
+    For a single batch that was counted on its way in, ``source`` may be that count.
+    """
+
+    def counted(table: DataFrame | int, name: str) -> DataFrame:
+        if isinstance(table, int):
+            return known_counts(valid.sparkSession, {name: table})
+        return table.groupBy(*batch_by).agg(F.count("*").alias(name))
+
     tables = (source, valid, log.select(*batch_by, row_id).distinct())
-    parts = [table.groupBy(*batch_by).agg(F.count("*").alias(name)) for table, name in zip(tables, RECORD_COUNTS)]
-    return side_by_side(parts, batch_by)
+    return side_by_side(map(counted, tables, RECORD_COUNTS), batch_by)
 
 
-def require_conserved(source: DataFrame, valid: DataFrame, log: DataFrame, row_id: str = "row_num") -> dict[str, int]:
+def require_conserved(
+    source: DataFrame | int, valid: DataFrame, log: DataFrame, row_id: str = "row_num"
+) -> dict[str, int]:
     """Stop unless the valid and the distinct failed rows add up to the input; return the three counts."""
     counts = conserved_counts(source, valid, log, row_id).first()
     if counts.total_records != counts.valid_records + counts.failed_records:

@@ -76,17 +76,22 @@ def output_tables(validation: Validation) -> dict[str, DataFrame]:
 
 
 def validate_batch(
-    batch: DataFrame, folder: str, rules: Sequence[Rule] = STANDARD.rules, number_heading: str = "row_num"
+    batch: DataFrame,
+    folder: str,
+    rules: Sequence[Rule] = STANDARD.rules,
+    number_heading: str = "row_num",
+    total_records: int | None = None,
 ) -> BatchResult:
     """Replace the folder's three outputs, and abort unless the written files account for every row.
 
-    ``number_heading`` heads the log's first column, and is ``row_num`` or ``row_number``.
+    ``number_heading`` heads the log's first column, and is ``row_num`` or ``row_number``. A caller
+    that has counted the batch already gives its ``total_records``, which saves a scan.
     """
     validation = validate(batch, rules).stored()
     tables = output_tables(validation)
     _write_outputs(folder, tables | {LOG_OUTPUT: tables[LOG_OUTPUT].withColumnRenamed("row_num", number_heading)})
     outputs = Outputs.read(folder, batch)
-    counts = require_conserved(batch, outputs.valid, outputs.log)
+    counts = require_conserved(batch if total_records is None else total_records, outputs.valid, outputs.log)
     logger.info("Validated %(total_records)d records: %(valid_records)d valid, %(failed_records)d failed", counts)
     return BatchResult(validation, outputs, counts)
 

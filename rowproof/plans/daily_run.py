@@ -3,7 +3,8 @@
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from rowproof.audit.reconciliation import reconcile, require_all_passed
 from rowproof.errors import InputError
@@ -45,11 +46,12 @@ def run_day(
     newest = landing.latest_date()
     if newest and newest > day:
         raise InputError(f"The store already holds the snapshot of {newest}; backfill {day} instead")
-    landing.land(batch, day)
+    arrived = Observation()
+    landing.land(batch.observe(arrived, F.count("*").alias("rows")), day)
     landed = landing.read_landed(landing.require_latest_date())
     received = with_missing_as_null(landed.drop("snapshot_date"), ORDER_FIELDS)
 
-    result = validate_batch(received, landing.results_folder(day), policy.rules)
+    result = validate_batch(received, landing.results_folder(day), policy.rules, total_records=arrived.get["rows"])
     stored = result.validation.flagged.select(*received.columns)
     load_results(stored, landing.results_folder(day), database, run_time or datetime.now())
 

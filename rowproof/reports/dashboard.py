@@ -36,13 +36,13 @@ def scorecard(validation: Validation) -> DataFrame:
 
 def failed_rules(validation: Validation) -> DataFrame:
     """The rules that any row fails, worst first, with their share of all violations."""
-    fails_one_rule = F.col("violations") == 1
+    counts = validation.counts(sole_causes=True)
     rules = row_per_rule(
         validation.rules,
-        failed_count=lambda rule: F.count_if(rule.flag),
-        sole_cause_rows=lambda rule: F.count_if(F.col(rule.flag) & fails_one_rule),
+        failed_count=lambda rule: F.zeroifnull(F.sum(rule.flag)),
+        sole_cause_rows=lambda rule: F.zeroifnull(F.sum(rule.sole_flag)),
     )
-    failing = validation.flagged.agg(rules, F.sum("violations").alias("violations")).where(F.col("failed_count") > 0)
+    failing = counts.agg(rules, F.sum("violations").alias("violations")).where(F.col("failed_count") > 0)
     # This window sees one row per rule.
     worst_first = Window.orderBy(F.desc("failed_count"), "rule_id")
     return failing.select(

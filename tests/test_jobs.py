@@ -8,17 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowproof.errors import ChecksFailedError, InputError, RowsLostError
-from rowproof.orders import CLEAN_SCHEMA
+from rowproof.orders import CLEAN_SCHEMA, ORDER_FIELDS
 from rowproof.plans import batch, deliveries, intake, loading, publishing
 from rowproof.plans.backfill import Backfill
 from rowproof.plans.daily_run import FAILED_RULES_TABLE, SCORECARD_TABLE, run_day
 from rowproof.plans.maintenance import RepairableWarehouse, append_unseen
 from rowproof.plans.merging import CurrentOrders, OrderVersions, Quarantine
 from rowproof.queries.tables import SCHEMAS
+from rowproof.reports import dashboard
 from rowproof.sources.csv import write_csv
 from rowproof.sources.database import CatalogDatabase, FolderDatabase
 from rowproof.sources.landing import LandingStore
-from tests.helpers import HEADER, august, column, frame, order_id, orders, rows, snapshots, store_with
+from tests.helpers import HEADER, august, column, frame, order_id, orders, rows, snapshots, stages_run, store_with
 
 BAD = {"amount": "-1"}
 FAR = 5_000_000
@@ -156,6 +157,46 @@ def test_a_daily_run_stores_its_reports_before_it_signals_failed_checks(spark, f
         run_day(orders(spark, {}), landing, database, august(1))
 
 
+def test_a_daily_run_parses_its_snapshot_only_to_validate_it_and_reports_without_a_scan(spread_spark, folder):
+    landing, database = LandingStore(spread_spark, folder), FolderDatabase(spread_spark, f"{folder}/database")
+    arriving, runs = orders(spread_spark, *[{}, BAD] * 20), []
+    stages = stages_run(spread_spark, lambda: runs.append(run_day(arriving, landing, database, august(1))))
+    # A scan of over 20 rows reads the batch itself: as CSV, for its rows and its ids; as validated rows, for the
+    # valid ones, the sorted log (twice) and the raw table; as that table, for the history and for two checks.
+    assert sum(stage.inputRecords() > 20 for stage in stages if stage.inputBytes()) == 2 + 4 + 3
+    for report in (dashboard.scorecard, dashboard.failed_rules):
+        assert report(runs[0].batch.validation).inputFiles() == []
+
+
+@pytest.mark.parametrize(
+    ("changes", "counts", "failed_rules"),
+    [
+        ([], (0, 0, 0), []),
+        # The garbled status is made up for the test.
+        (
+            [{}, {"order_id": order_id(1)}, {"status": '\r"a",\r\n\n'}, dict.fromkeys(["row_num", *ORDER_FIELDS])],
+            (4, 1, 3),
+            [("R01", 1, 0), ("R02", 1, 0), ("R03", 1, 0), ("R05", 1, 1), ("R10", 2, 1)],
+        ),
+    ],
+)
+def test_a_daily_run_counts_no_rows_nulls_repeats_and_line_breaks(spark, folder, changes, counts, failed_rules):
+    database = FolderDatabase(spark, f"{folder}/database")
+    run = run_day(orders(spark, *changes), LandingStore(spark, folder), database, august(1), strict=False)
+    assert tuple(run.batch.counts.values()) == counts
+    for table in (SCORECARD_TABLE, loading.HISTORY_TABLE):
+        assert rows(database.read(table), *run.batch.counts) == [counts]
+    assert rows(database.read(FAILED_RULES_TABLE), "rule_id", "failed_count", "sole_cause_rows") == failed_rules
+
+
+def test_a_daily_run_that_loses_a_row_aborts_before_it_loads(spark, tmp_path, monkeypatch):
+    landing, database = LandingStore(spark, str(tmp_path)), FolderDatabase(spark, f"{tmp_path}/database")
+    monkeypatch.setattr("rowproof.sources.csv.write_csv", lambda output, path: write_csv(output.limit(1), path))
+    with pytest.raises(RowsLostError, match="2 rows came in, but 1 valid"):
+        run_day(orders(spark, {}, {}), landing, database, august(1))
+    assert not (tmp_path / "database").exists()
+
+
 @pytest.mark.parametrize("stop_day", [1, 2])
 def test_a_backfill_skips_finished_days_and_replaces_an_unfinished_one(spark, folder, stop_day):
     backfill, steps = Backfill(spark, folder, dates_per_step=1), []
